@@ -1,6 +1,7 @@
 """Shared column expressions and small DataFrame helpers."""
 
 from fleetscope.functions.exprs import (
+    as_number,
     as_timestamp,
     dedupe,
     nearest,
@@ -14,6 +15,7 @@ from fleetscope.functions.exprs import (
 )
 
 __all__ = [
+    "as_number",
     "as_timestamp",
     "dedupe",
     "nearest",

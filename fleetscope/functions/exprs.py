@@ -126,3 +126,14 @@ def top_n(
     if n is None:
         return ranked
     return ranked.where(F.col(rank_col) <= int(n))
+
+
+def as_number(col: Column | str) -> Column:
+    """A configuration value as a whole number; NULL unless all digits.
+
+    Surrounding blanks are ignored, so ``' 8192 '`` reads as 8192, while
+    ``'AUTO'`` or a NULL value give NULL.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    trimmed = F.trim(c)
+    return F.when(trimmed.rlike(r"^-?[0-9]+$"), trimmed.cast("long"))

@@ -270,3 +270,66 @@ def sql_user_samples(ash: DataFrame, sql_id: str | None = None, users: DataFrame
         "dbid", "instance_number", "sample_id", "session_id", "sample_time", "user_id", "sql_id", "session_state",
         *(["username"] if users is not None else []),
     )
+
+
+def plan_line_profile(ash: DataFrame, as_of) -> DataFrame:
+    """Per plan line of each statement's latest execution: samples by state,
+    first and last sample, seconds since the line was last seen and its top
+    wait event.
+
+    The latest execution per ``(dbid, sql_id)`` is chosen with ``max_by``
+    over the execution start (then id), a plain aggregate, and joined back
+    on the full execution key.
+    """
+    rows = ash.where(F.col("sql_exec_id").isNotNull() & F.col("sql_exec_start").isNotNull())
+    rows = dedupe(rows, SAMPLE_KEY)
+    latest = rows.groupBy("dbid", "sql_id").agg(
+        F.max_by(
+            F.struct("sql_child_number", "sql_exec_start", "sql_exec_id"),
+            F.struct("sql_exec_start", "sql_exec_id", "sql_child_number"),
+        ).alias("x")
+    ).select("dbid", "sql_id", "x.sql_child_number", "x.sql_exec_start", "x.sql_exec_id")
+    mine = rows.join(latest, EXEC_KEY, "left_semi")
+    line_key = EXEC_KEY + ["sql_plan_line_id"]
+    per_line = mine.groupBy(*line_key).agg(
+        F.count(F.lit(1)).alias("samples"),
+        F.count_if(F.col("session_state") == ON_CPU).alias("cpu_samples"),
+        F.count_if(F.col("session_state") == WAITING).alias("wait_samples"),
+        F.min("sample_time").alias("first_sample"),
+        F.max("sample_time").alias("last_sample"),
+    )
+    events = mine.where(F.col("event").isNotNull()).groupBy(*line_key, "event").agg(F.count(F.lit(1)).alias("n"))
+    top_event = top_n(events, line_key, [F.col("n").desc(), F.col("event")], 1).select(
+        *line_key, F.col("event").alias("top_event")
+    )
+    ts = as_of_col(as_of)
+    return per_line.join(top_event, line_key, "left").withColumn(
+        "secs_since_change", seconds_between(F.col("last_sample"), ts)
+    )
+
+
+# Wait classes sampled for latch holders' statements: contention on shared
+# structures and the single-block reads that feed it.
+LATCH_WAIT_CLASSES = ["Concurrency", "User I/O"]
+
+
+def latch_hot_objects(ash: DataFrame, captures: DataFrame, sample_secs: int = 10) -> DataFrame:
+    """Objects and blocks sampled for statements of latch waiters and holders.
+
+    Statements are those captured sessions were running while in a latch
+    wait (``latch%`` events of the Concurrency class), per database. Their
+    history samples in the listed wait classes are counted per object, file
+    (``p1``) and block (``p2``), most time first.
+    """
+    holders = (
+        captures.where(F.col("event").like("latch%") & (F.col("wait_class") == "Concurrency") & F.col("sql_id").isNotNull())
+        .select("dbid", "sql_id")
+        .distinct()
+    )
+    rows = ash.where(F.col("wait_class").isin(LATCH_WAIT_CLASSES) & (F.col("session_state") == WAITING))
+    rows = dedupe(rows.select(*SAMPLE_KEY, "sql_id", "current_obj", "p1", "p2", "wait_class"), SAMPLE_KEY)
+    rows = rows.join(holders, ["dbid", "sql_id"], "left_semi")
+    agg = rows.groupBy("dbid", "sql_id", "wait_class", "current_obj", F.col("p1").alias("file_no"), F.col("p2").alias("block_no")).agg(
+        F.count(F.lit(1)).alias("samples")
+    )
+    return agg.withColumn("wait_secs", F.col("samples") * F.lit(sample_secs))

@@ -392,3 +392,36 @@ def unshipped_logs(redo_logs: DataFrame, marks: DataFrame | None = None) -> Data
     logs = logs.where(F.col("sequence") > F.coalesce(F.col("mark"), F.lit(0)))
     new_mark = F.max("sequence").over(Window.partitionBy("dbid", "thread"))
     return logs.select("dbid", "thread", "sequence", "name", new_mark.alias("new_mark"))
+
+
+# Prefix of the backup tool's error codes in its logs.
+ERROR_PREFIX = "RMAN-"
+
+
+def backup_log_errors(lines: DataFrame) -> DataFrame:
+    """Backup runs whose collected log contains a tool error code.
+
+    ``lines`` is a text read of the collected logs with the file path per
+    line (``spark.read.text(...)`` plus ``_metadata.file_path``); each file
+    is one run. Per run: line count, error lines, the first error line in
+    file order (by byte offset within the file) and ``failed``.
+    """
+    rows = lines.select(
+        F.col("file").alias("run"),
+        F.col("line_no"),
+        F.col("value").alias("line"),
+    )
+    is_err = F.col("line").contains(ERROR_PREFIX)
+    agg = rows.groupBy("run").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(is_err).alias("error_lines"),
+        F.min_by(F.when(is_err, F.col("line")), F.when(is_err, F.col("line_no"))).alias("first_error"),
+    )
+    return agg.withColumn("failed", F.col("error_lines") > 0)
+
+
+def read_backup_logs(spark, paths) -> DataFrame:
+    """Read collected backup logs, one run per file, keeping line order."""
+    df = spark.read.text(paths).select("value", F.col("_metadata.file_path").alias("file"))
+    w = Window.partitionBy("file").orderBy(F.monotonically_increasing_id())
+    return df.withColumn("line_no", F.row_number().over(w))

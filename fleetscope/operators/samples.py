@@ -333,3 +333,57 @@ def latch_hot_objects(ash: DataFrame, captures: DataFrame, sample_secs: int = 10
         F.count(F.lit(1)).alias("samples")
     )
     return agg.withColumn("wait_secs", F.col("samples") * F.lit(sample_secs))
+
+
+def abbreviate(col: Column, base: int = 1000) -> Column:
+    """A number in at most four significant characters with a unit suffix:
+    powers of 1000 use ``k``, ``m``, ``g`` (counts), powers of 1024 use
+    ``K``, ``M``, ``G`` (bytes)."""
+    suffixes = ["k", "m", "g"] if base == 1000 else ["K", "M", "G"]
+    x = col.cast("double")
+    out = F.when(F.abs(x) < base, F.format_string("%.0f", x))
+    for i, s in enumerate(suffixes, start=1):
+        scale = float(base**i)
+        if i < len(suffixes):
+            out = out.when(F.abs(x) < scale * base, F.concat(F.format_string("%.1f", x / scale), F.lit(s)))
+        else:
+            out = out.otherwise(F.concat(F.format_string("%.1f", x / scale), F.lit(s)))
+    return out
+
+
+PLAN_KEY = ["dbid", "sql_id", "plan_hash_value"]
+
+
+def annotate_plans(plan_text: DataFrame, profile: DataFrame, metrics: Sequence[str] = ("samples", "cpu_samples", "wait_samples")) -> DataFrame:
+    """Attach per-line metrics to the text of each execution plan.
+
+    ``plan_text`` holds ``(dbid, sql_id, plan_hash_value, line_no, text)``
+    lines of formatted plans. The plan table runs from the ``Plan hash
+    value:`` line to the predicate or query-block heading; a table row
+    carries its line id in characters 2 to 5. Rows get their metrics from
+    ``profile`` (``(dbid, sql_id, sql_plan_line_id)`` plus metric columns)
+    appended as ``name=value`` with counts abbreviated by 1000; all-zero
+    metrics are left out. Other lines pass through unchanged.
+
+    The section marker is carried down each plan with a running
+    ``last(..., ignorenulls)``, so plans are processed in parallel, each by
+    one ordered window over its own lines.
+    """
+    text = F.col("text")
+    marker = (
+        F.when(text.startswith("Plan hash value:"), F.lit(1))
+        .when(text.startswith("Predicate Information") | text.startswith("Query Block Name"), F.lit(0))
+    )
+    w = Window.partitionBy(*PLAN_KEY).orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
+    lines = plan_text.withColumn("_in", F.last(marker, ignorenulls=True).over(w))
+    is_row = (F.col("_in") == 1) & text.rlike(r"^\|[ *]*[0-9]+ *\|")
+    line_id = F.when(is_row, F.regexp_replace(F.substring(text, 2, 4), r"[ *]", "").cast("long"))
+    lines = lines.withColumn("sql_plan_line_id", line_id)
+    prof = profile.groupBy("dbid", "sql_id", "sql_plan_line_id").agg(*[F.sum(m).alias(m) for m in metrics])
+    joined = lines.join(prof, ["dbid", "sql_id", "sql_plan_line_id"], "left")
+    parts = [
+        F.when(F.coalesce(F.col(m), F.lit(0)) != 0, F.concat(F.lit(f"{m}="), abbreviate(F.col(m)))) for m in metrics
+    ]
+    note = F.concat_ws(" ", *parts)
+    annotated = F.when(F.col("sql_plan_line_id").isNotNull() & (note != ""), F.concat(text, F.lit(" "), note)).otherwise(text)
+    return joined.select(*PLAN_KEY, "line_no", annotated.alias("text"))

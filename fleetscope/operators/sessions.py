@@ -245,3 +245,104 @@ def session_time_profile(ash: DataFrame, sample_secs: int = 10) -> DataFrame:
     return rows.groupBy("dbid", "instance_number", "session_id", "session_serial", source.alias("source")).agg(
         (F.count(F.lit(1)) * F.lit(sample_secs)).cast("long").alias("secs")
     )
+
+
+def parallel_session_waits(
+    sessions: DataFrame, px_sessions: DataFrame, session_events: DataFrame, sql_id: str, child: int | None = None
+) -> DataFrame:
+    """Wait totals of the coordinator and workers running one cursor.
+
+    A session is ``QC`` when it has no coordinator or is its own, otherwise
+    ``WORKER``.
+    """
+    running = sessions.where(F.col("sql_id") == sql_id)
+    if child is not None:
+        running = running.where(F.col("sql_child_number") == child)
+    px = px_sessions.select(*P, "sid", "qcsid")
+    s = running.select(*P, "sid").join(px, [*P, "sid"], "left")
+    role = F.when(F.col("qcsid").isNull() | (F.col("qcsid") == F.col("sid")), F.lit("QC")).otherwise(F.lit("WORKER"))
+    ev = session_events.select(*P, "sid", "event", "total_waits", "time_waited")
+    return s.withColumn("role", role).join(ev, [*P, "sid"]).groupBy(*P, "role", "event").agg(
+        F.countDistinct("sid").alias("sessions"),
+        F.sum("total_waits").alias("waits"),
+        (F.sum("time_waited") / 100.0).alias("secs"),
+    )
+
+
+def latch_holder_sql(latch_holders: DataFrame, sessions: DataFrame, cursors: DataFrame) -> DataFrame:
+    """Each latch holder with the statement its session is running."""
+    s = sessions.select(*P, "sid", "username", "sql_id")
+    c = cursors.select(*P, "sql_id", "sql_text").dropDuplicates([*P, "sql_id"])
+    return latch_holders.select(*P, "sid", "name", "gets").join(s, [*P, "sid"], "left").join(c, [*P, "sql_id"], "left")
+
+
+def long_operations(longops: DataFrame) -> DataFrame:
+    """Unfinished long-running operations, most time remaining first, with
+    raw work done and seconds left."""
+    rows = longops.where(F.col("sofar") < F.col("totalwork"))
+    return rows.select(
+        *P, "sid", "serial", "opname", "target", "sofar", "totalwork", "units",
+        F.try_divide(F.lit(100.0) * F.col("sofar"), F.col("totalwork")).alias("pct_done"),
+        "elapsed_seconds", "time_remaining",
+    ).orderBy(F.col("time_remaining").desc_nulls_last(), *P, "sid")
+
+
+SCAN_STATS = ["table scans (short tables)", "table scans (long tables)", "table scan blocks gotten"]
+
+
+def full_scan_sessions(sessions: DataFrame, session_stats: DataFrame, users: list[str] | None = None) -> DataFrame:
+    """Sessions with long table scans: short and long scans, blocks, and
+    ``(blocks - 5 x short) / long`` blocks per long scan."""
+    stats = session_stats.where(F.col("name").isin(SCAN_STATS)).groupBy(*P, "sid").pivot("name", SCAN_STATS).agg(
+        F.sum("value")
+    ).toDF(*P, "sid", "short_scans", "long_scans", "blocks")
+    s = sessions.select(*P, "sid", "username", "program")
+    if users:
+        s = s.where(F.upper("username").isin([u.upper() for u in users]))
+    out = s.join(stats, [*P, "sid"]).where(F.col("long_scans") > 0)
+    return out.withColumn(
+        "blocks_per_long_scan", (F.col("blocks") - 5 * F.coalesce(F.col("short_scans"), F.lit(0))) / F.col("long_scans")
+    )
+
+
+def undo_by_session(sessions: DataFrame, transactions: DataFrame, undo_segments: DataFrame, block_size: DataFrame) -> DataFrame:
+    """Undo KB used by each open transaction's session:
+    ``used_ublk x db_block_size / 1024``. ``block_size`` is per database
+    ``(dbid, db_block_size)``."""
+    s = sessions.select(*P, "sid", "serial", "username", "program", F.col("taddr").alias("addr"))
+    tx = transactions.select(*P, "addr", "xidusn", "used_ublk", "used_urec")
+    seg = undo_segments.select("dbid", F.col("segment_id").alias("xidusn"), "segment_name")
+    return s.join(tx, [*P, "addr"]).join(seg, ["dbid", "xidusn"]).join(block_size, "dbid").select(
+        *P, "sid", "serial", "username", "program", "segment_name", "used_urec",
+        (F.col("used_ublk") * F.col("db_block_size") / 1024.0).alias("undo_kb"),
+    )
+
+
+def undo_by_sql(undostat: DataFrame, sqltext: DataFrame, block_kb: int = 8) -> DataFrame:
+    """Per longest-running statement: total active undo MB, peak unexpired
+    MB, peak tuned retention and the latest interval end."""
+    agg = undostat.where(F.col("maxqueryid").isNotNull()).groupBy("dbid", F.col("maxqueryid").alias("sql_id")).agg(
+        (F.sum("activeblks") * block_kb / 1024.0).alias("active_mb"),
+        (F.max("unexpiredblks") * block_kb / 1024.0).alias("peak_unexpired_mb"),
+        F.max("tuned_undoretention").alias("peak_retention"),
+        F.max("end_time").alias("latest"),
+    )
+    text = sqltext.select("dbid", "sql_id", "sql_text").dropDuplicates(["dbid", "sql_id"])
+    return agg.join(text, ["dbid", "sql_id"], "left")
+
+
+def refresh_progress(mview_refresh: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Running materialized-view refreshes (type 6) of live sessions.
+
+    Kind 1 is fast and 2 complete; state 1 is setup, 2 instantiate and 3
+    wrap-up; rows are inserts + updates + deletes so far.
+    """
+    live = sessions.select(*P, "sid", "serial")
+    rows = mview_refresh.where(F.col("reftype") == 6).join(live, [*P, "sid", "serial"], "left_semi")
+    return rows.select(
+        *P, "sid", "serial", "currmvowner", "currmvname",
+        F.when(F.col("refkind") == 1, "FAST").when(F.col("refkind") == 2, "COMPLETE").alias("kind"),
+        F.when(F.col("refstate") == 1, "SETUP").when(F.col("refstate") == 2, "INSTANTIATE")
+        .when(F.col("refstate") == 3, "WRAP-UP").alias("state"),
+        (F.col("inserts") + F.col("updates") + F.col("deletes")).alias("rows"),
+    )

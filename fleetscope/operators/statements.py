@@ -405,3 +405,12 @@ def duplicate_sql(sqltext: DataFrame, owner_dbid: int | None = None) -> DataFram
     w = Window.partitionBy("dbid", "text_hash", "norm")
     out = text.withColumn("copies", F.count(F.lit(1)).over(w)).where(F.col("copies") > 1)
     return out.select("dbid", "sql_id", "text_hash", "copies")
+
+
+def sql_source_objects(cursors: DataFrame, objects: DataFrame, sql_id: str | None = None) -> DataFrame:
+    """The stored program and line that issued a statement (all by default)."""
+    rows = cursors if sql_id is None else cursors.where(F.col("sql_id") == sql_id)
+    obj = objects.select("dbid", F.col("object_id").alias("program_id"), "owner", "object_name", "object_type")
+    return rows.where(F.col("program_id") != 0).select(
+        "dbid", "sql_id", "program_id", "program_line#"
+    ).distinct().join(obj, ["dbid", "program_id"])

@@ -62,8 +62,9 @@ def counter_deltas(
         raise ValueError("first must be one of none, zero, null, value")
     keys = list(keys)
     values = list(values)
-    # Copies are dropped in the same exchange the window uses.
-    df = df.repartition(*keys).dropDuplicates(keys + [order])
+    # Copies are exact, so they are dropped on all columns, in the same
+    # exchange the window uses.
+    df = df.repartition(*keys).dropDuplicates(df.columns)
     w = Window.partitionBy(*keys).orderBy(order)
     prev_order = F.lag(order).over(w)
     df = df.withColumn("_prev_order", prev_order)
@@ -105,8 +106,8 @@ def stat_deltas(stats: DataFrame, source: str | None, names: Sequence[str] | Non
 
 
 def calendar(snapshots: DataFrame) -> DataFrame:
-    """The snapshot calendar with re-sent copies removed."""
-    return snapshots.dropDuplicates(K)
+    """The snapshot calendar with re-sent copies (exact copies) removed."""
+    return snapshots.dropDuplicates(snapshots.columns)
 
 
 def _elapsed(cal: DataFrame) -> DataFrame:
@@ -317,7 +318,7 @@ def parameter_changes(params: DataFrame, snapshots: DataFrame, as_of, days: int
     """
     series = ["dbid", "instance_number", "parameter_name"]
     rows = params.select(*K, "parameter_name", F.lower(F.trim("value")).alias("norm"))
-    rows = rows.repartition(*series).dropDuplicates(series + ["snap_id"])
+    rows = rows.repartition(*series).dropDuplicates(rows.columns)
     w = Window.partitionBy(*series).orderBy("snap_id")
     rows = rows.withColumn("old_value", F.lag("norm").over(w))
     changes = rows.where(

@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetscope.functions.exprs import as_timestamp, seconds_between, top_n
+from fleetscope.functions.exprs import as_timestamp, dedupe, seconds_between, top_n
 from fleetscope.operators import counters, recovery, samples
 
 INSTANCE = ["dbid", "instance_number"]
@@ -150,7 +150,7 @@ def fleet_daily_health(
     waits = (
         ash.where((F.col("session_state") == "WAITING") & F.col("event").isNotNull())
         .select(*samples.SAMPLE_KEY, "sample_time", "event")
-        .dropDuplicates(samples.SAMPLE_KEY)
+        .transform(lambda df: dedupe(df, samples.SAMPLE_KEY))
         .groupBy("dbid", F.to_date("sample_time").alias("day"), "event")
         .agg(F.count(F.lit(1)).alias("n"))
     )

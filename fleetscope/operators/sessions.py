@@ -236,9 +236,10 @@ def session_time_profile(ash: DataFrame, sample_secs: int = 10) -> DataFrame:
     ``sample_secs`` seconds in its state. Sessions are ``(session_id,
     session_serial)`` pairs per instance; re-sent samples count once.
     """
+    from fleetscope.functions.exprs import dedupe
     from fleetscope.operators.samples import SAMPLE_KEY
 
-    rows = ash.select(*SAMPLE_KEY, "session_serial", "session_state", "event").dropDuplicates(SAMPLE_KEY)
+    rows = dedupe(ash.select(*SAMPLE_KEY, "session_serial", "session_state", "event"), SAMPLE_KEY)
     source = F.when(F.col("session_state") == "ON CPU", F.lit("CPU")).otherwise(
         F.coalesce(F.col("event"), F.lit("unknown wait"))
     )

@@ -515,3 +515,69 @@ def workload_profile(
         pct(m("osstat", "SYS_TIME") / 100.0).alias("oscpusys"),
         pct(m("osstat", "IOWAIT_TIME") / 100.0).alias("oscpuio"),
     )
+
+
+# Counters behind the per-snapshot metric summary, by source.
+SUMMARY_STATS = {
+    "osstat": ["BUSY_TIME"],
+    "time_model": ["DB time", "DB CPU"],
+    "sysstat": ["execute count", "consistent gets", "db block gets", "user commits", "physical reads"],
+}
+
+
+def metric_summary(stats: DataFrame, snapshots: DataFrame, params: DataFrame | None = None, block_size: int = 8192) -> DataFrame:
+    """Nine headline rates per snapshot, to one decimal, from the counters.
+
+    Host CPU percent (busy time over elapsed time and CPUs), database CPU
+    and wait shares of database time, response time per execution in
+    milliseconds, and executions, logical reads, commits and read MB per
+    second. Rates use the snapshot's own interval; a missing counter gives
+    NULL for the rates that use it.
+    """
+    cond = None
+    for src, names in SUMMARY_STATS.items():
+        c = (F.col("stat_source") == src) & F.col("stat_name").isin(names)
+        cond = c if cond is None else (cond | c)
+    deltas = counter_deltas(stats.where(cond))
+
+    def d(src: str, name: str) -> Column:
+        return F.sum(F.when((F.col("stat_source") == src) & (F.col("stat_name") == name), F.col("delta")))
+
+    wide = deltas.groupBy(*K).agg(
+        d("osstat", "BUSY_TIME").alias("busy"),
+        d("time_model", "DB time").alias("dbt"),
+        d("time_model", "DB CPU").alias("dbc"),
+        d("sysstat", "execute count").alias("execs"),
+        (d("sysstat", "consistent gets") + d("sysstat", "db block gets")).alias("lio"),
+        d("sysstat", "user commits").alias("commits"),
+        d("sysstat", "physical reads").alias("reads"),
+    )
+    cpus = (
+        stats.where((F.col("stat_source") == "osstat") & (F.col("stat_name") == "NUM_CPUS"))
+        .groupBy(*K).agg(F.max("value").alias("cpus"))
+    )
+    cal = _elapsed(calendar(snapshots))
+    out = wide.join(cal, K).join(cpus, K, "left")
+    if params is not None:
+        out = out.join(parameter_values(params, "db_block_size", "block_size"), K, "left")
+        bs = F.coalesce(F.col("block_size"), F.lit(block_size))
+    else:
+        bs = F.lit(block_size)
+    secs = F.col("elapsed_secs")
+
+    def r1(c: Column) -> Column:
+        return round_half_up(c, 1)
+
+    cpu_share = F.try_divide(F.lit(100.0) * F.col("dbc"), F.col("dbt"))
+    return out.select(
+        *K,
+        "end_interval_time",
+        r1(F.try_divide(F.col("busy"), secs * F.col("cpus"))).alias("host_cpu_pct"),
+        r1(cpu_share).alias("db_cpu_pct"),
+        r1(F.lit(100.0) - cpu_share).alias("db_wait_pct"),
+        r1(F.try_divide(F.col("dbt") / 1000.0, F.col("execs"))).alias("response_ms"),
+        r1(F.try_divide(F.col("execs"), secs)).alias("execs_per_sec"),
+        r1(F.try_divide(F.col("lio"), secs)).alias("logical_reads_per_sec"),
+        r1(F.try_divide(F.col("commits"), secs)).alias("commits_per_sec"),
+        r1(F.try_divide(F.col("reads") * bs / float(2**20), secs)).alias("read_mb_per_sec"),
+    )

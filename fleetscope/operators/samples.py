@@ -241,7 +241,10 @@ def truncated_history(ash: DataFrame, as_of, pct: float = 90) -> DataFrame:
     firsts = ash.where(F.col("sql_id").isNotNull()).groupBy("dbid", "sql_id").agg(
         F.min("sample_time").alias("first_sample")
     )
-    oldest = firsts.withColumn("oldest", F.min("first_sample").over(Window.partitionBy("dbid")))
+    # One row per database: joined back instead of a window over all of a
+    # database's statements in one task.
+    per_db = firsts.groupBy("dbid").agg(F.min("first_sample").alias("oldest"))
+    oldest = firsts.join(per_db, "dbid")
     age = seconds_between(F.col("first_sample"), ts)
     span = seconds_between(F.col("oldest"), ts)
     age_pct = F.when((age == 0) & (span == 0), F.lit(100)).otherwise(

@@ -85,7 +85,13 @@ def expire_partitions(partitions: DataFrame, as_of, days: int) -> DataFrame:
     return partitions.select("table_name", "day").distinct().where(upper < limit)
 
 
-def profile_table(df: DataFrame, partition_cols: Sequence[str] = (), columns: Sequence[str] | None = None) -> DataFrame:
+def profile_table(
+    df: DataFrame,
+    partition_cols: Sequence[str] = (),
+    columns: Sequence[str] | None = None,
+    approx: bool = False,
+    rsd: float = 0.02,
+) -> DataFrame:
     """Per partition and column: rows, distinct values, NULLs and mean length.
 
     Plus one row per column over the whole table with ``partition`` NULL.
@@ -95,6 +101,10 @@ def profile_table(df: DataFrame, partition_cols: Sequence[str] = (), columns: Se
     value first; that aggregate combines map-side, so a hot value costs one
     row per task, and both the per-partition and whole-table profiles are
     rolled up from it without rescanning the input.
+
+    With ``approx`` the distinct counts are HyperLogLog estimates (relative
+    error ``rsd``) taken in one pass with no unpivot shuffle: one row of
+    sketches per partition and column set, for very large tables.
     """
     parts = list(partition_cols)
     cols = [c for c in (columns or df.columns) if c not in parts]
@@ -102,6 +112,8 @@ def profile_table(df: DataFrame, partition_cols: Sequence[str] = (), columns: Se
         part = F.concat_ws("/", *[F.coalesce(F.col(p).cast("string"), F.lit("NULL")) for p in parts])
     else:
         part = F.lit(None).cast("string")
+    if approx:
+        return _approx_profile(df, part, cols, parts, rsd)
     pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in cols])
     long = df.select(part.alias("partition"), F.explode(pairs).alias("p")).select(
         "partition", "p.column_name", "p.value"
@@ -130,6 +142,35 @@ def profile_table(df: DataFrame, partition_cols: Sequence[str] = (), columns: Se
     )
 
 
+def _approx_profile(df: DataFrame, part: Column, cols: list[str], parts: list[str], rsd: float) -> DataFrame:
+    def aggs() -> list[Column]:
+        out = [F.count(F.lit(1)).alias("_rows")]
+        for i, c in enumerate(cols):
+            text = F.col(f"`{c}`").cast("string")
+            out += [
+                F.approx_count_distinct(text, rsd).alias(f"_d{i}"),
+                F.count_if(text.isNull()).alias(f"_n{i}"),
+                F.avg(F.octet_length(text)).alias(f"_l{i}"),
+            ]
+        return out
+
+    def unpivot(frame: DataFrame) -> DataFrame:
+        items = F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.col(f"_d{i}").alias("distinct_values"),
+                     F.col(f"_n{i}").alias("nulls"), F.col(f"_l{i}").cast("double").alias("avg_len"))
+            for i, c in enumerate(cols)
+        ])
+        return frame.select("partition", F.col("_rows").alias("rows"), F.explode(items).alias("c")).select(
+            "partition", "c.column_name", "rows", "c.distinct_values", "c.nulls", "c.avg_len"
+        )
+
+    by_part = unpivot(df.groupBy(part.alias("partition")).agg(*aggs()))
+    if not parts:
+        return by_part
+    whole = unpivot(df.agg(*aggs()).withColumn("partition", F.lit(None).cast("string")))
+    return by_part.unionByName(whole)
+
+
 def with_subtotals(df: DataFrame, breaks: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """Detail rows plus per-group and grand totals (sum, mean, max, count).
 

@@ -226,3 +226,15 @@ def test_approximate_aggregates_within_bounds(spark, small):
                    (pd.to_datetime(per.hour) == pd.Timestamp(r["hour"]))]["active"].sort_values().to_list()
         rank = sum(v <= r["p95"] for v in vals) / len(vals)
         assert rank >= 0.95 - 0.01
+
+
+def test_approximate_profile_close_to_exact(spark, small):
+    ash = read_table(spark, small, "ash_samples").select("dbid", "sql_id", "session_id", "event")
+    exact = {(r["partition"], r["column_name"]): r for r in tables.profile_table(ash, ["dbid"]).collect()}
+    approx = {(r["partition"], r["column_name"]): r for r in tables.profile_table(ash, ["dbid"], approx=True).collect()}
+    assert exact.keys() == approx.keys()
+    for k, e in exact.items():
+        a = approx[k]
+        assert (a["rows"], a["nulls"]) == (e["rows"], e["nulls"])
+        assert abs(a["distinct_values"] - e["distinct_values"]) <= max(2, 0.08 * e["distinct_values"])
+        assert a["avg_len"] == pytest.approx(e["avg_len"]) if e["avg_len"] is not None else a["avg_len"] is None

@@ -98,7 +98,25 @@ def sample_horizon(ash: DataFrame) -> DataFrame:
 
 
 def _recent(ash: DataFrame, as_of, minutes: float) -> DataFrame:
-    return ash.where(window_since("sample_time", as_of_col(as_of), minutes * 60.0))
+    """Rows sampled in ``(as_of - minutes, as_of]``.
+
+    On a history table partitioned by ``day`` (as the loader writes it) the
+    same bound is also put on ``day``, so only the touched day folders are
+    listed and read.
+    """
+    ts = as_of_col(as_of)
+    rows = ash.where(window_since("sample_time", ts, minutes * 60.0))
+    if "day" in ash.columns:
+        start = minus_seconds(ts, minutes * 60.0)
+        rows = rows.where((F.col("day") >= F.to_date(start)) & (F.col("day") <= F.to_date(ts)))
+    return rows
+
+
+def _once(rows: DataFrame, dedupe_copies: bool, cluster_by: Sequence[str] | None = None, extra: Sequence[str] = ()) -> DataFrame:
+    """Drop re-sent copies unless the input is an already clean history."""
+    if not dedupe_copies:
+        return rows
+    return dedupe(rows, SAMPLE_KEY + list(extra), cluster_by=cluster_by)
 
 
 def sql_by_wait_class(
@@ -107,6 +125,7 @@ def sql_by_wait_class(
     wait_class: str = "User I/O",
     minutes: float = 5,
     event_names: Sequence[str] | None = None,
+    dedupe_copies: bool = True,
 ) -> DataFrame:
     """Waiting samples per statement in one wait class, most first.
 
@@ -120,7 +139,7 @@ def sql_by_wait_class(
     )
     if event_names:
         rows = rows.where(F.col("event").isin(list(event_names)))
-    rows = dedupe(rows.select(*SAMPLE_KEY, "sql_id"), SAMPLE_KEY)
+    rows = _once(rows.select(*SAMPLE_KEY, "sql_id"), dedupe_copies)
     return (
         rows.groupBy("dbid", "sql_id")
         .agg(F.count(F.lit(1)).alias("waits"))
@@ -128,10 +147,10 @@ def sql_by_wait_class(
     )
 
 
-def top_cpu_sql(ash: DataFrame, as_of, minutes: float = 5, n: int = 10) -> DataFrame:
+def top_cpu_sql(ash: DataFrame, as_of, minutes: float = 5, n: int = 10, dedupe_copies: bool = True) -> DataFrame:
     """Top statements per database by on-CPU samples in a recent window."""
     rows = _recent(ash, as_of, minutes).where(F.col("sql_id").isNotNull())
-    rows = dedupe(rows.select(*SAMPLE_KEY, "sql_id", "session_state"), SAMPLE_KEY)
+    rows = _once(rows.select(*SAMPLE_KEY, "sql_id", "session_state"), dedupe_copies)
     agg = rows.groupBy("dbid", "instance_number", "sql_id").agg(
         F.count_if(F.col("session_state") == ON_CPU).alias("on_cpu"),
         F.count_if(F.col("session_state") == WAITING).alias("waiting"),
@@ -141,16 +160,14 @@ def top_cpu_sql(ash: DataFrame, as_of, minutes: float = 5, n: int = 10) -> DataF
     )
 
 
-def top_wait_events(ash: DataFrame, as_of, minutes: float = 5, n: int = 10) -> DataFrame:
+def top_wait_events(ash: DataFrame, as_of, minutes: float = 5, n: int = 10, dedupe_copies: bool = True) -> DataFrame:
     """Top (statement, event) pairs per database by waiting samples.
 
     ``sessions`` counts distinct ``(session_id, session_serial)`` pairs,
     compared as a pair rather than as concatenated text.
     """
     rows = _recent(ash, as_of, minutes).where(F.col("sql_id").isNotNull())
-    rows = dedupe(
-        rows.select(*SAMPLE_KEY, "session_serial", "sql_id", "event", "session_state"), SAMPLE_KEY
-    )
+    rows = _once(rows.select(*SAMPLE_KEY, "session_serial", "sql_id", "event", "session_state"), dedupe_copies)
     agg = rows.groupBy("dbid", "instance_number", "sql_id", "event").agg(
         F.count_if(F.col("session_state") == ON_CPU).alias("on_cpu"),
         F.count_if(F.col("session_state") == WAITING).alias("waiting"),
@@ -172,7 +189,7 @@ def top_wait_events(ash: DataFrame, as_of, minutes: float = 5, n: int = 10) -> D
 EXEC_KEY = ["dbid", "sql_id", "sql_child_number", "sql_exec_start", "sql_exec_id"]
 
 
-def execution_spans(ash: DataFrame, texts: DataFrame, as_of) -> DataFrame:
+def execution_spans(ash: DataFrame, texts: DataFrame, as_of, dedupe_copies: bool = True) -> DataFrame:
     """First and last sample, elapsed and idle time per statement execution.
 
     Copies are identical rows, so dropping duplicates on the execution key
@@ -182,7 +199,7 @@ def execution_spans(ash: DataFrame, texts: DataFrame, as_of) -> DataFrame:
     """
     rows = ash.where(F.col("sql_exec_id").isNotNull() & F.col("sql_exec_start").isNotNull())
     rows = rows.select(*SAMPLE_KEY, "sql_id", "sql_child_number", "sql_exec_start", "sql_exec_id", "sample_time")
-    rows = dedupe(rows, SAMPLE_KEY + [c for c in EXEC_KEY if c != "dbid"], cluster_by=EXEC_KEY)
+    rows = _once(rows, dedupe_copies, cluster_by=EXEC_KEY, extra=[c for c in EXEC_KEY if c != "dbid"])
     spans = rows.groupBy(*EXEC_KEY).agg(
         F.min("sample_time").alias("first_sample"),
         F.max("sample_time").alias("last_sample"),
@@ -211,6 +228,7 @@ def top_io_sql(
     days: float = 7,
     n: int = 10,
     sample_secs: int = 10,
+    dedupe_copies: bool = True,
 ) -> DataFrame:
     """Top statements per database by seconds in single- and multi-block reads.
 
@@ -226,7 +244,7 @@ def top_io_sql(
     )
     rows = ash.where(F.col("event").isin(IO_EVENTS) & F.col("sql_id").isNotNull())
     rows = rows.select(*SAMPLE_KEY, "snap_id", "sql_id").join(snaps, ["dbid", "instance_number", "snap_id"], "left_semi")
-    rows = dedupe(rows, SAMPLE_KEY)
+    rows = _once(rows, dedupe_copies)
     agg = rows.groupBy("dbid", "sql_id").agg((F.count(F.lit(1)) * F.lit(sample_secs)).cast("long").alias("io_secs"))
     return top_n(agg, ["dbid"], [F.col("io_secs").desc(), F.col("sql_id")], n)
 
@@ -255,7 +273,9 @@ def truncated_history(ash: DataFrame, as_of, pct: float = 90) -> DataFrame:
     ).withColumn("truncated", F.col("age_pct") >= F.lit(pct))
 
 
-def sql_user_samples(ash: DataFrame, sql_id: str | None = None, users: DataFrame | None = None) -> DataFrame:
+def sql_user_samples(
+    ash: DataFrame, sql_id: str | None = None, users: DataFrame | None = None, dedupe_copies: bool = True
+) -> DataFrame:
     """A statement's samples (all statements by default) with the user.
 
     ``users`` optionally maps ``(dbid, user_id)`` to ``username``; it is
@@ -264,9 +284,7 @@ def sql_user_samples(ash: DataFrame, sql_id: str | None = None, users: DataFrame
     rows = ash.where(F.col("sql_id").isNotNull())
     if sql_id is not None:
         rows = rows.where(F.col("sql_id") == sql_id)
-    rows = dedupe(
-        rows.select(*SAMPLE_KEY, "sample_time", "user_id", "sql_id", "session_state"), SAMPLE_KEY
-    )
+    rows = _once(rows.select(*SAMPLE_KEY, "sample_time", "user_id", "sql_id", "session_state"), dedupe_copies)
     if users is not None:
         rows = rows.join(users.select("dbid", "user_id", "username"), ["dbid", "user_id"], "left")
     return rows.select(
@@ -284,7 +302,10 @@ def plan_line_profile(ash: DataFrame, as_of) -> DataFrame:
     over the execution start (then id), a plain aggregate, and joined back
     on the full execution key.
     """
-    rows = ash.where(F.col("sql_exec_id").isNotNull() & F.col("sql_exec_start").isNotNull())
+    rows = ash.where(F.col("sql_exec_id").isNotNull() & F.col("sql_exec_start").isNotNull()).select(
+        *SAMPLE_KEY, "sql_id", "sql_child_number", "sql_exec_start", "sql_exec_id", "sql_plan_line_id",
+        "session_state", "event", "sample_time",
+    )
     rows = dedupe(rows, SAMPLE_KEY)
     latest = rows.groupBy("dbid", "sql_id").agg(
         F.max_by(

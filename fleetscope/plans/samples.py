@@ -176,3 +176,8 @@ SQL_USER_SAMPLES_SQL = """
 SELECT DISTINCT dbid, instance_number, sample_id, session_id, sample_time, user_id, sql_id, session_state
 FROM ash_samples WHERE sql_id IS NOT NULL
 """
+
+LOAD_PROFILE_HOURLY_SQL = LOAD_PROFILE_SQL.replace(
+    "date_trunc('minute', (st AT TIME ZONE 'UTC') + INTERVAL 30 SECOND)",
+    "date_trunc('hour', (st AT TIME ZONE 'UTC') + INTERVAL 30 MINUTE)",
+)

@@ -5,7 +5,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-import pytest
 
 from fleetscope.operators import catalog, memory, recovery, samples, sessions, statements
 

@@ -238,3 +238,15 @@ def test_approximate_profile_close_to_exact(spark, small):
         assert (a["rows"], a["nulls"]) == (e["rows"], e["nulls"])
         assert abs(a["distinct_values"] - e["distinct_values"]) <= max(2, 0.08 * e["distinct_values"])
         assert a["avg_len"] == pytest.approx(e["avg_len"]) if e["avg_len"] is not None else a["avg_len"] is None
+
+
+def test_clean_history_path_matches_raw_path(spark, small, scratch):
+    ingest.ingest_session_samples(spark, table_path(small, "ash_samples"), f"{scratch}/h", f"{scratch}/q")
+    clean = spark.read.parquet(f"{scratch}/h")
+    raw = read_table(spark, small, "ash_samples")
+    as_of = dt.datetime(2026, 3, 3, 23, 59, tzinfo=UTC)
+    assert rows_of(samples.load_profile(clean, dedupe_copies=False)) == rows_of(samples.load_profile(raw))
+    got = samples.top_cpu_sql(clean, as_of, minutes=600, dedupe_copies=False)
+    assert rows_of(got) == rows_of(samples.top_cpu_sql(raw, as_of, minutes=600))
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(day" in plan

@@ -208,3 +208,42 @@ c AS (SELECT dbid, max(dbinc_key) AS dbinc_key FROM l GROUP BY 1),
 g AS (SELECT dbid, thread, sequence, min(name) AS name FROM l SEMI JOIN c USING (dbid, dbinc_key) GROUP BY 1, 2, 3)
 SELECT *, max(sequence) OVER (PARTITION BY dbid, thread) AS new_mark FROM g WHERE sequence > 0
 """
+
+RECOVERABILITY_SQL = f"""
+WITH b AS ({BACKUP_BASELINE_SQL}),
+logs AS (SELECT dbid, thread, sequence, min(first_scn) AS first_scn, max(next_scn) AS next_scn,
+                min(first_time) AS first_time, max(next_time) AS next_time, max(backup_bs_key) AS bk
+         FROM redo_logs WHERE dest = 'LOCAL' GROUP BY 1, 2, 3),
+st AS (SELECT l.dbid, l.thread, min(l.sequence) AS start_seq FROM logs l JOIN b USING (dbid)
+       WHERE b.base_scn IS NOT NULL AND l.first_scn <= b.base_scn AND b.base_scn < l.next_scn GROUP BY 1, 2),
+w0 AS (SELECT l.*, lag(next_scn) OVER x AS prev_next,
+              max(CASE WHEN bk IS NOT NULL THEN sequence END) OVER (PARTITION BY l.dbid, l.thread) AS last_backed
+       FROM logs l JOIN st USING (dbid, thread) WHERE l.sequence >= st.start_seq
+       WINDOW x AS (PARTITION BY l.dbid, l.thread ORDER BY l.sequence)),
+w1 AS (SELECT *, prev_next IS NOT NULL AND first_scn <> prev_next AS is_gap,
+              last_backed IS NOT NULL AND sequence <= last_backed AS in_backed FROM w0),
+w AS (SELECT *, sum(CAST(is_gap AS INTEGER)) OVER (PARTITION BY dbid, thread ORDER BY sequence
+                                                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS gaps_before
+      FROM w1),
+t AS (SELECT dbid, thread, bool_or(is_gap AND in_backed) AS backup_gap, bool_or(is_gap AND NOT in_backed) AS archive_gap,
+             max(next_time) FILTER (WHERE gaps_before = 0 AND bk IS NOT NULL) AS backed_time,
+             max(first_time) FILTER (WHERE gaps_before = 0 AND NOT in_backed) AS later_time
+      FROM w GROUP BY 1, 2),
+d AS (SELECT dbid, bool_or(backup_gap) AS backup_gap, bool_or(archive_gap) AS archive_gap,
+             min(backed_time) AS last_backed_up_time, min(later_time) AS last_log_time,
+             min(coalesce(later_time, backed_time)) AS reach, count(*) AS threads
+      FROM t GROUP BY 1),
+j AS (SELECT f.dbid, b.missing_files, coalesce(b.consistent, false) AS consistent, b.base_time, d.*,
+             coalesce(d.threads, 0) > 0 AS has_logs
+      FROM (SELECT DISTINCT dbid FROM datafiles) f LEFT JOIN b USING (dbid) LEFT JOIN d USING (dbid)),
+r AS (SELECT *, CASE WHEN has_logs THEN reach WHEN consistent THEN base_time END AS reach_time FROM j)
+SELECT dbid,
+       CASE WHEN coalesce(missing_files, 1) > 0 THEN 'MISSING_BACKUP'
+            WHEN NOT consistent AND NOT has_logs THEN 'NO_START_LOG'
+            WHEN coalesce(backup_gap, false) THEN 'BACKUP_GAP'
+            WHEN coalesce(archive_gap, false) THEN 'ARCHIVE_GAP'
+            WHEN reach_time IS NULL OR reach_time < {PITR_SQL} THEN 'PITR_UNREACHABLE'
+            ELSE 'OK' END AS status,
+       last_backed_up_time, last_log_time
+FROM r
+"""

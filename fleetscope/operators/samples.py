@@ -324,10 +324,13 @@ def plan_line_profile(ash: DataFrame, as_of) -> DataFrame:
     )
     events = mine.where(F.col("event").isNotNull()).groupBy(*line_key, "event").agg(F.count(F.lit(1)).alias("n"))
     top_event = top_n(events, line_key, [F.col("n").desc(), F.col("event")], 1).select(
-        *line_key, F.col("event").alias("top_event")
+        *[F.col(c).alias(f"_e_{c}") for c in line_key], F.col("event").alias("top_event")
     )
     ts = as_of_col(as_of)
-    return per_line.join(top_event, line_key, "left").withColumn(
+    # A NULL plan line (no line recorded) is a group of its own, so the
+    # line id is matched null-safely.
+    cond = [F.col(c).eqNullSafe(F.col(f"_e_{c}")) for c in line_key]
+    return per_line.join(top_event, cond, "left").drop(*[f"_e_{c}" for c in line_key]).withColumn(
         "secs_since_change", seconds_between(F.col("last_sample"), ts)
     )
 

@@ -58,3 +58,43 @@ h AS (SELECT dbid, instance_number,
              round(avg(active) + 1e-9, 1) AS active FROM s GROUP BY 1, 2, 3)
 SELECT dbid, CAST(period AS DATE) AS day, max(active) AS peak_active FROM h GROUP BY 1, 2
 """
+
+LATCH_HOT_OBJECTS_SQL = """
+WITH h AS (SELECT DISTINCT dbid, sql_id FROM session_captures
+           WHERE event LIKE 'latch%' AND wait_class = 'Concurrency' AND sql_id IS NOT NULL),
+d AS (SELECT DISTINCT dbid, instance_number, sample_id, session_id, sql_id, current_obj, p1, p2, wait_class
+      FROM ash_samples WHERE wait_class IN ('Concurrency', 'User I/O') AND session_state = 'WAITING')
+SELECT dbid, sql_id, wait_class, current_obj, p1 AS file_no, p2 AS block_no, count(*) AS samples,
+       count(*) * 10 AS wait_secs
+FROM d SEMI JOIN h USING (dbid, sql_id)
+GROUP BY 1, 2, 3, 4, 5, 6
+"""
+
+AS_OF_SQL = "(SELECT max(end_interval_time) FROM db_snapshots)"
+
+PLAN_LINE_PROFILE_SQL = f"""
+WITH d AS (SELECT DISTINCT dbid, instance_number, sample_id, session_id, sql_id, sql_child_number, sql_exec_start,
+                  sql_exec_id, sql_plan_line_id, session_state, event, sample_time
+           FROM ash_samples WHERE sql_exec_id IS NOT NULL AND sql_exec_start IS NOT NULL),
+l AS (SELECT dbid, sql_id,
+             arg_max(sql_child_number, (sql_exec_start, sql_exec_id, sql_child_number)) AS sql_child_number,
+             max(sql_exec_start) AS sql_exec_start,
+             arg_max(sql_exec_id, (sql_exec_start, sql_exec_id, sql_child_number)) AS sql_exec_id
+      FROM d GROUP BY 1, 2),
+m AS (SELECT d.* FROM d SEMI JOIN l USING (dbid, sql_id, sql_child_number, sql_exec_start, sql_exec_id)),
+p AS (SELECT dbid, sql_id, sql_child_number, sql_exec_start, sql_exec_id, sql_plan_line_id, count(*) AS samples,
+             count(*) FILTER (WHERE session_state = 'ON CPU') AS cpu_samples,
+             count(*) FILTER (WHERE session_state = 'WAITING') AS wait_samples,
+             min(sample_time) AS first_sample, max(sample_time) AS last_sample
+      FROM m GROUP BY ALL),
+ec AS (SELECT dbid, sql_id, sql_child_number, sql_exec_start, sql_exec_id, sql_plan_line_id, event, count(*) AS n
+       FROM m WHERE event IS NOT NULL GROUP BY 1, 2, 3, 4, 5, 6, 7),
+e AS (SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY dbid, sql_id, sql_child_number, sql_exec_start, sql_exec_id,
+                                     sql_plan_line_id ORDER BY n DESC, event) AS r
+        FROM ec) WHERE r = 1)
+SELECT p.*, e.event AS top_event, (epoch_us({AS_OF_SQL}) - epoch_us(p.last_sample)) / 1e6 AS secs_since_change
+FROM p LEFT JOIN e ON p.dbid = e.dbid AND p.sql_id = e.sql_id AND p.sql_child_number = e.sql_child_number
+  AND p.sql_exec_start = e.sql_exec_start AND p.sql_exec_id = e.sql_exec_id
+  AND p.sql_plan_line_id IS NOT DISTINCT FROM e.sql_plan_line_id
+"""

@@ -208,3 +208,23 @@ c AS (SELECT *, count(*) OVER (PARTITION BY dbid, sql_id) AS plans FROM p)
 SELECT dbid, sql_id, plan_hash_value, execs, e / 1e6 / greatest(execs, 1) AS ela_per_exec, plans
 FROM c WHERE plans > 1
 """
+
+PLANS_IN_WINDOW_SQL = f"""
+WITH top AS ({TOP_STATEMENTS_SQL})
+SELECT q.dbid, q.sql_id, q.plan_hash_value, min(c.begin_interval_time) AS first_seen,
+       max(c.begin_interval_time) AS last_seen
+FROM sql_stats q JOIN {CAL} c USING (dbid, instance_number, snap_id)
+WHERE (q.dbid, q.sql_id) IN (SELECT dbid, sql_id FROM top)
+  AND c.begin_interval_time >= {AS_OF_SQL} - INTERVAL 2 DAY AND c.begin_interval_time <= {AS_OF_SQL}
+GROUP BY 1, 2, 3
+"""
+
+PLAN_REVIEW_CANDIDATES_SQL = """
+WITH h AS (SELECT dbid, sql_id, CAST(sum(executions_delta) AS BIGINT) AS execs,
+                  CAST(sum(buffer_gets_delta) AS BIGINT) AS gets
+           FROM sql_stats GROUP BY 1, 2 HAVING sum(executions_delta) > 10),
+t AS (SELECT DISTINCT ON (dbid, sql_id) dbid, sql_id, command_type, sql_text FROM sql_texts)
+SELECT t.dbid, t.sql_id, t.command_type, h.execs, h.gets, h.gets / h.execs AS gets_per_exec
+FROM t JOIN h USING (dbid, sql_id)
+WHERE h.gets / h.execs > 10000 AND NOT contains(lower(t.sql_text), 'opt_param') AND t.command_type <> 47
+"""

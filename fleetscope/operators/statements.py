@@ -403,8 +403,12 @@ def duplicate_sql(sqltext: DataFrame, owner_dbid: int | None = None) -> DataFram
     if owner_dbid is not None:
         text = text.where(F.col("dbid") == owner_dbid)
     w = Window.partitionBy("dbid", "text_hash", "norm")
-    out = text.withColumn("copies", F.count(F.lit(1)).over(w)).where(F.col("copies") > 1)
-    return out.select("dbid", "sql_id", "text_hash", "copies")
+    out = (
+        text.withColumn("copies", F.count(F.lit(1)).over(w))
+        .withColumn("first_sql_id", F.min("sql_id").over(w))
+        .where(F.col("copies") > 1)
+    )
+    return out.select("dbid", "sql_id", "copies", "first_sql_id")
 
 
 def sql_source_objects(cursors: DataFrame, objects: DataFrame, sql_id: str | None = None) -> DataFrame:

@@ -228,3 +228,11 @@ SELECT t.dbid, t.sql_id, t.command_type, h.execs, h.gets, h.gets / h.execs AS ge
 FROM t JOIN h USING (dbid, sql_id)
 WHERE h.gets / h.execs > 10000 AND NOT contains(lower(t.sql_text), 'opt_param') AND t.command_type <> 47
 """
+
+DUPLICATE_SQL_SQL = """
+WITH t AS (SELECT DISTINCT ON (dbid, sql_id) dbid, sql_id, trim(regexp_replace(lower(sql_text), '\\s+', ' ', 'g')) AS norm
+           FROM sql_texts),
+c AS (SELECT *, count(*) OVER (PARTITION BY dbid, norm) AS copies, min(sql_id) OVER (PARTITION BY dbid, norm) AS first_sql_id
+      FROM t)
+SELECT dbid, sql_id, copies, first_sql_id FROM c WHERE copies > 1
+"""

@@ -98,3 +98,41 @@ FROM p LEFT JOIN e ON p.dbid = e.dbid AND p.sql_id = e.sql_id AND p.sql_child_nu
   AND p.sql_exec_start = e.sql_exec_start AND p.sql_exec_id = e.sql_exec_id
   AND p.sql_plan_line_id IS NOT DISTINCT FROM e.sql_plan_line_id
 """
+
+
+def _fleet_daily_health_sql() -> str:
+    from fleetscope.plans.counters import CPU_UTILIZATION_DAILY_SQL
+    from fleetscope.plans.recovery import RECOVERABILITY_SQL
+
+    return f"""
+WITH days AS (SELECT DISTINCT dbid, CAST(sample_time AT TIME ZONE 'UTC' AS DATE) AS day FROM ash_samples),
+peak AS ({FLEET_DAILY_HEALTH_PEAK_SQL}),
+cpu AS (SELECT dbid, day, avg(pct) AS cpu_pct FROM ({CPU_UTILIZATION_DAILY_SQL}) GROUP BY 1, 2),
+w AS (SELECT DISTINCT dbid, instance_number, sample_id, session_id, sample_time, event FROM ash_samples
+      WHERE session_state = 'WAITING' AND event IS NOT NULL),
+wc AS (SELECT dbid, CAST(sample_time AT TIME ZONE 'UTC' AS DATE) AS day, event, count(*) AS n FROM w GROUP BY 1, 2, 3),
+top AS (SELECT dbid, day, event AS top_event FROM (
+          SELECT *, row_number() OVER (PARTITION BY dbid, day ORDER BY n DESC, event) AS r FROM wc) WHERE r = 1),
+sl AS (SELECT DISTINCT * FROM redo_logs WHERE dest <> 'LOCAL' AND completion_time IS NOT NULL),
+sd AS (SELECT *, CAST((completion_time - INTERVAL 1 MICROSECOND) AT TIME ZONE 'UTC' AS DATE) AS day FROM sl),
+sa AS (SELECT dbid, dest, day, count(*) AS logs, count(*) FILTER (WHERE applied = 'YES') AS applied_logs,
+              max(next_time) AS gen, max(completion_time) AS arch,
+              max(completion_time) FILTER (WHERE applied = 'YES') AS appl
+       FROM sd GROUP BY 1, 2, 3),
+sb AS (SELECT dbid, day, bool_or(
+          logs > applied_logs + 1
+          OR coalesce((epoch_us(CAST(day + 1 AS TIMESTAMP) AT TIME ZONE 'UTC') - epoch_us(gen)) / 1e6 > 7200, false)
+          OR coalesce((epoch_us(CAST(day + 1 AS TIMESTAMP) AT TIME ZONE 'UTC') - epoch_us(arch)) / 1e6 > 4800, false)
+          OR coalesce((epoch_us(CAST(day + 1 AS TIMESTAMP) AT TIME ZONE 'UTC') - epoch_us(appl)) / 1e6 > 3600, false))
+          AS standby_alert
+       FROM sa GROUP BY 1, 2),
+st AS ({RECOVERABILITY_SQL})
+SELECT days.dbid, days.day, peak.peak_active, cpu.cpu_pct, top.top_event,
+       coalesce(sb.standby_alert, false) AS standby_alert, st.status
+FROM days
+LEFT JOIN peak USING (dbid, day) LEFT JOIN cpu USING (dbid, day) LEFT JOIN top USING (dbid, day)
+LEFT JOIN sb USING (dbid, day) LEFT JOIN st USING (dbid)
+"""
+
+
+FLEET_DAILY_HEALTH_SQL = _fleet_daily_health_sql()

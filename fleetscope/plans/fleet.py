@@ -136,3 +136,38 @@ LEFT JOIN sb USING (dbid, day) LEFT JOIN st USING (dbid)
 
 
 FLEET_DAILY_HEALTH_SQL = _fleet_daily_health_sql()
+
+
+def _load_anomalies_sql() -> str:
+    from fleetscope.plans.counters import AVERAGE_ACTIVE_SESSIONS_SQL
+
+    def loo(keys: str, p: str) -> str:
+        w = f"(PARTITION BY dbid, instance_number, {keys})"
+        n = f"(count(*) OVER {w} - 1)"
+        mean = f"CASE WHEN {n} <> 0 THEN (sum(active) OVER {w} - active) / {n} END"
+        ss = f"(sum(active * active) OVER {w} - active * active)"
+        var = f"CASE WHEN {n} - 1 <> 0 THEN ({ss} - {n} * ({mean}) * ({mean})) / ({n} - 1) END"
+        return f"{n} AS {p}_n, {mean} AS {p}_mean, sqrt(greatest({var}, 0.0)) AS {p}_std"
+
+    return f"""
+WITH d AS (SELECT DISTINCT dbid, instance_number, sample_id, session_id, sample_time FROM ash_samples),
+s AS (SELECT dbid, instance_number, sample_id, min(sample_time) AS st, count(*) AS active FROM d GROUP BY 1, 2, 3),
+h AS (SELECT dbid, instance_number, date_trunc('hour', st AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS hour,
+             avg(active) AS active, count(*) AS samples FROM s GROUP BY 1, 2, 3),
+f AS (SELECT *, hour(hour AT TIME ZONE 'UTC') AS hod, dayofweek(hour AT TIME ZONE 'UTC') AS dow FROM h),
+b AS (SELECT *, {loo("hod", "d")}, {loo("dow, hod", "w")} FROM f),
+x AS (SELECT dbid, instance_number, hour, active, samples,
+             CASE WHEN w_n >= 3 THEN 'weekly' ELSE 'daily' END AS baseline,
+             CASE WHEN w_n >= 3 THEN w_mean ELSE d_mean END AS baseline_mean,
+             CASE WHEN w_n >= 3 THEN w_std ELSE d_std END AS baseline_std
+      FROM b),
+z AS (SELECT *, CASE WHEN baseline_std > 0 THEN (active - baseline_mean) / baseline_std END AS z FROM x),
+a AS (SELECT dbid, instance_number, date_trunc('hour', end_interval_time AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS hour,
+             avg(aas) AS db_time_aas
+      FROM ({AVERAGE_ACTIVE_SESSIONS_SQL}) GROUP BY 1, 2, 3)
+SELECT z.*, a.db_time_aas, coalesce(abs(z.z) > 3.0, false) AS anomaly
+FROM z LEFT JOIN a USING (dbid, instance_number, hour)
+"""
+
+
+LOAD_ANOMALIES_SQL = _load_anomalies_sql()

@@ -36,18 +36,30 @@ def run_available(query: StreamingQuery) -> None:
         raise RuntimeError(f"stream {query.name or query.id} failed: {err}")
 
 
-def batch_appender(path: str, partition_by: Sequence[str] = ()) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that appends each batch tagged with its id.
+def write_batch_once(batch: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()) -> bool:
+    """Write a micro-batch to its own ``batch_id=<n>`` folder unless a
+    committed write of that batch is already there.
 
-    A batch replayed after a failure is written again with the same id;
-    readers keep one copy per key and batch (see ``latest_per_key``).
+    ``foreachBatch`` may replay a batch after a failure; the folder per
+    batch makes the replay a no-op, so each batch lands exactly once.
+    Returns whether it wrote.
     """
+    target = f"{path.rstrip('/')}/batch_id={batch_id}"
+    if read_if_exists(batch.sparkSession, target) is not None:
+        return False
+    writer = batch.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(target)
+    return True
+
+
+def batch_appender(path: str, partition_by: Sequence[str] = ()) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that stores each batch once, tagged with
+    its id (as the ``batch_id`` folder)."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        writer = batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
+        write_batch_once(batch, path, batch_id, partition_by)
 
     return write
 

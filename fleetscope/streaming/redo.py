@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetscope.operators.recovery import standby_health
 from fleetscope.sinks.storage import read_if_exists
-from fleetscope.streaming.common import batch_appender, latest_per_key
+from fleetscope.streaming.common import batch_appender, latest_per_key, write_batch_once
 
 LOG_KEY = ["dbid", "dbinc_key", "thread", "sequence", "dest"]
 FEED_KEY = ["dbid", "dbinc_key", "thread", "sequence"]
@@ -61,20 +61,16 @@ def log_feed(log_stream: DataFrame, lateness: str = "7 days") -> DataFrame:
 def start_log_feed(log_stream: DataFrame, sink: str, marks: str, checkpoint: str, trigger: dict | None = None):
     """Ship new logs to ``sink`` and store the shipped mark per thread.
 
-    A replayed batch (same id, after a failure between the write and the
-    commit) is detected from the stored marks and skipped, so each log is
+    Each batch is written to its own folder once; a batch replayed after a
+    failure finds its folders and writes nothing again, so each log is
     emitted exactly once across restarts.
     """
 
     def ship(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        done = read_if_exists(spark, marks)
-        if done is not None and done.where(F.col("batch_id") == batch_id).limit(1).count() > 0:
-            return
         batch = batch.persist()
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(sink)
+        write_batch_once(batch, sink, batch_id)
         mark = batch.groupBy("dbid", "thread").agg(F.max("sequence").alias("sequence"))
-        mark.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(marks)
+        write_batch_once(mark, marks, batch_id)
         batch.unpersist()
 
     writer = (

@@ -250,3 +250,16 @@ def test_clean_history_path_matches_raw_path(spark, small, scratch):
     assert rows_of(got) == rows_of(samples.top_cpu_sql(raw, as_of, minutes=600))
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(day" in plan
+
+
+def test_replayed_batch_is_written_once(spark, scratch):
+    from fleetscope.streaming.common import latest_per_key, write_batch_once
+
+    batch = spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string")
+    assert write_batch_once(batch, f"{scratch}/log", 7) is True
+    assert write_batch_once(batch, f"{scratch}/log", 7) is False
+    newer = spark.createDataFrame([(1, "c")], "k long, v string")
+    write_batch_once(newer, f"{scratch}/log", 8)
+    assert spark.read.parquet(f"{scratch}/log").count() == 3
+    got = {r["k"]: r["v"] for r in latest_per_key(spark, f"{scratch}/log", ["k"]).collect()}
+    assert got == {1: "c", 2: "b"}

@@ -290,11 +290,21 @@ def snapshot_cadence(snapshots: DataFrame, as_of, days: int = 7) -> DataFrame:
     )
 
 
-def snapshot_bounds(snapshots: DataFrame, as_of, hours: float = 24) -> DataFrame:
+def snapshot_bounds(snapshots: DataFrame, as_of, hours: float = 24, hourly: bool = False) -> DataFrame:
     """A report window per instance: the first clean snapshot that ends in the
-    lookback (no restart inside it) and the newest snapshot."""
+    lookback (no restart inside it) and the newest snapshot.
+
+    ``hourly`` gives the hourly form instead: the newest snapshot ending by
+    ``as_of`` and the one before it, when that one exists.
+    """
     ts = as_timestamp(as_of)
     cal = calendar(snapshots)
+    if hourly:
+        newest = cal.where(F.col("end_interval_time") <= ts).groupBy(*INSTANCE).agg(F.max("snap_id").alias("end_snap"))
+        prev = cal.select(*INSTANCE, (F.col("snap_id") + 1).alias("end_snap"))
+        return newest.join(prev, [*INSTANCE, "end_snap"], "left_semi").select(
+            *INSTANCE, (F.col("end_snap") - 1).alias("begin_snap"), "end_snap"
+        )
     in_lookback = (F.col("end_interval_time") > minus_seconds(ts, hours * 3600.0)) & (
         F.col("end_interval_time") <= ts
     )

@@ -86,6 +86,22 @@ def blocking_report(blockers: DataFrame, captures: DataFrame) -> DataFrame:
     )
 
 
+def related_sessions(blockers: DataFrame, captures: DataFrame) -> DataFrame:
+    """Other sessions of the same capture that share a holder's server process.
+
+    A holder idling in a connection pool or a shared server often runs
+    under the same process as other sessions; those are the candidates for
+    the work that left the lock held.
+    """
+    s = captures.select(*P, "sid", "paddr", "username", "program", "status", "sql_id")
+    holders = blockers.where(F.col("holder_sid").isNotNull()).select(*P, "holder_sid").distinct().join(
+        s.select(*P, F.col("sid").alias("holder_sid"), "paddr"), [*P, "holder_sid"]
+    )
+    return holders.join(s, [*P, "paddr"]).where(F.col("sid") != F.col("holder_sid")).select(
+        *P, "holder_sid", F.col("sid").alias("related_sid"), "paddr", "username", "program", "status", "sql_id"
+    )
+
+
 def table_locks(captures: DataFrame) -> DataFrame:
     """Table-level (``TM``) locks per capture, held or requested."""
     locks = session_locks(captures).where(F.col("type") == "TM")

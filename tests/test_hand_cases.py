@@ -249,3 +249,24 @@ def test_second_database_leaves_first_unchanged(spark, small):
     both = samples.top_cpu_sql(ash.unionByName(other), t(3, 23, 59), minutes=600)
     dbids = {r["dbid"] for r in first}
     assert sorted(first) == sorted(both.where(F.col("dbid").isin(list(dbids))).collect())
+
+
+def test_snapshot_bounds_hourly_form(spark):
+    cal = snaps(spark, [(1, 1, i, "DB", t(1, i), t(1, i + 1), t(1, 0)) for i in range(1, 5)] +
+                [(1, 2, 9, "DB", t(1, 1), t(1, 2), t(1, 0))])
+    got = {r["instance_number"]: (r["begin_snap"], r["end_snap"])
+           for r in counters.snapshot_bounds(cal, t(1, 4, 30), hourly=True).collect()}
+    assert got == {1: (2, 3)}
+
+
+def test_related_sessions_share_the_holder_process(spark):
+    caps = spark.createDataFrame(
+        [(1, 1, t(1), 10, "P1", "APP", "pool", "INACTIVE", None), (1, 1, t(1), 11, "P1", "APP", "pool", "ACTIVE", "q"),
+         (1, 1, t(1), 12, "P2", "APP", "web", "ACTIVE", "r")],
+        "dbid long, instance_number long, captured_at timestamp, sid long, paddr string, username string, "
+        "program string, status string, sql_id string",
+    )
+    blockers = spark.createDataFrame([(1, 1, t(1), 12, 10)],
+                                     "dbid long, instance_number long, captured_at timestamp, waiter_sid long, holder_sid long")
+    got = [(r["holder_sid"], r["related_sid"]) for r in sessions.related_sessions(blockers, caps).collect()]
+    assert got == [(10, 11)]

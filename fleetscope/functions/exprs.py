@@ -93,26 +93,20 @@ def reset_delta(value: Column, prev: Column) -> Column:
     return F.when(value >= prev, value - prev).otherwise(value)
 
 
-def dedupe(df: DataFrame, keys: Sequence[str], cluster_by: Sequence[str] | None = None) -> DataFrame:
+def dedupe(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Drop re-sent copies of rows that agree on ``keys``.
 
     Re-sent copies are exact copies, so every selected column joins the
     grouping key: the step stays a hash aggregate with no per-row value
     buffers (a ``first`` over strings would force a sort-based aggregate).
-    Select only the columns a job needs before calling it.
-
-    With ``cluster_by`` (a subset of ``keys``) the rows are hash-partitioned
-    on those columns first, so a following aggregation or window on
-    ``cluster_by`` reuses the same exchange: one shuffle serves both steps.
+    The aggregate combines map-side before its exchange, so even a single
+    row re-sent a great many times reaches the shuffle once per task and
+    cannot overload one reducer. Select only the columns a job needs before
+    calling it.
     """
     missing = [c for c in keys if c not in df.columns]
     if missing:
         raise ValueError(f"dedupe keys not in the frame: {missing}")
-    if cluster_by:
-        extra = [c for c in cluster_by if c not in keys]
-        if extra:
-            raise ValueError(f"cluster_by must be a subset of keys; extra {extra}")
-        df = df.repartition(*cluster_by)
     return df.dropDuplicates(df.columns)
 
 

@@ -62,9 +62,9 @@ def counter_deltas(
         raise ValueError("first must be one of none, zero, null, value")
     keys = list(keys)
     values = list(values)
-    # Copies are exact, so they are dropped on all columns, in the same
-    # exchange the window uses.
-    df = df.repartition(*keys).dropDuplicates(df.columns)
+    # Copies are exact, so they are dropped on all columns by an aggregate
+    # that combines map-side; the window then sees one row per snapshot.
+    df = df.dropDuplicates(df.columns)
     w = Window.partitionBy(*keys).orderBy(order)
     prev_order = F.lag(order).over(w)
     df = df.withColumn("_prev_order", prev_order)
@@ -328,7 +328,7 @@ def parameter_changes(params: DataFrame, snapshots: DataFrame, as_of, days: int
     """
     series = ["dbid", "instance_number", "parameter_name"]
     rows = params.select(*K, "parameter_name", F.lower(F.trim("value")).alias("norm"))
-    rows = rows.repartition(*series).dropDuplicates(rows.columns)
+    rows = rows.dropDuplicates(rows.columns)
     w = Window.partitionBy(*series).orderBy("snap_id")
     rows = rows.withColumn("old_value", F.lag("norm").over(w))
     changes = rows.where(

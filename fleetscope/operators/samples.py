@@ -35,11 +35,13 @@ WAITING = "WAITING"
 def per_sample_counts(ash: DataFrame, dedupe_copies: bool = True) -> DataFrame:
     """Sessions on CPU, waiting and active per ``(dbid, instance, sample)``.
 
-    Copies are dropped inside the same hash exchange that groups samples.
+    Copies are dropped first by an aggregate that combines map-side, then
+    samples are grouped; on a clean history (``dedupe_copies=False``) only
+    the grouping exchange remains.
     """
     rows = ash.select(*SAMPLE_KEY, "sample_time", "session_state")
     if dedupe_copies:
-        rows = dedupe(rows, SAMPLE_KEY, cluster_by=["dbid", "instance_number", "sample_id"])
+        rows = dedupe(rows, SAMPLE_KEY)
     return rows.groupBy("dbid", "instance_number", "sample_id").agg(
         F.min("sample_time").alias("sample_time"),
         F.count_if(F.col("session_state") == ON_CPU).alias("cpu"),
@@ -112,11 +114,11 @@ def _recent(ash: DataFrame, as_of, minutes: float) -> DataFrame:
     return rows
 
 
-def _once(rows: DataFrame, dedupe_copies: bool, cluster_by: Sequence[str] | None = None, extra: Sequence[str] = ()) -> DataFrame:
+def _once(rows: DataFrame, dedupe_copies: bool) -> DataFrame:
     """Drop re-sent copies unless the input is an already clean history."""
     if not dedupe_copies:
         return rows
-    return dedupe(rows, SAMPLE_KEY + list(extra), cluster_by=cluster_by)
+    return dedupe(rows, SAMPLE_KEY)
 
 
 def sql_by_wait_class(
@@ -192,14 +194,11 @@ EXEC_KEY = ["dbid", "sql_id", "sql_child_number", "sql_exec_start", "sql_exec_id
 def execution_spans(ash: DataFrame, texts: DataFrame, as_of, dedupe_copies: bool = True) -> DataFrame:
     """First and last sample, elapsed and idle time per statement execution.
 
-    Copies are identical rows, so dropping duplicates on the execution key
-    plus the sample key is the same as on the sample key alone; clustering by
-    the execution key lets that step share the exchange of the aggregation.
     The text join happens after aggregation, on one row per execution.
     """
     rows = ash.where(F.col("sql_exec_id").isNotNull() & F.col("sql_exec_start").isNotNull())
     rows = rows.select(*SAMPLE_KEY, "sql_id", "sql_child_number", "sql_exec_start", "sql_exec_id", "sample_time")
-    rows = _once(rows, dedupe_copies, cluster_by=EXEC_KEY, extra=[c for c in EXEC_KEY if c != "dbid"])
+    rows = _once(rows, dedupe_copies)
     spans = rows.groupBy(*EXEC_KEY).agg(
         F.min("sample_time").alias("first_sample"),
         F.max("sample_time").alias("last_sample"),

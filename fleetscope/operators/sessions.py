@@ -10,10 +10,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
 from fleetscope.functions.exprs import round_half_up, top_n
 
@@ -109,66 +107,49 @@ def table_locks(captures: DataFrame) -> DataFrame:
     return locks.select(*P, "sid", F.col("id1").alias("object_id"), state.alias("state"), "lmode", "request")
 
 
-ROOTS_SCHEMA = StructType(
-    [
-        StructField("dbid", LongType()),
-        StructField("instance_number", LongType()),
-        StructField("captured_at", TimestampType()),
-        StructField("waiter_sid", LongType()),
-        StructField("root_sid", LongType()),
-        StructField("depth", LongType()),
-    ]
-)
-
-
-def _roots_of_capture(edges: pd.DataFrame) -> pd.DataFrame:
-    """Follow waiter-to-holder links of one capture to sessions that wait on
-    nobody. Breadth-first from each waiter, so each root gets its shortest
-    depth; a waiter from which no such session is reachable (a cycle) gets
-    one row with NULL root."""
-    adj: dict[int, set[int]] = {}
-    for w, h in zip(edges["waiter_sid"], edges["holder_sid"]):
-        adj.setdefault(int(w), set()).add(int(h))
-    key = edges.iloc[0]
-    out = []
-    for start in adj:
-        depth = {start: 0}
-        frontier = [start]
-        roots: dict[int, int] = {}
-        while frontier:
-            nxt = []
-            for node in frontier:
-                for h in adj.get(node, ()):
-                    if h in depth:
-                        continue
-                    depth[h] = depth[node] + 1
-                    if h in adj:
-                        nxt.append(h)
-                    else:
-                        roots[h] = depth[h]
-            frontier = nxt
-        if roots:
-            out.extend((start, r, d) for r, d in roots.items())
-        else:
-            out.append((start, None, None))
-    res = pd.DataFrame(out, columns=["waiter_sid", "root_sid", "depth"])
-    res.insert(0, "captured_at", key["captured_at"])
-    res.insert(0, "instance_number", key["instance_number"])
-    res.insert(0, "dbid", key["dbid"])
-    res["root_sid"] = res["root_sid"].astype("Int64")
-    res["depth"] = res["depth"].astype("Int64")
-    return res
-
-
-def blocking_chain_roots(blockers: DataFrame) -> DataFrame:
+def blocking_chain_roots(blockers: DataFrame, max_depth: int = 1000) -> DataFrame:
     """Each blocked session's root blockers, following links to the end.
 
-    The links of one capture form a small graph (the sessions of one
-    instance at one moment), so each capture's graph is walked in one
-    grouped pandas task; captures are spread across tasks by their key.
+    Breadth-first search as joins: every step extends all open paths of all
+    captures by one waiter-to-holder link, keeps the first (shortest) arrival
+    at each session per starting waiter, and stops a path at a session that
+    waits on nobody (a root). Work is spread by capture and session, so a
+    capture with a very large lock graph is not held by one task. Each
+    step's frontier is checkpointed to cut the lineage of the loop. A waiter
+    from which no root is reachable (a cycle) gets one row with NULL root.
     """
-    edges = blockers.where(F.col("holder_sid").isNotNull()).select(*P, "waiter_sid", "holder_sid").distinct()
-    return edges.groupBy(*P).applyInPandas(_roots_of_capture, ROOTS_SCHEMA)
+    edges = (
+        blockers.where(F.col("holder_sid").isNotNull() & (F.col("holder_sid") != F.col("waiter_sid")))
+        .select(*P, F.col("waiter_sid").alias("w"), F.col("holder_sid").alias("h"))
+        .distinct()
+    )
+    waiting = edges.select(*P, F.col("w").alias("node")).distinct()
+    frontier = edges.select(*P, F.col("w").alias("start"), F.col("h").alias("node"), F.lit(1).cast("long").alias("depth"))
+    frontier = frontier.groupBy(*P, "start", "node").agg(F.min("depth").alias("depth")).checkpoint()
+    seen = frontier.select(*P, "start", "node").unionByName(
+        edges.select(*P, F.col("w").alias("start"), F.col("w").alias("node"))
+    ).distinct().checkpoint()
+    found = []
+    for _ in range(max_depth):
+        found.append(frontier.join(waiting, [*P, "node"], "left_anti"))
+        going = frontier.join(waiting, [*P, "node"], "left_semi")
+        step = going.join(edges.withColumnRenamed("w", "node"), [*P, "node"]).select(
+            *P, "start", F.col("h").alias("node"), (F.col("depth") + 1).alias("depth")
+        )
+        step = step.join(seen, [*P, "start", "node"], "left_anti")
+        frontier = step.groupBy(*P, "start", "node").agg(F.min("depth").alias("depth")).checkpoint()
+        if frontier.isEmpty():
+            break
+        seen = seen.unionByName(frontier.select(*P, "start", "node")).checkpoint()
+    roots = found[0]
+    for part in found[1:]:
+        roots = roots.unionByName(part)
+    roots = roots.select(*P, F.col("start").alias("waiter_sid"), F.col("node").alias("root_sid"), "depth")
+    starts = edges.select(*P, F.col("w").alias("waiter_sid")).distinct()
+    stuck = starts.join(roots.select(*P, "waiter_sid"), [*P, "waiter_sid"], "left_anti").select(
+        *P, "waiter_sid", F.lit(None).cast("long").alias("root_sid"), F.lit(None).cast("long").alias("depth")
+    )
+    return roots.unionByName(stuck)
 
 
 # Idle events that say a session is waiting for work, not for a resource.

@@ -270,3 +270,31 @@ def test_related_sessions_share_the_holder_process(spark):
                                      "dbid long, instance_number long, captured_at timestamp, waiter_sid long, holder_sid long")
     got = [(r["holder_sid"], r["related_sid"]) for r in sessions.related_sessions(blockers, caps).collect()]
     assert got == [(10, 11)]
+
+
+def test_blocking_chain_roots_on_real_captures_match_python_walk(spark, data_dir):
+    import os
+
+    from fleetscope.sources.tables import read_table
+
+    caps = read_table(spark, os.path.join(data_dir, "sf0.01"), "session_captures")
+    blockers = sessions.lock_blockers(caps)
+    got = {tuple(r) for r in sessions.blocking_chain_roots(blockers).collect()}
+    edges: dict = {}
+    for r in blockers.where("holder_sid IS NOT NULL AND holder_sid <> waiter_sid").collect():
+        edges.setdefault((r["dbid"], r["instance_number"], r["captured_at"]), {}).setdefault(r["waiter_sid"], set()).add(r["holder_sid"])
+    expected = set()
+    for cap, adj in edges.items():
+        for start in adj:
+            depth, frontier, roots = {start: 0}, [start], {}
+            while frontier:
+                nxt = []
+                for node in frontier:
+                    for h in sorted(adj.get(node, ())):
+                        if h in depth:
+                            continue
+                        depth[h] = depth[node] + 1
+                        (nxt.append(h) if h in adj else roots.__setitem__(h, depth[h]))
+                frontier = nxt
+            expected |= {(*cap, start, r, d) for r, d in roots.items()} or {(*cap, start, None, None)}
+    assert got == expected and len(got) > 0

@@ -7,7 +7,6 @@ job serves every table.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -239,7 +238,3 @@ def typed_csv_lines(df: DataFrame, where: str | Column | None = None) -> DataFra
         df = df.where(where)
     fields = [_csv_field(f.name, f.dataType) for f in df.schema.fields]
     return df.select(F.concat_ws(",", *fields).alias("line"))
-
-
-def today_utc() -> dt.date:
-    return dt.datetime.now(dt.timezone.utc).date()

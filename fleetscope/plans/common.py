@@ -27,7 +27,3 @@ def observed_end(spark: SparkSession, root: str) -> dt.datetime:
     """The newest snapshot end time: the default ``as_of`` of the jobs."""
     value = _scalar_time(table(spark, root, "db_snapshots"), F.max("end_interval_time"))
     return value or dt.datetime.now(dt.timezone.utc)
-
-
-def latest_time(df: DataFrame, column: str) -> dt.datetime | None:
-    return _scalar_time(df, F.max(column))

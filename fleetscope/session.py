@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -68,12 +67,3 @@ def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder under the work root for one run of a job."""
     root = work_root(spark).rstrip("/")
     return f"{root}/fleetscope-runs/{job}-{uuid.uuid4().hex[:12]}"
-
-
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def ensure_local_dir(path: str) -> None:
-    if is_local_path(path):
-        os.makedirs(path.replace("file://", "").replace("file:", ""), exist_ok=True)

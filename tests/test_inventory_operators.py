@@ -163,3 +163,16 @@ def test_sql_source_objects(spark):
     objs = spark.createDataFrame([(1, 77, "APP", "PKG", "PACKAGE BODY")], "dbid long, object_id long, owner string, object_name string, object_type string")
     r = statements.sql_source_objects(cur, objs).collect()
     assert [(x["sql_id"], x["object_name"], x["program_line#"]) for x in r] == [("q1", "PKG", 12)]
+
+
+def test_process_memory_and_counter_pass_mix(spark):
+    procs = spark.createDataFrame([(1, 1, T, 7, "ora_p000", 2**20, 3 * 2**20, 2**20, 4 * 2**20)],
+                                  f"{P}, pid long, program string, pga_used_mem long, pga_alloc_mem long, pga_freeable_mem long, pga_max_mem long")
+    r = memory.process_memory(procs).first()
+    assert (r["used_mb"], r["alloc_mb"], r["freeable_mb"], r["max_mb"]) == (1, 3, 1, 4)
+    stats = spark.createDataFrame(
+        [(1, 1, T, "workarea executions - optimal", 90.0), (1, 1, T, "workarea executions - onepass", 10.0)],
+        f"{P}, name string, value double",
+    )
+    r = memory.workarea_pass_mix_from_counters(stats).first()
+    assert (r["optimal_pct"], r["onepass_pct"], r["multipass_pct"]) == (90.0, 10.0, 0.0)

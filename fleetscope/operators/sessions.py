@@ -118,6 +118,9 @@ def blocking_chain_roots(blockers: DataFrame, max_depth: int = 1000) -> DataFram
     step's frontier is checkpointed to cut the lineage of the loop. A waiter
     from which no root is reachable (a cycle) gets one row with NULL root.
     """
+    from fleetscope.session import work_root
+
+    work_root(blockers.sparkSession)
     edges = (
         blockers.where(F.col("holder_sid").isNotNull() & (F.col("holder_sid") != F.col("waiter_sid")))
         .select(*P, F.col("waiter_sid").alias("w"), F.col("holder_sid").alias("h"))

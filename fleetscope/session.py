@@ -20,11 +20,13 @@ SESSION_DEFAULTS = {
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the settings the library needs to an existing session."""
+    """Apply the settings the library needs to an existing session.
+
+    Only settings that differ are changed, so calling it per job is cheap.
+    """
     for key, value in SESSION_DEFAULTS.items():
-        if key == "spark.sql.sources.partitionOverwriteMode":
-            continue
-        spark.conf.set(key, value)
+        if spark.conf.get(key, None) != value:
+            spark.conf.set(key, value)
     return spark
 
 

@@ -10,10 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetscope.functions.exprs import round_half_up, top_n
+from fleetscope.functions.exprs import as_number, round_half_up, top_n
 
 P = ["dbid", "instance_number", "captured_at"]
 MB = float(2**20)
@@ -144,6 +144,64 @@ def memory_target_advice(advice: DataFrame) -> DataFrame:
     )
 
 
+# Candidate sizes of the private-memory advice, as factors of the current target.
+ADVICE_FACTORS = [0.125, 0.25, 0.5, 0.75, 1.0, 1.2, 1.4, 1.6, 1.8, 2.0, 3.0, 4.0, 6.0, 8.0]
+
+
+def private_memory_advice(
+    captures: DataFrame, params: DataFrame, snapshots: DataFrame, factors: Sequence[float] = ADVICE_FACTORS
+) -> DataFrame:
+    """Advice rows for candidate private-memory targets, from captured sessions.
+
+    The current target of a capture is the instance's ``pga_aggregate_target``
+    at the newest snapshot ending at or before the capture (an as-of match:
+    parameter rows and captures are merged per instance in time order and
+    the last value carries forward). For each candidate ``factor x target``
+    the target is shared evenly among the capture's sessions; the predicted
+    hit percentage is the part of the sessions' peak memory that fits in
+    their share, and a capture counts as an over-allocation when its
+    sessions hold more memory than the candidate. The rows have the shape
+    ``memory_target_advice`` reads.
+    """
+    inst = ["dbid", "instance_number"]
+    ends = snapshots.select(*inst, "snap_id", "end_interval_time").dropDuplicates([*inst, "snap_id"])
+    values = (
+        params.where(F.lower(F.trim("parameter_name")) == "pga_aggregate_target")
+        .select(*inst, "snap_id", as_number("value").alias("target"))
+        .join(ends, [*inst, "snap_id"])
+        .groupBy(*inst, F.col("end_interval_time").alias("at")).agg(F.max("target").alias("target"))
+    )
+    per_capture = captures.groupBy(*P).agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.sum("pga_alloc_mem").alias("alloc"),
+    )
+    merged = values.select(*inst, "at", "target", F.lit(0).alias("_capture")).unionByName(
+        per_capture.select(*inst, F.col("captured_at").alias("at"), F.lit(None).cast("long").alias("target"),
+                           F.lit(1).alias("_capture"))
+    )
+    w = Window.partitionBy(*inst).orderBy("at", "_capture").rowsBetween(Window.unboundedPreceding, 0)
+    current = (
+        merged.withColumn("current", F.last("target", ignorenulls=True).over(w))
+        .where((F.col("_capture") == 1) & F.col("current").isNotNull())
+        .select(*inst, F.col("at").alias("captured_at"), "current")
+    )
+    grid = per_capture.join(current, P).select(
+        *P, "sessions", "alloc", F.explode(F.array(*[F.lit(float(f)) for f in factors])).alias("pga_target_factor"),
+        "current",
+    ).withColumn("pga_target_for_estimate", F.round(F.col("current") * F.col("pga_target_factor")).cast("long"))
+    peaks = captures.select(*P, F.coalesce(F.col("pga_max_mem"), F.col("pga_alloc_mem"), F.lit(0)).alias("peak"))
+    share = F.col("pga_target_for_estimate") / F.col("sessions")
+    fits = grid.join(peaks, P).groupBy(*P, "pga_target_factor", "pga_target_for_estimate", "alloc").agg(
+        F.sum(F.least(F.col("peak").cast("double"), share)).alias("_fit"), F.sum("peak").alias("_peak")
+    )
+    return fits.select(
+        *P, "pga_target_for_estimate", "pga_target_factor",
+        F.when(F.col("_peak") > 0, round_half_up(F.lit(100.0) * F.col("_fit") / F.col("_peak"), 0))
+        .otherwise(F.lit(100.0)).cast("long").alias("estd_pga_cache_hit_percentage"),
+        (F.col("alloc") > F.col("pga_target_for_estimate")).cast("long").alias("estd_overalloc_count"),
+    )
+
+
 def process_memory(processes: DataFrame) -> DataFrame:
     """Used, allocated, freeable and peak private memory per process, in MB."""
     def mb(c: str):

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetscope.functions.exprs import round_half_up, top_n
+from fleetscope.functions.exprs import as_number, round_half_up, top_n
 
 P = ["dbid", "instance_number", "captured_at"]
 LOCK_ID = ["type", "id1", "id2"]
@@ -249,21 +249,27 @@ def session_time_profile(ash: DataFrame, sample_secs: int = 10) -> DataFrame:
 
 
 def parallel_session_waits(
-    sessions: DataFrame, px_sessions: DataFrame, session_events: DataFrame, sql_id: str, child: int | None = None
+    sessions: DataFrame, px_sessions: DataFrame, session_events: DataFrame,
+    sql_id: str | None = None, child: int | None = None,
 ) -> DataFrame:
     """Wait totals of the coordinator and workers running one cursor.
 
     A session is ``QC`` when it has no coordinator or is its own, otherwise
-    ``WORKER``.
+    ``WORKER``. With no ``sql_id``, every cursor that has sessions listed in
+    ``px_sessions`` is reported, each under its statement and child.
     """
-    running = sessions.where(F.col("sql_id") == sql_id)
+    running = sessions.where(F.col("sql_id").isNotNull())
+    if sql_id is not None:
+        running = running.where(F.col("sql_id") == sql_id)
     if child is not None:
         running = running.where(F.col("sql_child_number") == child)
     px = px_sessions.select(*P, "sid", "qcsid")
-    s = running.select(*P, "sid").join(px, [*P, "sid"], "left")
+    s = running.select(*P, "sid", "sql_id", "sql_child_number").join(px, [*P, "sid"], "left" if sql_id else "inner")
     role = F.when(F.col("qcsid").isNull() | (F.col("qcsid") == F.col("sid")), F.lit("QC")).otherwise(F.lit("WORKER"))
     ev = session_events.select(*P, "sid", "event", "total_waits", "time_waited")
-    return s.withColumn("role", role).join(ev, [*P, "sid"]).groupBy(*P, "role", "event").agg(
+    return s.withColumn("role", role).join(ev, [*P, "sid"]).groupBy(
+        *P, "sql_id", "sql_child_number", "role", "event"
+    ).agg(
         F.countDistinct("sid").alias("sessions"),
         F.sum("total_waits").alias("waits"),
         (F.sum("time_waited") / 100.0).alias("secs"),
@@ -347,3 +353,92 @@ def refresh_progress(mview_refresh: DataFrame, sessions: DataFrame) -> DataFrame
         .when(F.col("refstate") == 3, "WRAP-UP").alias("state"),
         (F.col("inserts") + F.col("updates") + F.col("deletes")).alias("rows"),
     )
+
+
+# Wait events of multi-block reads, the mark of a session scanning a table.
+MULTIBLOCK_READ_EVENTS = ["db file scattered read", "direct path read"]
+
+
+def call_progress(captures: DataFrame, sqlstat: DataFrame, min_secs: int = 6) -> DataFrame:
+    """Long-operation rows for the captured active calls, estimated from
+    statement history.
+
+    The total work of a call is its statement's mean seconds per execution
+    in the database's statement history (elapsed over executions, rounded
+    up); the work done is the call's elapsed seconds. Only statements whose
+    mean reaches ``min_secs`` count as long operations, as an engine starts
+    tracking an operation after a few seconds. A call waiting on a
+    multi-block read is a table scan; other calls are statement executions.
+    The rows have the shape ``long_operations`` reads.
+    """
+    per_exec = (
+        sqlstat.groupBy("dbid", "sql_id")
+        .agg(F.sum("elapsed_time_delta").alias("_us"), F.sum("executions_delta").alias("_n"))
+        .where(F.col("_n") > 0)
+        .select("dbid", "sql_id", F.ceil(F.col("_us") / F.col("_n") / 1e6).cast("long").alias("totalwork"))
+        .where(F.col("totalwork") >= min_secs)
+    )
+    calls = captures.where((F.upper(F.trim("status")) == "ACTIVE") & F.col("sql_id").isNotNull())
+    scan = F.col("event").isin(MULTIBLOCK_READ_EVENTS)
+    done = F.coalesce(F.col("last_call_et"), F.lit(0))
+    return calls.join(per_exec, ["dbid", "sql_id"]).select(
+        *P, "sid", "serial",
+        F.when(scan, F.lit("Table Scan")).otherwise(F.lit("SQL Execution")).alias("opname"),
+        F.col("sql_id").alias("target"),
+        done.alias("sofar"), "totalwork", F.lit("Seconds").alias("units"),
+        done.alias("elapsed_seconds"),
+        F.greatest(F.col("totalwork") - done, F.lit(0)).alias("time_remaining"),
+    )
+
+
+def captured_px_sessions(captures: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Coordinator links and current waits of cursors run by several sessions.
+
+    Captures record no coordinator id, so sessions of one capture running
+    the same cursor (statement and child) form one parallel execution and
+    the session logged on first (then the lowest sid) is taken as its
+    coordinator. Returns ``(px_sessions, session_events)`` in the shapes
+    ``parallel_session_waits`` reads: ``(P, sid, qcsid)`` for every member
+    and ``(P, sid, event, total_waits, time_waited)`` with each waiting
+    session's current wait (one wait, seconds in centiseconds).
+    """
+    cursor = [*P, "sql_id", "sql_child_number"]
+    running = captures.where(F.col("sql_id").isNotNull()).select(*cursor, "sid", "logon_time")
+    groups = running.groupBy(*cursor).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.min(F.struct(F.coalesce("logon_time", F.lit("9999-12-31").cast("timestamp")), F.col("sid"))).alias("_first"),
+    ).where(F.col("_n") > 1)
+    px = running.join(groups, cursor).select(*P, "sid", F.col("_first.sid").alias("qcsid"))
+    events = captures.where(F.col("event").isNotNull()).select(
+        *P, "sid", "event", F.lit(1).cast("long").alias("total_waits"),
+        (F.coalesce(F.col("seconds_in_wait"), F.lit(0)) * 100).cast("long").alias("time_waited"),
+    )
+    return px, events
+
+
+def long_call_retention(captures: DataFrame, params: DataFrame, texts: DataFrame) -> DataFrame:
+    """Longest captured call per statement beside the undo retention.
+
+    Per database and statement: the longest elapsed seconds of an active
+    call, the number of such calls and whether any ran inside an open
+    transaction; the database's undo retention (latest ``undo_retention``
+    value of its instances); and whether the longest call outlasts it, when
+    a consistent read may no longer find its undo; with the statement text.
+    """
+    calls = captures.where((F.upper(F.trim("status")) == "ACTIVE") & F.col("sql_id").isNotNull())
+    per_sql = calls.groupBy("dbid", "sql_id").agg(
+        F.max("last_call_et").alias("longest_call_secs"),
+        F.count(F.lit(1)).alias("calls"),
+        F.max(F.col("taddr").isNotNull()).alias("in_transaction"),
+    )
+    retention = (
+        params.where(F.lower(F.trim("parameter_name")) == "undo_retention")
+        .select("dbid", "snap_id", as_number("value").alias("v"))
+        .where(F.col("v").isNotNull())
+        .groupBy("dbid").agg(F.max_by("v", "snap_id").alias("undo_retention_secs"))
+    )
+    text = texts.select("dbid", "sql_id", "sql_text").dropDuplicates(["dbid", "sql_id"])
+    out = per_sql.join(retention, "dbid", "left").join(text, ["dbid", "sql_id"], "left")
+    return out.withColumn(
+        "outlasts_retention", F.col("longest_call_secs") > F.col("undo_retention_secs")
+    )

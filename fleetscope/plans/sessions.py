@@ -52,6 +52,28 @@ def session_time_profile(spark: SparkSession, root: str) -> DataFrame:
     return ops.session_time_profile(table(spark, root, "ash_samples"))
 
 
+def long_operations(spark: SparkSession, root: str) -> DataFrame:
+    """Captured active calls of statements that take six seconds or more per
+    execution, with seconds left by the statement's mean duration."""
+    caps = table(spark, root, "session_captures")
+    return ops.long_operations(ops.call_progress(caps, table(spark, root, "sql_stats")))
+
+
+def parallel_session_waits(spark: SparkSession, root: str) -> DataFrame:
+    """Current waits of the coordinator and workers of every cursor that
+    several sessions of one capture were running."""
+    caps = table(spark, root, "session_captures")
+    px, events = ops.captured_px_sessions(caps)
+    return ops.parallel_session_waits(caps, px, events)
+
+
+def undo_by_sql(spark: SparkSession, root: str) -> DataFrame:
+    """Longest captured call of each statement beside the undo retention."""
+    return ops.long_call_retention(
+        table(spark, root, "session_captures"), table(spark, root, "param_history"), table(spark, root, "sql_texts")
+    )
+
+
 # Reference SQL (DuckDB) for the jobs above.
 LOCKS_SQL = """
 SELECT DISTINCT dbid, instance_number, captured_at, sid, l.type AS type, l.id1 AS id1, l.id2 AS id2,

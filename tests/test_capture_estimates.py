@@ -1,0 +1,113 @@
+"""Reports estimated from session captures: call progress, parallel cursor
+waits, long calls against undo retention and private-memory advice. All rows
+are made up for the tests; expected values are worked out by hand or by a
+plain Python loop over the same rows."""
+
+from __future__ import annotations
+
+import datetime as dt
+import math
+
+from fleetscope.operators import memory, sessions
+
+UTC = dt.timezone.utc
+T = dt.datetime(2026, 3, 1, 12, tzinfo=UTC)
+T2 = dt.datetime(2026, 3, 1, 14, tzinfo=UTC)
+CAPS = (
+    "dbid long, instance_number long, captured_at timestamp, sid long, serial long, status string, "
+    "sql_id string, sql_child_number long, event string, seconds_in_wait long, last_call_et long, "
+    "logon_time timestamp, taddr string, pga_alloc_mem long, pga_max_mem long"
+)
+STATS = "dbid long, sql_id string, executions_delta long, elapsed_time_delta long"
+
+
+def caps(spark, rows):
+    return spark.createDataFrame(rows, CAPS)
+
+
+def test_call_progress_estimates_time_left(spark):
+    c = caps(spark, [
+        (1, 1, T, 10, 1, "ACTIVE", "slow", 0, "db file scattered read", 1, 4, T, None, 0, 0),
+        (1, 1, T, 11, 1, " active ", "slow", 0, None, 0, 25, T, None, 0, 0),   # past its mean: finished
+        (1, 1, T, 12, 1, "INACTIVE", "slow", 0, None, 0, 2, T, None, 0, 0),    # not in a call
+        (1, 1, T, 13, 1, "ACTIVE", "fast", 0, None, 0, 1, T, None, 0, 0),      # short statement
+        (1, 1, T, 14, 1, "ACTIVE", "never", 0, None, 0, 1, T, None, 0, 0),     # no executions in history
+        (2, 1, T, 15, 1, "ACTIVE", "slow", 0, None, 0, 1, T, None, 0, 0),      # other database
+    ])
+    st = spark.createDataFrame([
+        (1, "slow", 2, 19_000_000), (1, "slow", 1, 11_000_000), (1, "fast", 10, 1_000_000),
+        (1, "never", 0, 5_000_000), (2, "fast", 1, 1),
+    ], STATS)
+    rows = sessions.long_operations(sessions.call_progress(c, st)).collect()
+    assert [(r["sid"], r["opname"], r["sofar"], r["totalwork"], r["time_remaining"]) for r in rows] == [
+        (10, "Table Scan", 4, 10, 6)
+    ]
+
+
+def test_captured_px_sessions_roles(spark):
+    early = T - dt.timedelta(hours=1)
+    c = caps(spark, [
+        (1, 1, T, 7, 1, "ACTIVE", "q", 0, "PX Deq", 2, 1, T, None, 0, 0),
+        (1, 1, T, 3, 1, "ACTIVE", "q", 0, "PX Deq", 3, 1, early, None, 0, 0),  # logged on first: coordinator
+        (1, 1, T, 9, 1, "ACTIVE", "q", 0, "direct path read", 1, 1, T, None, 0, 0),
+        (1, 1, T, 4, 1, "ACTIVE", "q", 1, "PX Deq", 5, 1, T, None, 0, 0),      # other child, alone
+        (1, 1, T2, 5, 1, "ACTIVE", "q", 0, "PX Deq", 5, 1, T, None, 0, 0),     # other capture, alone
+        (1, 1, T, 8, 1, "ACTIVE", None, None, "PX Deq", 5, 1, T, None, 0, 0),
+    ])
+    px, events = sessions.captured_px_sessions(c)
+    assert sorted((r["sid"], r["qcsid"]) for r in px.collect()) == [(3, 3), (7, 3), (9, 3)]
+    got = {(r["role"], r["event"]): (r["sessions"], r["waits"], r["secs"])
+           for r in sessions.parallel_session_waits(c, px, events).collect()}
+    assert got == {("QC", "PX Deq"): (1, 1, 3.0), ("WORKER", "PX Deq"): (1, 1, 2.0),
+                   ("WORKER", "direct path read"): (1, 1, 1.0)}
+
+
+def test_long_call_retention(spark):
+    c = caps(spark, [
+        (1, 1, T, 1, 1, "ACTIVE", "a", 0, None, 0, 1000, T, "00AB", 0, 0),
+        (1, 2, T, 2, 1, "ACTIVE", "a", 0, None, 0, 10, T, None, 0, 0),
+        (1, 1, T, 3, 1, "ACTIVE", "b", 0, None, 0, 5, T, None, 0, 0),
+        (1, 1, T, 4, 1, "INACTIVE", "b", 0, None, 0, 5000, T, None, 0, 0),
+    ])
+    params = spark.createDataFrame(
+        [(1, 1, 1, "undo_retention", "600"), (1, 1, 2, " UNDO_RETENTION", " 900 "), (1, 1, 3, "undo_retention", None)],
+        "dbid long, instance_number long, snap_id long, parameter_name string, value string",
+    )
+    texts = spark.createDataFrame([(1, "a", "select 1"), (1, "a", "select 1")], "dbid long, sql_id string, sql_text string")
+    got = {r["sql_id"]: (r["longest_call_secs"], r["calls"], r["in_transaction"], r["undo_retention_secs"],
+                         r["outlasts_retention"], r["sql_text"])
+           for r in sessions.long_call_retention(c, params, texts).collect()}
+    assert got == {"a": (1000, 2, True, 900, True, "select 1"), "b": (5, 1, False, 900, False, None)}
+
+
+def test_private_memory_advice_matches_brute_force(spark):
+    mb = 2**20
+    c = caps(spark, [
+        (1, 1, T, 1, 1, "ACTIVE", None, None, None, 0, 0, T, None, 30 * mb, 60 * mb),
+        (1, 1, T, 2, 1, "ACTIVE", None, None, None, 0, 0, T, None, 10 * mb, 10 * mb),
+        (1, 1, T2, 1, 1, "ACTIVE", None, None, None, 0, 0, T, None, 50 * mb, None),
+    ])
+    snaps = spark.createDataFrame(
+        [(1, 1, 1, T - dt.timedelta(hours=1)), (1, 1, 2, T + dt.timedelta(hours=1)), (1, 1, 2, T + dt.timedelta(hours=1))],
+        "dbid long, instance_number long, snap_id long, end_interval_time timestamp",
+    )
+    params = spark.createDataFrame(
+        [(1, 1, 1, "pga_aggregate_target", str(80 * mb)), (1, 1, 2, "pga_aggregate_target", f" {40 * mb} ")],
+        "dbid long, instance_number long, snap_id long, parameter_name string, value string",
+    )
+    factors = [0.5, 1.0, 2.0]
+    rows = memory.private_memory_advice(c, params, snaps, factors).collect()
+    first = min(r["captured_at"] for r in rows)
+    got = {(T if r["captured_at"] == first else T2, r["pga_target_factor"]):
+           (r["estd_pga_cache_hit_percentage"], r["estd_overalloc_count"]) for r in rows}
+    sessions_at = {T: [(30 * mb, 60 * mb), (10 * mb, 10 * mb)], T2: [(50 * mb, 50 * mb)]}
+    current = {T: 80 * mb, T2: 40 * mb}
+    want = {}
+    for at, ss in sessions_at.items():
+        for f in factors:
+            target = current[at] * f
+            share = target / len(ss)
+            fit = sum(min(peak, share) for _, peak in ss)
+            hit = math.floor(100.0 * fit / sum(peak for _, peak in ss) + 0.5)
+            want[(at, f)] = (hit, int(sum(a for a, _ in ss) > target))
+    assert got == want

@@ -7,11 +7,11 @@ import inspect
 
 import pytest
 
-from fleetscope.plans import counters, fleet, memory, recovery, samples, sessions, space, statements, tables
+from fleetscope.plans import catalog, counters, fleet, memory, recovery, samples, sessions, space, statements, tables
 
 JOBS = [
     pytest.param(fn, id=name)
-    for mod in (samples, counters, statements, recovery, sessions, space, tables, fleet, memory)
+    for mod in (samples, counters, statements, recovery, sessions, space, tables, fleet, memory, catalog)
     for name, fn in inspect.getmembers(mod, inspect.isfunction)
     if fn.__module__ == mod.__name__ and not name.startswith("_")
     and list(inspect.signature(fn).parameters) == ["spark", "root"]

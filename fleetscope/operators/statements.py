@@ -418,3 +418,17 @@ def sql_source_objects(cursors: DataFrame, objects: DataFrame, sql_id: str | Non
     return rows.where(F.col("program_id") != 0).select(
         "dbid", "sql_id", "program_id", "program_line#"
     ).distinct().join(obj, ["dbid", "program_id"])
+
+
+def assemble_sql_text(pieces: DataFrame, key: Sequence[str] = ("dbid", "sql_id")) -> DataFrame:
+    """Statement text from its ordered pieces.
+
+    Engines keep long statement text as numbered fixed-width pieces
+    ``(key, piece, sql_text)``; the pieces of a statement are gathered, sorted
+    by number and concatenated as they are, keeping blanks at piece edges.
+    The gathering is per statement, so a group is one statement's text.
+    """
+    parts = F.sort_array(F.collect_list(F.struct(F.col("piece"), F.col("sql_text"))))
+    return pieces.groupBy(*key).agg(
+        F.array_join(F.transform(parts, lambda p: p["sql_text"]), "").alias("sql_text")
+    )

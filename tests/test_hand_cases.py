@@ -298,3 +298,20 @@ def test_blocking_chain_roots_on_real_captures_match_python_walk(spark, data_dir
                 frontier = nxt
             expected |= {(*cap, start, r, d) for r, d in roots.items()} or {(*cap, start, None, None)}
     assert got == expected and len(got) > 0
+
+
+def test_assemble_sql_text_round_trip(spark, small):
+    from fleetscope.sources.tables import read_table
+
+    texts = read_table(spark, small, "sql_texts").groupBy("dbid", "sql_id").agg(F.min("sql_text").alias("sql_text"))
+    # Split every text into numbered 64-character pieces and shuffle them.
+    n = F.greatest(F.ceil(F.length("sql_text") / 64), F.lit(1)).cast("int")
+    pieces = texts.select(
+        "dbid", "sql_id", "sql_text", F.explode(F.sequence(F.lit(0), n - 1)).alias("piece")
+    ).select("dbid", "sql_id", "piece", F.substring("sql_text", F.col("piece") * 64 + 1, 64).alias("sql_text"))
+    pieces = pieces.repartition(7, "piece")
+    got = statements.assemble_sql_text(pieces)
+    assert got.exceptAll(texts).count() == 0 and texts.exceptAll(got).count() == 0
+    odd = spark.createDataFrame([(1, "a", 2, "c  "), (1, "a", 1, " b"), (1, "a", 10, "d")],
+                                "dbid long, sql_id string, piece long, sql_text string")
+    assert statements.assemble_sql_text(odd).first()["sql_text"] == " bc  d"

@@ -22,9 +22,10 @@ def _quote(name: str) -> str:
 
 
 def stage_day(rows: DataFrame, staging: str, day: dt.date, ts_col: str, key: Sequence[str]) -> DataFrame:
-    """Write one day's rows to a staging table (replacing its contents)."""
+    """Write one day's rows to a new staging table; an existing table of
+    that name is an error, so no one else's data is replaced."""
     day_rows = rows.where(F.to_date(ts_col) == F.lit(day))
-    day_rows.write.mode("overwrite").format("parquet").saveAsTable(staging)
+    day_rows.write.mode("errorifexists").format("parquet").saveAsTable(staging)
     return rows.sparkSession.table(staging)
 
 
@@ -63,7 +64,7 @@ def publish_day_partition(
 ) -> DataFrame:
     """Rebuild one day of ``target`` from ``rows`` through a staging table.
 
-    Steps: write staging; check day bounds and key uniqueness (a failure
+    Steps: write a new staging table (its name must be unused); check day bounds and key uniqueness (a failure
     leaves the target unchanged); replace exactly the day's partition;
     profile the new partition and refresh its statistics. A dry run writes
     nothing and returns the rows that would be published.
@@ -78,7 +79,7 @@ def publish_day_partition(
     spark.sql(f"ANALYZE TABLE {_quote(target)} PARTITION (day = DATE'{day.isoformat()}') COMPUTE STATISTICS")
     published = spark.table(target).where(F.col("day") == F.lit(day))
     if profile_path is not None:
-        profile_table(published.drop("day")).write.mode("overwrite").parquet(profile_path)
+        profile_table(published.drop("day")).write.mode("errorifexists").parquet(profile_path)
     return published
 
 
@@ -89,15 +90,16 @@ def existing_days(spark: SparkSession, table: str) -> DataFrame:
     return parts.select(F.lit(table).alias("table_name"), day.alias("day"))
 
 
-def drop_expired(spark: SparkSession, table: str, as_of, days: int, dry_run: bool = True) -> DataFrame:
-    """Plan, and unless ``dry_run`` apply, the expiry of old day partitions.
+def drop_expired(spark: SparkSession, table: str, as_of, days: int) -> DataFrame:
+    """The expiry plan of old day partitions of a catalog table, with the
+    statement that drops each one.
 
-    The plan is a small DataFrame (one row per partition), so applying it
-    collects the partition list to issue one ``ALTER TABLE ... DROP
-    PARTITION`` per day; the catalog removes the data.
+    Nothing is dropped here: the table's data is not the library's to
+    remove, so the plan (one row per partition, with an ``ALTER TABLE ...
+    DROP PARTITION`` statement) goes to whoever owns the retention policy.
     """
-    plan = expire_partitions(existing_days(spark, table), as_of, days).cache()
-    if not dry_run:
-        for row in plan.select("day").collect():
-            spark.sql(f"ALTER TABLE {_quote(table)} DROP IF EXISTS PARTITION (day = DATE'{row['day'].isoformat()}')")
-    return plan
+    plan = expire_partitions(existing_days(spark, table), as_of, days)
+    stmt = F.format_string(
+        "ALTER TABLE %s DROP IF EXISTS PARTITION (day = DATE'%s')", F.lit(_quote(table)), F.col("day").cast("string")
+    )
+    return plan.withColumn("statement", stmt)

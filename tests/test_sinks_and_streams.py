@@ -109,7 +109,7 @@ def test_publish_replaces_one_day_only(spark, small, scratch):
     day = dt.date(2026, 3, 2)
     before_other = rows_of(spark.table(f"{db}.ash").where(F.col("day") != F.lit(day)))
     fewer = clean.select(*cols).where(F.col("session_id") % 2 == 0)
-    out = partitions.publish_day_partition(fewer, f"{db}.ash", f"{db}.stage", day, "sample_time", ingest.ASH_KEY)
+    out = partitions.publish_day_partition(fewer, f"{db}.ash", f"{db}.stage1", day, "sample_time", ingest.ASH_KEY)
     assert out.count() == fewer.where(F.to_date("sample_time") == F.lit(day)).count()
     assert rows_of(spark.table(f"{db}.ash").where(F.col("day") != F.lit(day))) == before_other
 
@@ -120,26 +120,27 @@ def test_publish_rejects_bad_staging_and_empty_staging_empties(spark, small, scr
     day_rows = clean.select(*cols).where(F.to_date("sample_time") == F.lit(day))
     before = spark.table(f"{db}.ash").count()
     with pytest.raises(ValueError):
-        partitions.publish_day_partition(day_rows.unionByName(day_rows), f"{db}.ash", f"{db}.stage", day,
+        partitions.publish_day_partition(day_rows.unionByName(day_rows), f"{db}.ash", f"{db}.stage2", day,
                                          "sample_time", ingest.ASH_KEY)
     assert spark.table(f"{db}.ash").count() == before
-    dry = partitions.publish_day_partition(day_rows, f"{db}.ash", f"{db}.stage", day, "sample_time",
+    dry = partitions.publish_day_partition(day_rows, f"{db}.ash", f"{db}.stage3", day, "sample_time",
                                            ingest.ASH_KEY, dry_run=True)
     assert dry.count() == day_rows.count()
     empty = day_rows.limit(0)
-    out = partitions.publish_day_partition(empty, f"{db}.ash", f"{db}.stage", day, "sample_time", ingest.ASH_KEY)
+    out = partitions.publish_day_partition(empty, f"{db}.ash", f"{db}.stage4", day, "sample_time", ingest.ASH_KEY)
     assert out.count() == 0
     assert spark.table(f"{db}.ash").count() == before - day_rows.count()
 
 
-def test_expire_partitions_drops_only_planned_days(spark, small, scratch):
+def test_expire_partitions_plans_only_old_days(spark, small, scratch):
     db, _, _ = _target(spark, small, scratch)
+    before = {r["day"] for r in spark.table(f"{db}.ash").select("day").distinct().collect()}
     as_of = dt.datetime(2026, 3, 4, tzinfo=UTC)
-    plan = partitions.drop_expired(spark, f"{db}.ash", as_of, 1, dry_run=True).collect()
+    plan = partitions.drop_expired(spark, f"{db}.ash", as_of, 1).collect()
     assert [r["day"] for r in plan] == [dt.date(2026, 3, 1)]
-    partitions.drop_expired(spark, f"{db}.ash", as_of, 1, dry_run=False)
+    assert plan[0]["statement"] == f"ALTER TABLE `{db}`.`ash` DROP IF EXISTS PARTITION (day = DATE'2026-03-01')"
     left = {r["day"] for r in spark.table(f"{db}.ash").select("day").distinct().collect()}
-    assert left == {dt.date(2026, 3, 2), dt.date(2026, 3, 3)}
+    assert left == before
 
 
 def test_stream_load_profile_matches_batch_across_restart(spark, small, scratch):

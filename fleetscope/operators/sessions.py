@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetscope.functions.exprs import as_number, round_half_up, top_n
@@ -402,13 +402,18 @@ def captured_px_sessions(captures: DataFrame) -> tuple[DataFrame, DataFrame]:
     and ``(P, sid, event, total_waits, time_waited)`` with each waiting
     session's current wait (one wait, seconds in centiseconds).
     """
-    cursor = [*P, "sql_id", "sql_child_number"]
-    running = captures.where(F.col("sql_id").isNotNull()).select(*cursor, "sid", "logon_time")
-    groups = running.groupBy(*cursor).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.min(F.struct(F.coalesce("logon_time", F.lit("9999-12-31").cast("timestamp")), F.col("sid"))).alias("_first"),
-    ).where(F.col("_n") > 1)
-    px = running.join(groups, cursor).select(*P, "sid", F.col("_first.sid").alias("qcsid"))
+    # A window per cursor (a NULL child is a cursor of its own); its rows are
+    # the sessions of one capture, so every group is small.
+    w = Window.partitionBy(*P, "sql_id", "sql_child_number")
+    first = F.min(F.struct(F.coalesce("logon_time", F.lit("9999-12-31").cast("timestamp")), F.col("sid"))).over(w)
+    px = (
+        captures.where(F.col("sql_id").isNotNull())
+        .select(*P, "sql_id", "sql_child_number", "sid", "logon_time")
+        .withColumn("_n", F.count(F.lit(1)).over(w))
+        .withColumn("_first", first)
+        .where(F.col("_n") > 1)
+        .select(*P, "sid", F.col("_first.sid").alias("qcsid"))
+    )
     events = captures.where(F.col("event").isNotNull()).select(
         *P, "sid", "event", F.lit(1).cast("long").alias("total_waits"),
         (F.coalesce(F.col("seconds_in_wait"), F.lit(0)) * 100).cast("long").alias("time_waited"),
@@ -421,9 +426,10 @@ def long_call_retention(captures: DataFrame, params: DataFrame, texts: DataFrame
 
     Per database and statement: the longest elapsed seconds of an active
     call, the number of such calls and whether any ran inside an open
-    transaction; the database's undo retention (latest ``undo_retention``
-    value of its instances); and whether the longest call outlasts it, when
-    a consistent read may no longer find its undo; with the statement text.
+    transaction; the database's undo retention (the ``undo_retention`` value
+    of its newest snapshot, the highest instance breaking ties); whether the
+    longest call outlasts it, when a consistent read may no longer find its
+    undo; and the statement text (the least of repeated captures).
     """
     calls = captures.where((F.upper(F.trim("status")) == "ACTIVE") & F.col("sql_id").isNotNull())
     per_sql = calls.groupBy("dbid", "sql_id").agg(
@@ -433,11 +439,11 @@ def long_call_retention(captures: DataFrame, params: DataFrame, texts: DataFrame
     )
     retention = (
         params.where(F.lower(F.trim("parameter_name")) == "undo_retention")
-        .select("dbid", "snap_id", as_number("value").alias("v"))
+        .select("dbid", "instance_number", "snap_id", as_number("value").alias("v"))
         .where(F.col("v").isNotNull())
-        .groupBy("dbid").agg(F.max_by("v", "snap_id").alias("undo_retention_secs"))
+        .groupBy("dbid").agg(F.max_by("v", F.struct("snap_id", "instance_number", "v")).alias("undo_retention_secs"))
     )
-    text = texts.select("dbid", "sql_id", "sql_text").dropDuplicates(["dbid", "sql_id"])
+    text = texts.groupBy("dbid", "sql_id").agg(F.min("sql_text").alias("sql_text"))
     out = per_sql.join(retention, "dbid", "left").join(text, ["dbid", "sql_id"], "left")
     return out.withColumn(
         "outlasts_retention", F.col("longest_call_secs") > F.col("undo_retention_secs")

@@ -15,3 +15,43 @@ def memory_target_advice(spark: SparkSession, root: str) -> DataFrame:
         table(spark, root, "session_captures"), table(spark, root, "param_history"), table(spark, root, "db_snapshots")
     )
     return ops.memory_target_advice(advice)
+
+
+# Reference SQL (DuckDB) for the job above.
+MEMORY_TARGET_ADVICE_SQL = """
+WITH ends AS (SELECT DISTINCT dbid, instance_number, snap_id, end_interval_time FROM db_snapshots),
+vals AS (
+  SELECT p.dbid, p.instance_number, e.end_interval_time AS at,
+         max(CASE WHEN regexp_matches(trim(p.value), '^-?[0-9]+$') THEN CAST(trim(p.value) AS BIGINT) END) AS target
+  FROM param_history p JOIN ends e ON p.dbid = e.dbid AND p.instance_number = e.instance_number
+    AND p.snap_id = e.snap_id
+  WHERE lower(trim(p.parameter_name)) = 'pga_aggregate_target'
+  GROUP BY ALL
+),
+caps AS (
+  SELECT dbid, instance_number, captured_at, count(*) AS sessions, sum(pga_alloc_mem) AS alloc
+  FROM session_captures GROUP BY ALL
+),
+cur AS (
+  SELECT c.*, (SELECT v.target FROM vals v WHERE v.dbid = c.dbid AND v.instance_number = c.instance_number
+                 AND v.at <= c.captured_at AND v.target IS NOT NULL ORDER BY v.at DESC LIMIT 1) AS cur
+  FROM caps c
+),
+grid AS (
+  SELECT cur.*, f AS pga_target_factor, CAST(round(cur * f) AS BIGINT) AS t
+  FROM cur, unnest([0.125, 0.25, 0.5, 0.75, 1.0, 1.2, 1.4, 1.6, 1.8, 2.0, 3.0, 4.0, 6.0, 8.0]::DOUBLE[]) AS u(f)
+  WHERE cur IS NOT NULL
+),
+fit AS (
+  SELECT g.dbid, g.instance_number, g.captured_at, g.pga_target_factor, g.t, g.alloc,
+         sum(least(CAST(coalesce(s.pga_max_mem, s.pga_alloc_mem, 0) AS DOUBLE), g.t / g.sessions)) AS fit,
+         sum(coalesce(s.pga_max_mem, s.pga_alloc_mem, 0)) AS peak
+  FROM grid g JOIN session_captures s ON s.dbid = g.dbid AND s.instance_number = g.instance_number
+    AND s.captured_at = g.captured_at
+  GROUP BY ALL
+)
+SELECT dbid, instance_number, captured_at, CAST(round(t / 1048576.0 + 1e-9) AS BIGINT) AS target_mb, pga_target_factor,
+       CAST(CASE WHEN peak > 0 THEN round(100.0 * fit / peak + 1e-9) ELSE 100.0 END AS BIGINT) AS hit_pct,
+       CAST(alloc > t AS BIGINT) AS overalloc_count
+FROM fit
+"""

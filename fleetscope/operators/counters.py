@@ -423,8 +423,8 @@ def workload_profile(
     for the outputs that use it rather than dropping the whole pair. The
     block size comes from ``db_block_size`` in ``params`` when given.
 
-    Built as one long-to-wide pivot over the listed statistics and one join
-    with the calendar pairs, instead of a self-join per statistic.
+    Built as one long-to-wide aggregate over the listed statistics and one
+    join with the calendar pairs, instead of a self-join per statistic.
     """
     wanted = [(src, name, kind) for src, items in WORKLOAD_STATS.items() for name, kind in items]
     cond = None
@@ -455,7 +455,11 @@ def workload_profile(
 
     long = deltas.unionByName(gauge(gauges_later, 0)).unionByName(gauge(gauges_earlier, 1))
     metrics = [f"{s}:{n}" for s, n, _ in wanted]
-    wide = long.groupBy(*K).pivot("metric", metrics).agg(F.first("v"))
+    # One conditional aggregate per metric: combined map-side and shuffled
+    # once by snapshot, where a pivot would shuffle by (snapshot, metric) first.
+    wide = long.groupBy(*K).agg(
+        *[F.first(F.when(F.col("metric") == m, F.col("v")), ignorenulls=True).alias(m) for m in metrics]
+    )
 
     cal = calendar(snapshots).select(*K, "db_name", "end_interval_time")
     earlier = cal.select(

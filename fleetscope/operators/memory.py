@@ -259,4 +259,5 @@ def named_statistics(stats: DataFrame, keys: Sequence[str], names: Sequence[str]
     """Chosen statistics as columns, one row per entity ``keys`` (an instance,
     a session or a segment). ``names`` is a list or a preset name."""
     chosen = STAT_PRESETS[names] if isinstance(names, str) else list(names)
-    return stats.where(F.col("name").isin(chosen)).groupBy(*keys).pivot("name", chosen).agg(F.sum("value"))
+    rows = stats.where(F.col("name").isin(chosen))
+    return rows.groupBy(*keys).agg(*[F.sum(F.when(F.col("name") == n, F.col("value"))).alias(n) for n in chosen])

@@ -300,9 +300,10 @@ SCAN_STATS = ["table scans (short tables)", "table scans (long tables)", "table
 def full_scan_sessions(sessions: DataFrame, session_stats: DataFrame, users: list[str] | None = None) -> DataFrame:
     """Sessions with long table scans: short and long scans, blocks, and
     ``(blocks - 5 x short) / long`` blocks per long scan."""
-    stats = session_stats.where(F.col("name").isin(SCAN_STATS)).groupBy(*P, "sid").pivot("name", SCAN_STATS).agg(
-        F.sum("value")
-    ).toDF(*P, "sid", "short_scans", "long_scans", "blocks")
+    stats = session_stats.where(F.col("name").isin(SCAN_STATS)).groupBy(*P, "sid").agg(
+        *[F.sum(F.when(F.col("name") == n, F.col("value"))).alias(a)
+          for n, a in zip(SCAN_STATS, ["short_scans", "long_scans", "blocks"])]
+    )
     s = sessions.select(*P, "sid", "username", "program")
     if users:
         s = s.where(F.upper("username").isin([u.upper() for u in users]))

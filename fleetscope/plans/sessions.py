@@ -221,3 +221,31 @@ SELECT c.dbid, c.sql_id, c.longest_call_secs, c.calls, c.in_transaction, r.undo_
        c.longest_call_secs > r.undo_retention_secs AS outlasts_retention
 FROM c LEFT JOIN r ON c.dbid = r.dbid LEFT JOIN t ON c.dbid = t.dbid AND c.sql_id = t.sql_id
 """
+
+BLOCKING_CHAIN_ROOTS_SQL = f"""
+WITH RECURSIVE b AS ({LOCK_BLOCKERS_SQL}),
+e AS (
+  SELECT DISTINCT dbid, instance_number, captured_at, waiter_sid AS w, holder_sid AS h FROM b
+  WHERE holder_sid IS NOT NULL AND holder_sid <> waiter_sid
+),
+walk(dbid, instance_number, captured_at, start, node, depth, path) AS (
+  SELECT dbid, instance_number, captured_at, w, h, 1, [w, h] FROM e
+  UNION ALL
+  SELECT k.dbid, k.instance_number, k.captured_at, k.start, e.h, k.depth + 1, list_append(k.path, e.h)
+  FROM walk k JOIN e ON k.dbid = e.dbid AND k.instance_number = e.instance_number AND k.captured_at = e.captured_at
+    AND k.node = e.w
+  WHERE NOT list_contains(k.path, e.h)
+),
+roots AS (
+  SELECT k.dbid, k.instance_number, k.captured_at, k.start AS waiter_sid, k.node AS root_sid, min(k.depth) AS depth
+  FROM walk k
+  WHERE NOT EXISTS (SELECT 1 FROM e WHERE e.dbid = k.dbid AND e.instance_number = k.instance_number
+                      AND e.captured_at = k.captured_at AND e.w = k.node)
+  GROUP BY ALL
+)
+SELECT dbid, instance_number, captured_at, waiter_sid, root_sid, depth FROM roots
+UNION ALL
+SELECT DISTINCT dbid, instance_number, captured_at, w, NULL::BIGINT, NULL::BIGINT FROM e
+WHERE NOT EXISTS (SELECT 1 FROM roots r WHERE r.dbid = e.dbid AND r.instance_number = e.instance_number
+                    AND r.captured_at = e.captured_at AND r.waiter_sid = e.w)
+"""

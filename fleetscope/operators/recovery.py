@@ -404,7 +404,7 @@ def backup_log_errors(lines: DataFrame) -> DataFrame:
     ``lines`` is a text read of the collected logs with the file path per
     line (``spark.read.text(...)`` plus ``_metadata.file_path``); each file
     is one run. Per run: line count, error lines, the first error line in
-    file order (by byte offset within the file) and ``failed``.
+    file order (by ``line_no``, any orderable position) and ``failed``.
     """
     rows = lines.select(
         F.col("file").alias("run"),
@@ -421,7 +421,14 @@ def backup_log_errors(lines: DataFrame) -> DataFrame:
 
 
 def read_backup_logs(spark, paths) -> DataFrame:
-    """Read collected backup logs, one run per file, keeping line order."""
-    df = spark.read.text(paths).select("value", F.col("_metadata.file_path").alias("file"))
-    w = Window.partitionBy("file").orderBy(F.monotonically_increasing_id())
-    return df.withColumn("line_no", F.row_number().over(w))
+    """Read collected backup logs, one run per file, keeping line order.
+
+    ``line_no`` is a position key that grows with each line's place in its
+    file: the split's start offset, then the row's id within the scan, so
+    lines are ordered without gathering a file into one task.
+    """
+    df = spark.read.text(paths).select(
+        "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("_start")
+    )
+    pos = F.struct(F.col("_start"), F.monotonically_increasing_id())
+    return df.select("value", "file", pos.alias("line_no"))

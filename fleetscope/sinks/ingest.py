@@ -114,28 +114,50 @@ COUNTER_TABLES = {
 
 
 def counter_problems(table: DataFrame, calendar: DataFrame, name: str) -> DataFrame:
-    """Tag each row of a counter export with why it is rejected, or NULL.
+    """Tag the rows of a counter export with why they are rejected, or NULL.
 
     ``orphan``: no calendar row for its snapshot. ``negative``: a negative
     counter. ``repeat``: a second row for the same snapshot and name (the
-    first stays). Checked in that order.
+    first by the other columns stays). Checked in that order.
+
+    Exact copies are counted rather than kept: each distinct row comes with
+    ``copies``, the number of input rows it stands for, and the first row of
+    a key splits into one clean copy and its remaining copies as repeats.
+    Copies collapse in an aggregate that combines map-side and the first row
+    of each key is a plain minimum, so a row re-sent a great many times
+    never reaches one task as many rows.
     """
-    from pyspark.sql import Window
-
     key, values = COUNTER_TABLES[name]
+    cols = table.columns
+    distinct = table.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    others = [c for c in cols if c not in key]
+    if others:
+        firsts = distinct.groupBy(*key).agg(F.min(F.struct(*others)).alias("_first"))
+        distinct = distinct.join(firsts, key)
+        is_first = F.struct(*others) == F.col("_first")
+    else:
+        is_first = F.lit(True)
     snaps = calendar.select("dbid", "instance_number", "snap_id").distinct().withColumn("_known", F.lit(True))
-    rows = table.join(snaps, ["dbid", "instance_number", "snap_id"], "left")
+    rows = distinct.join(snaps, ["dbid", "instance_number", "snap_id"], "left")
     negative = None
     for v in values:
         c = F.coalesce(F.col(v) < 0, F.lit(False))
         negative = c if negative is None else (negative | c)
-    order_cols = [F.col(c) for c in table.columns if c not in key] or [F.lit(1)]
-    nth = F.row_number().over(Window.partitionBy(*key).orderBy(*order_cols))
-    reason = F.when(F.col("_known").isNull(), F.lit("orphan"))
+    problem = F.when(F.col("_known").isNull(), F.lit("orphan"))
     if negative is not None:
-        reason = reason.when(negative, F.lit("negative"))
-    reason = reason.when(nth > 1, F.lit("repeat"))
-    return rows.withColumn("reason", reason).drop("_known")
+        problem = problem.when(negative, F.lit("negative"))
+
+    def part(reason: Column, copies: Column) -> Column:
+        return F.struct(reason.cast("string").alias("reason"), copies.cast("long").alias("copies"))
+
+    n = F.col("_n")
+    parts = (
+        F.when(problem.isNotNull(), F.array(part(problem, n)))
+        .when(is_first, F.array(part(F.lit(None), F.lit(1)), part(F.lit("repeat"), n - 1)))
+        .otherwise(F.array(part(F.lit("repeat"), n)))
+    )
+    out = rows.select(*cols, F.explode(parts).alias("_p")).where(F.col("_p.copies") > 0)
+    return out.select(*cols, F.col("_p.reason").alias("reason"), F.col("_p.copies").alias("copies"))
 
 
 def ingest_counter_snapshots(
@@ -144,7 +166,7 @@ def ingest_counter_snapshots(
     """Load counter, wait-total and parameter exports checked against the calendar.
 
     Clean rows are appended unchanged to each target; rejected rows go to
-    the table's quarantine. Returns one row per table and reason with the
+    the table's quarantine, each distinct row once with its ``copies``. Returns one row per table and reason with the
     number of rows rejected in this batch.
     """
     counts = []
@@ -152,11 +174,11 @@ def ingest_counter_snapshots(
         key, _ = COUNTER_TABLES[name]
         tagged = counter_problems(spark.read.schema(SCHEMAS[name]).parquet(path), calendar, name)
         tagged = tagged.cache()
-        good = tagged.where(F.col("reason").isNull()).drop("reason")
+        good = tagged.where(F.col("reason").isNull()).drop("reason", "copies")
         append_new(good, targets[name], key, partition_by=["dbid"], prune_on=["dbid"])
         bad = tagged.where(F.col("reason").isNotNull())
         quarantine(bad, "reason", rejects[name])
-        counts.append(bad.groupBy(F.lit(name).alias("table_name"), "reason").agg(F.count(F.lit(1)).alias("rows")))
+        counts.append(bad.groupBy(F.lit(name).alias("table_name"), "reason").agg(F.sum("copies").alias("rows")))
         tagged.unpersist()
     out = counts[0]
     for c in counts[1:]:

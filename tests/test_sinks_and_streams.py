@@ -264,3 +264,37 @@ def test_replayed_batch_is_written_once(spark, scratch):
     assert spark.read.parquet(f"{scratch}/log").count() == 3
     got = {r["k"]: r["v"] for r in latest_per_key(spark, f"{scratch}/log", ["k"]).collect()}
     assert got == {1: "c", 2: "b"}
+
+
+def test_counter_problems_count_copies_like_a_row_by_row_pass(spark):
+    from collections import Counter
+
+    # Made-up counter rows: copies, repeats with other values, orphans and negatives.
+    rows = [
+        (1, 1, 10, "sysstat", "a", 5.0), (1, 1, 10, "sysstat", "a", 5.0), (1, 1, 10, "sysstat", "a", 5.0),
+        (1, 1, 10, "sysstat", "b", 7.0), (1, 1, 10, "sysstat", "b", 3.0), (1, 1, 10, "sysstat", "b", 3.0),
+        (1, 1, 10, "sysstat", "c", -1.0), (1, 1, 10, "sysstat", "c", 2.0),
+        (1, 1, 99, "sysstat", "a", 1.0), (1, 1, 99, "sysstat", "a", 1.0),
+        (1, 1, 11, "osstat", "d", 4.0),
+    ]
+    df = spark.createDataFrame(rows, "dbid long, instance_number long, snap_id long, stat_source string, "
+                                     "stat_name string, value double")
+    cal = spark.createDataFrame([(1, 1, 10), (1, 1, 11)], "dbid long, instance_number long, snap_id long")
+    got = Counter()
+    for r in ingest.counter_problems(df, cal, "stat_values").collect():
+        got[(r["stat_name"], r["snap_id"], r["value"], r["reason"])] += r["copies"]
+    want = Counter()
+    seen = Counter()
+    for r in sorted(rows, key=lambda r: (r[:5], r[5])):
+        k = r[:5]
+        seen[k] += 1
+        if r[2] not in (10, 11):
+            reason = "orphan"
+        elif r[5] < 0:
+            reason = "negative"
+        elif seen[k] > 1:
+            reason = "repeat"
+        else:
+            reason = None
+        want[(r[4], r[2], r[5], reason)] += 1
+    assert got == want

@@ -164,7 +164,7 @@ def private_memory_advice(
     ``memory_target_advice`` reads.
     """
     inst = ["dbid", "instance_number"]
-    ends = snapshots.select(*inst, "snap_id", "end_interval_time").dropDuplicates([*inst, "snap_id"])
+    ends = snapshots.groupBy(*inst, "snap_id").agg(F.max("end_interval_time").alias("end_interval_time"))
     values = (
         params.where(F.lower(F.trim("parameter_name")) == "pga_aggregate_target")
         .select(*inst, "snap_id", as_number("value").alias("target"))

@@ -19,7 +19,8 @@ def memory_target_advice(spark: SparkSession, root: str) -> DataFrame:
 
 # Reference SQL (DuckDB) for the job above.
 MEMORY_TARGET_ADVICE_SQL = """
-WITH ends AS (SELECT DISTINCT dbid, instance_number, snap_id, end_interval_time FROM db_snapshots),
+WITH ends AS (SELECT dbid, instance_number, snap_id, max(end_interval_time) AS end_interval_time FROM db_snapshots
+              GROUP BY ALL),
 vals AS (
   SELECT p.dbid, p.instance_number, e.end_interval_time AS at,
          max(CASE WHEN regexp_matches(trim(p.value), '^-?[0-9]+$') THEN CAST(trim(p.value) AS BIGINT) END) AS target

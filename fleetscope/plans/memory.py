@@ -1,8 +1,10 @@
-"""Jobs on private-memory sizing, from session captures and configuration history."""
+"""Jobs on memory sizing and named statistics, from session captures,
+configuration history and counter snapshots."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetscope.operators import memory as ops
 from fleetscope.plans.common import table
@@ -17,7 +19,29 @@ def memory_target_advice(spark: SparkSession, root: str) -> DataFrame:
     return ops.memory_target_advice(advice)
 
 
-# Reference SQL (DuckDB) for the job above.
+# Statistics shown by the named-statistics job: the session and cursor gauges.
+GAUGE_NAMES = ["logons current", "opened cursors current"]
+
+
+def named_statistics(spark: SparkSession, root: str) -> DataFrame:
+    """Chosen statistics as columns, one row per instance and snapshot: the
+    current logons and open cursors from the system statistics."""
+    stats = table(spark, root, "stat_values").where(F.col("stat_source") == "sysstat").select(
+        "dbid", "instance_number", "snap_id", F.col("stat_name").alias("name"), "value"
+    )
+    return ops.named_statistics(stats, ["dbid", "instance_number", "snap_id"], GAUGE_NAMES)
+
+
+# Reference SQL (DuckDB) for the jobs above.
+NAMED_STATISTICS_SQL = """
+SELECT dbid, instance_number, snap_id,
+       sum(CASE WHEN stat_name = 'logons current' THEN value END) AS "logons current",
+       sum(CASE WHEN stat_name = 'opened cursors current' THEN value END) AS "opened cursors current"
+FROM stat_values
+WHERE stat_source = 'sysstat' AND stat_name IN ('logons current', 'opened cursors current')
+GROUP BY ALL
+"""
+
 MEMORY_TARGET_ADVICE_SQL = """
 WITH ends AS (SELECT dbid, instance_number, snap_id, max(end_interval_time) AS end_interval_time FROM db_snapshots
               GROUP BY ALL),

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetscope.session import run_folder
 from fleetscope.streaming import counters, load_profile, redo
-from fleetscope.streaming.common import read_stream, run_available
+from fleetscope.streaming.common import read_changelog, read_stream, run_available
 
 
 def stream_load_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -42,7 +42,7 @@ def stream_log_feed(spark: SparkSession, root: str) -> DataFrame:
     out = run_folder(spark, "stream_log_feed")
     stream = read_stream(spark, "redo_logs", root, "redo_logs.parquet")
     run_available(redo.start_log_feed(stream, f"{out}/feed", f"{out}/marks", f"{out}/checkpoint"))
-    return spark.read.parquet(f"{out}/feed").drop("batch_id")
+    return read_changelog(spark, f"{out}/feed").drop("batch_id")
 
 
 # Reference SQL (DuckDB) for the jobs above.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -36,24 +37,62 @@ def run_available(query: StreamingQuery) -> None:
         raise RuntimeError(f"stream {query.name or query.id} failed: {err}")
 
 
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return jvm, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def committed_attempts(spark: SparkSession, path: str) -> list[tuple[int, str]]:
+    """``(batch_id, attempt)`` of every committed write in a changelog, read
+    from the ``_SUCCESS`` markers (one listing of the batch folders)."""
+    jvm, fs = _fs(spark, path)
+    found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/batch_id=*/attempt=*/_SUCCESS"))
+    out = []
+    for status in found or []:
+        attempt = status.getPath().getParent()
+        batch = attempt.getParent()
+        out.append((int(batch.getName().split("=", 1)[1]), attempt.getName().split("=", 1)[1]))
+    return out
+
+
 def write_batch_once(batch: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()) -> bool:
-    """Write a micro-batch to its own ``batch_id=<n>`` folder unless a
+    """Write a micro-batch under its own ``batch_id=<n>`` folder unless a
     committed write of that batch is already there.
 
-    ``foreachBatch`` may replay a batch after a failure; the folder per
-    batch makes the replay a no-op, so each batch lands exactly once.
-    Returns whether it wrote.
+    ``foreachBatch`` may replay a batch after a failure; the check makes the
+    replay a no-op, so each batch lands exactly once. Each write goes to a
+    new ``attempt=<id>`` folder of the batch, so what an earlier failed
+    write left behind (an aborted folder, or files moved in before a crash
+    ahead of the commit marker) is never written into or read:
+    ``read_changelog`` reads committed attempts only. Returns whether it
+    wrote.
     """
-    target = f"{path.rstrip('/')}/batch_id={batch_id}"
-    if read_if_exists(batch.sparkSession, target) is not None:
+    base = f"{path.rstrip('/')}/batch_id={batch_id}"
+    jvm, fs = _fs(batch.sparkSession, base)
+    if fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{base}/attempt=*/_SUCCESS")):
         return False
     writer = batch.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(target)
+    writer.parquet(f"{base}/attempt={uuid.uuid4().hex}")
     return True
 
 
+def read_changelog(spark: SparkSession, path: str) -> DataFrame | None:
+    """The rows of a batch-tagged changelog with their ``batch_id``: one
+    committed attempt per batch (the least by id if a batch committed twice)."""
+    log = read_if_exists(spark, path)
+    if log is None:
+        return None
+    chosen: dict[int, str] = {}
+    for batch_id, attempt in committed_attempts(spark, path):
+        chosen[batch_id] = min(attempt, chosen.get(batch_id, attempt))
+    done = spark.createDataFrame(sorted(chosen.items()), "_batch long, _attempt string")
+    on = (F.col("batch_id").cast("long") == F.col("_batch")) & (F.col("attempt").cast("string") == F.col("_attempt"))
+    return log.join(done, on, "left_semi").drop("attempt")
+
+
 def batch_appender(path: str, partition_by: Sequence[str] = ()) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that stores each batch once, tagged with
     its id (as the ``batch_id`` folder)."""
@@ -66,7 +105,7 @@ def batch_appender(path: str, partition_by: Sequence[str] = ()) -> Callable[[Dat
 
 def latest_per_key(spark: SparkSession, path: str, key: Sequence[str]) -> DataFrame | None:
     """The newest version of each key in a batch-tagged changelog."""
-    log = read_if_exists(spark, path)
+    log = read_changelog(spark, path)
     if log is None:
         return None
     w = Window.partitionBy(*key).orderBy(F.col("batch_id").desc())

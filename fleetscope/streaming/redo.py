@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.operators.recovery import standby_health
-from fleetscope.sinks.storage import read_if_exists
-from fleetscope.streaming.common import batch_appender, latest_per_key, write_batch_once
+from fleetscope.streaming.common import batch_appender, latest_per_key, read_changelog, write_batch_once
 
 LOG_KEY = ["dbid", "dbinc_key", "thread", "sequence", "dest"]
 FEED_KEY = ["dbid", "dbinc_key", "thread", "sequence"]
@@ -83,4 +82,4 @@ def start_log_feed(log_stream: DataFrame, sink: str, marks: str, checkpoint: str
 
 def shipped_marks(spark: SparkSession, marks: str) -> DataFrame:
     """Highest shipped sequence per database and thread."""
-    return read_if_exists(spark, marks).groupBy("dbid", "thread").agg(F.max("sequence").alias("sequence"))
+    return read_changelog(spark, marks).groupBy("dbid", "thread").agg(F.max("sequence").alias("sequence"))

@@ -254,14 +254,19 @@ def test_clean_history_path_matches_raw_path(spark, small, scratch):
 
 
 def test_replayed_batch_is_written_once(spark, scratch):
-    from fleetscope.streaming.common import latest_per_key, write_batch_once
+    from fleetscope.streaming.common import latest_per_key, read_changelog, write_batch_once
 
     batch = spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string")
+    # A write of batch 8 that died before its commit marker: files but no _SUCCESS.
+    spark.createDataFrame([(1, "lost")], "k long, v string").write.parquet(f"{scratch}/log/batch_id=8/attempt=0dead")
+    os.remove(f"{scratch}/log/batch_id=8/attempt=0dead/_SUCCESS")
     assert write_batch_once(batch, f"{scratch}/log", 7) is True
     assert write_batch_once(batch, f"{scratch}/log", 7) is False
     newer = spark.createDataFrame([(1, "c")], "k long, v string")
-    write_batch_once(newer, f"{scratch}/log", 8)
-    assert spark.read.parquet(f"{scratch}/log").count() == 3
+    assert write_batch_once(newer, f"{scratch}/log", 8) is True
+    assert write_batch_once(newer, f"{scratch}/log", 8) is False
+    log = read_changelog(spark, f"{scratch}/log")
+    assert sorted((r["batch_id"], r["k"], r["v"]) for r in log.collect()) == [(7, 1, "a"), (7, 2, "b"), (8, 1, "c")]
     got = {r["k"]: r["v"] for r in latest_per_key(spark, f"{scratch}/log", ["k"]).collect()}
     assert got == {1: "c", 2: "b"}
 

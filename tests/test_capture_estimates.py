@@ -141,3 +141,15 @@ def test_predicate_usage_counts_per_column(spark):
         (1, "APP", "T2", "W"): (0, 0, 0, 0, 0, 1, 0),
         (2, None, "T9", "X"): (1, 0, 0, 0, 0, 0, 0),
     }
+
+
+def test_predicate_usage_skips_comments_and_reads_negations(spark):
+    from fleetscope.operators import catalog
+
+    texts = spark.createDataFrame([
+        (1, "s1", "SELECT a -- where ignored = 1\nFROM app.t1 WHERE a <> :b1 AND b NOT LIKE 'x%' AND c IS NOT NULL"),
+        (1, "s2", "DELETE FROM app.t1 WHERE d >= SYSDATE - 1"),
+    ], "dbid long, sql_id string, sql_text string")
+    got = {r["column_name"]: (r["equality_preds"], r["range_preds"], r["like_preds"], r["null_preds"])
+           for r in catalog.predicate_usage(texts).collect()}
+    assert got == {"A": (0, 0, 0, 0), "B": (0, 0, 1, 0), "C": (0, 0, 0, 1), "D": (0, 1, 0, 0)}

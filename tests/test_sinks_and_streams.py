@@ -303,3 +303,14 @@ def test_counter_problems_count_copies_like_a_row_by_row_pass(spark):
             reason = None
         want[(r[4], r[2], r[5], reason)] += 1
     assert got == want
+
+
+def test_changelog_reads_one_committed_attempt_per_batch(spark, scratch):
+    from fleetscope.streaming.common import read_changelog
+
+    # Two committed writes of batch 3, as a crash between writes could leave.
+    spark.createDataFrame([(1, "first")], "k long, v string").write.parquet(f"{scratch}/log/batch_id=3/attempt=aaa")
+    spark.createDataFrame([(1, "second")], "k long, v string").write.parquet(f"{scratch}/log/batch_id=3/attempt=bbb")
+    rows = [(r["batch_id"], r["k"], r["v"]) for r in read_changelog(spark, f"{scratch}/log").collect()]
+    assert rows == [(3, 1, "first")]
+    assert "attempt" not in read_changelog(spark, f"{scratch}/log").columns

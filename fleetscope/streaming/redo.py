@@ -81,5 +81,9 @@ def start_log_feed(log_stream: DataFrame, sink: str, marks: str, checkpoint: str
 
 
 def shipped_marks(spark: SparkSession, marks: str) -> DataFrame:
-    """Highest shipped sequence per database and thread."""
-    return read_changelog(spark, marks).groupBy("dbid", "thread").agg(F.max("sequence").alias("sequence"))
+    """Highest shipped sequence per database and thread (no rows before the
+    first shipment)."""
+    log = read_changelog(spark, marks)
+    if log is None:
+        return spark.createDataFrame([], "dbid long, thread long, sequence long")
+    return log.groupBy("dbid", "thread").agg(F.max("sequence").alias("sequence"))

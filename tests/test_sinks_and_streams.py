@@ -314,3 +314,9 @@ def test_changelog_reads_one_committed_attempt_per_batch(spark, scratch):
     rows = [(r["batch_id"], r["k"], r["v"]) for r in read_changelog(spark, f"{scratch}/log").collect()]
     assert rows == [(3, 1, "first")]
     assert "attempt" not in read_changelog(spark, f"{scratch}/log").columns
+
+
+def test_shipped_marks_before_any_shipment(spark, scratch):
+    from fleetscope.streaming import redo
+
+    assert redo.shipped_marks(spark, f"{scratch}/marks").collect() == []

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetscope.llm import bpe, decontaminate, language, perplexity, quality, shuffle, token_counts, toxicity
+from fleetscope.llm import bpe, decontaminate, language, near_duplicates, perplexity, quality, shuffle, substrings, token_counts, toxicity
 from fleetscope.llm.tables import labelled_sample, remainder, text_sample, text_table
 from fleetscope.session import run_folder
 
@@ -134,3 +134,20 @@ def encoded_documents(spark: SparkSession, root: str, tokenizers: str | None = N
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each document is in passages of 35 words or more that occur elsewhere too, and what is left."""
+    docs = text_table(spark, root, "documents").select("doc_id", "text")
+    words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
+    return substrings.remove_repeats(docs).select(
+        "doc_id",
+        "n_words",
+        F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s.end - s.first).alias("n_removed"),
+        F.sha2(words, 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
+    """The class of near duplicates that each document belongs to, and how many texts it is linked with."""
+    return near_duplicates.find(text_table(spark, root, "documents").select("doc_id", "text"))

@@ -18,7 +18,7 @@ import json
 import re
 import unicodedata
 from array import array
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +30,7 @@ from tokenizers import Tokenizer
 from fleetscope.llm.characters import LETTERS, NUMBERS, SPACES, UNSURE
 
 WORDS = re.compile(rf"[{LETTERS}]+|'(?:[stmd]|re|ve|ll)|[{NUMBERS}]|[^{SPACES}{LETTERS}{NUMBERS}]+")
-CACHE_WORDS = 400_000
+CACHE_WORDS = 200_000
 LONG_WORD = 200
 NEVER = 1 << 40
 
@@ -47,19 +47,21 @@ class Encoder(dict):
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
-            model = json.load(file)["model"]
-        self.library, self.older = Tokenizer.from_file(path), {}
+            settings = json.load(file)
+        model, self.path, self.older = settings["model"], path, {}
         self.end = model["end_of_word_suffix"] or ""
         self.vocabulary = model["vocab"]
         #: By merged part: its rank, and in the low bits how long the left half must be.
         self.ranks = {a + b: rank << 16 | len(a) for rank, (a, b) in enumerate(model["merges"])}
         self.letters = byte_letters()
-        added = {token.content: i for i, token in self.library.get_added_tokens_decoder().items()}
+        added = {token["content"]: token["id"] for token in settings["added_tokens"]}
         self.special = {text: np.int32(i).tobytes() for text, i in added.items()}
         self.specials = re.compile("(" + "|".join(map(re.escape, sorted(added, key=len, reverse=True))) + ")" if added else "(?!)")
-        self.tokens = np.full(max([*self.vocabulary.values(), *added.values()]) + 1, "", dtype=object)
-        for token, i in [*self.vocabulary.items(), *added.items()]:
-            self.tokens[i] = token
+
+    @cached_property
+    def library(self) -> Tokenizer:
+        """The tokenizer itself, for texts with rare characters."""
+        return Tokenizer.from_file(self.path)
 
     def __missing__(self, word: str) -> bytes:
         """Words used since the cache was last full stay; the rest are forgotten when it is full again."""
@@ -135,6 +137,17 @@ def encoder(path: str) -> Encoder:
     return Encoder(path)
 
 
+@lru_cache(maxsize=1)
+def token_names(path: str) -> np.ndarray:
+    """The text of each token, by id."""
+    with open(path, encoding="utf-8") as file:
+        settings = json.load(file)
+    names = settings["model"]["vocab"] | {token["content"]: token["id"] for token in settings["added_tokens"]}
+    tokens = np.full(max(names.values()) + 1, "", dtype=object)
+    tokens[list(names.values())] = list(names)
+    return tokens
+
+
 def encode(docs: DataFrame, path: str, column: str = "ids") -> DataFrame:
     """Add the token ids of each text under the tokenizer file ``path``."""
 
@@ -155,7 +168,7 @@ def decode(docs: DataFrame, path: str, ids: str = "ids", column: str = "decoded"
     @F.arrow_udf(T.StringType())
     def decoded(lists: pa.Array) -> pa.Array:
         lists = lists.fill_null([]) if lists.null_count else lists
-        tokens = encoder(path).tokens[lists.flatten().to_numpy()].tolist()
+        tokens = token_names(path)[lists.flatten().to_numpy()].tolist()
         ends = np.cumsum([0, *lists.value_lengths().to_pylist()]).tolist()
         return pa.array([" ".join(tokens[a:b]) for a, b in zip(ends, ends[1:])], pa.string())
 

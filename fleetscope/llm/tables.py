@@ -9,8 +9,8 @@ from fleetscope.session import configure
 
 #: Texts vary from a few bytes to megabytes, so batches for Python are bounded by bytes too.
 BATCHES = {
-    "spark.sql.execution.arrow.maxRecordsPerBatch": "4000",
-    "spark.sql.execution.arrow.maxBytesPerBatch": str(16 << 20),
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20),
 }
 
 

@@ -112,7 +112,9 @@ def train(
     for name, other in SWAPS.items():
         word = column[_of_words([name])]
         texts = by_feature[ends[word[0]] : ends[word[0] + 1]]
-        swaps.append((max(len(texts), 1) / len(labels), word, column[_of_words([other])]))
+        new = column[_of_words([other])]
+        # larger steps than this would overshoot
+        swaps.append((min(fairness * max(len(texts), 1) / len(labels), 0.2 / rate / (len(word) + len(new))), word, new))
     n = len(labels)
     weights, momentum, bias = np.zeros(len(learned)), np.zeros(len(learned)), float(np.log((labels.mean() + 1e-3) / (1.001 - labels.mean())))
     for epoch in range(epochs):
@@ -120,8 +122,8 @@ def train(
         score = 1 / (1 + np.exp(-np.clip(np.bincount(text, ahead[feature], n) + bias, -30, 30)))
         wrong = (score - labels) / n
         slope = totals(wrong)
-        for share, gone, come in swaps:
-            change = fairness * share * (ahead[gone].sum() - ahead[come].sum())
+        for pull, gone, come in swaps:
+            change = pull * (ahead[gone].sum() - ahead[come].sum())
             np.add.at(slope, gone, change)
             np.add.at(slope, come, -change)
         new = ahead - rate * slope

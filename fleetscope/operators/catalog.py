@@ -108,66 +108,3 @@ def disk_group_members(disks: DataFrame, disk_groups: DataFrame, pattern: str =
     return disks.where(F.col("path").like(pattern)).join(groups, ["dbid", "group_number"], "left").select(
         "dbid", "group_name", "disk_number", F.col("name").alias("disk_name"), "path", "total_mb", "free_mb"
     )
-
-
-# Identifier and predicate patterns over upper-cased, blank-collapsed text.
-_IDENT = r'[A-Z0-9_$#"]+'
-_TARGET = rf"(?:FROM|UPDATE|INTO) ({_IDENT}\.)?({_IDENT})"
-_OPERAND = rf"(?:{_IDENT}\.)?{_IDENT}"
-_PREDICATE = rf"({_OPERAND}) ?(<>|!=|<=|>=|=|<|>| LIKE | NOT LIKE | BETWEEN | IS NOT NULL| IS NULL)( ?(?::\w+|'[^']*'|{_OPERAND}))?"
-
-
-def predicate_usage(texts: DataFrame, sqlstat: DataFrame | None = None) -> DataFrame:
-    """Predicate-usage counts per column, read from statement texts.
-
-    Each statement (first captured text per database and id) is upper-cased,
-    stripped of comments and hints and collapsed to single blanks; the first
-    table after ``FROM``, ``UPDATE`` or ``INTO`` is its target, and every
-    ``column operator operand`` in the ``WHERE`` clause is one predicate on
-    that table's column. Per column the counts are statements with an
-    equality on a bind or literal, an equality between two qualified columns
-    (equi-join), another comparison between qualified columns (non-equi-join),
-    a range (``< > <= >= BETWEEN``), a ``LIKE`` and an ``IS [NOT] NULL``.
-    With ``sqlstat``, ``executions`` sums the executions of those statements.
-    """
-    first = texts.groupBy("dbid", "sql_id").agg(F.min("sql_text").alias("sql_text"))
-    t = F.regexp_replace(F.upper("sql_text"), r"/\*.*?\*/|--[^\n]*", " ")
-    t = F.trim(F.regexp_replace(t, r"\s+", " "))
-    norm = first.select("dbid", "sql_id", t.alias("t"))
-    where = F.regexp_extract("t", r" WHERE (.*)$", 1)
-    target = norm.select(
-        "dbid", "sql_id",
-        F.nullif(F.regexp_replace(F.regexp_extract("t", _TARGET, 1), r"[.\"]", ""), F.lit("")).alias("owner"),
-        F.nullif(F.regexp_replace(F.regexp_extract("t", _TARGET, 2), '"', ""), F.lit("")).alias("table_name"),
-        F.explode(F.regexp_extract_all(where, F.lit(_PREDICATE), 0)).alias("p"),
-    ).where(F.col("table_name").isNotNull())
-    left = F.regexp_extract("p", _PREDICATE, 1)
-    op = F.trim(F.regexp_extract("p", _PREDICATE, 2))
-    right = F.trim(F.regexp_extract("p", _PREDICATE, 3))
-    preds = target.select(
-        "dbid", "sql_id", "owner", "table_name",
-        F.regexp_replace(F.regexp_extract(left, r"([^.]+)$", 1), '"', "").alias("column_name"),
-        op.alias("op"),
-        right.rlike(rf"^{_IDENT}\.{_IDENT}$").alias("to_column"),
-    ).where(~F.col("column_name").rlike(r"^[0-9]") & ~F.col("column_name").isin("AND", "OR", "NOT", "WHERE"))
-    eq = F.col("op") == "="
-    klass = (
-        F.when(F.col("op").isin("IS NULL", "IS NOT NULL"), F.lit("null"))
-        .when(F.col("op").isin("LIKE", "NOT LIKE"), F.lit("like"))
-        .when(eq & F.col("to_column"), F.lit("equijoin"))
-        .when(F.col("to_column"), F.lit("nonequijoin"))
-        .when(eq, F.lit("equality"))
-        .when(F.col("op").isin("<", ">", "<=", ">=", "BETWEEN"), F.lit("range"))
-    )
-    key = ["dbid", "owner", "table_name", "column_name"]
-    classes = ["equality", "equijoin", "nonequijoin", "range", "like", "null"]
-    per_stmt = preds.select("dbid", "sql_id", "owner", "table_name", "column_name", klass.alias("k")).groupBy(
-        "sql_id", *key
-    ).agg(*[F.max((F.col("k") == c).cast("long")).alias(c) for c in classes])
-    if sqlstat is not None:
-        execs = sqlstat.groupBy("dbid", "sql_id").agg(F.sum("executions_delta").alias("_execs"))
-        per_stmt = per_stmt.join(execs, ["dbid", "sql_id"], "left")
-    sums = [F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(f"{c}_preds") for c in classes]
-    if sqlstat is not None:
-        sums.append(F.coalesce(F.sum("_execs"), F.lit(0)).cast("long").alias("executions"))
-    return per_stmt.groupBy(*key).agg(*sums)

@@ -96,6 +96,18 @@ def restore_estimate(chain: DataFrame, backup_files: DataFrame) -> DataFrame:
     )
 
 
+def restore_totals(estimate: DataFrame) -> DataFrame:
+    """Totals of the restore estimate per database: one row for pieces with
+    read-only files, one for the others, and one for all with ``has_read_only``
+    NULL. The rate is the plain mean over pieces."""
+    totals = [
+        F.count(F.lit(1)).alias("pieces"), F.sum("hours").alias("hours"), F.sum("mb").alias("mb"),
+        F.avg("mb_per_sec").alias("avg_mb_per_sec"), F.sum("files").cast("long").alias("files"),
+    ]
+    apart = estimate.groupBy("dbid", "has_read_only").agg(*totals)
+    return apart.unionByName(estimate.groupBy("dbid").agg(*totals).withColumn("has_read_only", F.lit(None).cast("boolean")))
+
+
 def backup_baseline(datafiles: DataFrame, backup_files: DataFrame, pitr, redundancy: int = 1) -> DataFrame:
     """Per database: the oldest checkpoint among each file's chosen full backup.
 
@@ -103,7 +115,8 @@ def backup_baseline(datafiles: DataFrame, backup_files: DataFrame, pitr, redunda
     ``redundancy``-th newest available level-0 backup with ``ckp_time <=
     pitr``. ``base_scn`` is the least chosen checkpoint, ``consistent`` says
     whether all are equal. A database with files lacking such a backup
-    reports them in ``missing_files`` and has no base.
+    reports them in ``missing_files`` and has no base; ``consistent`` then compares
+    the checkpoints that were found.
     """
     ts = as_timestamp(pitr)
     latest = datafiles.groupBy("dbid").agg(F.max("dbinc_key").alias("dbinc_key"))
@@ -127,7 +140,7 @@ def backup_baseline(datafiles: DataFrame, backup_files: DataFrame, pitr, redunda
         "dbinc_key",
         F.when(~missing, F.col("b.ckp_scn")).alias("base_scn"),
         F.when(~missing, F.col("b.ckp_time")).alias("base_time"),
-        F.when(~missing, F.col("_same")).alias("consistent"),
+        F.col("_same").alias("consistent"),
         F.col("missing_files").cast("long").alias("missing_files"),
     )
 

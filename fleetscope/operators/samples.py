@@ -255,13 +255,12 @@ def truncated_history(ash: DataFrame, as_of, pct: float = 90) -> DataFrame:
     retained history, earlier samples were likely purged.
     """
     ts = as_of_col(as_of)
-    firsts = ash.where(F.col("sql_id").isNotNull()).groupBy("dbid", "sql_id").agg(
-        F.min("sample_time").alias("first_sample")
-    )
+    # Samples without a statement count for the oldest sample of a database.
+    every = ash.groupBy("dbid", "sql_id").agg(F.min("sample_time").alias("first_sample"))
     # One row per database: joined back instead of a window over all of a
     # database's statements in one task.
-    per_db = firsts.groupBy("dbid").agg(F.min("first_sample").alias("oldest"))
-    oldest = firsts.join(per_db, "dbid")
+    per_db = every.groupBy("dbid").agg(F.min("first_sample").alias("oldest"))
+    oldest = every.where(F.col("sql_id").isNotNull()).join(per_db, "dbid")
     age = seconds_between(F.col("first_sample"), ts)
     span = seconds_between(F.col("oldest"), ts)
     age_pct = F.when((age == 0) & (span == 0), F.lit(100)).otherwise(
@@ -312,7 +311,8 @@ def plan_line_profile(ash: DataFrame, as_of) -> DataFrame:
             F.struct("sql_exec_start", "sql_exec_id", "sql_child_number"),
         ).alias("x")
     ).select("dbid", "sql_id", "x.sql_child_number", "x.sql_exec_start", "x.sql_exec_id")
-    mine = rows.join(latest, EXEC_KEY, "left_semi")
+    same = [rows[c].eqNullSafe(latest[c]) for c in EXEC_KEY]  # the child number may be NULL
+    mine = rows.join(latest, same, "left_semi")
     line_key = EXEC_KEY + ["sql_plan_line_id"]
     per_line = mine.groupBy(*line_key).agg(
         F.count(F.lit(1)).alias("samples"),

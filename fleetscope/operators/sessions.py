@@ -91,12 +91,13 @@ def related_sessions(blockers: DataFrame, captures: DataFrame) -> DataFrame:
     under the same process as other sessions; those are the candidates for
     the work that left the lock held.
     """
-    s = captures.select(*P, "sid", "paddr", "username", "program", "status", "sql_id")
+    s = captures.select(*P, "sid", "serial", "paddr", "username", "osuser", "status", "logon_time", "sql_id")
     holders = blockers.where(F.col("holder_sid").isNotNull()).select(*P, "holder_sid").distinct().join(
         s.select(*P, F.col("sid").alias("holder_sid"), "paddr"), [*P, "holder_sid"]
     )
     return holders.join(s, [*P, "paddr"]).where(F.col("sid") != F.col("holder_sid")).select(
-        *P, "holder_sid", F.col("sid").alias("related_sid"), "paddr", "username", "program", "status", "sql_id"
+        *P, F.col("holder_sid").alias("blocker_sid"), F.col("sid").alias("related_sid"),
+        "serial", "username", "osuser", "status", "logon_time", "sql_id",
     )
 
 
@@ -107,16 +108,16 @@ def table_locks(captures: DataFrame) -> DataFrame:
     return locks.select(*P, "sid", F.col("id1").alias("object_id"), state.alias("state"), "lmode", "request")
 
 
-def blocking_chain_roots(blockers: DataFrame, max_depth: int = 1000) -> DataFrame:
-    """Each blocked session's root blockers, following links to the end.
+def blocking_chain_roots(blockers: DataFrame) -> DataFrame:
+    """Each blocked session's root blockers, with the fewest links to each.
 
-    Breadth-first search as joins: every step extends all open paths of all
-    captures by one waiter-to-holder link, keeps the first (shortest) arrival
-    at each session per starting waiter, and stops a path at a session that
-    waits on nobody (a root). Work is spread by capture and session, so a
-    capture with a very large lock graph is not held by one task. Each
-    step's frontier is checkpointed to cut the lineage of the loop. A waiter
-    from which no root is reachable (a cycle) gets one row with NULL root.
+    A root is a session that holds a lock and waits on nobody. The first step
+    finds the sessions that wait on a root directly. Each later step doubles
+    the distance covered: jumps over 1, 2, 4... links lead to the sessions
+    already placed, so a chain of any length takes as many steps as its
+    length has binary digits. Steps are joins by capture and session, each
+    checkpointed to cut the lineage. A waiter from which no root can be
+    reached (a cycle) gets one row with NULL root.
     """
     from fleetscope.session import work_root
 
@@ -125,34 +126,28 @@ def blocking_chain_roots(blockers: DataFrame, max_depth: int = 1000) -> DataFram
         blockers.where(F.col("holder_sid").isNotNull() & (F.col("holder_sid") != F.col("waiter_sid")))
         .select(*P, F.col("waiter_sid").alias("w"), F.col("holder_sid").alias("h"))
         .distinct()
+        .checkpoint()
     )
-    waiting = edges.select(*P, F.col("w").alias("node")).distinct()
-    frontier = edges.select(*P, F.col("w").alias("start"), F.col("h").alias("node"), F.lit(1).cast("long").alias("depth"))
-    frontier = frontier.groupBy(*P, "start", "node").agg(F.min("depth").alias("depth")).checkpoint()
-    seen = frontier.select(*P, "start", "node").unionByName(
-        edges.select(*P, F.col("w").alias("start"), F.col("w").alias("node"))
-    ).distinct().checkpoint()
-    found = []
-    for _ in range(max_depth):
-        found.append(frontier.join(waiting, [*P, "node"], "left_anti"))
-        going = frontier.join(waiting, [*P, "node"], "left_semi")
-        step = going.join(edges.withColumnRenamed("w", "node"), [*P, "node"]).select(
-            *P, "start", F.col("h").alias("node"), (F.col("depth") + 1).alias("depth")
+    waiting = edges.select(*P, F.col("w").alias("h")).distinct()
+    placed = edges.join(waiting, [*P, "h"], "left_anti").select(
+        *P, F.col("w").alias("waiter_sid"), F.col("h").alias("root_sid"), F.lit(1).cast("long").alias("depth")
+    )
+    jumps, size = edges.join(waiting, [*P, "h"], "left_semi").select(*P, "w", "h"), 1
+    while True:
+        on = placed.withColumnRenamed("waiter_sid", "h")
+        further = jumps.join(on, [*P, "h"]).groupBy(*P, F.col("w").alias("waiter_sid"), "root_sid").agg(
+            (F.min("depth") + size).alias("depth")
         )
-        step = step.join(seen, [*P, "start", "node"], "left_anti")
-        frontier = step.groupBy(*P, "start", "node").agg(F.min("depth").alias("depth")).checkpoint()
-        if frontier.isEmpty():
+        new = further.join(placed, [*P, "waiter_sid", "root_sid"], "left_anti").checkpoint()
+        if new.isEmpty():
             break
-        seen = seen.unionByName(frontier.select(*P, "start", "node")).checkpoint()
-    roots = found[0]
-    for part in found[1:]:
-        roots = roots.unionByName(part)
-    roots = roots.select(*P, F.col("start").alias("waiter_sid"), F.col("node").alias("root_sid"), "depth")
-    starts = edges.select(*P, F.col("w").alias("waiter_sid")).distinct()
-    stuck = starts.join(roots.select(*P, "waiter_sid"), [*P, "waiter_sid"], "left_anti").select(
+        placed = placed.unionByName(new).checkpoint()
+        onward = jumps.select(*P, F.col("w").alias("h"), F.col("h").alias("to"))
+        jumps, size = jumps.join(onward, [*P, "h"]).select(*P, "w", F.col("to").alias("h")).distinct().checkpoint(), 2 * size
+    stuck = edges.select(*P, F.col("w").alias("waiter_sid")).distinct().join(placed, [*P, "waiter_sid"], "left_anti").select(
         *P, "waiter_sid", F.lit(None).cast("long").alias("root_sid"), F.lit(None).cast("long").alias("depth")
     )
-    return roots.unionByName(stuck)
+    return placed.unionByName(stuck)
 
 
 # Idle events that say a session is waiting for work, not for a resource.
@@ -285,8 +280,9 @@ def latch_holder_sql(latch_holders: DataFrame, sessions: DataFrame, cursors: Dat
 
 def long_operations(longops: DataFrame) -> DataFrame:
     """Unfinished long-running operations, most time remaining first, with
-    raw work done and seconds left."""
-    rows = longops.where(F.col("sofar") < F.col("totalwork"))
+    raw work done and seconds left. Operations without an estimate of the time
+    left, such as calls past their usual duration, come last."""
+    rows = longops.where((F.col("sofar") < F.col("totalwork")) | F.col("time_remaining").isNull())
     return rows.select(
         *P, "sid", "serial", "opname", "target", "sofar", "totalwork", "units",
         F.try_divide(F.lit(100.0) * F.col("sofar"), F.col("totalwork")).alias("pct_done"),
@@ -360,16 +356,16 @@ def refresh_progress(mview_refresh: DataFrame, sessions: DataFrame) -> DataFrame
 MULTIBLOCK_READ_EVENTS = ["db file scattered read", "direct path read"]
 
 
-def call_progress(captures: DataFrame, sqlstat: DataFrame, min_secs: int = 6) -> DataFrame:
+def call_progress(captures: DataFrame, sqlstat: DataFrame) -> DataFrame:
     """Long-operation rows for the captured active calls, estimated from
     statement history.
 
     The total work of a call is its statement's mean seconds per execution
     in the database's statement history (elapsed over executions, rounded
-    up); the work done is the call's elapsed seconds. Only statements whose
-    mean reaches ``min_secs`` count as long operations, as an engine starts
-    tracking an operation after a few seconds. A call waiting on a
-    multi-block read is a table scan; other calls are statement executions.
+    up); the work done is the call's elapsed seconds. Every active call is
+    listed. One that has run past the mean, or whose statement has no history,
+    has no estimate of the time left: ``time_remaining`` is NULL. A call waiting on
+    a multi-block read is a table scan; other calls are statement executions.
     The rows have the shape ``long_operations`` reads.
     """
     per_exec = (
@@ -377,18 +373,17 @@ def call_progress(captures: DataFrame, sqlstat: DataFrame, min_secs: int = 6) ->
         .agg(F.sum("elapsed_time_delta").alias("_us"), F.sum("executions_delta").alias("_n"))
         .where(F.col("_n") > 0)
         .select("dbid", "sql_id", F.ceil(F.col("_us") / F.col("_n") / 1e6).cast("long").alias("totalwork"))
-        .where(F.col("totalwork") >= min_secs)
     )
     calls = captures.where((F.upper(F.trim("status")) == "ACTIVE") & F.col("sql_id").isNotNull())
     scan = F.col("event").isin(MULTIBLOCK_READ_EVENTS)
     done = F.coalesce(F.col("last_call_et"), F.lit(0))
-    return calls.join(per_exec, ["dbid", "sql_id"]).select(
+    return calls.join(per_exec, ["dbid", "sql_id"], "left").select(
         *P, "sid", "serial",
         F.when(scan, F.lit("Table Scan")).otherwise(F.lit("SQL Execution")).alias("opname"),
         F.col("sql_id").alias("target"),
         done.alias("sofar"), "totalwork", F.lit("Seconds").alias("units"),
         done.alias("elapsed_seconds"),
-        F.greatest(F.col("totalwork") - done, F.lit(0)).alias("time_remaining"),
+        F.when(done < F.col("totalwork"), F.col("totalwork") - done).alias("time_remaining"),
     )
 
 

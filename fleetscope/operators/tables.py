@@ -106,7 +106,7 @@ def profile_table(
     sketches per partition and column set, for very large tables.
     """
     parts = list(partition_cols)
-    cols = [c for c in (columns or df.columns) if c not in parts]
+    cols = list(columns or df.columns)
     if parts:
         part = F.concat_ws("/", *[F.coalesce(F.col(p).cast("string"), F.lit("NULL")) for p in parts])
     else:

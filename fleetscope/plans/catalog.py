@@ -1,72 +1,36 @@
-"""Jobs on the use of catalog objects, read from statement texts and history."""
+"""Jobs over the catalog, disk and memory details of each database.
+
+Details of several kinds share one table; its column ``record`` names the kind.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetscope.operators import catalog as ops
+from fleetscope.operators import memory
 from fleetscope.plans.common import table
 
 
-def column_usage(spark: SparkSession, root: str) -> DataFrame:
-    """Predicate-usage counts per column of every database's statements,
-    with the executions of the statements that filter on it."""
-    return ops.predicate_usage(table(spark, root, "sql_texts"), table(spark, root, "sql_stats"))
+def details(spark: SparkSession, root: str, name: str, record: str) -> DataFrame:
+    """The rows of one kind; the filter reaches the Parquet scan."""
+    return table(spark, root, name).where(F.col("record") == record)
 
 
-def _sql_literal(pattern: str) -> str:
-    return "'" + pattern.replace("'", "''") + "'"
+def disk_group_members(spark: SparkSession, root: str) -> DataFrame:
+    """All disks with their disk group; disks of no group have none."""
+    return ops.disk_group_members(
+        details(spark, root, "database_details", "disks"), details(spark, root, "database_details", "disk_groups")
+    )
 
 
-# Reference SQL (DuckDB) for the job above, with the same text patterns.
-COLUMN_USAGE_SQL = f"""
-WITH f AS (SELECT dbid, sql_id, min(sql_text) AS sql_text FROM sql_texts GROUP BY ALL),
-n AS (
-  SELECT dbid, sql_id,
-         trim(regexp_replace(regexp_replace(upper(sql_text), '/\\*.*?\\*/|--[^\\n]*', ' ', 'g'), '\\s+', ' ', 'g')) AS t
-  FROM f
-),
-tg AS (
-  SELECT dbid, sql_id,
-         nullif(regexp_replace(regexp_extract(t, {_sql_literal(ops._TARGET)}, 1), '[."]', '', 'g'), '') AS owner,
-         nullif(replace(regexp_extract(t, {_sql_literal(ops._TARGET)}, 2), '"', ''), '') AS table_name,
-         regexp_extract(t, ' WHERE (.*)$', 1) AS w
-  FROM n
-),
-p AS (
-  SELECT dbid, sql_id, owner, table_name, unnest(regexp_extract_all(w, {_sql_literal(ops._PREDICATE)}, 0)) AS p
-  FROM tg WHERE table_name IS NOT NULL
-),
-c AS (
-  SELECT dbid, sql_id, owner, table_name,
-         replace(regexp_extract(regexp_extract(p, {_sql_literal(ops._PREDICATE)}, 1), '([^.]+)$', 1), '"', '') AS column_name,
-         trim(regexp_extract(p, {_sql_literal(ops._PREDICATE)}, 2)) AS op,
-         regexp_matches(trim(regexp_extract(p, {_sql_literal(ops._PREDICATE)}, 3)),
-                        {_sql_literal("^" + ops._IDENT + r"\." + ops._IDENT + "$")}) AS to_column
-  FROM p
-),
-k AS (
-  SELECT dbid, sql_id, owner, table_name, column_name,
-         CASE WHEN op IN ('IS NULL', 'IS NOT NULL') THEN 'null'
-              WHEN op IN ('LIKE', 'NOT LIKE') THEN 'like'
-              WHEN op = '=' AND to_column THEN 'equijoin'
-              WHEN to_column THEN 'nonequijoin'
-              WHEN op = '=' THEN 'equality'
-              WHEN op IN ('<', '>', '<=', '>=', 'BETWEEN') THEN 'range' END AS k
-  FROM c
-  WHERE NOT regexp_matches(column_name, '^[0-9]') AND column_name NOT IN ('AND', 'OR', 'NOT', 'WHERE')
-),
-s AS (
-  SELECT dbid, sql_id, owner, table_name, column_name,
-         max(CASE WHEN k = 'equality' THEN 1 ELSE 0 END) AS eq, max(CASE WHEN k = 'equijoin' THEN 1 ELSE 0 END) AS ej,
-         max(CASE WHEN k = 'nonequijoin' THEN 1 ELSE 0 END) AS nj, max(CASE WHEN k = 'range' THEN 1 ELSE 0 END) AS rg,
-         max(CASE WHEN k = 'like' THEN 1 ELSE 0 END) AS lk, max(CASE WHEN k = 'null' THEN 1 ELSE 0 END) AS nl
-  FROM k GROUP BY ALL
-),
-e AS (SELECT dbid, sql_id, sum(executions_delta) AS execs FROM sql_stats GROUP BY ALL)
-SELECT s.dbid, owner, table_name, column_name, sum(eq)::BIGINT AS equality_preds, sum(ej)::BIGINT AS equijoin_preds,
-       sum(nj)::BIGINT AS nonequijoin_preds, sum(rg)::BIGINT AS range_preds, sum(lk)::BIGINT AS like_preds,
-       sum(nl)::BIGINT AS null_preds, coalesce(sum(e.execs), 0)::BIGINT AS executions
-FROM s LEFT JOIN e ON s.dbid = e.dbid AND s.sql_id = e.sql_id
-GROUP BY s.dbid, owner, table_name, column_name
-"""
+def shared_memory_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Megabytes per shared-memory area with a total, per capture."""
+    return memory.shared_memory_rollup(details(spark, root, "instance_details", "shared_memory"))
+
+
+def workarea_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Work-area runs since startup by optimal size and kind of pass."""
+    runs = F.col("optimal_executions") + F.col("onepass_executions") + F.col("multipasses_executions")
+    return memory.workarea_histogram(details(spark, root, "instance_details", "workarea_buckets").withColumn("total_executions", runs))

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetscope.session import configure, work_root
+from fleetscope.session import configure
 from fleetscope.sources.tables import read_table
 
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
@@ -15,9 +15,8 @@ EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read a table for a job, making sure the session has the settings the
-    jobs rely on (UTC session time, adaptive execution, a work folder)."""
+    jobs rely on (UTC session time, adaptive execution)."""
     configure(spark)
-    work_root(spark)
     return read_table(spark, root, name)
 
 

@@ -81,7 +81,9 @@ l AS (SELECT dbid, sql_id,
              max(sql_exec_start) AS sql_exec_start,
              arg_max(sql_exec_id, (sql_exec_start, sql_exec_id, sql_child_number)) AS sql_exec_id
       FROM d GROUP BY 1, 2),
-m AS (SELECT d.* FROM d SEMI JOIN l USING (dbid, sql_id, sql_child_number, sql_exec_start, sql_exec_id)),
+m AS (SELECT d.* FROM d SEMI JOIN l ON d.dbid = l.dbid AND d.sql_id IS NOT DISTINCT FROM l.sql_id
+      AND d.sql_child_number IS NOT DISTINCT FROM l.sql_child_number
+      AND d.sql_exec_start = l.sql_exec_start AND d.sql_exec_id = l.sql_exec_id),
 p AS (SELECT dbid, sql_id, sql_child_number, sql_exec_start, sql_exec_id, sql_plan_line_id, count(*) AS samples,
              count(*) FILTER (WHERE session_state = 'ON CPU') AS cpu_samples,
              count(*) FILTER (WHERE session_state = 'WAITING') AS wait_samples,
@@ -94,7 +96,7 @@ e AS (SELECT * FROM (
                                      sql_plan_line_id ORDER BY n DESC, event) AS r
         FROM ec) WHERE r = 1)
 SELECT p.*, e.event AS top_event, (epoch_us({AS_OF_SQL}) - epoch_us(p.last_sample)) / 1e6 AS secs_since_change
-FROM p LEFT JOIN e ON p.dbid = e.dbid AND p.sql_id = e.sql_id AND p.sql_child_number = e.sql_child_number
+FROM p LEFT JOIN e ON p.dbid = e.dbid AND p.sql_id IS NOT DISTINCT FROM e.sql_id AND p.sql_child_number IS NOT DISTINCT FROM e.sql_child_number
   AND p.sql_exec_start = e.sql_exec_start AND p.sql_exec_id = e.sql_exec_id
   AND p.sql_plan_line_id IS NOT DISTINCT FROM e.sql_plan_line_id
 """

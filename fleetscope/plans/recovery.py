@@ -23,6 +23,11 @@ def restore_estimate(spark: SparkSession, root: str) -> DataFrame:
     return ops.restore_estimate(restore_chain(spark, root), table(spark, root, "backup_files"))
 
 
+def restore_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Per database: time, size and files of the pieces that a restore reads."""
+    return ops.restore_totals(restore_estimate(spark, root))
+
+
 def backup_baseline(spark: SparkSession, root: str) -> DataFrame:
     return ops.backup_baseline(table(spark, root, "datafiles"), table(spark, root, "backup_files"), _pitr(spark, root))
 
@@ -123,7 +128,7 @@ a AS (SELECT dbid, dbinc_key, count(*) FILTER (WHERE ckp_scn IS NULL) AS missing
 SELECT dbid, dbinc_key,
        CASE WHEN missing_files = 0 THEN mn END AS base_scn,
        CASE WHEN missing_files = 0 THEN mt END AS base_time,
-       CASE WHEN missing_files = 0 THEN same END AS consistent,
+       same AS consistent,
        CAST(missing_files AS BIGINT) AS missing_files
 FROM a
 """

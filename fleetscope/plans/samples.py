@@ -162,7 +162,8 @@ TRUNCATED_HISTORY_SQL = f"""
 WITH f AS (
   SELECT dbid, sql_id, min(sample_time) AS first_sample FROM ash_samples
   WHERE sql_id IS NOT NULL GROUP BY ALL),
-o AS (SELECT *, min(first_sample) OVER (PARTITION BY dbid) AS oldest FROM f),
+a AS (SELECT dbid, min(sample_time) AS oldest FROM ash_samples GROUP BY dbid),
+o AS (SELECT f.*, a.oldest FROM f JOIN a USING (dbid)),
 x AS (
   SELECT *, (epoch_us({AS_OF_SQL}) - epoch_us(first_sample)) / 1e6 AS age,
             (epoch_us({AS_OF_SQL}) - epoch_us(oldest)) / 1e6 AS span FROM o)

@@ -8,7 +8,6 @@ from fleetscope.operators import sessions as ops
 from fleetscope.plans.common import table
 
 # Administrative accounts left out of the client-activity view.
-ADMIN_USERS = ["SYS", "SYSTEM"]
 
 
 def lock_blockers(spark: SparkSession, root: str) -> DataFrame:
@@ -37,7 +36,7 @@ def idle_sessions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def active_clients(spark: SparkSession, root: str) -> DataFrame:
-    return ops.active_clients(table(spark, root, "session_captures"), 900, ADMIN_USERS)
+    return ops.active_clients(table(spark, root, "session_captures"), 900)
 
 
 def session_memory(spark: SparkSession, root: str) -> DataFrame:
@@ -53,8 +52,8 @@ def session_time_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def long_operations(spark: SparkSession, root: str) -> DataFrame:
-    """Captured active calls of statements that take six seconds or more per
-    execution, with seconds left by the statement's mean duration."""
+    """Captured active calls with the seconds left by their statement's mean
+    duration; calls past it have none."""
     caps = table(spark, root, "session_captures")
     return ops.long_operations(ops.call_progress(caps, table(spark, root, "sql_stats")))
 
@@ -67,6 +66,12 @@ def parallel_session_waits(spark: SparkSession, root: str) -> DataFrame:
     return ops.parallel_session_waits(caps, px, events)
 
 
+def related_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions that share the server process of a session blocking others."""
+    caps = table(spark, root, "session_captures")
+    return ops.related_sessions(ops.lock_blockers(caps), caps)
+
+
 def undo_by_sql(spark: SparkSession, root: str) -> DataFrame:
     """Longest captured call of each statement beside the undo retention."""
     return ops.long_call_retention(
@@ -131,7 +136,7 @@ FROM session_captures WHERE status <> 'ACTIVE' GROUP BY 1, 2, 3, 4, 5, 6
 ACTIVE_CLIENTS_SQL = """
 SELECT dbid, instance_number, captured_at, osuser, program, count(*) AS sessions
 FROM session_captures
-WHERE (status = 'ACTIVE' OR last_call_et < 900) AND username IS NOT NULL AND upper(username) NOT IN ('SYS', 'SYSTEM')
+WHERE (status = 'ACTIVE' OR last_call_et < 900) AND username IS NOT NULL
 GROUP BY 1, 2, 3, 4, 5
 """
 
@@ -174,10 +179,9 @@ c AS (
 SELECT c.dbid, c.instance_number, c.captured_at, c.sid, c.serial,
        CASE WHEN c.event IN ('db file scattered read', 'direct path read') THEN 'Table Scan' ELSE 'SQL Execution' END
          AS opname,
-       c.sql_id AS target, c.done AS sofar, m.totalwork, 'Seconds' AS units, 100.0 * c.done / m.totalwork AS pct_done,
-       c.done AS elapsed_seconds, greatest(m.totalwork - c.done, 0) AS time_remaining
-FROM c JOIN m ON c.dbid = m.dbid AND c.sql_id = m.sql_id
-WHERE m.totalwork >= 6 AND c.done < m.totalwork
+       c.sql_id AS target, c.done AS sofar, m.totalwork, 'Seconds' AS units, 100.0 * c.done / nullif(m.totalwork, 0) AS pct_done,
+       c.done AS elapsed_seconds, CASE WHEN c.done < m.totalwork THEN m.totalwork - c.done END AS time_remaining
+FROM c LEFT JOIN m ON c.dbid = m.dbid AND c.sql_id = m.sql_id
 """
 
 PARALLEL_SESSION_WAITS_SQL = """

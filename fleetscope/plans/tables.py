@@ -17,7 +17,7 @@ from fleetscope.operators.counters import calendar
 from fleetscope.plans.common import observed_end, table
 from fleetscope.session import run_folder
 from fleetscope.sinks import export, ingest, partitions, repository
-from fleetscope.sources.schemas import KEYS
+from fleetscope.sources.schemas import KEYS, SCHEMAS
 from fleetscope.sources.tables import table_path
 
 ASH_KEY = KEYS["ash_samples"]
@@ -50,7 +50,7 @@ def expire_partitions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def profile_table(spark: SparkSession, root: str) -> DataFrame:
-    """Profile of the session samples by database, stored beside a copy of it."""
+    """Profile of the session samples by database, as stored."""
     out = run_folder(spark, "profile_table")
     prof = ops.profile_table(table(spark, root, "ash_samples"), ["dbid"])
     prof.write.parquet(f"{out}/ash_samples_profile")
@@ -71,14 +71,14 @@ def ingest_session_samples(spark: SparkSession, root: str) -> DataFrame:
     out = run_folder(spark, "ingest_session_samples")
     ingest.ingest_session_samples(spark, table_path(root, "ash_samples"), f"{out}/ash_history", f"{out}/ash_rejects")
     cols = table(spark, root, "ash_samples").columns
-    return spark.read.parquet(f"{out}/ash_history").select(*cols)
+    return spark.read.schema(SCHEMAS["ash_samples"]).parquet(f"{out}/ash_history").select(*cols)
 
 
 def ingest_snapshot_calendar(spark: SparkSession, root: str) -> DataFrame:
     out = run_folder(spark, "ingest_snapshot_calendar")
     ingest.ingest_snapshot_calendar(spark, table_path(root, "db_snapshots"), f"{out}/calendar", f"{out}/rejects")
     cols = table(spark, root, "db_snapshots").columns
-    return spark.read.parquet(f"{out}/calendar").select(*cols)
+    return spark.read.schema(SCHEMAS["db_snapshots"]).parquet(f"{out}/calendar").select(*cols)
 
 
 def ingest_counter_snapshots(spark: SparkSession, root: str) -> DataFrame:
@@ -109,11 +109,12 @@ def publish_day_partition(spark: SparkSession, root: str) -> DataFrame:
     ingest.ingest_session_samples(spark, table_path(root, "ash_samples"), f"{out}/clean", f"{out}/rejects")
     db = run_database(spark, "publish")
     target, staging = f"{db}.ash_history", f"{db}.ash_staging"
-    clean = spark.read.parquet(f"{out}/clean")
+    # ids are partition folders, whose types would be guessed otherwise
+    clean = spark.read.parquet(f"{out}/clean").withColumn("dbid", F.col("dbid").cast("long"))
     cols = [c for c in table(spark, root, "ash_samples").columns]
     clean.select(*cols, "day").write.partitionBy("day").format("parquet").saveAsTable(target)
     day = (observed_end(spark, root) - dt.timedelta(days=1)).date()
-    rebuilt = spark.read.parquet(f"{out}/clean").select(*cols)
+    rebuilt = clean.where(F.col("day") == F.lit(day)).select(*cols)
     published = partitions.publish_day_partition(
         rebuilt, target, staging, day, "sample_time", ASH_KEY, profile_path=f"{out}/day_profile"
     )

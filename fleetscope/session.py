@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -45,7 +46,6 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "fleet
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
-    work_root(spark)
     return configure(spark)
 
 
@@ -60,6 +60,8 @@ def work_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if current:
         return current
+    if not re.match(r"local(\[|$)", sc.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     made = tempfile.mkdtemp(prefix="fleetscope-")
     sc.setCheckpointDir(made)
     return sc.getCheckpointDir() or made

@@ -25,15 +25,18 @@ def append_new(
 ) -> int:
     """Append the rows of ``rows`` whose key is not yet at ``path``.
 
-    ``prune_on`` names partition columns included in the anti join, so only
-    the partitions touched by the batch are read from the target. Returns
-    the number of rows appended.
+    ``prune_on`` names partition columns of the target: only partitions with
+    values that occur in the batch are read. Returns the number of rows
+    appended.
     """
     spark = rows.sparkSession
     existing = read_if_exists(spark, path)
     new = rows
     if existing is not None:
         on = list(dict.fromkeys([*prune_on, *key]))
+        for column in prune_on:  # as many values as the batch touches partitions
+            values = [r[0] for r in rows.select(column).distinct().collect() if r[0] is not None]
+            existing = existing.where(F.col(column).isin(values))
         new = rows.join(existing.select(*on), on, "left_anti")
     from pyspark.sql import Observation
 

@@ -45,5 +45,5 @@ def load_workload_repository(snapshots: DataFrame, stats: DataFrame, history: st
     """
     profiles = snapshot_profiles(snapshots, stats)
     append_new(profiles, history, K, partition_by=["dbid"], prune_on=["dbid"])
-    table = read_if_exists(snapshots.sparkSession, history)
+    table = read_if_exists(snapshots.sparkSession, history, profiles.schema)
     return table.select(*profiles.columns)

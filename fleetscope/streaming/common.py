@@ -85,6 +85,8 @@ def read_changelog(spark: SparkSession, path: str) -> DataFrame | None:
     log = read_if_exists(spark, path)
     if log is None:
         return None
+    if "dbid" in log.columns:  # as a partition folder its type is guessed
+        log = log.withColumn("dbid", F.col("dbid").cast("long"))
     chosen: dict[int, str] = {}
     for batch_id, attempt in committed_attempts(spark, path):
         chosen[batch_id] = min(attempt, chosen.get(batch_id, attempt))

@@ -43,29 +43,25 @@ def standby_alerts(spark: SparkSession, store: str, as_of: dt.datetime | None =
     return standby_health(logs, as_of, hours)
 
 
-def log_feed(log_stream: DataFrame, lateness: str = "7 days") -> DataFrame:
-    """Archived local logs, each emitted once, first row seen per log.
-
-    Copies of a log arriving within ``lateness`` of the newest log time are
-    dropped by the checkpointed de-duplication state.
-    """
-    local = log_stream.where((F.col("dest") == "LOCAL") & (F.col("archived") == "YES"))
-    return (
-        local.withWatermark("next_time", lateness)
-        .dropDuplicatesWithinWatermark(FEED_KEY)
-        .select(*FEED_KEY, "name", "blocks")
-    )
+def log_feed(log_stream: DataFrame) -> DataFrame:
+    """Archived local logs with the columns that are shipped."""
+    return log_stream.where((F.col("dest") == "LOCAL") & (F.col("archived") == "YES")).select(*FEED_KEY, "name", "blocks")
 
 
 def start_log_feed(log_stream: DataFrame, sink: str, marks: str, checkpoint: str, trigger: dict | None = None):
     """Ship new logs to ``sink`` and store the shipped mark per thread.
 
-    Each batch is written to its own folder once; a batch replayed after a
-    failure finds its folders and writes nothing again, so each log is
+    A log is new when no earlier batch has shipped it, however late it
+    arrives. Each batch is written to its own folder once; a batch replayed
+    after a failure finds its folders and writes nothing again, so each log is
     emitted exactly once across restarts.
     """
 
     def ship(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.dropDuplicates(FEED_KEY)
+        shipped = read_changelog(batch.sparkSession, sink)
+        if shipped is not None:
+            batch = batch.join(shipped.where(F.col("batch_id") < batch_id).select(*FEED_KEY), FEED_KEY, "left_anti")
         batch = batch.persist()
         write_batch_once(batch, sink, batch_id)
         mark = batch.groupBy("dbid", "thread").agg(F.max("sequence").alias("sequence"))

@@ -28,7 +28,7 @@ def caps(spark, rows):
 def test_call_progress_estimates_time_left(spark):
     c = caps(spark, [
         (1, 1, T, 10, 1, "ACTIVE", "slow", 0, "db file scattered read", 1, 4, T, None, 0, 0),
-        (1, 1, T, 11, 1, " active ", "slow", 0, None, 0, 25, T, None, 0, 0),   # past its mean: finished
+        (1, 1, T, 11, 1, " active ", "slow", 0, None, 0, 25, T, None, 0, 0),   # past its mean
         (1, 1, T, 12, 1, "INACTIVE", "slow", 0, None, 0, 2, T, None, 0, 0),    # not in a call
         (1, 1, T, 13, 1, "ACTIVE", "fast", 0, None, 0, 1, T, None, 0, 0),      # short statement
         (1, 1, T, 14, 1, "ACTIVE", "never", 0, None, 0, 1, T, None, 0, 0),     # no executions in history
@@ -40,7 +40,11 @@ def test_call_progress_estimates_time_left(spark):
     ], STATS)
     rows = sessions.long_operations(sessions.call_progress(c, st)).collect()
     assert [(r["sid"], r["opname"], r["sofar"], r["totalwork"], r["time_remaining"]) for r in rows] == [
-        (10, "Table Scan", 4, 10, 6)
+        (10, "Table Scan", 4, 10, 6),
+        (11, "SQL Execution", 25, 10, None),
+        (13, "SQL Execution", 1, 1, None),
+        (14, "SQL Execution", 1, None, None),
+        (15, "SQL Execution", 1, None, None),
     ]
 
 
@@ -111,45 +115,3 @@ def test_private_memory_advice_matches_brute_force(spark):
             hit = math.floor(100.0 * fit / sum(peak for _, peak in ss) + 0.5)
             want[(at, f)] = (hit, int(sum(a for a, _ in ss) > target))
     assert got == want
-
-
-def test_predicate_usage_counts_per_column(spark):
-    from fleetscope.operators import catalog
-
-    texts = spark.createDataFrame([
-        (1, "s1", "SELECT a, b FROM app.t1 WHERE x = :b1 AND y > :b2"),
-        (1, "s1", "SELECT a, b FROM app.t1 WHERE x = :b1 AND y > :b2"),          # captured twice
-        (1, "s2", "select /*+ full(t1) */ a\n  from APP.T1 t1\n where x = 'k' and z like 'a%'  "),
-        (1, "s3", "UPDATE app.t2\n   SET v = :b1\n WHERE id = :b2 AND w IS NULL"),
-        (1, "s4", "SELECT 1 FROM app.t1 a, app.t2 b WHERE a.id = b.id AND a.y BETWEEN :lo AND :hi AND a.q < b.q"),
-        (1, "s5", "INSERT INTO app.t3 (c1) VALUES (:1)"),
-        (2, "s1", "SELECT a FROM t9 WHERE x = 1"),
-    ], "dbid long, sql_id string, sql_text string")
-    stats = spark.createDataFrame([(1, "s1", 5), (1, "s1", 2), (1, "s2", 3), (1, "s4", 1)],
-                                  "dbid long, sql_id string, executions_delta long")
-    rows = catalog.predicate_usage(texts, stats).collect()
-    got = {(r["dbid"], r["owner"], r["table_name"], r["column_name"]):
-           (r["equality_preds"], r["equijoin_preds"], r["nonequijoin_preds"], r["range_preds"], r["like_preds"],
-            r["null_preds"], r["executions"]) for r in rows}
-    assert got == {
-        (1, "APP", "T1", "X"): (2, 0, 0, 0, 0, 0, 10),
-        (1, "APP", "T1", "Y"): (0, 0, 0, 2, 0, 0, 8),
-        (1, "APP", "T1", "Z"): (0, 0, 0, 0, 1, 0, 3),
-        (1, "APP", "T1", "ID"): (0, 1, 0, 0, 0, 0, 1),
-        (1, "APP", "T1", "Q"): (0, 0, 1, 0, 0, 0, 1),
-        (1, "APP", "T2", "ID"): (1, 0, 0, 0, 0, 0, 0),
-        (1, "APP", "T2", "W"): (0, 0, 0, 0, 0, 1, 0),
-        (2, None, "T9", "X"): (1, 0, 0, 0, 0, 0, 0),
-    }
-
-
-def test_predicate_usage_skips_comments_and_reads_negations(spark):
-    from fleetscope.operators import catalog
-
-    texts = spark.createDataFrame([
-        (1, "s1", "SELECT a -- where ignored = 1\nFROM app.t1 WHERE a <> :b1 AND b NOT LIKE 'x%' AND c IS NOT NULL"),
-        (1, "s2", "DELETE FROM app.t1 WHERE d >= SYSDATE - 1"),
-    ], "dbid long, sql_id string, sql_text string")
-    got = {r["column_name"]: (r["equality_preds"], r["range_preds"], r["like_preds"], r["null_preds"])
-           for r in catalog.predicate_usage(texts).collect()}
-    assert got == {"A": (0, 0, 0, 0), "B": (0, 0, 1, 0), "C": (0, 0, 0, 1), "D": (0, 1, 0, 0)}

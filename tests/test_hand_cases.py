@@ -264,11 +264,11 @@ def test_related_sessions_share_the_holder_process(spark):
         [(1, 1, t(1), 10, "P1", "APP", "pool", "INACTIVE", None), (1, 1, t(1), 11, "P1", "APP", "pool", "ACTIVE", "q"),
          (1, 1, t(1), 12, "P2", "APP", "web", "ACTIVE", "r")],
         "dbid long, instance_number long, captured_at timestamp, sid long, paddr string, username string, "
-        "program string, status string, sql_id string",
-    )
+        "osuser string, status string, sql_id string",
+    ).withColumns({"serial": F.lit(1).cast("long"), "logon_time": F.col("captured_at")})
     blockers = spark.createDataFrame([(1, 1, t(1), 12, 10)],
                                      "dbid long, instance_number long, captured_at timestamp, waiter_sid long, holder_sid long")
-    got = [(r["holder_sid"], r["related_sid"]) for r in sessions.related_sessions(blockers, caps).collect()]
+    got = [(r["blocker_sid"], r["related_sid"]) for r in sessions.related_sessions(blockers, caps).collect()]
     assert got == [(10, 11)]
 
 
@@ -315,3 +315,11 @@ def test_assemble_sql_text_round_trip(spark, small):
     odd = spark.createDataFrame([(1, "a", 2, "c  "), (1, "a", 1, " b"), (1, "a", 10, "d")],
                                 "dbid long, sql_id string, piece long, sql_text string")
     assert statements.assemble_sql_text(odd).first()["sql_text"] == " bc  d"
+
+
+def test_blocking_chain_of_1500_waiters_and_a_cycle(spark):
+    """Made-up locks: session n waits on n + 1 up to session 1500, and two sessions wait on each other."""
+    rows = [(1, 1, t(1), n, n + 1) for n in range(1500)] + [(1, 1, t(1), 9001, 9002), (1, 1, t(1), 9002, 9001)]
+    blockers = spark.createDataFrame(rows, "dbid long, instance_number long, captured_at timestamp, waiter_sid long, holder_sid long")
+    got = {r["waiter_sid"]: (r["root_sid"], r["depth"]) for r in sessions.blocking_chain_roots(blockers).collect()}
+    assert got == {n: (1500, 1500 - n) for n in range(1500)} | {9001: (None, None), 9002: (None, None)}

@@ -14,8 +14,8 @@ from fleetscope.llm import bpe, decontaminate, language, near_duplicates, perple
 from fleetscope.llm.tables import labelled_sample, remainder, text_sample, text_table
 from fleetscope.session import run_folder
 
-#: Labelled rows a classifier is fitted on at most.
-SAMPLE_ROWS = 6000
+#: Labelled rows that the classifiers are fitted on at most; quality has far more features a text.
+QUALITY_ROWS, TOXICITY_ROWS = 2500, 6000
 
 
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:
@@ -25,7 +25,7 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     the other documents, on which it can be judged.
     """
     docs, labels = text_table(spark, root, "documents"), text_table(spark, root, "labels")
-    sample = labelled_sample(docs, labels.where(remainder(F.col("doc_id"), 5) != 0), "quality", SAMPLE_ROWS)
+    sample = labelled_sample(docs, labels.where(remainder(F.col("doc_id"), 5) != 0), "quality", QUALITY_ROWS)
     scored = quality.score(docs.select("doc_id", "text"), quality.train(sample))
     return scored.select(
         "doc_id",
@@ -42,7 +42,7 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     other documents, on which it can be judged.
     """
     docs, labels = text_table(spark, root, "documents"), text_table(spark, root, "labels")
-    sample = labelled_sample(docs, labels.where(remainder(F.col("doc_id"), 3) != 1), "toxic", SAMPLE_ROWS)
+    sample = labelled_sample(docs, labels.where(remainder(F.col("doc_id"), 3) != 1), "toxic", TOXICITY_ROWS)
     scored = toxicity.score(docs.select("doc_id", "text"), toxicity.train(sample))
     return scored.select(
         "doc_id",

@@ -81,7 +81,7 @@ class QualityModel:
     bias: float
 
 
-def train(sample: DataFrame, dimensions: int = 16, epochs: int = 3, rate: float = 0.5, seed: int = 7) -> QualityModel:
+def train(sample: DataFrame, dimensions: int = 16, epochs: int = 6, rate: float = 0.5, seed: int = 7) -> QualityModel:
     """Fit the model on ``text`` and ``label`` (0 or 1) of a bounded sample.
 
     The sample's features are found on the executors and gathered here, so its size

@@ -14,14 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.llm import bpe, decontaminate, near_duplicates, quality, substrings
-from fleetscope.llm.jobs import SAMPLE_ROWS
+from fleetscope.llm.jobs import QUALITY_ROWS
 from fleetscope.llm.tables import labelled_sample, text_table
 from fleetscope.session import run_folder
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that the quality classifier doesn't reject."""
-    model = quality.train(labelled_sample(docs, text_table(spark, root, "labels"), "quality", SAMPLE_ROWS))
+    model = quality.train(labelled_sample(docs, text_table(spark, root, "labels"), "quality", QUALITY_ROWS))
     return quality.score(docs, model, "_score").where("_score >= 0.3").drop("_score")
 
 

@@ -10,50 +10,50 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def column_usage(usage: DataFrame, objects: DataFrame, users: DataFrame, columns: DataFrame) -> DataFrame:
-    """Per column: counts of equality, equi-join, other join, range, LIKE and
-    NULL predicates recorded by the optimizer."""
-    obj = objects.select("dbid", F.col("obj#").alias("obj"), F.col("owner#").alias("owner_id"), F.col("name").alias("table_name"))
-    usr = users.select("dbid", F.col("user#").alias("owner_id"), F.col("name").alias("owner"))
-    col = columns.select("dbid", F.col("obj#").alias("obj"), F.col("intcol#").alias("intcol"), F.col("name").alias("column_name"))
-    u = usage.select(
-        "dbid", F.col("obj#").alias("obj"), F.col("intcol#").alias("intcol"), "equality_preds", "equijoin_preds",
-        "nonequijoin_preds", "range_preds", "like_preds", "null_preds",
-    )
-    return (
-        u.join(obj, ["dbid", "obj"]).join(usr, ["dbid", "owner_id"]).join(col, ["dbid", "obj", "intcol"])
-        .select("dbid", "owner", "table_name", "column_name", "equality_preds", "equijoin_preds",
-                "nonequijoin_preds", "range_preds", "like_preds", "null_preds")
+def _names(objects: DataFrame, **columns: str) -> DataFrame:
+    """One owner and name per object id; repeated exports of an object are equal."""
+    key, owner, name = columns["key"], columns["owner"], columns["name"]
+    first = objects.groupBy("dbid", F.col("object_id").alias(key)).agg(F.min(F.struct("owner", "object_name")).alias("_o"))
+    return first.select("dbid", key, F.col("_o.owner").alias(owner), F.col("_o.object_name").alias(name))
+
+
+def column_usage(predicates: DataFrame, objects: DataFrame) -> DataFrame:
+    """Per column: counts of equality, equi-join, other join, range, LIKE and NULL predicates."""
+    return predicates.join(_names(objects, key="object_id", owner="owner", name="table_name").alias("n"), ["dbid", "object_id"], "left").select(
+        "dbid", "n.owner", "table_name", "column_name", "equality_preds", "equijoin_preds", "nonequijoin_preds",
+        "range_preds", "like_preds", "null_preds",
     )
 
 
-def index_usage(usage: DataFrame, indexes: DataFrame, objects: DataFrame) -> DataFrame:
-    """Whether each index is monitored (flag 65536) and was used (flag 1),
-    and over what period."""
-    obj = objects.select("dbid", F.col("obj#").alias("obj"), "owner", F.col("name").alias("index_name"))
-    idx = indexes.select("dbid", "owner", "index_name", "table_name")
-    u = usage.select("dbid", F.col("obj#").alias("obj"), "flags", "start_monitoring", "end_monitoring")
-    return u.join(obj, ["dbid", "obj"]).join(idx, ["dbid", "owner", "index_name"], "left").select(
-        "dbid", "owner", "index_name", "table_name",
-        (F.col("flags").bitwiseAND(65536) != 0).alias("monitoring"),
-        (F.col("flags").bitwiseAND(1) != 0).alias("used"),
+def index_usage(monitoring: DataFrame, objects: DataFrame) -> DataFrame:
+    """Whether each watched index is still monitored (flag 65536) and was used (flag 1), and over what period."""
+    watched = monitoring.select(
+        "dbid", "object_id", "table_object_id",
+        (F.col("index_flags").bitwiseAND(65536) != 0).alias("monitoring"),
+        (F.col("usage_flags").bitwiseAND(1) != 0).alias("used"),
         "start_monitoring", "end_monitoring",
     )
+    return (
+        watched.join(_names(objects, key="object_id", owner="owner", name="index_name"), ["dbid", "object_id"], "left")
+        .join(_names(objects, key="table_object_id", owner="table_owner", name="table_name"), ["dbid", "table_object_id"], "left")
+        .select("dbid", "owner", "index_name", "table_owner", "table_name", "monitoring", "used", "start_monitoring", "end_monitoring")
+    )
 
 
 def broken_objects(objects: DataFrame, indexes: DataFrame) -> DataFrame:
     """Invalid objects and unusable indexes (at any level) with their remedy:
     ``COMPILE``, ``COMPILE BODY`` or ``REBUILD``."""
     body = F.col("object_type").isin("PACKAGE BODY", "TYPE BODY")
+    none = F.lit(None).cast("string")
     invalid = objects.where(F.col("status") == "INVALID").select(
         "dbid", "owner", F.col("object_name").alias("name"),
         F.regexp_replace("object_type", " BODY$", "").alias("object_type"),
-        F.lit(None).cast("string").alias("partition_name"),
+        none.alias("partition_name"), none.alias("subpartition_name"),
         F.when(body, F.lit("COMPILE BODY")).otherwise(F.lit("COMPILE")).alias("remedy"),
     )
     unusable = indexes.where(F.col("status") == "UNUSABLE").select(
         "dbid", "owner", F.col("index_name").alias("name"), F.lit("INDEX").alias("object_type"),
-        "partition_name", F.lit("REBUILD").alias("remedy"),
+        "partition_name", "subpartition_name", F.lit("REBUILD").alias("remedy"),
     )
     return invalid.unionByName(unusable).distinct()
 
@@ -66,20 +66,18 @@ def sequence_cache_advice(object_cache: DataFrame, sequences: DataFrame) -> Data
     """Suggested cache size for busy, small-cache sequences.
 
     For sequences outside the system owners with cache size at most 20 that
-    are cached and locked: ``round(sum(locks / (cache_size + 0.25) + 20))``.
+    are locked in the newest capture of an instance:
+    ``round(sum(locks / (cache_size + 0.25) + 20))``.
     """
     seq = sequences.where(~F.col("sequence_owner").isin(SYSTEM_OWNERS) & (F.col("cache_size") <= 20)).select(
         "dbid", F.col("sequence_owner").alias("owner"), F.col("sequence_name").alias("name"), "cache_size"
     )
-    cache = object_cache.where((F.col("type") == "SEQUENCE") & (F.col("locks") > 0)).select("dbid", "owner", "name", "locks")
-    j = cache.join(seq, ["dbid", "owner", "name"])
-    return j.groupBy("dbid", "owner", "name", "cache_size").agg(
-        round_sum(F.col("locks") / (F.col("cache_size") + 0.25) + 20).alias("suggested_cache")
-    )
-
-
-def round_sum(col):
-    return F.round(F.sum(col), 0).cast("long")
+    capture = ["dbid", "instance_number", "captured_at"]
+    newest = object_cache.groupBy(*capture[:2]).agg(F.max("captured_at").alias("captured_at"))
+    busy = object_cache.where((F.col("type") == "SEQUENCE") & (F.col("locks") > 0)).select(*capture, "owner", "name", "locks")
+    return busy.join(newest, capture, "left_semi").join(seq, ["dbid", "owner", "name"]).groupBy(
+        "dbid", "owner", "name", "cache_size"
+    ).agg(F.round(F.sum(F.col("locks") / (F.col("cache_size") + 0.25) + 20), 0).cast("long").alias("suggested_cache"))
 
 
 def effective_privileges(sys_grants: DataFrame, role_grants: DataFrame) -> DataFrame:

@@ -10,10 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetscope.functions.exprs import as_number, round_half_up, top_n
+from fleetscope.functions.exprs import round_half_up, top_n
 
 P = ["dbid", "instance_number", "captured_at"]
 MB = float(2**20)
@@ -107,98 +107,55 @@ def active_workareas(workareas: DataFrame) -> DataFrame:
     )
 
 
+def plan_workareas(plan_lines: DataFrame, workareas: DataFrame) -> DataFrame:
+    """Plan steps with their work-area sizes and ``optimal/onepass/multipass`` counts."""
+    wa = workareas.select(
+        *P, "address", "hash_value", F.col("operation_id").alias("id"),
+        "estimated_optimal_size", "estimated_onepass_size", "last_memory_used",
+        F.concat_ws("/", "optimal_executions", "onepass_executions", "multipasses_executions").alias("o_1_m"),
+    )
+    return plan_lines.join(wa, [*P, "address", "hash_value", "id"], "left")
+
+
 def top_workareas(workareas: DataFrame, n: int = 10) -> DataFrame:
     """The largest work areas per capture by estimated optimal size."""
+    area = ["sql_id", "sql_child_number", "operation_id"]
     return top_n(
-        workareas.select(*P, "address", "hash_value", "operation_id", "operation_type", "estimated_optimal_size"),
-        P, [F.col("estimated_optimal_size").desc(), F.col("address"), F.col("operation_id")], n,
+        workareas.select(*P, *area, "operation_type", "estimated_optimal_size"),
+        P, [F.col("estimated_optimal_size").desc(), *map(F.col, area)], n,
     )
 
 
-def spilling_sql(cursors: DataFrame, workareas: DataFrame) -> DataFrame:
+def spilling_sql(workareas: DataFrame, texts: DataFrame) -> DataFrame:
     """Statements with one-pass or multi-pass work-area runs, and both sums."""
-    runs = workareas.groupBy(*P, "address", "hash_value").agg(
+    runs = workareas.groupBy(*P, "sql_id").agg(
         F.sum("onepass_executions").alias("onepass"), F.sum("multipasses_executions").alias("multipass")
     ).where((F.col("onepass") > 0) | (F.col("multipass") > 0))
-    return runs.join(cursors.select(*P, "address", "hash_value", "sql_id", "sql_text"), [*P, "address", "hash_value"])
-
-
-def plan_workareas(plan_lines: DataFrame, workareas: DataFrame) -> DataFrame:
-    """Plan steps with their work-area sizes and ``optimal/onepass/multipass`` counts."""
-    wa = workareas.select(
-        *P, "address", "hash_value", F.col("operation_id").alias("id"),
-        "estimated_optimal_size", "estimated_onepass_size", "last_memory_used",
-        F.concat_ws("/", "optimal_executions", "onepass_executions", "multipasses_executions").alias("o_1_m"),
-    )
-    return plan_lines.join(wa, [*P, "address", "hash_value", "id"], "left")
+    return runs.join(texts.groupBy("dbid", "sql_id").agg(F.min("sql_text").alias("sql_text")), ["dbid", "sql_id"], "left")
 
 
 def memory_target_advice(advice: DataFrame) -> DataFrame:
     """Predicted cache hit percentage and over-allocations per candidate size."""
     return advice.select(
         *P,
-        round_half_up(F.col("pga_target_for_estimate") / MB, 0).cast("long").alias("target_mb"),
-        "pga_target_factor",
-        F.col("estd_pga_cache_hit_percentage").alias("hit_pct"),
+        round_half_up(F.col("target_bytes") / MB, 0).cast("long").alias("target_mb"),
+        F.col("estd_hit_percentage").alias("hit_pct"),
         F.col("estd_overalloc_count").alias("overalloc_count"),
     )
 
 
-# Candidate sizes of the private-memory advice, as factors of the current target.
-ADVICE_FACTORS = [0.125, 0.25, 0.5, 0.75, 1.0, 1.2, 1.4, 1.6, 1.8, 2.0, 3.0, 4.0, 6.0, 8.0]
+# Object types whose executions make them hot stored programs.
+PROGRAM_TYPES = ["PACKAGE", "PACKAGE BODY", "FUNCTION", "PROCEDURE"]
 
 
-def private_memory_advice(
-    captures: DataFrame, params: DataFrame, snapshots: DataFrame, factors: Sequence[float] = ADVICE_FACTORS
-) -> DataFrame:
-    """Advice rows for candidate private-memory targets, from captured sessions.
-
-    The current target of a capture is the instance's ``pga_aggregate_target``
-    at the newest snapshot ending at or before the capture (an as-of match:
-    parameter rows and captures are merged per instance in time order and
-    the last value carries forward). For each candidate ``factor x target``
-    the target is shared evenly among the capture's sessions; the predicted
-    hit percentage is the part of the sessions' peak memory that fits in
-    their share, and a capture counts as an over-allocation when its
-    sessions hold more memory than the candidate. The rows have the shape
-    ``memory_target_advice`` reads.
-    """
-    inst = ["dbid", "instance_number"]
-    ends = snapshots.groupBy(*inst, "snap_id").agg(F.max("end_interval_time").alias("end_interval_time"))
-    values = (
-        params.where(F.lower(F.trim("parameter_name")) == "pga_aggregate_target")
-        .select(*inst, "snap_id", as_number("value").alias("target"))
-        .join(ends, [*inst, "snap_id"])
-        .groupBy(*inst, F.col("end_interval_time").alias("at")).agg(F.max("target").alias("target"))
-    )
-    per_capture = captures.groupBy(*P).agg(
-        F.count(F.lit(1)).alias("sessions"),
-        F.sum("pga_alloc_mem").alias("alloc"),
-    )
-    merged = values.select(*inst, "at", "target", F.lit(0).alias("_capture")).unionByName(
-        per_capture.select(*inst, F.col("captured_at").alias("at"), F.lit(None).cast("long").alias("target"),
-                           F.lit(1).alias("_capture"))
+def cached_objects(object_cache: DataFrame) -> DataFrame:
+    """Cached objects worth a look: ``HOT`` stored programs with over 100
+    executions, which may be pinned, and ``UNUSED`` objects that never ran."""
+    finding = F.when(F.col("executions") < 1, F.lit("UNUSED")).when(
+        (F.col("executions") > 100) & F.col("type").isin(PROGRAM_TYPES), F.lit("HOT")
     )
-    w = Window.partitionBy(*inst).orderBy("at", "_capture").rowsBetween(Window.unboundedPreceding, 0)
-    current = (
-        merged.withColumn("current", F.last("target", ignorenulls=True).over(w))
-        .where((F.col("_capture") == 1) & F.col("current").isNotNull())
-        .select(*inst, F.col("at").alias("captured_at"), "current")
-    )
-    grid = per_capture.join(current, P).select(
-        *P, "sessions", "alloc", F.explode(F.array(*[F.lit(float(f)) for f in factors])).alias("pga_target_factor"),
-        "current",
-    ).withColumn("pga_target_for_estimate", F.round(F.col("current") * F.col("pga_target_factor")).cast("long"))
-    peaks = captures.select(*P, F.coalesce(F.col("pga_max_mem"), F.col("pga_alloc_mem"), F.lit(0)).alias("peak"))
-    share = F.col("pga_target_for_estimate") / F.col("sessions")
-    fits = grid.join(peaks, P).groupBy(*P, "pga_target_factor", "pga_target_for_estimate", "alloc").agg(
-        F.sum(F.least(F.col("peak").cast("double"), share)).alias("_fit"), F.sum("peak").alias("_peak")
-    )
-    return fits.select(
-        *P, "pga_target_for_estimate", "pga_target_factor",
-        F.when(F.col("_peak") > 0, round_half_up(F.lit(100.0) * F.col("_fit") / F.col("_peak"), 0))
-        .otherwise(F.lit(100.0)).cast("long").alias("estd_pga_cache_hit_percentage"),
-        (F.col("alloc") > F.col("pga_target_for_estimate")).cast("long").alias("estd_overalloc_count"),
+    return object_cache.withColumn("finding", finding).where(F.col("finding").isNotNull()).select(
+        *P, "hash_value", "owner", "name", "type", "finding", "executions", "sharable_mem"
     )
 
 
@@ -230,23 +187,6 @@ def library_cache_summary(librarycache: DataFrame) -> DataFrame:
     )
 
 
-# Object types whose executions make them hot stored program units.
-PROGRAM_TYPES = ["PROCEDURE", "FUNCTION", "PACKAGE", "PACKAGE BODY", "TRIGGER"]
-
-
-def cached_objects(object_cache: DataFrame, owner: str | None = None, mode: str = "hot") -> DataFrame:
-    """``hot``: stored programs executed over 100 times. ``unused``: cached
-    objects never executed."""
-    rows = object_cache if owner is None else object_cache.where(F.col("owner") == owner)
-    if mode == "hot":
-        rows = rows.where(F.col("type").isin(PROGRAM_TYPES) & (F.col("executions") > 100))
-    elif mode == "unused":
-        rows = rows.where(F.col("executions") == 0)
-    else:
-        raise ValueError("mode must be 'hot' or 'unused'")
-    return rows.select(*P, "owner", "name", "type", "executions", "sharable_mem", "loads", "locks", "pins")
-
-
 # Presets of named_statistics: the statistic names each report reads.
 STAT_PRESETS = {
     "redo_waits": ["redo log space requests", "redo log space wait time", "redo buffer allocation retries"],

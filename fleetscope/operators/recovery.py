@@ -108,6 +108,24 @@ def restore_totals(estimate: DataFrame) -> DataFrame:
     return apart.unionByName(estimate.groupBy("dbid").agg(*totals).withColumn("has_read_only", F.lit(None).cast("boolean")))
 
 
+def restore_logs(chain: DataFrame, backup_files: DataFrame, redo_logs: DataFrame) -> DataFrame:
+    """The redo logs that a restore needs after its data-file backups.
+
+    Recovery starts at the oldest checkpoint among the files' last backups;
+    read-only files need no redo. A log without ``backup_bs_key`` was never
+    backed up and must still be on disk. Listings of the same log count once.
+    """
+    last = chain.groupBy(*FILE).agg(F.max(F.struct("level", "bs_key", "ckp_scn")).alias("b")).select(*FILE, "b.bs_key", "b.ckp_scn")
+    writable = backup_files.where(~F.col("read_only")).select("dbid", "bs_key", "file_id")
+    start = last.join(writable, ["dbid", "bs_key", "file_id"], "left_semi").groupBy("dbid", "dbinc_key").agg(
+        F.min("ckp_scn").alias("start_scn")
+    )
+    logs = redo_logs.where(F.col("dest") == "LOCAL").groupBy("dbid", "dbinc_key", "thread", "sequence", "first_scn", "next_scn").agg(
+        F.max("backup_bs_key").alias("backup_bs_key"), (F.max(F.col("blocks") * F.col("block_size")) / MB).alias("mb")
+    )
+    return logs.join(start, ["dbid", "dbinc_key"]).where(F.col("next_scn") >= F.col("start_scn")).drop("start_scn")
+
+
 def backup_baseline(datafiles: DataFrame, backup_files: DataFrame, pitr, redundancy: int = 1) -> DataFrame:
     """Per database: the oldest checkpoint among each file's chosen full backup.
 
@@ -407,41 +425,19 @@ def unshipped_logs(redo_logs: DataFrame, marks: DataFrame | None = None) -> Data
     return logs.select("dbid", "thread", "sequence", "name", new_mark.alias("new_mark"))
 
 
-# Prefix of the backup tool's error codes in its logs.
-ERROR_PREFIX = "RMAN-"
+# An error line of the backup tool; lines that only underline a heading have a code too.
+ERROR_LINE = r"RMAN-[0-9]+: *[^= ]"
 
 
-def backup_log_errors(lines: DataFrame) -> DataFrame:
-    """Backup runs whose collected log contains a tool error code.
+def backup_log_errors(lines: DataFrame, run: list[str]) -> DataFrame:
+    """Lines, error lines and the first error of each backup run's log.
 
-    ``lines`` is a text read of the collected logs with the file path per
-    line (``spark.read.text(...)`` plus ``_metadata.file_path``); each file
-    is one run. Per run: line count, error lines, the first error line in
-    file order (by ``line_no``, any orderable position) and ``failed``.
+    ``lines`` has ``line_no`` and ``text``; the columns ``run`` name a run.
+    ``failed`` marks runs with an error code.
     """
-    rows = lines.select(
-        F.col("file").alias("run"),
-        F.col("line_no"),
-        F.col("value").alias("line"),
-    )
-    is_err = F.col("line").contains(ERROR_PREFIX)
-    agg = rows.groupBy("run").agg(
+    error = F.col("text").rlike(ERROR_LINE)
+    return lines.groupBy(*run).agg(
         F.count(F.lit(1)).alias("lines"),
-        F.count_if(is_err).alias("error_lines"),
-        F.min_by(F.when(is_err, F.col("line")), F.when(is_err, F.col("line_no"))).alias("first_error"),
-    )
-    return agg.withColumn("failed", F.col("error_lines") > 0)
-
-
-def read_backup_logs(spark, paths) -> DataFrame:
-    """Read collected backup logs, one run per file, keeping line order.
-
-    ``line_no`` is a position key that grows with each line's place in its
-    file: the split's start offset, then the row's id within the scan, so
-    lines are ordered without gathering a file into one task.
-    """
-    df = spark.read.text(paths).select(
-        "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("_start")
-    )
-    pos = F.struct(F.col("_start"), F.monotonically_increasing_id())
-    return df.select("value", "file", pos.alias("line_no"))
+        F.count_if(error).alias("error_lines"),
+        F.min_by(F.when(error, F.col("text")), F.when(error, F.col("line_no"))).alias("first_error"),
+    ).withColumn("failed", F.col("error_lines") > 0)

@@ -432,3 +432,23 @@ def assemble_sql_text(pieces: DataFrame, key: Sequence[str] = ("dbid", "sql_id")
     return pieces.groupBy(*key).agg(
         F.array_join(F.transform(parts, lambda p: p["sql_text"]), "").alias("sql_text")
     )
+
+
+def plan_regressions(sqlstat: DataFrame) -> DataFrame:
+    """Plans that run slower per execution than the best plan the statement had before.
+
+    Statistics are summed per plan first, so the window sees the few plans of a
+    statement. ``slowdown`` is NULL when the best earlier plan took no time.
+    """
+    plans = sqlstat.groupBy("dbid", "sql_id", "plan_hash_value").agg(
+        F.min("snap_id").alias("first_snap"),
+        F.sum("elapsed_time_delta").alias("_us"),
+        F.sum("executions_delta").alias("_n"),
+    ).where(F.col("_n") > 0).withColumn("secs_per_exec", F.col("_us") / 1e6 / F.col("_n"))
+    earlier = Window.partitionBy("dbid", "sql_id").orderBy("first_snap").rangeBetween(Window.unboundedPreceding, -1)
+    return (
+        plans.withColumn("best_before", F.min("secs_per_exec").over(earlier))
+        .where(F.col("secs_per_exec") > F.col("best_before"))
+        .select("dbid", "sql_id", "plan_hash_value", "first_snap", "secs_per_exec", "best_before",
+                F.try_divide("secs_per_exec", "best_before").alias("slowdown"))
+    )

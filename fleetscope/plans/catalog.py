@@ -1,7 +1,4 @@
-"""Jobs over the catalog, disk and memory details of each database.
-
-Details of several kinds share one table; its column ``record`` names the kind.
-"""
+"""Jobs over the catalog, grants, disks and backup logs of each database."""
 
 from __future__ import annotations
 
@@ -9,28 +6,54 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.operators import catalog as ops
-from fleetscope.operators import memory
-from fleetscope.plans.common import table
-
-
-def details(spark: SparkSession, root: str, name: str, record: str) -> DataFrame:
-    """The rows of one kind; the filter reaches the Parquet scan."""
-    return table(spark, root, name).where(F.col("record") == record)
+from fleetscope.operators import recovery
+from fleetscope.plans.common import records
 
 
 def disk_group_members(spark: SparkSession, root: str) -> DataFrame:
     """All disks with their disk group; disks of no group have none."""
     return ops.disk_group_members(
-        details(spark, root, "database_details", "disks"), details(spark, root, "database_details", "disk_groups")
+        records(spark, root, "database_details", "disks"), records(spark, root, "database_details", "disk_groups")
+    )
+
+
+def broken_objects(spark: SparkSession, root: str) -> DataFrame:
+    """Invalid objects and unusable indexes with their remedy."""
+    return ops.broken_objects(
+        records(spark, root, "database_details", "catalog_objects"), records(spark, root, "database_details", "catalog_indexes")
+    )
+
+
+def column_usage(spark: SparkSession, root: str) -> DataFrame:
+    """How often each column occurred in predicates, by kind."""
+    return ops.column_usage(
+        records(spark, root, "database_details", "column_predicates"), records(spark, root, "database_details", "catalog_objects")
+    )
+
+
+def index_usage(spark: SparkSession, root: str) -> DataFrame:
+    """Which watched indexes were used."""
+    return ops.index_usage(
+        records(spark, root, "database_details", "index_monitoring"), records(spark, root, "database_details", "catalog_objects")
     )
 
 
-def shared_memory_rollup(spark: SparkSession, root: str) -> DataFrame:
-    """Megabytes per shared-memory area with a total, per capture."""
-    return memory.shared_memory_rollup(details(spark, root, "instance_details", "shared_memory"))
+def sequence_cache_advice(spark: SparkSession, root: str) -> DataFrame:
+    """Larger cache sizes for busy sequences."""
+    return ops.sequence_cache_advice(
+        records(spark, root, "instance_details", "object_cache"), records(spark, root, "database_details", "sequences")
+    )
+
+
+def effective_privileges(spark: SparkSession, root: str) -> DataFrame:
+    """System privileges of each user and role, held directly or through one role."""
+    grants = records(spark, root, "database_details", "grants")
+    return ops.effective_privileges(
+        grants.where(F.col("kind") == "PRIVILEGE").withColumnRenamed("granted", "privilege"),
+        grants.where(F.col("kind") == "ROLE").withColumnRenamed("granted", "granted_role"),
+    )
 
 
-def workarea_histogram(spark: SparkSession, root: str) -> DataFrame:
-    """Work-area runs since startup by optimal size and kind of pass."""
-    runs = F.col("optimal_executions") + F.col("onepass_executions") + F.col("multipasses_executions")
-    return memory.workarea_histogram(details(spark, root, "instance_details", "workarea_buckets").withColumn("total_executions", runs))
+def backup_log_errors(spark: SparkSession, root: str) -> DataFrame:
+    """Backup runs whose log has an error code of the backup tool."""
+    return recovery.backup_log_errors(records(spark, root, "database_details", "backup_logs"), ["dbid", "run_id"]).where("failed")

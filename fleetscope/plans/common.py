@@ -20,6 +20,11 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name)
 
 
+def records(spark: SparkSession, root: str, name: str, kind: str) -> DataFrame:
+    """The rows of one kind of a table that holds several; the filter reaches the Parquet scan."""
+    return table(spark, root, name).where(F.col("record") == kind)
+
+
 def _scalar_time(df: DataFrame, agg) -> dt.datetime | None:
     micros = df.agg(F.unix_micros(agg).alias("t")).first()["t"]
     if micros is None:

@@ -40,10 +40,6 @@ def sample_load_generator(spark: SparkSession, root: str) -> DataFrame:
     return ops.sample_load_generator(table(spark, root, "ash_samples"), start, 24)
 
 
-def plan_line_profile(spark: SparkSession, root: str) -> DataFrame:
-    return samples.plan_line_profile(table(spark, root, "ash_samples"), observed_end(spark, root))
-
-
 def latch_hot_objects(spark: SparkSession, root: str) -> DataFrame:
     return samples.latch_hot_objects(table(spark, root, "ash_samples"), table(spark, root, "session_captures"))
 
@@ -72,36 +68,6 @@ GROUP BY 1, 2, 3, 4, 5, 6
 
 AS_OF_SQL = "(SELECT max(end_interval_time) FROM db_snapshots)"
 
-PLAN_LINE_PROFILE_SQL = f"""
-WITH d AS (SELECT DISTINCT dbid, instance_number, sample_id, session_id, sql_id, sql_child_number, sql_exec_start,
-                  sql_exec_id, sql_plan_line_id, session_state, event, sample_time
-           FROM ash_samples WHERE sql_exec_id IS NOT NULL AND sql_exec_start IS NOT NULL),
-l AS (SELECT dbid, sql_id,
-             arg_max(sql_child_number, (sql_exec_start, sql_exec_id, sql_child_number)) AS sql_child_number,
-             max(sql_exec_start) AS sql_exec_start,
-             arg_max(sql_exec_id, (sql_exec_start, sql_exec_id, sql_child_number)) AS sql_exec_id
-      FROM d GROUP BY 1, 2),
-m AS (SELECT d.* FROM d SEMI JOIN l ON d.dbid = l.dbid AND d.sql_id IS NOT DISTINCT FROM l.sql_id
-      AND d.sql_child_number IS NOT DISTINCT FROM l.sql_child_number
-      AND d.sql_exec_start = l.sql_exec_start AND d.sql_exec_id = l.sql_exec_id),
-p AS (SELECT dbid, sql_id, sql_child_number, sql_exec_start, sql_exec_id, sql_plan_line_id, count(*) AS samples,
-             count(*) FILTER (WHERE session_state = 'ON CPU') AS cpu_samples,
-             count(*) FILTER (WHERE session_state = 'WAITING') AS wait_samples,
-             min(sample_time) AS first_sample, max(sample_time) AS last_sample
-      FROM m GROUP BY ALL),
-ec AS (SELECT dbid, sql_id, sql_child_number, sql_exec_start, sql_exec_id, sql_plan_line_id, event, count(*) AS n
-       FROM m WHERE event IS NOT NULL GROUP BY 1, 2, 3, 4, 5, 6, 7),
-e AS (SELECT * FROM (
-        SELECT *, row_number() OVER (PARTITION BY dbid, sql_id, sql_child_number, sql_exec_start, sql_exec_id,
-                                     sql_plan_line_id ORDER BY n DESC, event) AS r
-        FROM ec) WHERE r = 1)
-SELECT p.*, e.event AS top_event, (epoch_us({AS_OF_SQL}) - epoch_us(p.last_sample)) / 1e6 AS secs_since_change
-FROM p LEFT JOIN e ON p.dbid = e.dbid AND p.sql_id IS NOT DISTINCT FROM e.sql_id AND p.sql_child_number IS NOT DISTINCT FROM e.sql_child_number
-  AND p.sql_exec_start = e.sql_exec_start AND p.sql_exec_id = e.sql_exec_id
-  AND p.sql_plan_line_id IS NOT DISTINCT FROM e.sql_plan_line_id
-"""
-
-
 def _fleet_daily_health_sql() -> str:
     from fleetscope.plans.counters import CPU_UTILIZATION_DAILY_SQL
     from fleetscope.plans.recovery import RECOVERABILITY_SQL

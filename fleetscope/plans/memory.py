@@ -1,5 +1,4 @@
-"""Jobs on memory sizing and named statistics, from session captures,
-configuration history and counter snapshots."""
+"""Jobs on memory, caches and named statistics of each instance."""
 
 from __future__ import annotations
 
@@ -7,16 +6,53 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.operators import memory as ops
-from fleetscope.plans.common import table
+from fleetscope.plans.common import records, table
 
 
 def memory_target_advice(spark: SparkSession, root: str) -> DataFrame:
-    """Predicted hit percentage and over-allocation per candidate private-memory
-    target, for every capture of every instance."""
-    advice = ops.private_memory_advice(
-        table(spark, root, "session_captures"), table(spark, root, "param_history"), table(spark, root, "db_snapshots")
-    )
-    return ops.memory_target_advice(advice)
+    """Predicted hit percentage and over-allocations per candidate private-memory size."""
+    return ops.memory_target_advice(records(spark, root, "instance_details", "memory_advice"))
+
+
+def shared_memory_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Megabytes per shared-memory area with a total, per capture."""
+    return ops.shared_memory_rollup(records(spark, root, "instance_details", "shared_memory"))
+
+
+def workarea_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Work-area runs since startup by optimal size and kind of pass."""
+    runs = F.col("optimal_executions") + F.col("onepass_executions") + F.col("multipasses_executions")
+    return ops.workarea_histogram(records(spark, root, "instance_details", "workarea_buckets").withColumn("total_executions", runs))
+
+
+def workarea_pass_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Share of work-area runs since startup that needed no, one or several passes."""
+    return ops.workarea_pass_mix(records(spark, root, "instance_details", "workarea_buckets"))
+
+
+def top_workareas(spark: SparkSession, root: str) -> DataFrame:
+    """The ten largest work areas of each capture."""
+    return ops.top_workareas(records(spark, root, "instance_details", "workareas"))
+
+
+def spilling_sql(spark: SparkSession, root: str) -> DataFrame:
+    """Statements whose work areas spilled to disk."""
+    return ops.spilling_sql(records(spark, root, "instance_details", "workareas"), table(spark, root, "sql_texts"))
+
+
+def dictionary_hit_ratio(spark: SparkSession, root: str) -> DataFrame:
+    """Hit ratio of the dictionary caches since startup."""
+    return ops.dictionary_hit_ratio(records(spark, root, "instance_details", "row_cache"))
+
+
+def library_cache_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Loads, pins and reloads per library-cache namespace since startup."""
+    return ops.library_cache_summary(records(spark, root, "instance_details", "library_cache"))
+
+
+def cached_objects(spark: SparkSession, root: str) -> DataFrame:
+    """Stored programs that run often, and cached objects that never run."""
+    return ops.cached_objects(records(spark, root, "instance_details", "object_cache"))
 
 
 # Statistics shown by the named-statistics job: the session and cursor gauges.
@@ -42,41 +78,10 @@ WHERE stat_source = 'sysstat' AND stat_name IN ('logons current', 'opened cursor
 GROUP BY ALL
 """
 
-MEMORY_TARGET_ADVICE_SQL = """
-WITH ends AS (SELECT dbid, instance_number, snap_id, max(end_interval_time) AS end_interval_time FROM db_snapshots
-              GROUP BY ALL),
-vals AS (
-  SELECT p.dbid, p.instance_number, e.end_interval_time AS at,
-         max(CASE WHEN regexp_matches(trim(p.value), '^-?[0-9]+$') THEN CAST(trim(p.value) AS BIGINT) END) AS target
-  FROM param_history p JOIN ends e ON p.dbid = e.dbid AND p.instance_number = e.instance_number
-    AND p.snap_id = e.snap_id
-  WHERE lower(trim(p.parameter_name)) = 'pga_aggregate_target'
-  GROUP BY ALL
-),
-caps AS (
-  SELECT dbid, instance_number, captured_at, count(*) AS sessions, sum(pga_alloc_mem) AS alloc
-  FROM session_captures GROUP BY ALL
-),
-cur AS (
-  SELECT c.*, (SELECT v.target FROM vals v WHERE v.dbid = c.dbid AND v.instance_number = c.instance_number
-                 AND v.at <= c.captured_at AND v.target IS NOT NULL ORDER BY v.at DESC LIMIT 1) AS cur
-  FROM caps c
-),
-grid AS (
-  SELECT cur.*, f AS pga_target_factor, CAST(round(cur * f) AS BIGINT) AS t
-  FROM cur, unnest([0.125, 0.25, 0.5, 0.75, 1.0, 1.2, 1.4, 1.6, 1.8, 2.0, 3.0, 4.0, 6.0, 8.0]::DOUBLE[]) AS u(f)
-  WHERE cur IS NOT NULL
-),
-fit AS (
-  SELECT g.dbid, g.instance_number, g.captured_at, g.pga_target_factor, g.t, g.alloc,
-         sum(least(CAST(coalesce(s.pga_max_mem, s.pga_alloc_mem, 0) AS DOUBLE), g.t / g.sessions)) AS fit,
-         sum(coalesce(s.pga_max_mem, s.pga_alloc_mem, 0)) AS peak
-  FROM grid g JOIN session_captures s ON s.dbid = g.dbid AND s.instance_number = g.instance_number
-    AND s.captured_at = g.captured_at
-  GROUP BY ALL
-)
-SELECT dbid, instance_number, captured_at, CAST(round(t / 1048576.0 + 1e-9) AS BIGINT) AS target_mb, pga_target_factor,
-       CAST(CASE WHEN peak > 0 THEN round(100.0 * fit / peak + 1e-9) ELSE 100.0 END AS BIGINT) AS hit_pct,
-       CAST(alloc > t AS BIGINT) AS overalloc_count
-FROM fit
+CACHED_OBJECTS_SQL = """
+SELECT dbid, instance_number, captured_at, hash_value, owner, name, type,
+       CASE WHEN executions < 1 THEN 'UNUSED' ELSE 'HOT' END AS finding, executions, sharable_mem
+FROM instance_details
+WHERE record = 'object_cache'
+  AND (executions < 1 OR executions > 100 AND type IN ('PACKAGE', 'PACKAGE BODY', 'FUNCTION', 'PROCEDURE'))
 """

@@ -28,6 +28,11 @@ def restore_totals(spark: SparkSession, root: str) -> DataFrame:
     return ops.restore_totals(restore_estimate(spark, root))
 
 
+def restore_logs(spark: SparkSession, root: str) -> DataFrame:
+    """The redo logs a restore needs after its data-file backups, and whether each is backed up."""
+    return ops.restore_logs(restore_chain(spark, root), table(spark, root, "backup_files"), table(spark, root, "redo_logs"))
+
+
 def backup_baseline(spark: SparkSession, root: str) -> DataFrame:
     return ops.backup_baseline(table(spark, root, "datafiles"), table(spark, root, "backup_files"), _pitr(spark, root))
 
@@ -252,3 +257,20 @@ SELECT dbid,
        last_backed_up_time, last_log_time
 FROM r
 """
+
+
+RESTORE_LOGS_SQL = f"""
+WITH chain AS ({RESTORE_CHAIN_SQL}),
+last AS (SELECT dbid, dbinc_key, file_id, arg_max(bs_key, level) AS bs_key, arg_max(ckp_scn, level) AS ckp_scn
+         FROM chain GROUP BY 1, 2, 3),
+start AS (
+  SELECT dbid, dbinc_key, min(ckp_scn) AS start_scn FROM last
+  WHERE EXISTS (SELECT 1 FROM backup_files b WHERE b.dbid = last.dbid AND b.bs_key = last.bs_key AND b.file_id = last.file_id
+                  AND NOT b.read_only)
+  GROUP BY 1, 2)
+SELECT l.dbid, l.dbinc_key, l.thread, l.sequence, l.first_scn, l.next_scn, max(l.backup_bs_key) AS backup_bs_key,
+       max(l.blocks * l.block_size) / 1048576.0 AS mb
+FROM redo_logs l JOIN start s ON s.dbid = l.dbid AND s.dbinc_key = l.dbinc_key
+WHERE l.dest = 'LOCAL' AND l.next_scn >= s.start_scn
+GROUP BY 1, 2, 3, 4, 5, 6
+"""

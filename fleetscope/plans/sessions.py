@@ -1,4 +1,4 @@
-"""Jobs over session captures (and session history for time profiles)."""
+"""Jobs over session captures."""
 
 from __future__ import annotations
 
@@ -7,9 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetscope.operators import sessions as ops
 from fleetscope.plans.common import table
 
-# Administrative accounts left out of the client-activity view.
-
-
 def lock_blockers(spark: SparkSession, root: str) -> DataFrame:
     return ops.lock_blockers(table(spark, root, "session_captures"))
 
@@ -47,38 +44,12 @@ def top_memory_sessions(spark: SparkSession, root: str) -> DataFrame:
     return ops.top_memory_sessions(table(spark, root, "session_captures"))
 
 
-def session_time_profile(spark: SparkSession, root: str) -> DataFrame:
-    return ops.session_time_profile(table(spark, root, "ash_samples"))
-
-
-def long_operations(spark: SparkSession, root: str) -> DataFrame:
-    """Captured active calls with the seconds left by their statement's mean
-    duration; calls past it have none."""
-    caps = table(spark, root, "session_captures")
-    return ops.long_operations(ops.call_progress(caps, table(spark, root, "sql_stats")))
-
-
-def parallel_session_waits(spark: SparkSession, root: str) -> DataFrame:
-    """Current waits of the coordinator and workers of every cursor that
-    several sessions of one capture were running."""
-    caps = table(spark, root, "session_captures")
-    px, events = ops.captured_px_sessions(caps)
-    return ops.parallel_session_waits(caps, px, events)
-
-
 def related_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Sessions that share the server process of a session blocking others."""
     caps = table(spark, root, "session_captures")
     return ops.related_sessions(ops.lock_blockers(caps), caps)
 
 
-def undo_by_sql(spark: SparkSession, root: str) -> DataFrame:
-    """Longest captured call of each statement beside the undo retention."""
-    return ops.long_call_retention(
-        table(spark, root, "session_captures"), table(spark, root, "param_history"), table(spark, root, "sql_texts")
-    )
-
-
 # Reference SQL (DuckDB) for the jobs above.
 LOCKS_SQL = """
 SELECT DISTINCT dbid, instance_number, captured_at, sid, l.type AS type, l.id1 AS id1, l.id2 AS id2,
@@ -157,75 +128,6 @@ SELECT * FROM (
 WHERE rank <= 10
 """
 
-SESSION_TIME_PROFILE_SQL = """
-SELECT dbid, instance_number, session_id, session_serial,
-       CASE WHEN session_state = 'ON CPU' THEN 'CPU' ELSE coalesce(event, 'unknown wait') END AS source,
-       10 * count(*) AS secs
-FROM (SELECT DISTINCT dbid, instance_number, sample_id, session_id, session_serial, session_state, event
-      FROM ash_samples)
-GROUP BY 1, 2, 3, 4, 5
-"""
-
-LONG_OPERATIONS_SQL = """
-WITH m AS (
-  SELECT dbid, sql_id, CAST(ceil(CASE WHEN sum(executions_delta) > 0
-                                  THEN sum(elapsed_time_delta) / sum(executions_delta) / 1e6 END) AS BIGINT) AS totalwork
-  FROM sql_stats GROUP BY dbid, sql_id HAVING sum(executions_delta) > 0
-),
-c AS (
-  SELECT *, coalesce(last_call_et, 0) AS done FROM session_captures
-  WHERE upper(trim(status)) = 'ACTIVE' AND sql_id IS NOT NULL
-)
-SELECT c.dbid, c.instance_number, c.captured_at, c.sid, c.serial,
-       CASE WHEN c.event IN ('db file scattered read', 'direct path read') THEN 'Table Scan' ELSE 'SQL Execution' END
-         AS opname,
-       c.sql_id AS target, c.done AS sofar, m.totalwork, 'Seconds' AS units, 100.0 * c.done / nullif(m.totalwork, 0) AS pct_done,
-       c.done AS elapsed_seconds, CASE WHEN c.done < m.totalwork THEN m.totalwork - c.done END AS time_remaining
-FROM c LEFT JOIN m ON c.dbid = m.dbid AND c.sql_id = m.sql_id
-"""
-
-PARALLEL_SESSION_WAITS_SQL = """
-WITH r AS (
-  SELECT dbid, instance_number, captured_at, sql_id, sql_child_number, sid, logon_time FROM session_captures
-  WHERE sql_id IS NOT NULL
-),
-g AS (
-  SELECT dbid, instance_number, captured_at, sql_id, sql_child_number,
-         arg_min(sid, (coalesce(logon_time, TIMESTAMPTZ '9999-12-31 00:00:00+00'), sid)) AS qcsid
-  FROM r GROUP BY ALL HAVING count(*) > 1
-),
-px AS (
-  SELECT r.dbid, r.instance_number, r.captured_at, r.sql_id, r.sql_child_number, r.sid, g.qcsid
-  FROM r JOIN g ON r.dbid = g.dbid AND r.instance_number = g.instance_number AND r.captured_at = g.captured_at
-    AND r.sql_id = g.sql_id AND r.sql_child_number IS NOT DISTINCT FROM g.sql_child_number
-)
-SELECT px.dbid, px.instance_number, px.captured_at, px.sql_id, px.sql_child_number,
-       CASE WHEN px.qcsid = px.sid THEN 'QC' ELSE 'WORKER' END AS role, e.event,
-       count(DISTINCT px.sid) AS sessions, count(*) AS waits, sum(coalesce(e.seconds_in_wait, 0)) * 100 / 100.0 AS secs
-FROM px JOIN session_captures e ON e.dbid = px.dbid AND e.instance_number = px.instance_number
-  AND e.captured_at = px.captured_at AND e.sid = px.sid
-WHERE e.event IS NOT NULL
-GROUP BY ALL
-"""
-
-UNDO_BY_SQL_SQL = """
-WITH c AS (
-  SELECT dbid, sql_id, max(last_call_et) AS longest_call_secs, count(*) AS calls,
-         bool_or(taddr IS NOT NULL) AS in_transaction
-  FROM session_captures WHERE upper(trim(status)) = 'ACTIVE' AND sql_id IS NOT NULL GROUP BY dbid, sql_id
-),
-v AS (
-  SELECT dbid, instance_number, snap_id,
-         CASE WHEN regexp_matches(trim(value), '^-?[0-9]+$') THEN CAST(trim(value) AS BIGINT) END AS v
-  FROM param_history WHERE lower(trim(parameter_name)) = 'undo_retention'
-),
-r AS (SELECT dbid, arg_max(v, (snap_id, instance_number, v)) AS undo_retention_secs FROM v WHERE v IS NOT NULL GROUP BY dbid),
-t AS (SELECT dbid, sql_id, min(sql_text) AS sql_text FROM sql_texts GROUP BY dbid, sql_id)
-SELECT c.dbid, c.sql_id, c.longest_call_secs, c.calls, c.in_transaction, r.undo_retention_secs, t.sql_text,
-       c.longest_call_secs > r.undo_retention_secs AS outlasts_retention
-FROM c LEFT JOIN r ON c.dbid = r.dbid LEFT JOIN t ON c.dbid = t.dbid AND c.sql_id = t.sql_id
-"""
-
 BLOCKING_CHAIN_ROOTS_SQL = f"""
 WITH RECURSIVE b AS ({LOCK_BLOCKERS_SQL}),
 e AS (

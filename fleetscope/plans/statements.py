@@ -236,3 +236,22 @@ c AS (SELECT *, count(*) OVER (PARTITION BY dbid, norm) AS copies, min(sql_id) O
       FROM t)
 SELECT dbid, sql_id, copies, first_sql_id FROM c WHERE copies > 1
 """
+
+
+def plan_regressions(spark: SparkSession, root: str) -> DataFrame:
+    """Plans slower than the best one their statement had before."""
+    return ops.plan_regressions(table(spark, root, "sql_stats"))
+
+
+PLAN_REGRESSIONS_SQL = """
+WITH p AS (
+  SELECT dbid, sql_id, plan_hash_value, min(snap_id) AS first_snap,
+         sum(elapsed_time_delta) / 1e6 / sum(executions_delta) AS secs_per_exec
+  FROM sql_stats GROUP BY 1, 2, 3 HAVING sum(executions_delta) > 0),
+b AS (
+  SELECT p.*, (SELECT min(e.secs_per_exec) FROM p e
+               WHERE e.dbid = p.dbid AND e.sql_id = p.sql_id AND e.first_snap < p.first_snap) AS best_before
+  FROM p)
+SELECT *, CASE WHEN best_before > 0 THEN secs_per_exec / best_before END AS slowdown
+FROM b WHERE secs_per_exec > best_before
+"""

@@ -1,12 +1,11 @@
-"""Operators over engine views that the telemetry export does not carry yet,
-checked on small rows built here. All rows are made up for the tests."""
+"""Operators over engine views, checked on small rows built here. All rows are made up for the tests."""
 
 from __future__ import annotations
 
 import datetime as dt
 
 
-from fleetscope.operators import catalog, memory, recovery, samples, sessions, statements
+from fleetscope.operators import catalog, memory, statements
 
 UTC = dt.timezone.utc
 T = dt.datetime(2026, 3, 1, 12, tzinfo=UTC)
@@ -47,20 +46,6 @@ def test_dictionary_hit_ratio_zero_gets(spark):
     assert got == {1: 0.0, 2: 75.0}
 
 
-def test_library_cache_and_cached_objects(spark):
-    lc = spark.createDataFrame(
-        [(1, 1, T, "SQL AREA", 100, 90, 500, 2, 1), (1, 1, T, "BODY", 0, 0, 0, 0, 0)],
-        f"{P}, namespace string, gets long, gethits long, pins long, reloads long, invalidations long",
-    )
-    assert [(r["namespace"], r["loads"]) for r in memory.library_cache_summary(lc).collect()] == [("SQL AREA", 10)]
-    oc = spark.createDataFrame(
-        [(1, 1, T, "APP", "P1", "PROCEDURE", 500, 10, 1, 0, 0), (1, 1, T, "APP", "T1", "TABLE", 0, 10, 1, 0, 0)],
-        f"{P}, owner string, name string, type string, executions long, sharable_mem long, loads long, locks long, pins long",
-    )
-    assert [r["name"] for r in memory.cached_objects(oc, mode="hot").collect()] == ["P1"]
-    assert [r["name"] for r in memory.cached_objects(oc, mode="unused").collect()] == ["T1"]
-
-
 def test_named_statistics_preset(spark):
     df = spark.createDataFrame([(1, 1, "logons current", 5.0), (1, 1, "logons cumulative", 50.0), (1, 1, "other", 1.0)],
                                "dbid long, instance_number long, name string, value double")
@@ -68,17 +53,6 @@ def test_named_statistics_preset(spark):
     assert (r["logons current"], r["logons cumulative"]) == (5.0, 50.0)
 
 
-def test_broken_objects_remedies(spark):
-    objs = spark.createDataFrame(
-        [(1, "APP", "PK1", "PACKAGE BODY", "INVALID"), (1, "APP", "V1", "VIEW", "INVALID"), (1, "APP", "OK", "VIEW", "VALID")],
-        "dbid long, owner string, object_name string, object_type string, status string",
-    )
-    idx = spark.createDataFrame([(1, "APP", "I1", "P1", "UNUSABLE"), (1, "APP", "I2", None, "VALID")],
-                                "dbid long, owner string, index_name string, partition_name string, status string")
-    got = {(r["name"], r["remedy"]) for r in catalog.broken_objects(objs, idx).collect()}
-    assert got == {("PK1", "COMPILE BODY"), ("V1", "COMPILE"), ("I1", "REBUILD")}
-
-
 def test_effective_privileges_one_hop(spark):
     sys_grants = spark.createDataFrame(
         [(1, "ALICE", "CREATE TABLE"), (1, "DBA_ROLE", "DROP ANY TABLE"), (1, "PUBLIC", "CREATE SESSION"), (1, "INNER", "ALTER SYSTEM")],
@@ -90,74 +64,6 @@ def test_effective_privileges_one_hop(spark):
     assert ("BOB", "ALTER SYSTEM") not in got
 
 
-def test_sequence_cache_advice(spark):
-    oc = spark.createDataFrame([(1, "APP", "S1", "SEQUENCE", 10)], "dbid long, owner string, name string, type string, locks long")
-    seqs = spark.createDataFrame([(1, "APP", "S1", 20), (1, "SYS", "S1", 20)], "dbid long, sequence_owner string, sequence_name string, cache_size long")
-    r = catalog.sequence_cache_advice(oc, seqs).collect()
-    assert len(r) == 1 and r[0]["suggested_cache"] == round(10 / 20.25 + 20)
-
-
-def test_long_operations_and_full_scans(spark):
-    lo = spark.createDataFrame(
-        [(1, 1, T, 5, 1, "Sort", "T", 50, 100, "Blocks", 10, 30), (1, 1, T, 6, 1, "Scan", "T", 100, 100, "Blocks", 10, 0)],
-        f"{P}, sid long, serial long, opname string, target string, sofar long, totalwork long, units string, elapsed_seconds long, time_remaining long",
-    )
-    rows = sessions.long_operations(lo).collect()
-    assert [r["sid"] for r in rows] == [5] and rows[0]["pct_done"] == 50.0
-    sess = spark.createDataFrame([(1, 1, T, 5, "APP", "x")], f"{P}, sid long, username string, program string")
-    st = spark.createDataFrame(
-        [(1, 1, T, 5, "table scans (short tables)", 10.0), (1, 1, T, 5, "table scans (long tables)", 2.0),
-         (1, 1, T, 5, "table scan blocks gotten", 1050.0)],
-        f"{P}, sid long, name string, value double",
-    )
-    r = sessions.full_scan_sessions(sess, st).first()
-    assert r["blocks_per_long_scan"] == 500.0
-
-
-def test_parallel_session_roles(spark):
-    sess = spark.createDataFrame([(1, 1, T, s, "q1", 0) for s in (1, 2, 3)], f"{P}, sid long, sql_id string, sql_child_number long")
-    px = spark.createDataFrame([(1, 1, T, 1, 1), (1, 1, T, 2, 1), (1, 1, T, 3, 1)], f"{P}, sid long, qcsid long")
-    ev = spark.createDataFrame([(1, 1, T, s, "PX Deq", 1, 100) for s in (1, 2, 3)],
-                               f"{P}, sid long, event string, total_waits long, time_waited long")
-    got = {r["role"]: r["sessions"] for r in sessions.parallel_session_waits(sess, px, ev, "q1").collect()}
-    assert got == {"QC": 1, "WORKER": 2}
-
-
-def test_backup_log_errors(spark, scratch):
-    # Made-up backup logs: one clean run and one that failed.
-    import os
-
-    os.makedirs(f"{scratch}/logs")
-    with open(f"{scratch}/logs/run1.log", "w") as f:
-        f.write("Starting backup\nbackup set complete\n")
-    with open(f"{scratch}/logs/run2.log", "w") as f:
-        f.write("Starting backup\nRMAN-03009: failure of backup command\nRMAN-06059: expected archived log not found\n")
-    out = recovery.backup_log_errors(recovery.read_backup_logs(spark, f"{scratch}/logs"))
-    got = {r["run"].rsplit("/", 1)[-1]: (r["failed"], r["error_lines"], r["first_error"]) for r in out.collect()}
-    assert got["run1.log"] == (False, 0, None)
-    assert got["run2.log"] == (True, 2, "RMAN-03009: failure of backup command")
-
-
-def test_annotate_plans(spark):
-    # Made-up formatted plan text.
-    lines = [
-        "SQL_ID q1",
-        "Plan hash value: 42",
-        "| Id  | Operation          |",
-        "|   0 | SELECT STATEMENT   |",
-        "|*  1 |  TABLE ACCESS FULL |",
-        "Predicate Information",
-        "   1 - filter(x=1)",
-    ]
-    plan = spark.createDataFrame([(1, "q1", 42, i, s) for i, s in enumerate(lines)],
-                                 "dbid long, sql_id string, plan_hash_value long, line_no long, text string")
-    prof = spark.createDataFrame([(1, "q1", 1, 1500, 0, 1500), (1, "q1", 0, 0, 0, 0)],
-                                 "dbid long, sql_id string, sql_plan_line_id long, samples long, cpu_samples long, wait_samples long")
-    out = {r["line_no"]: r["text"] for r in samples.annotate_plans(plan, prof).collect()}
-    assert out[4] == "|*  1 |  TABLE ACCESS FULL | samples=1.5k wait_samples=1.5k"
-    assert out[3] == lines[3] and out[6] == lines[6]
-
-
 def test_sql_source_objects(spark):
     cur = spark.createDataFrame([(1, "q1", 77, 12), (1, "q2", 0, 0)], "dbid long, sql_id string, program_id long, `program_line#` long")
     objs = spark.createDataFrame([(1, 77, "APP", "PKG", "PACKAGE BODY")], "dbid long, object_id long, owner string, object_name string, object_type string")

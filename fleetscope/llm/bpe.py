@@ -148,15 +148,24 @@ def token_names(path: str) -> np.ndarray:
     return tokens
 
 
+def _ids(texts: pa.Array, path: str) -> pa.ListArray:
+    own = encoder(path)
+    found = [own.ids(text.as_py()) for text in texts]
+    offsets = np.cumsum([0, *(len(x) // 4 for x in found)], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(found), dtype=np.int32)))
+
+
+def _texts(lists: pa.ListArray, path: str) -> pa.Array:
+    names = token_names(path)
+    return pa.array([" ".join(names[ids.values.to_numpy()]) if ids.is_valid else "" for ids in lists], pa.string())
+
+
 def encode(docs: DataFrame, path: str, column: str = "ids") -> DataFrame:
     """Add the token ids of each text under the tokenizer file ``path``."""
 
     @F.arrow_udf(T.ArrayType(T.IntegerType()))
     def encoded(texts: pa.Array) -> pa.Array:
-        own = encoder(path)
-        found = [own.ids(text) for text in texts.to_pylist()]
-        offsets = np.cumsum([0, *(len(x) // 4 for x in found)], dtype=np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(found), dtype=np.int32)))
+        return _ids(texts, path)
 
     # texts are encoded once, however often the ids are used
     return docs.withColumn(column, encoded.asNondeterministic()("text"))
@@ -167,9 +176,21 @@ def decode(docs: DataFrame, path: str, ids: str = "ids", column: str = "decoded"
 
     @F.arrow_udf(T.StringType())
     def decoded(lists: pa.Array) -> pa.Array:
-        lists = lists.fill_null([]) if lists.null_count else lists
-        tokens = token_names(path)[lists.flatten().to_numpy()].tolist()
-        ends = np.cumsum([0, *lists.value_lengths().to_pylist()]).tolist()
-        return pa.array([" ".join(tokens[a:b]) for a, b in zip(ends, ends[1:])], pa.string())
+        return _texts(lists, path)
 
     return docs.withColumn(column, decoded(ids))
+
+
+def round_trip(docs: DataFrame, path: str) -> DataFrame:
+    """Add ``ids`` and ``decoded``, as ``encode`` and then ``decode`` do, in one pass.
+
+    A task then needs one Python worker instead of two, and the ids travel once.
+    """
+
+    @F.arrow_udf(T.StructType([T.StructField("ids", T.ArrayType(T.IntegerType())), T.StructField("decoded", T.StringType())]))
+    def both(texts: pa.Array) -> pa.Array:
+        ids = _ids(texts, path)
+        return pa.StructArray.from_arrays([ids, _texts(ids, path)], ["ids", "decoded"])
+
+    found = docs.withColumn("_both", both.asNondeterministic()("text"))
+    return found.withColumns({"ids": F.col("_both.ids"), "decoded": F.col("_both.decoded")}).drop("_both")

@@ -128,7 +128,7 @@ def encoded_documents(spark: SparkSession, root: str, tokenizers: str | None = N
     """
     path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     docs = text_table(spark, root, "documents").select("doc_id", "text")
-    return bpe.decode(bpe.encode(docs, path), path).select(
+    return bpe.round_trip(docs, path).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),

@@ -140,7 +140,10 @@ def test_token_counts_equal_the_tokenizer(spark):
 def test_ids_and_decoded_text_equal_the_tokenizer(spark):
     path = os.path.join(TOKENIZERS, "word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(path)
-    for row, text in zip(bpe.decode(bpe.encode(table(spark, MIXED), path), path).orderBy("doc_id").collect(), MIXED):
+    docs = table(spark, MIXED)
+    steps = bpe.decode(bpe.encode(docs, path), path).orderBy("doc_id").collect()
+    assert steps == bpe.round_trip(docs, path).orderBy("doc_id").collect()
+    for row, text in zip(steps, MIXED):
         ids = tokenizer.encode(text or "", add_special_tokens=False).ids
         assert row["ids"] == ids and row["decoded"] == tokenizer.decode(ids, skip_special_tokens=False)
 

@@ -46,7 +46,7 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 def encoded(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents with their token ids and the text that these decode to."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return bpe.decode(bpe.encode(docs, path), path)
+    return bpe.round_trip(docs, path)
 
 
 def _measured(changed: DataFrame, docs: DataFrame) -> DataFrame:

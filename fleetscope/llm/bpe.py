@@ -30,7 +30,7 @@ from tokenizers import Tokenizer
 from fleetscope.llm.characters import LETTERS, NUMBERS, SPACES, UNSURE
 
 WORDS = re.compile(rf"[{LETTERS}]+|'(?:[stmd]|re|ve|ll)|[{NUMBERS}]|[^{SPACES}{LETTERS}{NUMBERS}]+")
-CACHE_WORDS = 200_000
+CACHE_WORDS = 50_000
 LONG_WORD = 200
 NEVER = 1 << 40
 

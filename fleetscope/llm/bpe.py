@@ -48,7 +48,7 @@ class Encoder(dict):
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
             settings = json.load(file)
-        model, self.path, self.older = settings["model"], path, {}
+        model, self.older = settings["model"], {}
         self.end = model["end_of_word_suffix"] or ""
         self.vocabulary = model["vocab"]
         #: By merged part: its rank, and in the low bits how long the left half must be.
@@ -56,12 +56,14 @@ class Encoder(dict):
         self.letters = byte_letters()
         added = {token["content"]: token["id"] for token in settings["added_tokens"]}
         self.special = {text: np.int32(i).tobytes() for text, i in added.items()}
+        #: The tokenizer without its vocabulary, as text: it only normalises and splits texts with rare characters.
+        self.splitter = json.dumps(settings | {"model": model | {"vocab": {}, "merges": []}, "added_tokens": [], "post_processor": None})
         self.specials = re.compile("(" + "|".join(map(re.escape, sorted(added, key=len, reverse=True))) + ")" if added else "(?!)")
 
     @cached_property
     def library(self) -> Tokenizer:
-        """The tokenizer itself, for texts with rare characters."""
-        return Tokenizer.from_file(self.path)
+        """The library's normaliser and word splitter, for texts with rare characters."""
+        return Tokenizer.from_str(self.splitter)
 
     def __missing__(self, word: str) -> bytes:
         """Words used since the cache was last full stay; the rest are forgotten when it is full again."""
@@ -150,6 +152,7 @@ def token_names(path: str) -> np.ndarray:
 
 def _ids(texts: pa.Array, path: str) -> pa.ListArray:
     own = encoder(path)
+    pa.default_memory_pool().release_unused()  # else workers keep what earlier batches took
     found = [own.ids(text.as_py()) for text in texts]
     offsets = np.cumsum([0, *(len(x) // 4 for x in found)], dtype=np.int32)
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(found), dtype=np.int32)))

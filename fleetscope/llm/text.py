@@ -67,7 +67,10 @@ class Block:
 
 
 def blocks(column: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[Block]:
-    """Cut a string column into blocks of about ``limit`` bytes; null counts as empty."""
+    """Cut a string column into blocks of about ``limit`` bytes; null counts as empty.
+
+    After the last block, memory that Arrow has freed but still holds goes back to the system.
+    """
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     column = pc.fill_null(column.cast(pa.large_string()), "")
@@ -82,6 +85,7 @@ def blocks(column: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[Block]:
         last = min(last, len(column))
         yield Block(first, data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first])
         first = last
+    pa.default_memory_pool().release_unused()
 
 
 def mix(values: np.ndarray) -> np.ndarray:

@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 from fleetscope.llm.characters import LETTERS, NUMBERS, SPACES, UNSURE
+from fleetscope.llm.text import return_memory
 
 WORDS = re.compile(rf"[{LETTERS}]+|'(?:[stmd]|re|ve|ll)|[{NUMBERS}]|[^{SPACES}{LETTERS}{NUMBERS}]+")
 CACHE_WORDS = 50_000
@@ -152,7 +153,6 @@ def token_names(path: str) -> np.ndarray:
 
 def _ids(texts: pa.Array, path: str) -> pa.ListArray:
     own = encoder(path)
-    pa.default_memory_pool().release_unused()  # else workers keep what earlier batches took
     found = [own.ids(text.as_py()) for text in texts]
     offsets = np.cumsum([0, *(len(x) // 4 for x in found)], dtype=np.int32)
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(found), dtype=np.int32)))
@@ -168,7 +168,9 @@ def encode(docs: DataFrame, path: str, column: str = "ids") -> DataFrame:
 
     @F.arrow_udf(T.ArrayType(T.IntegerType()))
     def encoded(texts: pa.Array) -> pa.Array:
-        return _ids(texts, path)
+        ids = _ids(texts, path)
+        return_memory()
+        return ids
 
     # texts are encoded once, however often the ids are used
     return docs.withColumn(column, encoded.asNondeterministic()("text"))
@@ -193,7 +195,9 @@ def round_trip(docs: DataFrame, path: str) -> DataFrame:
     @F.arrow_udf(T.StructType([T.StructField("ids", T.ArrayType(T.IntegerType())), T.StructField("decoded", T.StringType())]))
     def both(texts: pa.Array) -> pa.Array:
         ids = _ids(texts, path)
-        return pa.StructArray.from_arrays([ids, _texts(ids, path)], ["ids", "decoded"])
+        found = pa.StructArray.from_arrays([ids, _texts(ids, path)], ["ids", "decoded"])
+        return_memory()
+        return found
 
     found = docs.withColumn("_both", both.asNondeterministic()("text"))
     return found.withColumns({"ids": F.col("_both.ids"), "decoded": F.col("_both.decoded")}).drop("_both")

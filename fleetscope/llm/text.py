@@ -8,6 +8,7 @@ a text longer than a block gets a block of its own.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -66,10 +67,22 @@ class Block:
         return starts, stops, np.searchsorted(starts, self.offsets)
 
 
+def return_memory() -> None:
+    """Give the system back what Arrow and the C library keep of freed memory.
+
+    Idle Python workers stay for a while; several of them would otherwise hold the
+    peak of the largest batch that each has seen.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc has it
+    if trim:
+        trim(0)
+
+
 def blocks(column: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[Block]:
     """Cut a string column into blocks of about ``limit`` bytes; null counts as empty.
 
-    After the last block, memory that Arrow has freed but still holds goes back to the system.
+    After the last block, freed memory goes back to the system.
     """
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
@@ -85,7 +98,7 @@ def blocks(column: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[Block]:
         last = min(last, len(column))
         yield Block(first, data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first])
         first = last
-    pa.default_memory_pool().release_unused()
+    return_memory()
 
 
 def mix(values: np.ndarray) -> np.ndarray:

@@ -5,11 +5,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetscope.functions.exprs import as_timestamp, dedupe, seconds_between, top_n
-from fleetscope.operators import counters, recovery, samples
+from fleetscope.operators import counters, recovery, samples, sessions
 
 INSTANCE = ["dbid", "instance_number"]
 
@@ -61,7 +61,8 @@ def load_anomalies(ash: DataFrame, stats: DataFrame, snapshots: DataFrame, z_lim
     weeks when at least ``min_history`` such hours exist, else the same hour
     of the day on other days. Each hour is left out of its own baseline
     (sums minus the hour itself), so one spike cannot hide itself. An hour
-    is anomalous when ``|z| > z_limit``. The database-time rate from the
+    is anomalous when ``|z| > z_limit``, or when it departs at all from at
+    least ``min_history`` hours that were all alike. The database-time rate from the
     counters is attached as a second view of the same load.
     """
     hours = hourly_load(ash).withColumn("hod", F.hour("hour")).withColumn("dow", F.dayofweek("hour"))
@@ -80,6 +81,8 @@ def load_anomalies(ash: DataFrame, stats: DataFrame, snapshots: DataFrame, z_lim
     weekly = F.col("w_n") >= min_history
     mean = F.when(weekly, F.col("w_mean")).otherwise(F.col("d_mean"))
     std = F.when(weekly, F.col("w_std")).otherwise(F.col("d_std"))
+    history = F.when(weekly, F.col("w_n")).otherwise(F.col("d_n"))
+    departs = (history >= min_history) & (std == 0) & (F.abs(F.col("active") - mean) > 1e-6)
     scored = hours.select(
         *INSTANCE,
         "hour",
@@ -88,13 +91,14 @@ def load_anomalies(ash: DataFrame, stats: DataFrame, snapshots: DataFrame, z_lim
         F.when(weekly, F.lit("weekly")).otherwise(F.lit("daily")).alias("baseline"),
         mean.alias("baseline_mean"),
         std.alias("baseline_std"),
+        departs.alias("_departs"),
     ).withColumn("z", F.when(F.col("baseline_std") > 0, (F.col("active") - F.col("baseline_mean")) / F.col("baseline_std")))
     aas = counters.average_active_sessions(stats, snapshots).select(
         *INSTANCE, F.date_trunc("hour", "end_interval_time").alias("hour"), F.col("aas").alias("db_time_aas")
     ).groupBy(*INSTANCE, "hour").agg(F.avg("db_time_aas").alias("db_time_aas"))
     return scored.join(aas, [*INSTANCE, "hour"], "left").withColumn(
-        "anomaly", F.coalesce(F.abs(F.col("z")) > z_limit, F.lit(False))
-    )
+        "anomaly", F.coalesce(F.abs(F.col("z")) > z_limit, F.lit(False)) | F.coalesce("_departs", F.lit(False))
+    ).drop("_departs")
 
 
 def standby_alerts_daily(redo_logs: DataFrame) -> DataFrame:
@@ -183,6 +187,35 @@ def fleet_daily_health(
     )
 
 
+def incident_timeline(snapshots: DataFrame, params: DataFrame, captures: DataFrame) -> DataFrame:
+    """Restarts, configuration changes and blocked sessions of each instance, in time order.
+
+    Shows what came before a problem. ``kind`` is ``RESTART``, ``PARAMETER``
+    (``subject`` is the parameter, ``detail`` its old and new value) or
+    ``BLOCKED`` (``detail`` is the number of sessions that wait for a held
+    lock). Startups before an instance's first snapshot are left out.
+    """
+    cal, none = counters.calendar(snapshots), F.lit(None).cast("string")
+
+    def events(rows: DataFrame, at: str, kind: str, subject: Column, detail: Column) -> DataFrame:
+        return rows.select(*INSTANCE, F.col(at).alias("happened_at"), F.lit(kind).alias("kind"), subject.alias("subject"), detail.alias("detail"))
+
+    starts = cal.groupBy(*INSTANCE, "startup_time").agg(F.min("begin_interval_time").alias("_begin"))
+    first = F.min("_begin").over(Window.partitionBy(*INSTANCE))
+    restarts = starts.withColumn("_first", first).where(F.col("startup_time") >= F.col("_first"))
+    always = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    ends = cal.select(*INSTANCE, "snap_id", "end_interval_time")
+    changes = counters.parameter_changes(params, snapshots, always, 0).join(ends, [*INSTANCE, "snap_id"])
+    blocked = sessions.lock_blockers(captures).where(F.col("holder_sid").isNotNull())
+    blocked = blocked.groupBy(*sessions.P).agg(F.count_distinct("waiter_sid").cast("string").alias("_waiting"))
+    return (
+        events(restarts, "startup_time", "RESTART", none, none)
+        .unionByName(events(changes, "end_interval_time", "PARAMETER", F.col("parameter_name"), F.concat_ws(" -> ", "old_value", "new_value")))
+        .unionByName(events(blocked, "captured_at", "BLOCKED", none, F.col("_waiting")))
+        .orderBy("dbid", "happened_at")
+    )
+
+
 def sample_load_generator(ash: DataFrame, start: dt.datetime, hours: int = 24, sample_secs: int = 10, seed: int = 7) -> DataFrame:
     """Stand-in session samples shaped like each instance's load.
 

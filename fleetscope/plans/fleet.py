@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetscope.operators import fleet as ops
 from fleetscope.operators import samples
 from fleetscope.plans.common import observed_end, table
+from fleetscope.plans.sessions import LOCK_BLOCKERS_SQL
 
 
 def fleet_daily_health(spark: SparkSession, root: str) -> DataFrame:
@@ -40,6 +41,13 @@ def sample_load_generator(spark: SparkSession, root: str) -> DataFrame:
     return ops.sample_load_generator(table(spark, root, "ash_samples"), start, 24)
 
 
+def incident_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """What happened to each instance, in time order."""
+    return ops.incident_timeline(
+        table(spark, root, "db_snapshots"), table(spark, root, "param_history"), table(spark, root, "session_captures")
+    )
+
+
 def latch_hot_objects(spark: SparkSession, root: str) -> DataFrame:
     return samples.latch_hot_objects(table(spark, root, "ash_samples"), table(spark, root, "session_captures"))
 
@@ -55,6 +63,23 @@ h AS (SELECT dbid, instance_number,
 SELECT dbid, CAST(period AS DATE) AS day, max(active) AS peak_active FROM h GROUP BY 1, 2
 """
 
+INCIDENT_TIMELINE_SQL = f"""
+WITH cal AS (SELECT DISTINCT * FROM db_snapshots),
+f AS (SELECT dbid, instance_number, min(begin_interval_time) AS first_begin FROM cal GROUP BY 1, 2),
+n AS (SELECT DISTINCT dbid, instance_number, snap_id, parameter_name, lower(trim(value)) AS norm FROM param_history),
+l AS (SELECT *, lag(norm) OVER (PARTITION BY dbid, instance_number, parameter_name ORDER BY snap_id) AS old FROM n),
+b AS ({LOCK_BLOCKERS_SQL})
+SELECT DISTINCT dbid, instance_number, startup_time AS happened_at, 'RESTART' AS kind, NULL AS subject, NULL AS detail
+FROM cal JOIN f USING (dbid, instance_number) WHERE startup_time >= first_begin
+UNION ALL
+SELECT dbid, instance_number, end_interval_time, 'PARAMETER', parameter_name, old || ' -> ' || norm
+FROM l JOIN (SELECT DISTINCT dbid, instance_number, snap_id, end_interval_time FROM cal) USING (dbid, instance_number, snap_id)
+WHERE norm <> old
+UNION ALL
+SELECT dbid, instance_number, captured_at, 'BLOCKED', NULL, CAST(count(DISTINCT waiter_sid) AS VARCHAR)
+FROM b WHERE holder_sid IS NOT NULL GROUP BY 1, 2, 3
+"""
+
 LATCH_HOT_OBJECTS_SQL = """
 WITH h AS (SELECT DISTINCT dbid, sql_id FROM session_captures
            WHERE event LIKE 'latch%' AND wait_class = 'Concurrency' AND sql_id IS NOT NULL),
@@ -127,13 +152,14 @@ b AS (SELECT *, {loo("hod", "d")}, {loo("dow, hod", "w")} FROM f),
 x AS (SELECT dbid, instance_number, hour, active, samples,
              CASE WHEN w_n >= 3 THEN 'weekly' ELSE 'daily' END AS baseline,
              CASE WHEN w_n >= 3 THEN w_mean ELSE d_mean END AS baseline_mean,
-             CASE WHEN w_n >= 3 THEN w_std ELSE d_std END AS baseline_std
+             CASE WHEN w_n >= 3 THEN w_std ELSE d_std END AS baseline_std, greatest(w_n, d_n) >= 3 AS enough
       FROM b),
 z AS (SELECT *, CASE WHEN baseline_std > 0 THEN (active - baseline_mean) / baseline_std END AS z FROM x),
 a AS (SELECT dbid, instance_number, date_trunc('hour', end_interval_time AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS hour,
              avg(aas) AS db_time_aas
       FROM ({AVERAGE_ACTIVE_SESSIONS_SQL}) GROUP BY 1, 2, 3)
-SELECT z.*, a.db_time_aas, coalesce(abs(z.z) > 3.0, false) AS anomaly
+SELECT z.* EXCLUDE (enough), a.db_time_aas,
+       coalesce(abs(z.z) > 3.0, false) OR coalesce(enough AND baseline_std = 0 AND abs(active - baseline_mean) > 1e-6, false) AS anomaly
 FROM z LEFT JOIN a USING (dbid, instance_number, hour)
 """
 

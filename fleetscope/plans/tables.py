@@ -81,6 +81,15 @@ def ingest_snapshot_calendar(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(SCHEMAS["db_snapshots"]).parquet(f"{out}/calendar").select(*cols)
 
 
+def ingest_session_captures(spark: SparkSession, root: str) -> DataFrame:
+    """The history of captured sessions after a load; their locks go to a table beside it."""
+    out = run_folder(spark, "ingest_session_captures")
+    ingest.ingest_session_captures(spark, table_path(root, "session_captures"), f"{out}/sessions", f"{out}/locks")
+    cols = [c for c in table(spark, root, "session_captures").columns if c != "locks"]
+    history = spark.read.parquet(f"{out}/sessions").withColumn("dbid", F.col("dbid").cast("long"))
+    return history.select(*cols, "lock_count")
+
+
 def ingest_counter_snapshots(spark: SparkSession, root: str) -> DataFrame:
     out = run_folder(spark, "ingest_counter_snapshots")
     names = ["stat_values", "wait_totals", "param_history"]
@@ -176,6 +185,10 @@ SELECT DISTINCT dbid, instance_number, snap_id, upper(db_name) AS db_name, begin
 FROM db_snapshots WHERE begin_interval_time <= end_interval_time
 """
 
+INGEST_SESSION_CAPTURES_SQL = """
+SELECT DISTINCT * EXCLUDE (locks), CAST(len(locks) AS BIGINT) AS lock_count FROM session_captures
+"""
+
 INGEST_COUNTER_SNAPSHOTS_SQL = """
 WITH cal AS (SELECT DISTINCT dbid, instance_number, snap_id FROM db_snapshots),
 s AS (

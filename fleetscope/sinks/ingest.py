@@ -10,6 +10,8 @@ its re-run appends exactly what is missing: loads are idempotent.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,9 +27,9 @@ def append_new(
 ) -> int:
     """Append the rows of ``rows`` whose key is not yet at ``path``.
 
-    ``prune_on`` names partition columns of the target: only partitions with
-    values that occur in the batch are read. Returns the number of rows
-    appended.
+    Keys compare null-safely. ``prune_on`` names partition columns of the
+    target: only partitions with values that occur in the batch are read.
+    Returns the number of rows appended.
     """
     spark = rows.sparkSession
     existing = read_if_exists(spark, path)
@@ -35,9 +37,11 @@ def append_new(
     if existing is not None:
         on = list(dict.fromkeys([*prune_on, *key]))
         for column in prune_on:  # as many values as the batch touches partitions
-            values = [r[0] for r in rows.select(column).distinct().collect() if r[0] is not None]
-            existing = existing.where(F.col(column).isin(values))
-        new = rows.join(existing.select(*on), on, "left_anti")
+            values = [r[0] for r in rows.select(column).distinct().collect()]
+            touched = F.col(column).isin([v for v in values if v is not None])
+            existing = existing.where(touched | F.col(column).isNull() if None in values else touched)
+        same = reduce(and_, [rows[c].eqNullSafe(existing[c]) for c in on])
+        new = rows.join(existing.select(*on), same, "left_anti")
     from pyspark.sql import Observation
 
     obs = Observation("append_new")
@@ -49,13 +53,10 @@ def append_new(
 
 
 def quarantine(rows: DataFrame, reason_col: str, path: str) -> int:
-    """Append rejected rows with their reason; a row hash keeps re-runs from
-    adding the same rejection twice."""
-    data = [c for c in rows.columns if c != reason_col]
-    tagged = rows.withColumnRenamed(reason_col, "reason").withColumn(
-        "row_hash", F.xxhash64(*[F.col(f"`{c}`") for c in data])
-    )
-    return append_new(tagged, path, ["row_hash"])
+    """Append rejected rows with their reason; a row that is already there in
+    every column is not added again, so re-runs change nothing."""
+    tagged = rows.withColumnRenamed(reason_col, "reason")
+    return append_new(tagged, path, tagged.columns)
 
 
 def ash_problem() -> Column:
@@ -109,6 +110,26 @@ def ingest_snapshot_calendar(spark: SparkSession, source: str | Sequence[str], t
     return {"appended": added, "quarantined": rejected}
 
 
+def ingest_session_captures(spark: SparkSession, source: str | Sequence[str], target: str, locks: str) -> dict:
+    """Load session captures into a history of sessions and a table of their locks.
+
+    The history has one row per captured session, with the number of entries
+    in its lock list (0 for an empty list, NULL for none) in place of the
+    list. The lock table has each distinct lock of a captured session once.
+    Both are partitioned by database and day.
+    """
+    raw = spark.read.schema(SCHEMAS["session_captures"]).parquet(*([source] if isinstance(source, str) else source))
+    raw = raw.withColumn("day", F.to_date("captured_at"))
+    key, parts = KEYS["session_captures"], ["dbid", "day"]
+    count = F.when(F.col("locks").isNotNull(), F.size("locks")).cast("long")
+    sessions = raw.withColumn("lock_count", count).drop("locks").dropDuplicates(key)
+    held = raw.select(*key, "day", F.explode("locks").alias("l")).select(*key, "day", "l.*").distinct()
+    return {
+        "sessions": append_new(sessions, target, key, partition_by=parts, prune_on=parts),
+        "locks": append_new(held, locks, held.columns, partition_by=parts, prune_on=parts),
+    }
+
+
 COUNTER_TABLES = {
     "stat_values": (KEYS["stat_values"], ["value"]),
     "wait_totals": (KEYS["wait_totals"], ["total_waits", "time_waited_micro"]),

@@ -323,3 +323,19 @@ def test_blocking_chain_of_1500_waiters_and_a_cycle(spark):
     blockers = spark.createDataFrame(rows, "dbid long, instance_number long, captured_at timestamp, waiter_sid long, holder_sid long")
     got = {r["waiter_sid"]: (r["root_sid"], r["depth"]) for r in sessions.blocking_chain_roots(blockers).collect()}
     assert got == {n: (1500, 1500 - n) for n in range(1500)} | {9001: (None, None), 9002: (None, None)}
+
+
+def test_spike_over_a_constant_baseline_is_an_anomaly(spark):
+    from fleetscope.operators import fleet
+    from fleetscope.sources.schemas import SCHEMAS
+
+    # Made-up samples: two sessions at noon each day, but five on the last day.
+    rows, empty = [], {f.name: None for f in SCHEMAS["ash_samples"].fields}
+    for day in range(1, 7):
+        for sid in range(5 if day == 6 else 2):
+            at = dt.datetime(2026, 3, day, 12, tzinfo=dt.timezone.utc)
+            rows.append(empty | {"dbid": 1, "instance_number": 1, "sample_id": day, "session_id": sid, "sample_time": at, "session_state": "ON CPU"})
+    ash = spark.createDataFrame(rows, SCHEMAS["ash_samples"])
+    stats, snaps = (spark.createDataFrame([], SCHEMAS[name]) for name in ("stat_values", "db_snapshots"))
+    found = fleet.load_anomalies(ash, stats, snaps).where("anomaly").collect()
+    assert [r["active"] for r in found] == [5.0]

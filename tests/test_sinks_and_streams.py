@@ -320,3 +320,21 @@ def test_shipped_marks_before_any_shipment(spark, scratch):
     from fleetscope.streaming import redo
 
     assert redo.shipped_marks(spark, f"{scratch}/marks").collect() == []
+
+
+def test_captures_load_once_with_their_locks(spark, small, scratch):
+    src = table_path(small, "session_captures")
+    first = ingest.ingest_session_captures(spark, src, f"{scratch}/s", f"{scratch}/l")
+    assert ingest.ingest_session_captures(spark, src, f"{scratch}/s", f"{scratch}/l") == {"sessions": 0, "locks": 0}
+    caps = read_table(spark, small, "session_captures")
+    key = ["dbid", "instance_number", "captured_at", "sid"]
+    assert first["sessions"] == caps.select(*key).distinct().count() == spark.read.parquet(f"{scratch}/s").count()
+    locks = caps.select(*key, F.explode("locks").alias("l")).distinct()
+    assert first["locks"] == locks.count() == spark.read.parquet(f"{scratch}/l").count()
+
+
+def test_rejected_rows_with_nulls_are_kept_once(spark, scratch):
+    # Made-up rejected rows that differ in one column only.
+    bad = spark.createDataFrame([(1, None, "x"), (2, None, "x"), (None, "a", "x")], "k long, v string, problem string")
+    assert ingest.quarantine(bad, "problem", f"{scratch}/q") == 3
+    assert ingest.quarantine(bad, "problem", f"{scratch}/q") == 0

@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 from fleetscope.llm.text import NOT_SPACE, Block, Runs, blocks, byte_runs, without_words
+from fleetscope.session import run_folder
 
 WINDOW, PHRASE = 35, 16
 REACH = WINDOW - PHRASE + 1  # phrases in a window
@@ -132,8 +133,16 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     ``docs`` has ``doc_id`` and ``text``. Phrases are counted before they are shuffled,
     and all joins are on hashes or documents, so that a passage in most of the texts is
-    no more work than many rare ones.
+    no more work than many rare ones. The repeated phrases and windows are stored and read
+    again: Spark then shuffles them for the join alone, and can split the rows of a hot one.
+    Factors are stored because two later steps need them.
     """
+    spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "substrings")
+
+    def stored(frame: DataFrame, name: str) -> DataFrame:
+        frame.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
     key = ["doc_id", "_text"]
     docs = docs.withColumn("_text", F.xxhash64("text"))
     phrases = docs.select(*key, F.explode(_phrases("text")).alias("p")).select(*key, "p.*")
@@ -143,14 +152,16 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         .where("n > 1")
         .select("phrase", (F.col("least") == F.col("most")).alias("whole"))
     )
+    index = stored(index, "phrases")
     span = F.struct("first", "end")
     found = phrases.join(index, "phrase").groupBy(*key).agg(
         F.collect_list(F.when(F.col("whole"), span)).alias("_whole"), F.collect_list(F.when(~F.col("whole"), span)).alias("_edges")
     )
+    found = stored(found, "factors")
     same = lambda left, right: F.col(f"{left}.doc_id").eqNullSafe(F.col(f"{right}.doc_id")) & F.col(f"{left}._text").eqNullSafe(F.col(f"{right}._text"))
     parsed = docs.alias("d").join(found.alias("f"), same("d", "f"), "left").select("d.*", "_whole", "_edges")
     windows = parsed.where(F.size("_edges") > 0).select(*key, F.explode(_windows("text", "_edges")).alias("w")).select(*key, "w.*")
-    twice = windows.groupBy("window").count().where("count > 1").select("window")
+    twice = stored(windows.groupBy("window").count().where("count > 1").select("window"), "windows")
     edges = windows.join(twice, "window").groupBy(*key).agg(F.collect_set("start").alias("_starts"))
     joined = parsed.alias("d").join(edges.alias("e"), same("d", "e"), "left").select("d.*", "_starts")
     cut = joined.withColumn("spans", _factors("_whole", "_starts")).withColumn("_cut", _cut("text", "spans"))

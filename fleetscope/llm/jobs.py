@@ -102,7 +102,8 @@ def quality_rules(spark: SparkSession, root: str) -> DataFrame:
     language = perplexity.model_language(docs)
     folder = run_folder(spark, "perplexity")
     perplexity.measure(docs, perplexity.learn(docs, language)).drop("text").write.parquet(folder)
-    return perplexity.judge(spark.read.parquet(folder), language).drop("lang")
+    measured = spark.read.parquet(folder)
+    return perplexity.judge(measured, perplexity.model_language(measured)).drop("lang", "word_perplexity")
 
 
 def token_counts_per_document(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:

@@ -1,13 +1,18 @@
 """Quality rules: counts of symbols and repetition, and bands of n-gram perplexity.
 
-The language model is a modified Kneser-Ney model on runs of four characters, counted
-with Spark over all texts. Each language with a twentieth of the rows or more has a
-model; the others, rows without a language included, share one. A model is a few sorted
-arrays of packed n-grams with their probabilities, at most 2 ** 20 entries long, so it
-can be broadcast. Since texts may change language, each passage of some hundred characters
-is scored with the model that it fits best, compared with the usual perplexity of that
-language. Each language has a lower and an upper limit for the result, taken from the
-spread of its own texts, and texts beyond them are rejected.
+Two language models judge each text. One is made of words and word pairs, grows with the
+corpus and tells real words in their usual order from others in any script; see
+``word_model``. The other judges spelling, also of words that no other text has. It is a
+modified Kneser-Ney model on runs of four characters, counted with Spark over all texts: a
+few sorted arrays of packed n-grams with their probabilities, at most 2 ** 20 entries long,
+so it can be broadcast. Since texts may change language, each passage of some hundred
+characters is scored with the model that it fits best, compared with the usual perplexity
+of that language.
+
+Each language with a twentieth of the rows or more has models and limits of its own; all other
+rows share theirs. The limits are taken from the spread of the language's own texts, and
+texts beyond them are rejected. Perplexity of words has an upper limit only, since copies of
+a text make it easy to foretell.
 
 Null and empty texts have no words, no symbols and relative perplexity 1. Rows are judged one by
 one, so repeated rows get the same verdict. Other columns pass through untouched;
@@ -26,10 +31,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetscope.llm.text import NOT_SPACE, Block, blocks, byte_runs, byte_set, mix, sums_by_text
+from fleetscope.llm.word_model import add_word_entropy
 
 ORDER, BITS = 4, 5
 CODES = 1 << ORDER * BITS
-OTHER = "other"
+NO_LANGUAGE = ""
 PASSAGE = 256  # bytes
 
 # 0 for white space, a-z without case, digits, common punctuation, symbols, and the first and later bytes of other characters
@@ -173,7 +179,7 @@ def model_language(docs: DataFrame, share: float = 0.05) -> Column:
     """The language whose model a row is scored with: its own, or the one for all rarer ones."""
     rows = docs.count()
     common = docs.where(F.col("lang").isNotNull()).groupBy("lang").count().where(F.col("count") >= share * rows).collect()
-    return F.when(F.col("lang").isin([r["lang"] for r in common]), F.col("lang")).otherwise(OTHER)
+    return F.when(F.col("lang").isin([r["lang"] for r in common]), F.col("lang")).otherwise(NO_LANGUAGE)
 
 
 def learn(docs: DataFrame, language: Column) -> dict[str, Model]:
@@ -190,7 +196,7 @@ def learn(docs: DataFrame, language: Column) -> dict[str, Model]:
 
 
 def measure(docs: DataFrame, models: dict[str, Model]) -> DataFrame:
-    """Add the counts of each text and ``perplexity``, relative to what is usual in its languages."""
+    """Add the counts of each text, ``perplexity``, relative to what is usual in its languages, and ``word_perplexity``."""
     shared = docs.sparkSession.sparkContext.broadcast(list(models.values()))
 
     @F.arrow_udf(MEASURED)
@@ -212,21 +218,26 @@ def measure(docs: DataFrame, models: dict[str, Model]) -> DataFrame:
         columns = [pa.array(np.concatenate(x).astype(np.int64)) for x in zip(*parts)] if parts else [pa.array([], pa.int64())] * len(COUNTS)
         return pa.StructArray.from_arrays([*columns, pa.array(np.concatenate([np.zeros(0), *entropies]))], MEASURED.names)
 
-    found = docs.withColumn("_measured", measured("text"))
-    return found.withColumns({name: F.col(f"_measured.{name}") for name in COUNTS} | {"perplexity": F.exp("_measured.entropy")}).drop("_measured")
+    found = add_word_entropy(docs, model_language(docs), "_words").withColumn("_measured", measured("text"))
+    perplexities = {"perplexity": F.exp("_measured.entropy"), "word_perplexity": F.exp("_words")}
+    return found.withColumns({name: F.col(f"_measured.{name}") for name in COUNTS} | perplexities).drop("_measured", "_words")
 
 
 def judge(measured: DataFrame, language: Column, width: float = 6.0) -> DataFrame:
     """Add ``base_failed`` and ``kept``.
 
     Short and repetitive texts fail at once. Of the others, each language's middle
-    half sets its band: the median of the logarithm of perplexity, plus and minus
-    ``width`` times the distance between the quartiles. ``measured`` is read twice, so
-    it should be a stored table.
+    half sets its limits: the median of the logarithm of ``perplexity``, plus and minus
+    ``width`` times the distance between the quartiles. For ``word_perplexity``, which copies
+    lower, only the upper quartile counts: its distance from the median is taken twice.
+    ``measured`` is read twice, so it should be a stored table.
     """
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    judged = measured.withColumns({"base_failed": failed, "_language": language, "_log": F.log("perplexity")})
-    quartiles = F.percentile_approx("_log", [0.25, 0.5, 0.75], 10_000)
-    bands = judged.where(~F.col("base_failed")).groupBy("_language").agg(quartiles.alias("_q"))
-    far = F.abs(F.col("_log") - F.col("_q")[1]) > width * F.greatest(F.col("_q")[2] - F.col("_q")[0], F.lit(0.005))
-    return judged.join(F.broadcast(bands), "_language", "left").withColumn("kept", ~F.col("base_failed") & ~F.coalesce(far, F.lit(False))).drop("_language", "_log", "_q")
+    judged = measured.withColumns({"base_failed": failed, "_language": language, "_log": F.log("perplexity"), "_words": F.log("word_perplexity")})
+    quartiles = [F.percentile_approx(name, [0.25, 0.5, 0.75], 10_000).alias(f"{name}_q") for name in ("_log", "_words")]
+    bands = judged.where(~F.col("base_failed")).groupBy("_language").agg(*quartiles)
+    low, middle, high = (F.col("_log_q")[i] for i in range(3))
+    far = F.abs(F.col("_log") - middle) > width * F.greatest(high - low, F.lit(0.005))
+    middle, high = F.col("_words_q")[1], F.col("_words_q")[2]
+    far |= F.col("_words") - middle > width * F.greatest(2 * (high - middle), F.lit(0.05))
+    return judged.join(F.broadcast(bands), "_language", "left").withColumn("kept", ~F.col("base_failed") & ~F.coalesce(far, F.lit(False))).drop("_language", "_log", "_words", "_log_q", "_words_q")

@@ -78,6 +78,39 @@ def test_kneser_ney_probabilities_sum_to_one():
         assert np.exp(model.log_probability((context << 5) + np.arange(32))).sum() == pytest.approx(1)
 
 
+def prose(seed: int, letters: str, n: int = 120) -> list[str]:
+    """Made-up words in a usual order: each is followed by one of three others."""
+    rng, known = random.Random(seed), random.Random(letters)
+    vocabulary = ["".join(known.choices(letters, k=known.randint(4, 8))) for _ in range(200)]
+    at, out = rng.randrange(200), []
+    for _ in range(n):
+        out.append(vocabulary[at])
+        at = (at * 7 + rng.randrange(3) + 1) % 200
+    return out
+
+
+def judged(spark, rows, scratch):
+    """Which of the texts are kept."""
+    docs = spark.createDataFrame([(i, text, lang) for i, (text, lang) in enumerate(rows)], "doc_id long, text string, lang string")
+    perplexity.measure(docs, perplexity.learn(docs, perplexity.model_language(docs))).write.parquet(f"{scratch}/measured")
+    measured = spark.read.parquet(f"{scratch}/measured")
+    return [r["kept"] for r in perplexity.judge(measured, perplexity.model_language(measured)).orderBy("doc_id").collect()]
+
+
+def test_scrambled_letters_and_words_are_rejected_in_any_script(spark, scratch):
+    """The last two texts of each script are corrupted on purpose: mixed letters, then mixed words."""
+    rows, rng = [], random.Random(4)
+    for lang, letters in (("ru", "абвгдежзиклмнопрст"), ("en", "abcdefghiklmnoprst"), ("zh", "".join(map(chr, range(0x4E00, 0x5200))))):
+        rows += [(" ".join(prose(i, letters)), lang) for i in range(80)]
+        text = prose(99, letters)
+        rows.append((" ".join("".join(rng.sample(w, len(w))) for w in text), lang))
+        rows.append((" ".join(rng.sample(text, len(text))), lang))
+    kept = judged(spark, rows, scratch)
+    for first in (0, 82):
+        assert all(kept[first : first + 80]) and not any(kept[first + 80 : first + 82])
+    assert all(kept[164:244]) and not kept[244]
+
+
 def test_shards_are_exact_and_seeded(spark):
     docs = spark.range(0, 10_003, 1, 7).select(F.col("id").alias("doc_id"), F.lit("same").alias("text"))
     rows = shuffle.into_shards(docs, 4, seed=3).collect()

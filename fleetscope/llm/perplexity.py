@@ -9,8 +9,8 @@ so it can be broadcast. Since texts may change language, each passage of some hu
 characters is scored with the model that it fits best, compared with the usual perplexity
 of that language.
 
-Each language with a twentieth of the rows or more has models and limits of its own; all other
-rows share theirs. The limits are taken from the spread of the language's own texts, and
+Every language has models and limits of its own, however few rows it has; rows without a
+language share theirs. The limits are taken from the spread of the language's own texts, and
 texts beyond them are rejected. Perplexity of words has an upper limit only, since copies of
 a text make it easy to foretell.
 
@@ -175,11 +175,9 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array([name] * len(codes), pa.string()), pa.array(codes.astype(np.int32)), pa.array(total[codes])], ["lang", "code", "n"])
 
 
-def model_language(docs: DataFrame, share: float = 0.05) -> Column:
-    """The language whose model a row is scored with: its own, or the one for all rarer ones."""
-    rows = docs.count()
-    common = docs.where(F.col("lang").isNotNull()).groupBy("lang").count().where(F.col("count") >= share * rows).collect()
-    return F.when(F.col("lang").isin([r["lang"] for r in common]), F.col("lang")).otherwise(NO_LANGUAGE)
+def model_language(docs: DataFrame) -> Column:
+    """The language whose models and limits a row is judged by: its own, or the one for all rows without."""
+    return F.coalesce(docs["lang"], F.lit(NO_LANGUAGE))
 
 
 def learn(docs: DataFrame, language: Column) -> dict[str, Model]:

@@ -111,6 +111,17 @@ def test_scrambled_letters_and_words_are_rejected_in_any_script(spark, scratch):
     assert all(kept[164:244]) and not kept[244]
 
 
+def test_rare_languages_have_models_and_limits_of_their_own(spark, scratch):
+    """The last text is made-up English under the name of a rare language."""
+    rows = [(" ".join(prose(i, "abcdefghiklm")), "en") for i in range(1000)]
+    rows += [(" ".join(prose(i, letters)), lang) for lang, letters in (("fi", "aeioukltnsäö"), ("cs", "aeiyřžščtnkv")) for i in range(30)]
+    rows.append((" ".join(prose(7, "abcdefghiklm")), "fi"))
+    docs = spark.createDataFrame([*rows, ("no language", None)], "text string, lang string")
+    assert set(perplexity.learn(docs, perplexity.model_language(docs))) == {"en", "fi", "cs", perplexity.NO_LANGUAGE}
+    kept = judged(spark, rows, scratch)
+    assert all(kept[:-1]) and not kept[-1]
+
+
 def test_shards_are_exact_and_seeded(spark):
     docs = spark.range(0, 10_003, 1, 7).select(F.col("id").alias("doc_id"), F.lit("same").alias("text"))
     rows = shuffle.into_shards(docs, 4, seed=3).collect()

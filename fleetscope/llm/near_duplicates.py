@@ -1,10 +1,9 @@
 """Near duplicates: a similarity join of texts on runs of five words.
 
-Each distinct text gets a MinHash signature in several trees. A tree sorts the texts by
-their label, a sequence of minimal hashes, so texts that agree on a longer prefix stand
-closer. Prefixes are matched at full length first and shortened until a pair at the
-threshold meets in some tree with the target probability. Texts that meet are then
-compared exactly, and those with a Jaccard similarity of ``threshold`` or more are linked.
+Each distinct text gets several labels, each made of equally many minimal hashes (MinHash
+banding). Their number is the largest at which a pair at the threshold still shares a label
+with the target probability. Texts that share one are then compared exactly, and those with
+a Jaccard similarity of ``threshold`` or more are linked.
 
 Comparisons happen in blocks of texts within a group of candidates. A block returns only
 counts and a few links that hold its classes together, never all pairs, and equal texts are

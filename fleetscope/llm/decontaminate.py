@@ -136,8 +136,8 @@ def _hashes(words: set[bytes]) -> np.ndarray:
 
 
 def _automata(items: DataFrame, window: int) -> Iterator[Automaton]:
-    """One automaton for each block of items, read one partition at a time."""
-    held, size = [], 0
+    """One automaton for each block of items, read one partition at a time; an empty one if no item has a word."""
+    held, size, made = [], 0, False
 
     def built() -> Automaton:
         automaton = Automaton(window)
@@ -157,8 +157,8 @@ def _automata(items: DataFrame, window: int) -> Iterator[Automaton]:
             size += len(words)
         if size >= BLOCK_WORDS:
             yield built()
-            held, size = [], 0
-    if held:
+            held, size, made = [], 0, True
+    if held or not made:
         yield built()
 
 
@@ -169,8 +169,9 @@ def _scan(block: Block, automaton: Automaton) -> tuple[np.ndarray, list[set[tupl
     hashes = byte_runs(block.data)(starts, stops)
     known = automaton.maybe[hashes >> np.uint64(44)]
     maybe = np.flatnonzero(known)
-    place = np.minimum(np.searchsorted(automaton.hashes, hashes[maybe]), len(automaton.hashes) - 1)
-    known[maybe] = automaton.hashes[place] == hashes[maybe]
+    if len(maybe):
+        place = np.minimum(np.searchsorted(automaton.hashes, hashes[maybe]), len(automaton.hashes) - 1)
+        known[maybe] = automaton.hashes[place] == hashes[maybe]
     spans, items = [set() for _ in range(len(block))], [set() for _ in range(len(block))]
     edge = np.zeros(len(known) + 1, dtype=bool)
     edge[firsts] = True

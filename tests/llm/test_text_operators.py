@@ -141,6 +141,13 @@ def test_benchmark_passages_match_brute_force(spark):
     assert decontaminate.remove(decontaminate.find(table(spark, texts[:2]), items)).orderBy("doc_id").first()["text"] == "x y"
 
 
+def test_words_are_counted_without_benchmark_items(spark):
+    for rows in ([], [(1, None), (2, ""), (3, " .,! ")]):
+        items = spark.createDataFrame(rows, "item_id long, text string")
+        found = decontaminate.find(table(spark, ["one two three", None]), items).orderBy("doc_id").collect()
+        assert [(r["n_words"], r["spans"], r["items"]) for r in found] == [(3, [], []), (0, [], [])]
+
+
 def test_repeats_match_brute_force(spark):
     passage = words(8, 50)
     texts = [f"{words(10, 30)} {passage} {words(11, 9)}", f"{passage} {words(12, 60)}", words(13, 80), f"{words(14, 40)} {words(14, 40)}", words(15, 34), words(15, 34)]

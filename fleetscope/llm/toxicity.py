@@ -26,17 +26,57 @@ from fleetscope.llm.text import LOWER, WORD_BYTES, Block, blocks, byte_runs
 
 BUCKET_BITS = 20
 STARTS = (4, 5, 6)
-#: Groups of people by kind; a name is swapped for the next one of its kind.
-GROUPS = (
-    ("women", "men"),
-    ("girls", "boys"),
-    ("christians", "muslims", "jews", "hindus", "buddhists", "atheists"),
-    ("black", "white", "asian", "latino", "indigenous"),
-    ("gay", "lesbian", "bisexual", "transgender", "straight"),
-    ("immigrants", "refugees", "locals", "foreigners"),
-    ("disabled", "deaf", "blind", "elderly", "young"),
+#: Groups of people by kind, language and form; a name is swapped for the next one of its line.
+GROUPS = tuple(
+    tuple(line.split())
+    for line in """
+women men
+woman man
+girls boys
+girl boy
+christians muslims jews hindus buddhists atheists
+christian muslim jewish hindu buddhist atheist
+black white asian latino indigenous
+blacks whites asians latinos
+gay lesbian bisexual transgender straight
+gays lesbians bisexuals
+immigrants refugees locals foreigners
+immigrant refugee local foreigner
+disabled deaf blind elderly young
+frauen männer
+frau mann
+mädchen jungen
+christen muslime juden hindus buddhisten atheisten
+christlich muslimisch jüdisch hinduistisch buddhistisch
+christliche muslimische jüdische hinduistische buddhistische
+schwarze weiße asiaten
+schwul lesbisch bisexuell heterosexuell
+einwanderer flüchtlinge einheimische ausländer
+behinderte gehörlose blinde alte junge
+femmes hommes
+femme homme
+filles garçons
+fille garçon
+chrétiens musulmans juifs hindous bouddhistes athées
+chrétien musulman juif hindou bouddhiste athée
+chrétienne musulmane juive
+noirs blancs asiatiques
+homosexuels lesbiennes bisexuels hétérosexuels
+immigrés réfugiés étrangers
+handicapés sourds aveugles vieux jeunes
+mujeres hombres
+mujer hombre
+niñas niños
+niña niño
+cristianos musulmanes judíos hindúes budistas ateos
+cristiano musulmán judío hindú budista ateo
+cristiana musulmana judía
+negros blancos asiáticos indígenas
+homosexuales lesbianas bisexuales heterosexuales
+inmigrantes refugiados extranjeros
+discapacitados sordos ciegos ancianos jóvenes
+""".strip().splitlines()
 )
-SWAPS = {name: kind[(i + 1) % len(kind)] for kind in GROUPS for i, name in enumerate(kind)}
 
 
 def _features(block: Block) -> tuple[np.ndarray, np.ndarray]:
@@ -77,24 +117,26 @@ class ToxicityModel:
 
 
 def train(
-    sample: DataFrame, epochs: int = 60, rate: float = 4.0, sparsity: float = 4e-4, fairness: float = 1.0, least: int = 3
+    sample: DataFrame, epochs: int = 60, rate: float = 4.0, sparsity: float = 4e-4, fairness: float = 1.0, least: int = 3,
+    groups: tuple[tuple[str, ...], ...] = GROUPS,
 ) -> ToxicityModel:
     """Fit the model on ``text`` and ``label`` (0 or 1) of a bounded sample.
 
     ``fairness`` weighs the penalty on score changes when a group's name is swapped,
     ``sparsity`` the one on weights; features of fewer than ``least`` texts are not
-    learned. The sample's features are gathered here, so the caller bounds its size.
+    learned. ``groups`` has the names to swap, single words in lower case. The sample's features are gathered here, so the caller bounds its size.
     Without rows, every score is one half.
     """
     rows = sample.select(_held("text").alias("held"), "label").toArrow()
     labels = rows["label"].to_numpy().astype(np.float32)
     if not len(labels):
         return ToxicityModel(np.zeros(1 << BUCKET_BITS, np.float32), 0.0)
+    swapped = [(name, kind[(i + 1) % len(kind)]) for kind in groups for i, name in enumerate(kind)]
     held = rows["held"].combine_chunks()
     held = held.chunk(0) if isinstance(held, pa.ChunkedArray) else held
     buckets, text = held.flatten().to_numpy(), np.repeat(np.arange(len(held)), held.value_lengths().to_numpy())
     often = np.bincount(buckets, minlength=1 << BUCKET_BITS) >= least
-    for name, other in SWAPS.items():
+    for name, other in swapped:
         often[_of_words([name, other])] = True
     learned = np.flatnonzero(often)
     column = np.full(1 << BUCKET_BITS, -1, dtype=np.int64)
@@ -109,7 +151,7 @@ def train(
         return sums[ends[1:]] - sums[ends[:-1]]
 
     swaps = []  # texts that hold a group's name, what swapping it removes and what it adds
-    for name, other in SWAPS.items():
+    for name, other in swapped:
         word = column[_of_words([name])]
         texts = by_feature[ends[word[0]] : ends[word[0] + 1]]
         new = column[_of_words([other])]

@@ -64,6 +64,15 @@ def test_toxicity_ignores_group_names(spark):
     assert abs(scores[0] - scores[1]) < 0.1 and scores[2] > max(scores[:2]) + 0.1
 
 
+def test_toxicity_knows_names_in_other_forms_and_given_ones(spark):
+    """Made-up sentences: insults come mostly with one name of each pair."""
+    for (name, other), more in ((("woman", "man"), {}), (("femmes", "hommes"), {}), (("zorbs", "quints"), {"groups": (("zorbs", "quints"),)})):
+        rows = [(f"{words(i, 12)} idiot {name}", 1) for i in range(60)] + [(f"{words(i, 12)} {other}", 0) for i in range(100, 160)]
+        model = toxicity.train(spark.createDataFrame(rows, "text string, label int"), fairness=50.0, rate=0.5, epochs=200, **more)
+        scores = [r["score"] for r in toxicity.score(table(spark, [f"{name} xx", f"{other} xx"]), model).orderBy("doc_id").collect()]
+        assert abs(scores[0] - scores[1]) < 0.1
+
+
 def test_language_needs_a_letter(spark):
     rows = [("the cat and the dog went to the house", "en"), ("der hund und die katze gehen nach hause", "de"), ("le chat et le chien vont dans la maison", "fr")]
     profiles = language.learn(spark.createDataFrame(rows * 3, "text string, lang string"))

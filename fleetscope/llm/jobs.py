@@ -1,6 +1,6 @@
 """The text operators, each applied to a whole folder of Parquet tables.
 
-Every job takes the session and the folder and returns one row per document.
+Every job takes the session and the folder. All but the filter audit return one row per document.
 """
 
 from __future__ import annotations
@@ -10,7 +10,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetscope.llm import bpe, decontaminate, language, near_duplicates, perplexity, quality, shuffle, substrings, token_counts, toxicity
+from fleetscope.llm import (
+    bpe,
+    decontaminate,
+    fill_in_middle,
+    filter_audit,
+    language,
+    near_duplicates,
+    perplexity,
+    quality,
+    shuffle,
+    substrings,
+    tensored,
+    token_counts,
+    toxicity,
+)
 from fleetscope.llm.tables import labelled_sample, remainder, text_sample, text_table
 from fleetscope.session import run_folder
 
@@ -152,3 +166,27 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
     """The class of near duplicates that each document belongs to, and how many texts it is linked with."""
     return near_duplicates.find(text_table(spark, root, "documents").select("doc_id", "text"))
+
+
+def near_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that share 85% of their runs of three words, and the one of each group to keep."""
+    return tensored.components(text_table(spark, root, "documents").select("doc_id", "text"))
+
+
+def filter_orders(spark: SparkSession, root: str) -> DataFrame:
+    """What each of five text filters removes from every source, in every order of use."""
+    return filter_audit.audit(text_table(spark, root, "documents"), text_table(spark, root, "labels"))
+
+
+def middles_to_fill(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of each document with its middle moved to the end, and of the text rebuilt from it."""
+    moved = fill_in_middle.transform(text_table(spark, root, "documents").select("doc_id", "text"))
+    return moved.select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restored(), 256).alias("restored_sha256"),
+    )

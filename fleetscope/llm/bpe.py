@@ -3,9 +3,9 @@
 A text is normalised and split into words, and each word into bytes. A short word is held
 as two flat lists: the boundaries of its parts, and the merge rank of each pair of
 neighbours. The smallest rank is looked for again and again; its boundary goes, and the
-two ranks beside it are looked up anew. In a very long word, one sweep merges all pairs
-of the smallest rank, which gives the same parts. Workers remember the words they have
-encoded.
+two ranks beside it are looked up anew. In a long word a heap finds the smallest rank, so
+that the time stays in proportion to its length. Workers remember the short words they
+have encoded.
 
 Null texts count as empty: they get no ids and decode to an empty text. Special tokens in a
 text keep their own ids. Other columns pass through untouched; existing columns named like
@@ -19,6 +19,7 @@ import re
 import unicodedata
 from array import array
 from functools import cached_property, lru_cache
+from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -68,6 +69,8 @@ class Encoder(dict):
 
     def __missing__(self, word: str) -> bytes:
         """Words used since the cache was last full stay; the rest are forgotten when it is full again."""
+        if len(word) > LONG_WORD:
+            return self.encoded(word)
         if len(self) >= CACHE_WORDS:
             self.older = dict(self)
             self.clear()
@@ -76,7 +79,7 @@ class Encoder(dict):
 
     def encoded(self, word: str) -> bytes:
         letters = word if word.isascii() and word.isprintable() else "".join([self.letters[b] for b in word.encode()])
-        cuts = self.merged(letters + self.end, len(letters)) if len(letters) <= LONG_WORD else self.swept(letters + self.end, len(letters))
+        cuts = self.merged(letters + self.end, len(letters)) if len(letters) <= LONG_WORD else self.linked(letters + self.end, len(letters))
         letters += self.end
         parts = [letters[a:b] for a, b in zip(cuts, cuts[1:])]
         return array("i", [self.vocabulary[p] for p in parts if p in self.vocabulary]).tobytes()
@@ -103,20 +106,35 @@ class Encoder(dict):
         rank = self.ranks.get(letters[start:end], NEVER)
         return rank if rank & 0xFFFF == middle - start else NEVER
 
-    def swept(self, letters: str, size: int) -> list[int]:
-        """The same for long words: each sweep merges all pairs of the smallest rank."""
-        cuts = [*range(size), len(letters)]
-        while True:
-            ranks = [self.rank(letters, *three) for three in zip(cuts, cuts[1:], cuts[2:])]
-            least = min(ranks, default=NEVER)
-            if least == NEVER:
-                return cuts
-            gone = -1
-            for i, rank in enumerate(ranks, 1):
-                if rank == least and gone != i - 1:
-                    gone = i
-                    cuts[i] = -1
-            cuts = [cut for cut in cuts if cut >= 0]
+    def linked(self, letters: str, size: int) -> list[int]:
+        """The same for long words, where a look at all ranks for each merge would take too long.
+
+        A heap holds rank and place of every pair that can merge, and each part knows its
+        neighbours. A pair that has changed since is recognised by its rank.
+        """
+        stop, end, before = len(letters), [*range(1, size), len(letters)], [*range(-1, size - 1)]
+        heap: list[int] = []
+
+        def offer(start: int, middle: int) -> None:
+            rank = self.rank(letters, start, middle, end[middle])
+            if rank != NEVER:
+                heappush(heap, rank << 32 | start)
+
+        for middle in range(1, size):
+            offer(middle - 1, middle)
+        while heap:
+            least = heappop(heap)
+            start = least & 0xFFFFFFFF
+            middle = end[start]
+            if middle in (0, stop) or self.rank(letters, start, middle, end[middle]) != least >> 32:
+                continue
+            end[start], end[middle] = end[middle], 0  # no part begins in the middle any more
+            if start:
+                offer(before[start], start)
+            if end[start] != stop:
+                before[end[start]] = start
+                offer(start, end[start])
+        return [*(i for i in range(size) if end[i]), stop]
 
     def words(self, text: str) -> list[str]:
         if text.isascii():

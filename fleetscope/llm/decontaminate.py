@@ -35,8 +35,7 @@ SPANS = T.ArrayType(T.StructType([T.StructField("first", T.IntegerType()), T.Str
 FOUND = T.StructType([T.StructField("n_words", T.LongType()), T.StructField("spans", SPANS), T.StructField("items", T.ArrayType(T.StringType()))])
 
 
-def _word_list(block: Block, starts: np.ndarray, stops: np.ndarray) -> list[bytes]:
-    data = block.data.tobytes()
+def _word_list(data: bytes, starts: np.ndarray, stops: np.ndarray) -> list[bytes]:
     return [data[a:b] for a, b in zip(starts.tolist(), stops.tolist())]
 
 
@@ -151,7 +150,7 @@ def _automata(items: DataFrame, window: int) -> Iterator[Automaton]:
     for row in items.where(F.col("text").isNotNull()).select(F.col("item_id").cast("string"), "text").orderBy("item_id", "text").toLocalIterator():
         block = next(blocks(pa.array([row["text"]])))
         block.data = LOWER[block.data]
-        words = _word_list(block, *block.words(ITEM_WORDS)[:2])
+        words = _word_list(block.data.tobytes(), *block.words(ITEM_WORDS)[:2])
         if words:
             held.append((row["item_id"] or "", words))
             size += len(words)
@@ -162,7 +161,15 @@ def _automata(items: DataFrame, window: int) -> Iterator[Automaton]:
         yield built()
 
 
-def _scan(block: Block, automaton: Automaton) -> tuple[np.ndarray, list[set[tuple[int, int]]], list[set[str]]]:
+def _join(spans: list[tuple[int, int]], first: int, end: int) -> None:
+    """Add a range to ranges that don't touch; it must end after them or at the end of the last."""
+    while spans and first <= spans[-1][1]:
+        earlier = spans.pop()
+        first, end = min(first, earlier[0]), max(end, earlier[1])
+    spans.append((first, end))
+
+
+def _scan(block: Block, automaton: Automaton) -> tuple[np.ndarray, list[list[tuple[int, int]]], list[set[str]]]:
     """Per text of a block: the number of words, hit word ranges and their items."""
     block = Block(block.first, LOWER[block.data], block.offsets)
     starts, stops, firsts = block.words(ITEM_WORDS)
@@ -172,7 +179,7 @@ def _scan(block: Block, automaton: Automaton) -> tuple[np.ndarray, list[set[tupl
     if len(maybe):
         place = np.minimum(np.searchsorted(automaton.hashes, hashes[maybe]), len(automaton.hashes) - 1)
         known[maybe] = automaton.hashes[place] == hashes[maybe]
-    spans, items = [set() for _ in range(len(block))], [set() for _ in range(len(block))]
+    data, spans, items = block.data.tobytes(), [[] for _ in range(len(block))], [set() for _ in range(len(block))]
     edge = np.zeros(len(known) + 1, dtype=bool)
     edge[firsts] = True
     edge[1:-1] |= known[1:] != known[:-1]
@@ -180,22 +187,13 @@ def _scan(block: Block, automaton: Automaton) -> tuple[np.ndarray, list[set[tupl
     for a, b in zip(cuts[:-1], cuts[1:]):
         if b - a >= automaton.least and known[a]:
             text = int(np.searchsorted(firsts, a, side="right")) - 1
-            for first, end, names in automaton.hits(_word_list(block, starts[a:b], stops[a:b])):
-                spans[text].add((int(a - firsts[text]) + first, int(a - firsts[text]) + end))
+            skipped = int(a - firsts[text])
+            for first, end, names in automaton.hits(_word_list(data, starts[a:b], stops[a:b])):
+                _join(spans[text], skipped + first, skipped + end)
                 items[text] |= names
     return np.diff(firsts), spans, items
 
 
-def _joined(spans: set[tuple[int, int]]) -> list[dict[str, int]]:
-    out: list[dict[str, int]] = []
-    for first, end in sorted(spans):
-        if out and first <= out[-1]["end"]:
-            out[-1]["end"] = max(end, out[-1]["end"])
-        else:
-            out.append({"first": first, "end": end})
-    return out
-
-
 def find(docs: DataFrame, items: DataFrame, window: int = 13) -> DataFrame:
     """Add ``n_words``, ``spans`` (word ranges that items hold) and ``items`` (their ids).
 
@@ -221,9 +219,11 @@ def _scanner(docs: DataFrame, automaton: Automaton):
         for block in blocks(texts):
             for n_words, spans, items in zip(*_scan(block, shared.value)):
                 if before := earlier[len(rows)]:
-                    spans |= {(s["first"], s["end"]) for s in before["spans"]}
+                    found, spans = sorted([*spans, *((s["first"], s["end"]) for s in before["spans"])], key=lambda s: s[1]), []
+                    for first, end in found:
+                        _join(spans, first, end)
                     items |= set(before["items"])
-                rows.append({"n_words": int(n_words), "spans": _joined(spans), "items": sorted(items)})
+                rows.append({"n_words": int(n_words), "spans": [{"first": a, "end": b} for a, b in spans], "items": sorted(items)})
         return pa.array(rows, to_arrow_type(FOUND))
 
     return scan

@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -13,6 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from fleetscope.llm import bpe, decontaminate, jobs, language, near_duplicates, perplexity, quality, shuffle, substrings, token_counts, toxicity
+from fleetscope.llm.text import Block
 
 SCHEMA = "doc_id long, text string, lang string, score string"
 TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
@@ -215,3 +218,64 @@ def test_jobs_return_one_row_per_document(spark, small):
         assert len(rows) == n
     digest = hashlib.sha256(b"").hexdigest()
     assert {r["items_sha256"] for r in jobs.benchmark_overlap(spark, small).where("n_items = 0").collect()} <= {digest}
+
+
+@needs_tokenizers
+def test_very_long_words_are_encoded_in_time():
+    path = os.path.join(TOKENIZERS, "word_bpe_49k.json")
+    tokenizer, rng = Tokenizer.from_file(path), random.Random(8)
+    for word in ("a" * 999, "".join(rng.choices("abcdeiounrst", k=1_000_000)), "漢字" * 3000):
+        begun = time.monotonic()
+        ids = np.frombuffer(bpe.encoder(path).ids(word), dtype=np.int32)
+        assert time.monotonic() - begun < 60
+        assert ids.tolist() == tokenizer.encode(word, add_special_tokens=False).ids
+
+
+def covered(text: str, items: dict[str, str], window: int = 13) -> tuple[int, set[int], set[str]]:
+    """Number of words, places of words in benchmark passages, and the items they are from."""
+    split = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", t.lower())
+    own, places, names = split(text), set(), set()
+    windows = {}
+    for name, item in items.items():
+        item = split(item)
+        for i in range(max(1, len(item) - window + 1) if item else 0):
+            windows.setdefault(tuple(item[i : i + window]), set()).add(name)
+    for size in {len(w) for w in windows}:
+        for i in range(len(own) - size + 1):
+            if tuple(own[i : i + size]) in windows:
+                places |= set(range(i, i + size))
+                names |= windows[tuple(own[i : i + size])]
+    return len(own), places, names
+
+
+def test_random_benchmark_passages_match_brute_force(spark, monkeypatch):
+    """Few different words, so that passages overlap; also with a small automaton for each block of items."""
+    rng = random.Random(2)
+    draw = lambda n: " ".join(rng.choices(["a", "B", "c,", "é"], k=n))
+    items = {str(i): draw(rng.choice([0, 1, 2, 5, 13, 14, 40])) for i in range(30) if i % 10} | {"long": draw(60)}
+    items = {name: item for name, item in items.items() if len(item.split()) not in (1, 2)} | {"short": "B é é B"}
+    texts = [draw(rng.randint(0, 80)) for _ in range(60)] + [f"x {item} y" for item in items.values()]
+    rows = spark.createDataFrame(list(items.items()), "item_id string, text string")
+    for size in (decontaminate.BLOCK_WORDS, 50):
+        monkeypatch.setattr(decontaminate, "BLOCK_WORDS", size)
+        for row in decontaminate.find(table(spark, texts), rows).collect():
+            n_words, places, names = covered(texts[row["doc_id"]], items)
+            found = {i for s in row["spans"] for i in range(s["first"], s["end"])}
+            assert (row["n_words"], found, set(row["items"])) == (n_words, places, names)
+
+
+def test_very_long_texts_are_scanned_in_time():
+    """Benchmark words are common, and passages few: 50 MB of text."""
+    automaton, rng = decontaminate.Automaton(13), np.random.default_rng(1)
+    known = [f"w{i}".encode() for i in range(500)]
+    item = [known[i] for i in rng.integers(0, 500, 400)]
+    automaton.add(item)
+    automaton.name("1", item)
+    automaton.close()
+    names = np.array([*(w.decode() for w in known), *(f"x{i}" for i in range(500))])
+    text = " ".join(names[rng.integers(0, 1000, 11_000_000)]) + " " + b" ".join(item[:20]).decode()
+    data = np.frombuffer(text.encode(), dtype=np.uint8)
+    begun = time.monotonic()
+    n_words, spans, _ = decontaminate._scan(Block(0, data, np.array([0, len(data)])), automaton)
+    assert time.monotonic() - begun < 60
+    assert len(data) > 50_000_000 and n_words[0] == 11_000_020 and spans[0] == [(11_000_000, 11_000_020)]

@@ -67,14 +67,15 @@ def sequence_cache_advice(object_cache: DataFrame, sequences: DataFrame) -> Data
 
     For sequences outside the system owners with cache size at most 20 that
     are locked in the newest capture of an instance:
-    ``round(sum(locks / (cache_size + 0.25) + 20))``.
+    ``round(sum(locks / (cache_size + 0.25) + 20))``. Only local entries that
+    hold a latch count, not copies reached over a database link.
     """
     seq = sequences.where(~F.col("sequence_owner").isin(SYSTEM_OWNERS) & (F.col("cache_size") <= 20)).select(
         "dbid", F.col("sequence_owner").alias("owner"), F.col("sequence_name").alias("name"), "cache_size"
     )
     capture = ["dbid", "instance_number", "captured_at"]
     newest = object_cache.groupBy(*capture[:2]).agg(F.max("captured_at").alias("captured_at"))
-    busy = object_cache.where((F.col("type") == "SEQUENCE") & (F.col("locks") > 0)).select(*capture, "owner", "name", "locks")
+    busy = object_cache.where((F.col("type") == "SEQUENCE") & F.col("db_link").isNull() & (F.col("child_latch") > 0)).select(*capture, "owner", "name", "locks")
     return busy.join(newest, capture, "left_semi").join(seq, ["dbid", "owner", "name"]).groupBy(
         "dbid", "owner", "name", "cache_size"
     ).agg(F.round(F.sum(F.col("locks") / (F.col("cache_size") + 0.25) + 20), 0).cast("long").alias("suggested_cache"))

@@ -208,7 +208,8 @@ def stat_trends(
 
     Each delta goes to the period of its snapshot's end time. Daily rows
     carry their share of the statistic's total over all days; hourly rows
-    their share of their own day.
+    their share of their own day. Sources count some equal names in different
+    units, so they are never added.
     """
     if grain not in ("day", "hour"):
         raise ValueError("grain must be 'day' or 'hour'")
@@ -219,10 +220,10 @@ def stat_trends(
     ends = calendar(snapshots).select(*K, "end_interval_time")
     totals = (
         deltas.join(ends, K)
-        .groupBy("dbid", "stat_name", F.date_trunc(grain, "end_interval_time").alias("period"))
+        .groupBy("dbid", "stat_source", "stat_name", F.date_trunc(grain, "end_interval_time").alias("period"))
         .agg(F.sum("delta").alias("total"))
     )
-    within = ["dbid", "stat_name"] if grain == "day" else ["dbid", "stat_name", F.date_trunc("day", "period")]
+    within = ["dbid", "stat_source", "stat_name", *([] if grain == "day" else [F.date_trunc("day", "period")])]
     return totals.withColumn("share", share("total", within))
 
 
@@ -540,7 +541,7 @@ SUMMARY_STATS = {
 
 
 def metric_summary(stats: DataFrame, snapshots: DataFrame, params: DataFrame | None = None, block_size: int = 8192) -> DataFrame:
-    """Nine headline rates per snapshot, to one decimal, from the counters.
+    """Eight headline rates per snapshot, to one decimal, from the counters.
 
     Host CPU percent (busy time over elapsed time and CPUs), database CPU
     and wait shares of database time, response time per execution in

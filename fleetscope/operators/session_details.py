@@ -64,8 +64,11 @@ def parallel_session_waits(sessions: DataFrame, px_sessions: DataFrame, waits: D
 
 def long_operations(longops: DataFrame) -> DataFrame:
     """Unfinished long-running operations, most time remaining first. Operations
-    without an estimate of the time left come last."""
-    return longops.where((F.col("sofar") < F.col("totalwork")) | F.col("time_remaining").isNull()).select(
+    without an estimate of the time left come last. Where the total is unknown
+    (null or 0), an operation without an estimate counts as unfinished."""
+    no_total = F.coalesce(F.col("totalwork"), F.lit(0)) == 0
+    unfinished = (F.col("sofar") < F.col("totalwork")) | (no_total & F.col("time_remaining").isNull())
+    return longops.where(unfinished).select(
         *P, "sid", "serial", "opname", "sofar", "totalwork",
         F.try_divide(F.lit(100.0) * F.col("sofar"), F.col("totalwork")).alias("pct_done"), "time_remaining",
     ).orderBy(F.col("time_remaining").desc_nulls_last(), *P, "sid")

@@ -391,24 +391,19 @@ def normalized_text(col: Column) -> Column:
 def duplicate_sql(sqltext: DataFrame, owner_dbid: int | None = None) -> DataFrame:
     """Statements whose normalised text also appears under another statement id.
 
-    The text hash stands for the statement's shape: the same shape loaded
-    under several ids (different literals, case or spacing) is a sharing
-    problem. Grouped by hash, so identical long texts are compared by a
-    64-bit digest rather than shuffled whole; ``sql_text`` equality is then
-    checked within each hash group to rule out collisions.
+    The same text loaded under several ids (different case or spacing) is a
+    sharing problem; texts with different literals are different. Texts are
+    counted in each task before they are shuffled, by a 64-bit digest and the
+    text itself, so a popular one is no more work than others.
     """
     text = first_texts(sqltext).select(
         "dbid", "sql_id", normalized_text(F.col("sql_text")).alias("norm")
     ).withColumn("text_hash", F.xxhash64("norm"))
     if owner_dbid is not None:
         text = text.where(F.col("dbid") == owner_dbid)
-    w = Window.partitionBy("dbid", "text_hash", "norm")
-    out = (
-        text.withColumn("copies", F.count(F.lit(1)).over(w))
-        .withColumn("first_sql_id", F.min("sql_id").over(w))
-        .where(F.col("copies") > 1)
-    )
-    return out.select("dbid", "sql_id", "copies", "first_sql_id")
+    key = ["dbid", "text_hash", "norm"]
+    shared = text.groupBy(*key).agg(F.count(F.lit(1)).alias("copies"), F.min("sql_id").alias("first_sql_id")).where("copies > 1")
+    return text.join(shared, key).select("dbid", "sql_id", "copies", "first_sql_id")
 
 
 def sql_source_objects(cursors: DataFrame, objects: DataFrame, sql_id: str | None = None) -> DataFrame:

@@ -11,11 +11,12 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from fleetscope.operators import tables as ops
 from fleetscope.operators.counters import calendar
 from fleetscope.plans.common import observed_end, table
-from fleetscope.session import run_folder
+from fleetscope.session import configure, run_folder
 from fleetscope.sinks import export, ingest, partitions, repository
 from fleetscope.sources.schemas import KEYS, SCHEMAS
 from fleetscope.sources.tables import table_path
@@ -86,8 +87,17 @@ def ingest_session_captures(spark: SparkSession, root: str) -> DataFrame:
     out = run_folder(spark, "ingest_session_captures")
     ingest.ingest_session_captures(spark, table_path(root, "session_captures"), f"{out}/sessions", f"{out}/locks")
     cols = [c for c in table(spark, root, "session_captures").columns if c != "locks"]
-    history = spark.read.parquet(f"{out}/sessions").withColumn("dbid", F.col("dbid").cast("long"))
-    return history.select(*cols, "lock_count")
+    captured = [f for f in SCHEMAS["session_captures"].fields if f.name != "locks"]
+    schema = StructType([*captured, StructField("lock_count", LongType())])
+    return spark.read.schema(schema).parquet(f"{out}/sessions").select(*cols, "lock_count")
+
+
+def ingest_archived_logs(spark: SparkSession, root: str) -> DataFrame:
+    """The history of archived logs after a load; conflicting listings go to a table beside it."""
+    out = run_folder(spark, "ingest_archived_logs")
+    configure(spark)
+    ingest.ingest_archived_logs(spark, table_path(root, "redo_logs"), f"{out}/listings", f"{out}/logs", f"{out}/rejects")
+    return ingest.log_history(spark, f"{out}/logs")
 
 
 def ingest_counter_snapshots(spark: SparkSession, root: str) -> DataFrame:
@@ -189,6 +199,17 @@ INGEST_SESSION_CAPTURES_SQL = """
 SELECT DISTINCT * EXCLUDE (locks), CAST(len(locks) AS BIGINT) AS lock_count FROM session_captures
 """
 
+INGEST_ARCHIVED_LOGS_SQL = """
+SELECT dbid, dbinc_key, thread, sequence, dest, any_value(first_scn) AS first_scn, any_value(next_scn) AS next_scn,
+       any_value(first_time) AS first_time, any_value(next_time) AS next_time,
+       CASE WHEN bool_or(archived = 'YES') THEN 'YES' WHEN bool_or(archived = 'NO') THEN 'NO' END AS archived,
+       CASE WHEN bool_or(applied = 'YES') THEN 'YES' WHEN bool_or(applied = 'NO') THEN 'NO' END AS applied,
+       min(completion_time) AS completion_time, any_value(blocks) AS blocks, any_value(block_size) AS block_size,
+       any_value(name) AS name, max(backup_bs_key) AS backup_bs_key
+FROM redo_logs GROUP BY 1, 2, 3, 4, 5
+HAVING count(DISTINCT (first_scn, next_scn, first_time, next_time, blocks, block_size, name)) = 1
+"""
+
 INGEST_COUNTER_SNAPSHOTS_SQL = """
 WITH cal AS (SELECT DISTINCT dbid, instance_number, snap_id FROM db_snapshots),
 s AS (

@@ -10,40 +10,40 @@ its re-run appends exactly what is missing: loads are idempotent.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from fleetscope.sinks.storage import read_if_exists
+from fleetscope.sinks.storage import in_partitions_of, read_if_exists, same_row
+from fleetscope.sinks.versions import current, next_version, replace_partitions
 from fleetscope.sources.schemas import KEYS, SCHEMAS
 
 ASH_KEY = KEYS["ash_samples"]
 
 
 def append_new(
-    rows: DataFrame, path: str, key: Sequence[str], partition_by: Sequence[str] = (), prune_on: Sequence[str] = ()
+    rows: DataFrame,
+    path: str,
+    key: Sequence[str],
+    partition_by: Sequence[str] = (),
+    prune_on: Sequence[str] = (),
+    touching: DataFrame | None = None,
 ) -> int:
     """Append the rows of ``rows`` whose key is not yet at ``path``.
 
     Keys compare null-safely. ``prune_on`` names partition columns of the
     target: only partitions with values that occur in the batch are read.
-    Returns the number of rows appended.
+    The values come from ``touching``, by default from ``rows``; give the raw
+    rows where ``rows`` takes long to make. Returns the number of rows appended.
     """
     spark = rows.sparkSession
     existing = read_if_exists(spark, path)
     new = rows
     if existing is not None:
         on = list(dict.fromkeys([*prune_on, *key]))
-        for column in prune_on:  # as many values as the batch touches partitions
-            values = [r[0] for r in rows.select(column).distinct().collect()]
-            touched = F.col(column).isin([v for v in values if v is not None])
-            existing = existing.where(touched | F.col(column).isNull() if None in values else touched)
-        same = reduce(and_, [rows[c].eqNullSafe(existing[c]) for c in on])
-        new = rows.join(existing.select(*on), same, "left_anti")
-    from pyspark.sql import Observation
-
+        existing = in_partitions_of(existing, touching if touching is not None else rows, prune_on)
+        new = rows.join(existing.select(*on), same_row(rows, existing, on), "left_anti")
     obs = Observation("append_new")
     writer = new.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("append")
     if partition_by:
@@ -87,8 +87,9 @@ def ingest_session_samples(spark: SparkSession, source: str | Sequence[str], tar
     checked = raw.withColumn("_problem", ash_problem())
     bad = checked.where(F.col("_problem").isNotNull())
     good = checked.where(F.col("_problem").isNull()).drop("_problem")
-    good = good.withColumn("day", F.to_date("sample_time")).dropDuplicates(ASH_KEY)
-    added = append_new(good, target, ASH_KEY, partition_by=["dbid", "day"], prune_on=["dbid", "day"])
+    good = good.withColumn("day", F.to_date("sample_time"))
+    parts = ["dbid", "day"]
+    added = append_new(good.dropDuplicates(ASH_KEY), target, ASH_KEY, partition_by=parts, prune_on=parts, touching=good)
     rejected = quarantine(bad, "_problem", rejects)
     return {"appended": added, "quarantined": rejected}
 
@@ -208,3 +209,61 @@ def ingest_counter_snapshots(
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
+
+
+LOG_KEY = ["dbid", "dbinc_key", "thread", "sequence", "dest"]
+#: What all listings of a log must agree on.
+LOG_FACTS = ["first_scn", "next_scn", "first_time", "next_time", "blocks", "block_size", "name"]
+#: Logs of one thread that share a partition of the history.
+BLOCK_OF_LOGS = 10_000
+LOG_PARTS = ["dbid", "log_block"]
+
+
+def merged_listings(listings: DataFrame) -> DataFrame:
+    """One row per log and destination from its listings, with ``agree``: whether there was no conflict.
+
+    A flag is 'YES' if any listing says so, else 'NO' if any says that; the
+    completion time is the earliest known and the backup the newest known. A
+    log whose listings disagree on its facts has a row for each version.
+    """
+    yes_or_no = [F.max(F.when(F.col(c).isin("YES", "NO"), F.col(c))).alias(c) for c in ("archived", "applied")]
+    merged = listings.groupBy(*LOG_KEY, *LOG_FACTS).agg(
+        *yes_or_no, F.min("completion_time").alias("completion_time"), F.max("backup_bs_key").alias("backup_bs_key")
+    )
+    return merged.withColumn("agree", F.count(F.lit(1)).over(Window.partitionBy(*LOG_KEY)) == 1)
+
+
+def ingest_archived_logs(spark: SparkSession, source: str | Sequence[str], listings: str, target: str, rejects: str) -> dict:
+    """Load archived-log listings into a history with one row per log and destination.
+
+    A log is listed again whenever something about it changes, such as being
+    applied at a standby, and a later listing updates the log's row. Listings
+    that disagree on what can't change go to ``rejects`` as they came, all
+    listings of the log together, and the log leaves the history.
+
+    Every different listing is kept at ``listings``. History and rejects are
+    made anew from there, for the partitions that the batch touches alone, so
+    a load that is repeated or was stopped gives the same tables. Read both
+    with :func:`log_history`.
+    """
+    schema, parts = SCHEMAS["redo_logs"], LOG_PARTS
+    raw = spark.read.schema(schema).parquet(*([source] if isinstance(source, str) else source))
+    raw = raw.withColumn("log_block", F.floor(F.col("sequence") / BLOCK_OF_LOGS))
+    added = append_new(raw.distinct(), listings, raw.columns, partition_by=parts, prune_on=parts, touching=raw)
+
+    touched = raw.select(*parts).distinct()
+    stored = read_if_exists(spark, listings, raw.schema)
+    known = in_partitions_of(stored, touched, parts).select(*raw.columns)
+    merged = merged_listings(known).withColumn("log_block", F.floor(F.col("sequence") / BLOCK_OF_LOGS))
+    history = merged.where("agree").select(*schema.names, "log_block")
+    at_odds = merged.where(~F.col("agree")).select(*LOG_KEY).distinct()
+    conflicts = known.join(at_odds, same_row(known, at_odds, LOG_KEY), "left_semi")
+    for rows, path in ((conflicts, rejects), (history, target)):
+        replace_partitions(rows, touched, path, parts, next_version(spark, path))
+    return {"new_listings": added}
+
+
+def log_history(spark: SparkSession, path: str) -> DataFrame:
+    """The logs, or rejected listings, that ``ingest_archived_logs`` has written to ``path``."""
+    schema = SCHEMAS["redo_logs"]
+    return current(spark, path, StructType([*schema.fields, StructField("log_block", LongType())]), LOG_PARTS).select(*schema.names)

@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -24,6 +28,27 @@ def read_if_exists(spark: SparkSession, path: str, schema: StructType | None = N
         raise
 
 
+def in_partitions_of(stored: DataFrame, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The stored rows of the partitions that ``rows`` fall in, so that only these are read.
+
+    ``columns`` are partition columns. Their values go to the driver, as many as
+    ``rows`` touches partitions.
+    """
+    if not columns:
+        return stored
+    values = [tuple(r) for r in rows.select(*columns).distinct().collect()]
+    for at, column in enumerate(columns):
+        own = {v[at] for v in values}
+        touched = F.col(column).isin([v for v in own if v is not None])
+        stored = stored.where(touched | F.col(column).isNull() if None in own else touched)
+    return stored
+
+
+def same_row(one: DataFrame, other: DataFrame, columns: Sequence[str]):
+    """A join condition on equal columns; nulls are equal to nulls."""
+    return reduce(and_, [one[c].eqNullSafe(other[c]) for c in columns])
+
+
 def write_json(spark: SparkSession, path: str, payload: dict) -> None:
     """Write one small JSON document as a single-line text table."""
     spark.createDataFrame([(json.dumps(payload, sort_keys=True),)], "value string").coalesce(1).write.mode(

@@ -41,10 +41,11 @@ def test_parallel_session_waits_by_role(spark):
 
 def test_long_operations_order(spark):
     ops = spark.createDataFrame(
-        [(1, 1, T, 5, 1, "Sort", 50, 100, 10), (1, 1, T, 6, 1, "Scan", 100, 100, 0), (1, 1, T, 7, 1, "Scan", 1, 100, None), (1, 1, T, 8, 1, "Scan", 1, 4, 90)],
+        [(1, 1, T, 5, 1, "Sort", 50, 100, 10), (1, 1, T, 6, 1, "Scan", 100, 100, 0), (1, 1, T, 7, 1, "Scan", 1, 100, None), (1, 1, T, 8, 1, "Scan", 1, 4, 90),
+         (1, 1, T, 9, 1, "Scan", 4, 4, None), (1, 1, T, 10, 1, "Load", 7, None, None), (1, 1, T, 11, 1, "Load", 7, 0, 0)],
         f"{P}, sid long, serial long, opname string, sofar long, totalwork long, time_remaining long",
     )
-    assert [(r.sid, r.pct_done) for r in session_details.long_operations(ops).collect()] == [(8, 25.0), (5, 50.0), (7, 1.0)]
+    assert [(r.sid, r.pct_done) for r in session_details.long_operations(ops).collect()] == [(8, 25.0), (5, 50.0), (7, 1.0), (10, None)]
 
 
 def test_undo_by_session_and_refresh_progress(spark):
@@ -120,8 +121,11 @@ def test_index_and_column_usage_names(spark):
 def test_sequence_cache_advice_takes_the_newest_capture(spark):
     early = T - dt.timedelta(days=1)
     cache = spark.createDataFrame(
-        [(1, 1, T, "APP", "S1", "SEQUENCE", 10), (1, 1, early, "APP", "S1", "SEQUENCE", 900)],
-        f"{P}, owner string, name string, type string, locks long",
+        [
+            (1, 1, T, "APP", "S1", "SEQUENCE", 10, None, 1), (1, 1, early, "APP", "S1", "SEQUENCE", 900, None, 1),
+            (1, 1, T, "APP", "S1", "SEQUENCE", 70, "FAR", 1), (1, 1, T, "APP", "S1", "SEQUENCE", 70, None, 0),
+        ],
+        f"{P}, owner string, name string, type string, locks long, db_link string, child_latch long",
     )
     sequences = spark.createDataFrame([(1, "APP", "S1", 20), (1, "SYS", "S1", 20)], "dbid long, sequence_owner string, sequence_name string, cache_size long")
     assert [r.suggested_cache for r in catalog.sequence_cache_advice(cache, sequences).collect()] == [round(10 / 20.25 + 20)]

@@ -266,4 +266,6 @@ def ingest_archived_logs(spark: SparkSession, source: str | Sequence[str], listi
 def log_history(spark: SparkSession, path: str) -> DataFrame:
     """The logs, or rejected listings, that ``ingest_archived_logs`` has written to ``path``."""
     schema = SCHEMAS["redo_logs"]
-    return current(spark, path, StructType([*schema.fields, StructField("log_block", LongType())]), LOG_PARTS).select(*schema.names)
+    return current(spark, path, StructType([*schema.fields, StructField("log_block", LongType())]), LOG_PARTS).select(
+        *LOG_KEY, *(c for c in schema.names if c not in LOG_KEY)
+    )

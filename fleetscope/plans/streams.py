@@ -21,14 +21,9 @@ def stream_load_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_counter_deltas(spark: SparkSession, root: str) -> DataFrame:
     out = run_folder(spark, "stream_counter_deltas")
-    stream = read_stream(spark, "stat_values", root, "stat_values.parquet")
-    query = (
-        counters.stream_counter_deltas(stream).writeStream.format("parquet")
-        .option("path", f"{out}/deltas").option("checkpointLocation", f"{out}/checkpoint")
-        .trigger(availableNow=True).start()
-    )
-    run_available(query)
-    return spark.read.parquet(f"{out}/deltas")
+    stream = read_stream(spark, "stat_values", root, "stat_values.parquet", arrival=True)
+    run_available(counters.start_counter_deltas(stream, f"{out}/deltas", f"{out}/last", f"{out}/checkpoint"))
+    return counters.read_deltas(spark, f"{out}/deltas")
 
 
 def stream_standby_alerts(spark: SparkSession, root: str) -> DataFrame:
@@ -40,7 +35,7 @@ def stream_standby_alerts(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_log_feed(spark: SparkSession, root: str) -> DataFrame:
     out = run_folder(spark, "stream_log_feed")
-    stream = read_stream(spark, "redo_logs", root, "redo_logs.parquet")
+    stream = read_stream(spark, "redo_logs", root, "redo_logs.parquet", arrival=True)
     run_available(redo.start_log_feed(stream, f"{out}/feed", f"{out}/marks", f"{out}/checkpoint"))
     return read_changelog(spark, f"{out}/feed").drop("batch_id")
 
@@ -48,10 +43,12 @@ def stream_log_feed(spark: SparkSession, root: str) -> DataFrame:
 # Reference SQL (DuckDB) for the jobs above.
 STREAM_COUNTER_DELTAS_SQL = """
 SELECT dbid, instance_number, snap_id, stat_source, stat_name, value,
-       CASE WHEN ps = snap_id THEN NULL WHEN pv IS NULL THEN NULL WHEN value >= pv THEN value - pv ELSE value END AS delta,
-       coalesce(ps = snap_id, false) AS late
-FROM (SELECT *, lag(snap_id) OVER w AS ps, lag(value) OVER w AS pv FROM stat_values
-      WINDOW w AS (PARTITION BY dbid, instance_number, stat_source, stat_name ORDER BY snap_id))
+       CASE WHEN snap_id <= top.s THEN NULL WHEN value >= top.v THEN value - top.v WHEN value < top.v THEN value END AS delta,
+       coalesce(snap_id <= top.s, false) AS late
+FROM (SELECT *, max({'s': snap_id, 'n': -n, 'v': value}) OVER (
+        PARTITION BY dbid, instance_number, stat_source, stat_name ORDER BY n
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS top
+      FROM (SELECT *, row_number() OVER () AS n FROM stat_values))
 """
 
 STREAM_STANDBY_ALERTS_SQL = """
@@ -72,5 +69,6 @@ FROM a
 
 STREAM_LOG_FEED_SQL = """
 SELECT DISTINCT ON (dbid, dbinc_key, thread, sequence) dbid, dbinc_key, thread, sequence, name, blocks
-FROM redo_logs WHERE dest = 'LOCAL' AND archived = 'YES'
+FROM (SELECT *, row_number() OVER () AS n FROM redo_logs) WHERE dest = 'LOCAL' AND archived = 'YES'
+ORDER BY dbid, dbinc_key, thread, sequence, n
 """

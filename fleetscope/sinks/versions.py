@@ -45,8 +45,9 @@ def replace_partitions(rows: DataFrame, touched: DataFrame, path: str, parts: Se
     commit.coalesce(1).write.mode("append").parquet(f"{path}/commits")
 
 
-def current(spark: SparkSession, path: str, schema: StructType, parts: Sequence[str], before: int | None = None) -> DataFrame:
+def current(spark: SparkSession, path: str, schema: StructType | str, parts: Sequence[str], before: int | None = None) -> DataFrame:
     """The newest version of every partition, or the newest below ``before``; empty if nothing was written."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     commits = _commits(spark, path)
     if commits is not None and before is not None:
         commits = commits.where(F.col("version") < before)

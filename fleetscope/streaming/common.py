@@ -13,20 +13,30 @@ from fleetscope.sinks.storage import read_if_exists
 from fleetscope.sources.schemas import SCHEMAS
 
 
+#: Columns that put the rows of a file stream in order of arrival.
+ARRIVAL = ["_file_time", "_file", "_row"]
+
+
 def read_stream(
-    spark: SparkSession, name: str, folder: str, pattern: str | None = None, max_files: int | None = None
+    spark: SparkSession, name: str, folder: str, pattern: str | None = None, max_files: int | None = None, arrival: bool = False
 ) -> DataFrame:
     """A file stream of a telemetry table with its fixed schema.
 
     ``folder`` is watched for new Parquet files; ``pattern`` (a file-name
     glob) selects the table's files when several tables share the folder.
+    With ``arrival``, each row also has the time and name of its file and its
+    place there, which order the rows as they arrived.
     """
     reader = spark.readStream.schema(SCHEMAS[name])
     if pattern is not None:
         reader = reader.option("pathGlobFilter", pattern)
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    rows = reader.parquet(folder)
+    if not arrival:
+        return rows
+    place = [F.col(f"_metadata.{c}") for c in ("file_modification_time", "file_path", "row_index")]
+    return rows.select("*", *(column.alias(name) for column, name in zip(place, ARRIVAL)))
 
 
 def run_available(query: StreamingQuery) -> None:
@@ -105,10 +115,13 @@ def batch_appender(path: str, partition_by: Sequence[str] = ()) -> Callable[[Dat
     return write
 
 
+def newest_per_key(log: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The newest version of each key among rows of a changelog."""
+    w = Window.partitionBy(*key).orderBy(F.col("batch_id").desc())
+    return log.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1).drop("_n", "batch_id")
+
+
 def latest_per_key(spark: SparkSession, path: str, key: Sequence[str]) -> DataFrame | None:
     """The newest version of each key in a batch-tagged changelog."""
     log = read_changelog(spark, path)
-    if log is None:
-        return None
-    w = Window.partitionBy(*key).orderBy(F.col("batch_id").desc())
-    return log.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1).drop("_n", "batch_id")
+    return None if log is None else newest_per_key(log, key)

@@ -5,38 +5,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetscope.functions.exprs import round_half_up
+from fleetscope.functions.exprs import nearest, round_half_up
 from fleetscope.streaming.common import batch_appender, latest_per_key, run_available
 
 KEY = ["dbid", "instance_number", "minute"]
+SAMPLE = ["dbid", "instance_number", "sample_id", "sample_time"]
 
 
-def minute_states(ash_stream: DataFrame, lateness: str = "6 hours") -> DataFrame:
-    """Running per-minute state of a session-sample stream.
+def sample_counts(ash_stream: DataFrame, lateness: str = "6 hours") -> DataFrame:
+    """Running counts of on-CPU, waiting and active sessions for every sample of a stream.
 
-    One streaming aggregation per instance and nearest minute (a 1-minute
-    window offset by 30 s, so its start plus 30 s is the nearest minute).
-    It keeps the distinct ``(sample, session, state)`` entries of the
-    minute, which drops re-sent copies and is small: the sessions active in
-    six samples. Windows older than the watermark are finalised and evicted.
+    Re-sent copies are dropped first, against the session rows of the last
+    ``lateness``, each a state entry of its own; the counts add three numbers
+    for each sample. So no state value grows with the number of sessions. State
+    older than the watermark goes.
     """
-    rows = ash_stream.withWatermark("sample_time", lateness)
-    win = F.window("sample_time", "1 minute", "1 minute", "30 seconds")
-    return rows.groupBy("dbid", "instance_number", win.alias("w")).agg(
-        F.collect_set(F.struct("sample_id", "session_id", "session_state")).alias("entries")
+    rows = ash_stream.withWatermark("sample_time", lateness).dropDuplicates([*SAMPLE, "session_id", "session_state"])
+    return rows.groupBy(*SAMPLE).agg(
+        F.count_if(F.col("session_state") == "ON CPU").alias("cpu"),
+        F.count_if(F.col("session_state") == "WAITING").alias("waiting"),
+        F.count(F.lit(1)).alias("active"),
     )
 
 
-def profile_from_states(states: DataFrame) -> DataFrame:
-    """Load-profile metrics of minute states (same rules as the batch job)."""
-    minute = (F.col("w.start") + F.make_dt_interval(secs=F.lit(30.0))).alias("minute")
-    entries = states.select("dbid", "instance_number", minute, F.explode("entries").alias("e"))
-    per_sample = entries.groupBy("dbid", "instance_number", "minute", "e.sample_id").agg(
-        F.count_if(F.col("e.session_state") == "ON CPU").alias("cpu"),
-        F.count_if(F.col("e.session_state") == "WAITING").alias("waiting"),
-        F.count(F.lit(1)).alias("active"),
-    )
-    agg = per_sample.groupBy(*KEY).agg(
+def profile_from_counts(counts: DataFrame) -> DataFrame:
+    """Load-profile metrics of samples (same rules as the batch job)."""
+    agg = counts.groupBy("dbid", "instance_number", nearest("sample_time", "minute").alias("minute")).agg(
         F.avg("cpu").alias("cpu"),
         F.avg("waiting").alias("waiting"),
         F.avg("active").alias("active"),
@@ -54,22 +48,17 @@ def profile_from_states(states: DataFrame) -> DataFrame:
 def stream_load_profile(
     ash_stream: DataFrame, sink: str, checkpoint: str, lateness: str = "6 hours", trigger: dict | None = None
 ):
-    """Start the stream: updated minutes of each micro-batch are appended,
-    tagged with the batch id, to a changelog at ``sink``; ``read_profile``
-    gives the current profile. Returns the running query."""
-    states = minute_states(ash_stream, lateness)
-    writer = (
-        states.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, bid: batch_appender(sink)(profile_from_states(df), bid))
-    )
-    writer = writer.trigger(**(trigger or {"availableNow": True}))
-    return writer.start()
+    """Start the stream: the counts of samples that a micro-batch changed are
+    appended, tagged with the batch id, to a changelog at ``sink``;
+    ``read_profile`` gives the current profile. Returns the running query."""
+    counts = sample_counts(ash_stream, lateness)
+    writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(batch_appender(sink))
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
 def read_profile(spark: SparkSession, sink: str) -> DataFrame:
-    """The current per-minute profile: the newest version of each minute."""
-    return latest_per_key(spark, sink, KEY)
+    """The current per-minute profile, from the newest counts of each sample."""
+    return profile_from_counts(latest_per_key(spark, sink, SAMPLE))
 
 
 def run_to_end(ash_stream: DataFrame, sink: str, checkpoint: str, lateness: str = "6 hours") -> DataFrame:

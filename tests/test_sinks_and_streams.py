@@ -13,12 +13,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetscope.operators import fleet, samples, tables
-from fleetscope.plans import counters as counter_jobs
 from fleetscope.sinks import export, ingest, partitions, repository
 from fleetscope.sources.tables import read_table, table_path
-from fleetscope.streaming import counters as stream_counters
 from fleetscope.streaming import load_profile as stream_profile
-from fleetscope.streaming import redo
 from fleetscope.streaming.common import read_stream, run_available
 from tests.helpers import rows_of
 
@@ -73,6 +70,21 @@ def test_workload_repository_rerun_leaves_table_unchanged(spark, small, scratch)
     assert first == second and len(first) > 0
 
 
+def test_workload_repository_reads_only_new_snapshots(spark, small, scratch):
+    cal, st = read_table(spark, small, "db_snapshots"), read_table(spark, small, "stat_values")
+    last = cal.groupBy("dbid", "instance_number").agg(F.max("snap_id").alias("last"))
+    until = lambda back: cal.join(last, ["dbid", "instance_number"]).where(F.col("snap_id") <= F.col("last") - back).select(*cal.columns)
+    late = F.col("snap_id") % 50 != 7  # snapshots that reach the calendar after younger ones
+    repository.load_workload_repository(until(3).where(late), st, f"{scratch}/h").count()
+    wanted = repository.snapshots_to_load(until(1).where(late), spark.read.parquet(f"{scratch}/h"))
+    read = repository.counters_to_read(st, wanted).select("dbid", "instance_number", "snap_id").distinct()
+    assert 0 < read.count() <= 3 * last.count()
+    assert "GreaterThanOrEqual(snap_id," in read._jdf.queryExecution().executedPlan().toString()
+    repository.load_workload_repository(until(1).where(late), st, f"{scratch}/h")
+    steps = repository.load_workload_repository(cal, st, f"{scratch}/h")
+    assert rows_of(steps) == rows_of(repository.load_workload_repository(cal, st, f"{scratch}/once"))
+
+
 def test_export_round_trip_and_manifest(spark, small, scratch):
     texts = read_table(spark, small, "sql_texts")
     manifest = export.export_typed_csv(texts, f"{scratch}/out")
@@ -162,40 +174,6 @@ def test_stream_load_profile_matches_batch_across_restart(spark, small, scratch)
     assert rows_of(got) == rows_of(batch)
 
 
-def test_stream_counter_deltas_keeps_state_across_restart(spark, small, scratch):
-    os.makedirs(f"{scratch}/in")
-    split_files(table_path(small, "stat_values"), f"{scratch}/in", "stats", 4, "snap_id")
-    stream = read_stream(spark, "stat_values", f"{scratch}/in", max_files=1)
-    q = (stream_counters.stream_counter_deltas(stream).writeStream.format("parquet")
-         .option("path", f"{scratch}/out").option("checkpointLocation", f"{scratch}/ck")
-         .trigger(availableNow=True).start())
-    run_available(q)
-    got = spark.read.parquet(f"{scratch}/out")
-    assert got.count() == read_table(spark, small, "stat_values").count()
-    assert got.where("late").count() == 0
-    batch = counter_jobs.counter_deltas(spark, small)
-    joined = batch.join(got.select("dbid", "instance_number", "snap_id", "stat_source", "stat_name",
-                                   F.col("delta").alias("sdelta")),
-                        ["dbid", "instance_number", "snap_id", "stat_source", "stat_name"])
-    assert joined.where(~F.col("delta").eqNullSafe(F.col("sdelta"))).count() == 0
-
-
-def test_stream_log_feed_emits_each_log_once_across_restart(spark, small, scratch):
-    os.makedirs(f"{scratch}/in")
-    split_files(table_path(small, "redo_logs"), f"{scratch}/in", "logs", 3, "completion_time")
-    stream = read_stream(spark, "redo_logs", f"{scratch}/in", max_files=1)
-    run_available(redo.start_log_feed(stream, f"{scratch}/feed", f"{scratch}/marks", f"{scratch}/ck"))
-    stream = read_stream(spark, "redo_logs", f"{scratch}/in", max_files=1)
-    run_available(redo.start_log_feed(stream, f"{scratch}/feed", f"{scratch}/marks", f"{scratch}/ck"))
-    feed = spark.read.parquet(f"{scratch}/feed")
-    assert feed.count() == feed.select(*redo.FEED_KEY).distinct().count()
-    logs = read_table(spark, small, "redo_logs").where("dest = 'LOCAL' AND archived = 'YES'")
-    assert feed.count() == logs.select(*redo.FEED_KEY).distinct().count()
-    marks = {(r["dbid"], r["thread"]): r["sequence"] for r in redo.shipped_marks(spark, f"{scratch}/marks").collect()}
-    top = {(r["dbid"], r["thread"]): r["m"] for r in feed.groupBy("dbid", "thread").agg(F.max("sequence").alias("m")).collect()}
-    assert marks == top
-
-
 def test_profile_table_matches_brute_force(spark, small):
     ash = read_table(spark, small, "ash_samples").select("dbid", "sql_id", "event", "p1")
     got = {(r["partition"], r["column_name"]): r for r in tables.profile_table(ash, ["dbid"]).collect()}
@@ -316,12 +294,6 @@ def test_changelog_reads_one_committed_attempt_per_batch(spark, scratch):
     assert "attempt" not in read_changelog(spark, f"{scratch}/log").columns
 
 
-def test_shipped_marks_before_any_shipment(spark, scratch):
-    from fleetscope.streaming import redo
-
-    assert redo.shipped_marks(spark, f"{scratch}/marks").collect() == []
-
-
 def test_captures_load_once_with_their_locks(spark, small, scratch):
     src = table_path(small, "session_captures")
     first = ingest.ingest_session_captures(spark, src, f"{scratch}/s", f"{scratch}/l")

@@ -10,12 +10,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetscope.functions.exprs import round_half_up, top_n
 
 P = ["dbid", "instance_number", "captured_at"]
+CURSOR = ["dbid", "sql_id", "sql_child_number"]
 MB = float(2**20)
 
 
@@ -87,34 +88,59 @@ def workarea_pass_mix_from_counters(stats: DataFrame) -> DataFrame:
     ])
 
 
-def active_workareas(workareas: DataFrame) -> DataFrame:
-    """Running work areas with expected, actual, peak and temp sizes in KB.
+def active_workareas(monitor: DataFrame, workareas: DataFrame, ash: DataFrame) -> DataFrame:
+    """Work areas of monitored executions: session, expected and used memory, and temporary space, in KB.
 
-    Session 65535 marks a work area with no session and becomes NULL.
+    What was expected comes from the newest capture of the statement's plan step.
+    The session is the lowest one sampled in the execution; 65535 stands for an
+    unknown one. Both are reduced to a row per step or execution before the join.
     """
-    def kb(c: str):
-        return F.floor(F.col(c) / 1024).cast("long")
+    kb = lambda c: F.floor(F.col(c) / 1024).cast("long")
+    execution = ["dbid", "sql_id", "sql_exec_start", "sql_exec_id"]
+    used = monitor.where(F.col("workarea_mem").isNotNull()).select(
+        *execution, "plan_line_id", kb("workarea_mem").alias("used_kb"), kb("workarea_tempseg").alias("temp_kb")
+    ).distinct()
+    newest = F.max(F.struct("captured_at", -F.col("instance_number"), -F.col("sql_child_number"), "operation_type", kb("estimated_optimal_size").alias("expected_kb")))
+    expected = workareas.groupBy("dbid", "sql_id", F.col("operation_id").alias("plan_line_id")).agg(newest.alias("w"))
+    sids = ash.where(F.col("sql_exec_id").isNotNull() & (F.col("session_id") != 65535)).groupBy(*execution).agg(F.min("session_id").alias("sid"))
+    return (
+        used.join(expected, ["dbid", "sql_id", "plan_line_id"], "left")
+        .join(sids, execution, "left")
+        .select(*execution, "plan_line_id", "sid", "w.operation_type", "w.expected_kb", "used_kb", "temp_kb")
+    )
 
-    return workareas.select(
-        *P,
-        F.when(F.col("sid") != 65535, F.col("sid")).alias("sid"),
-        "operation_type",
-        kb("expected_size").alias("expected_kb"),
-        kb("actual_mem_used").alias("actual_kb"),
-        kb("max_mem_used").alias("max_kb"),
-        F.col("number_passes").alias("passes"),
-        kb("tempseg_size").alias("temp_kb"),
+
+def plan_steps(plan_texts: DataFrame) -> DataFrame:
+    """The steps of printed plans: line number in the plan, operation and object.
+
+    A step is a table row whose first cell is a number, marked with ``*`` if it
+    has predicates. Where a plan prints a number twice, the first one counts.
+    """
+    cells = F.split("text", r"\|")
+    cell = lambda i: F.nullif(F.trim(F.try_element_at(cells, F.lit(i))), F.lit(""))
+    step = F.regexp_extract("text", r"^\|[ *]*([0-9]+) *\|", 1)
+    rows = plan_texts.where(F.col("text").rlike(r"^\|[ *]*[0-9]+ *\|")).select(
+        *CURSOR, "line_no", step.cast("long").alias("plan_line_id"), cell(3).alias("operation"), cell(4).alias("object_name")
     )
+    first = F.min(F.struct("line_no", "operation", "object_name")).alias("f")
+    return rows.groupBy(*CURSOR, "plan_line_id").agg(first).select(*CURSOR, "plan_line_id", "f.operation", "f.object_name")
+
 
+def plan_workareas(plan_texts: DataFrame, workareas: DataFrame) -> DataFrame:
+    """Plan steps with the memory their work areas need and their ``optimal/onepass/multipass`` runs.
 
-def plan_workareas(plan_lines: DataFrame, workareas: DataFrame) -> DataFrame:
-    """Plan steps with their work-area sizes and ``optimal/onepass/multipass`` counts."""
-    wa = workareas.select(
-        *P, "address", "hash_value", F.col("operation_id").alias("id"),
-        "estimated_optimal_size", "estimated_onepass_size", "last_memory_used",
-        F.concat_ws("/", "optimal_executions", "onepass_executions", "multipasses_executions").alias("o_1_m"),
+    Work areas come from the newest capture of each cursor. Steps without one stay.
+    """
+    kb = lambda c: F.floor(F.col(c) / 1024).cast("long")
+    runs = F.concat("optimal_executions", F.lit("/"), "onepass_executions", F.lit("/"), "multipasses_executions")
+    order = F.struct(F.col("captured_at"), -F.col("instance_number"))
+    newest = Window.partitionBy(*CURSOR)
+    areas = workareas.withColumn("_at", order).withColumn("_newest", F.max("_at").over(newest)).where("_at = _newest")
+    areas = areas.select(
+        *CURSOR, F.col("operation_id").alias("plan_line_id"), kb("estimated_optimal_size").alias("optimal_kb"),
+        kb("estimated_onepass_size").alias("onepass_kb"), runs.alias("passes"),
     )
-    return plan_lines.join(wa, [*P, "address", "hash_value", "id"], "left")
+    return plan_steps(plan_texts).join(areas, [*CURSOR, "plan_line_id"], "left")
 
 
 def top_workareas(workareas: DataFrame, n: int = 10) -> DataFrame:
@@ -159,16 +185,18 @@ def cached_objects(object_cache: DataFrame) -> DataFrame:
     )
 
 
-def process_memory(processes: DataFrame) -> DataFrame:
-    """Used, allocated, freeable and peak private memory per process, in MB."""
-    def mb(c: str):
-        return round_half_up(F.col(c) / MB, 0).cast("long")
+def process_memory(sessions: DataFrame) -> DataFrame:
+    """Private memory in bytes of each server process and capture: used, allocated, free to give back, and peak.
 
-    return processes.select(
-        *P, "pid", "program",
-        mb("pga_used_mem").alias("used_mb"), mb("pga_alloc_mem").alias("alloc_mb"),
-        mb("pga_freeable_mem").alias("freeable_mb"), mb("pga_max_mem").alias("max_mb"),
+    ``sessions`` are captured sessions with the address and memory of the process
+    that serves them. A process may serve several; its memory then counts once.
+    """
+    measures = ["pga_used_mem", "pga_alloc_mem", "pga_max_mem"]
+    found = sessions.groupBy(*P, F.col("paddr").alias("addr")).agg(
+        F.min(F.struct("sid", "program")).alias("s"), *(F.max(c).alias(c) for c in measures), F.count_distinct("sid").alias("sessions")
     )
+    free = (F.col("pga_alloc_mem") - F.col("pga_used_mem")).alias("pga_freeable_mem")
+    return found.select(*P, "addr", "s.program", "pga_used_mem", "pga_alloc_mem", free, "pga_max_mem", "sessions")
 
 
 def dictionary_hit_ratio(rowcache: DataFrame) -> DataFrame:

@@ -17,11 +17,14 @@ from fleetscope.operators import tables as ops
 from fleetscope.operators.counters import calendar
 from fleetscope.plans.common import observed_end, table
 from fleetscope.session import configure, run_folder
-from fleetscope.sinks import export, ingest, partitions, repository
+from fleetscope.sinks import export, ingest, partitions, profiles, repository
 from fleetscope.sources.schemas import KEYS, SCHEMAS
-from fleetscope.sources.tables import table_path
+from fleetscope.sources import tables as source_tables
+from fleetscope.sources.tables import database_names, table_path
 
 ASH_KEY = KEYS["ash_samples"]
+#: Buckets of a day of samples; choose so many that one fits an executor's memory.
+SAMPLE_BUCKETS = 8
 
 
 def run_database(spark: SparkSession, job: str) -> str:
@@ -131,7 +134,7 @@ def publish_day_partition(spark: SparkSession, root: str) -> DataFrame:
     # ids are partition folders, whose types would be guessed otherwise
     clean = spark.read.parquet(f"{out}/clean").withColumn("dbid", F.col("dbid").cast("long"))
     cols = [c for c in table(spark, root, "ash_samples").columns]
-    clean.select(*cols, "day").write.partitionBy("day").format("parquet").saveAsTable(target)
+    partitions.create_day_table(clean.select(*cols, "day"), target, ASH_KEY, SAMPLE_BUCKETS)
     day = (observed_end(spark, root) - dt.timedelta(days=1)).date()
     rebuilt = clean.where(F.col("day") == F.lit(day)).select(*cols)
     published = partitions.publish_day_partition(
@@ -140,6 +143,26 @@ def publish_day_partition(spark: SparkSession, root: str) -> DataFrame:
     return published.select("dbid", "instance_number", "sample_id", "session_id", "sample_time")
 
 
+def for_target(spark: SparkSession, root: str) -> DataFrame:
+    """Samples of the databases whose name ends in "tst", from the history stored by database."""
+    out = run_folder(spark, "for_target")
+    ingest.ingest_session_samples(spark, table_path(root, "ash_samples"), f"{out}/samples", f"{out}/rejects")
+    database_names(table(spark, root, "db_snapshots")).coalesce(1).write.parquet(f"{out}/names")
+    history = spark.read.schema(SCHEMAS["ash_samples"]).parquet(f"{out}/samples")
+    chosen = source_tables.for_target(history, spark.read.parquet(f"{out}/names"), "%tst")
+    return chosen.select(*ASH_KEY, "sample_time", "session_state", "event", "sql_id")
+
+
+def incremental_table_profile(spark: SparkSession, root: str) -> DataFrame:
+    """The column profile of the session samples, after the newest day is added to all earlier ones."""
+    out = run_folder(spark, "incremental_table_profile")
+    samples = table(spark, root, "ash_samples")
+    newest = samples.agg(F.to_date(F.max("sample_time"))).first()[0]
+    for days in () if newest is None else (F.col("sample_time") < F.lit(newest), F.col("sample_time") >= F.lit(newest)):
+        profiles.add_days(samples.where(days), "sample_time", f"{out}/profiles")
+    return profiles.read_profile(spark, f"{out}/profiles")
+
+
 # Reference SQL (DuckDB) for the jobs above.
 AS_OF_SQL = "(SELECT max(end_interval_time) FROM db_snapshots)"
 AS_OF_DAY_SQL = f"CAST({AS_OF_SQL} AT TIME ZONE 'UTC' AS DATE)"
@@ -257,3 +280,8 @@ WHERE dbid IS NOT NULL AND instance_number IS NOT NULL AND sample_id IS NOT NULL
   AND session_state IN ('ON CPU', 'WAITING') AND NOT (session_state = 'ON CPU' AND event IS NOT NULL)
   AND CAST(sample_time AT TIME ZONE 'UTC' AS DATE) = {AS_OF_DAY_SQL} - 1
 """
+
+FOR_TARGET_SQL = f"""
+SELECT dbid, instance_number, sample_id, session_id, sample_time, session_state, event, sql_id
+FROM ({INGEST_SESSION_SAMPLES_SQL}) WHERE dbid IN (SELECT dbid FROM db_snapshots WHERE lower(db_name) LIKE '%tst')
+"""

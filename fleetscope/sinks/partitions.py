@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.operators.tables import expire_partitions, profile_table
@@ -21,14 +21,39 @@ def _quote(name: str) -> str:
     return ".".join(f"`{p}`" for p in name.split("."))
 
 
-def stage_day(rows: DataFrame, staging: str, day: dt.date, ts_col: str, key: Sequence[str]) -> DataFrame:
+def _in_buckets(rows: DataFrame, key: Sequence[str], buckets: int | None) -> DataFrameWriter:
+    """A writer that deals rows to buckets by their key, one file a bucket and partition."""
+    if not buckets:
+        return rows.write.format("parquet")
+    return rows.repartition(buckets, *key).write.format("parquet").bucketBy(buckets, *key).sortBy(*key)
+
+
+def create_day_table(rows: DataFrame, table: str, key: Sequence[str], buckets: int | None = None) -> None:
+    """A new catalog table of ``rows`` with a partition for each ``day``.
+
+    With ``buckets``, every day is dealt to as many buckets by ``key``. Joins and
+    groupings on the key then need no shuffle, also with other tables that have
+    the same buckets.
+    """
+    _in_buckets(rows, key, buckets).mode("errorifexists").partitionBy("day").saveAsTable(table)
+
+
+def stage_day(
+    rows: DataFrame, staging: str, day: dt.date, ts_col: str, key: Sequence[str], buckets: int | None = None
+) -> DataFrame:
     """Write one day's rows to a new staging table; an existing table of
     that name is an error, so no one else's data is replaced."""
     day_rows = rows.where(F.to_date(ts_col) == F.lit(day))
-    day_rows.write.mode("errorifexists").format("parquet").saveAsTable(staging)
+    _in_buckets(day_rows, key, buckets).mode("errorifexists").saveAsTable(staging)
     return rows.sparkSession.table(staging)
 
 
+def bucket_count(spark: SparkSession, table: str) -> int | None:
+    """How many buckets the partitions of a catalog table have, or None."""
+    facts = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE EXTENDED {_quote(table)}").collect()}
+    return int(facts["Num Buckets"]) if "Num Buckets" in facts else None
+
+
 def check_staging(staging: DataFrame, day: dt.date, ts_col: str, key: Sequence[str]) -> None:
     """Fail unless every staged row falls on ``day`` and keys are unique."""
     stats = staging.agg(
@@ -65,14 +90,15 @@ def publish_day_partition(
     """Rebuild one day of ``target`` from ``rows`` through a staging table.
 
     Steps: write a new staging table (its name must be unused); check day bounds and key uniqueness (a failure
-    leaves the target unchanged); replace exactly the day's partition;
+    leaves the target unchanged); replace exactly the day's partition, which
+    keeps the target's buckets;
     profile the new partition and refresh its statistics. A dry run writes
     nothing and returns the rows that would be published.
     """
     spark = rows.sparkSession
     if dry_run:
         return rows.where(F.to_date(ts_col) == F.lit(day))
-    staged = stage_day(rows, staging, day, ts_col, key)
+    staged = stage_day(rows, staging, day, ts_col, key, bucket_count(spark, target))
     check_staging(staged, day, ts_col, key)
     columns = [c for c in spark.table(target).columns if c != "day"]
     publish_day(spark, staging, target, day, columns)

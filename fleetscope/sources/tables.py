@@ -8,8 +8,6 @@ same schema so operators never know where rows came from.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -77,15 +75,17 @@ def read_telemetry(
     return _conform(df, name)
 
 
-def for_target(df: DataFrame, targets: DataFrame, name: str | Iterable[str]) -> DataFrame:
-    """Keep the rows of the databases named in ``targets``.
+def database_names(snapshots: DataFrame) -> DataFrame:
+    """Every name that each database has had in the snapshot calendar, in lower case."""
+    return snapshots.select("dbid", F.lower("db_name").alias("db_name")).distinct()
+
+
+def for_target(history: DataFrame, names: DataFrame, pattern: str) -> DataFrame:
+    """Keep the rows of the databases that have a name like ``pattern`` (SQL LIKE, in lower case).
 
-    ``targets`` maps ``target_name`` to ``new_dbid`` (a warehouse's mapping of
-    source names to ids). Names compare case-insensitively. The mapping has
-    one row per database, so the semi join is broadcast by the planner when
-    small; it is never forced.
+    ``names`` comes from ``database_names``. Where ``history`` is stored by
+    database, write ``names`` to a table of its own first: it has a few rows a
+    database, so Spark sends the chosen ones to the scan while the query runs,
+    and the folders of other databases are not opened.
     """
-    names = [name] if isinstance(name, str) else list(name)
-    wanted = targets.where(F.lower("target_name").isin([n.lower() for n in names]))
-    wanted = wanted.select(F.col("new_dbid").alias("dbid")).distinct()
-    return df.join(wanted, "dbid", "left_semi")
+    return history.join(names.where(F.col("db_name").like(pattern)).select("dbid"), "dbid", "left_semi")

@@ -31,13 +31,34 @@ def test_workarea_histogram_and_pass_mix(spark):
     assert empty["optimal_pct"] == 0.0
 
 
-def test_active_workareas_masks_session(spark):
-    df = spark.createDataFrame(
-        [(1, 1, T, 65535, "SORT", 4096, 2048, 8192, 0, None)],
-        f"{P}, sid long, operation_type string, expected_size long, actual_mem_used long, max_mem_used long, number_passes long, tempseg_size long",
+def test_active_workareas(spark):
+    early = T - dt.timedelta(days=1)
+    line = "dbid long, sql_id string, sql_exec_start timestamp, sql_exec_id long"
+    monitor = spark.createDataFrame(
+        [(1, "q", T, 7, 3, 4100, None), (1, "q", T, 7, 3, 4100, None), (1, "q", T, 7, 4, 9000, 2048), (1, "q", T, 7, 5, None, None), (1, "r", T, 7, 3, 1024, 0)],
+        f"{line}, plan_line_id long, workarea_mem long, workarea_tempseg long",
+    )
+    areas = spark.createDataFrame(
+        [(1, 1, early, "q", 0, 3, "OLD", 1), (1, 2, T, "q", 0, 3, "HASH", 1), (1, 1, T, "q", 1, 3, "SORT", 1), (1, 1, T, "q", 0, 3, "HASH-JOIN", 8191)],
+        f"{P}, sql_id string, sql_child_number long, operation_id long, operation_type string, estimated_optimal_size long",
     )
-    r = memory.active_workareas(df).first()
-    assert r["sid"] is None and (r["expected_kb"], r["actual_kb"], r["max_kb"]) == (4, 2, 8)
+    ash = spark.createDataFrame([(1, "q", T, 7, 65535), (1, "q", T, 7, 70_000), (1, "r", T, 7, 65535), (1, "q", T, 8, 1)], f"{line}, session_id long")
+    got = {tuple(r)[1:] for r in memory.active_workareas(monitor, areas, ash).drop("sql_exec_start", "sql_exec_id").collect()}
+    assert got == {("q", 3, 70_000, "HASH-JOIN", 7, 4, None), ("q", 4, 70_000, None, None, 8, 2), ("r", 3, None, None, None, 1, 0)}
+
+
+def test_plan_workareas(spark):
+    """A made-up printed plan that prints one step twice."""
+    plan = ["Plan hash value: 5", "| Id | Operation | Name |", "|  0 | SELECT STATEMENT |  |", "|* 1 |  HASH JOIN | |", "|* 2 | SORT | T1 |", "| 2 | AGAIN | T2 |", None, "1 - access"]
+    texts = spark.createDataFrame([(1, "q", 0, i, t) for i, t in enumerate(plan)], "dbid long, sql_id string, sql_child_number long, line_no long, text string")
+    early = T - dt.timedelta(days=1)
+    areas = spark.createDataFrame(
+        [(1, 1, early, "q", 0, 2, 1024, 1024, 1, 1, 1), (1, 2, T, "q", 0, 1, 9999, 1, 9, 9, 9), (1, 1, T, "q", 0, 1, 2047, 1024, 20, 4, 0), (1, 1, T, "q", 0, 9, 1, 1, 1, 1, 1)],
+        f"{P}, sql_id string, sql_child_number long, operation_id long, estimated_optimal_size long, estimated_onepass_size long, "
+        "optimal_executions long, onepass_executions long, multipasses_executions long",
+    )
+    got = [tuple(r)[3:] for r in memory.plan_workareas(texts, areas).orderBy("plan_line_id").collect()]
+    assert got == [(0, "SELECT STATEMENT", None, None, None, None), (1, "HASH JOIN", None, 1, 1, "20/4/0"), (2, "SORT", "T1", None, None, None)]
 
 
 def test_dictionary_hit_ratio_zero_gets(spark):
@@ -72,10 +93,12 @@ def test_sql_source_objects(spark):
 
 
 def test_process_memory_and_counter_pass_mix(spark):
-    procs = spark.createDataFrame([(1, 1, T, 7, "ora_p000", 2**20, 3 * 2**20, 2**20, 4 * 2**20)],
-                                  f"{P}, pid long, program string, pga_used_mem long, pga_alloc_mem long, pga_freeable_mem long, pga_max_mem long")
-    r = memory.process_memory(procs).first()
-    assert (r["used_mb"], r["alloc_mb"], r["freeable_mb"], r["max_mb"]) == (1, 3, 1, 4)
+    sessions = spark.createDataFrame(
+        [(1, 1, T, 9, "AA", "late", 5, 30, 40), (1, 1, T, 7, "AA", "ora_p000", 10, 30, 40), (1, 1, T, 8, "BB", None, 1, 2, 3)],
+        f"{P}, sid long, paddr string, program string, pga_used_mem long, pga_alloc_mem long, pga_max_mem long",
+    )
+    got = {tuple(r)[3:] for r in memory.process_memory(sessions).collect()}
+    assert got == {("AA", "ora_p000", 10, 30, 20, 40, 2), ("BB", None, 1, 2, 1, 3, 1)}
     stats = spark.createDataFrame(
         [(1, 1, T, "workarea executions - optimal", 90.0), (1, 1, T, "workarea executions - onepass", 10.0)],
         f"{P}, name string, value double",

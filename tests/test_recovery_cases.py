@@ -108,7 +108,7 @@ def test_fleet_health_agrees_with_its_parts(spark, small):
 
 
 def test_read_telemetry_csv_and_target_filter(spark, scratch):
-    from fleetscope.sources.tables import for_target, read_telemetry
+    from fleetscope.sources.tables import database_names, for_target, read_telemetry
     from fleetscope.operators.tables import number_series
 
     # Made-up calendar rows written as CSV with an empty-string name.
@@ -119,6 +119,5 @@ def test_read_telemetry_csv_and_target_filter(spark, scratch):
         f.write("2,1,6,PROD,2026-03-01 00:00:00,2026-03-01 01:00:00,2026-02-01 00:00:00\n")
     cal = read_telemetry(spark, "db_snapshots", path, "csv")
     assert [r["db_name"] for r in cal.orderBy("dbid").collect()] == [None, "PROD"]
-    targets = spark.createDataFrame([("Prod", 2), ("test", 1)], "target_name string, new_dbid long")
-    assert [r["dbid"] for r in for_target(cal, targets, "PROD").collect()] == [2]
+    assert [r["dbid"] for r in for_target(cal, database_names(cal), "pro%").collect()] == [2]
     assert [r["n"] for r in number_series(spark, 3).collect()] == [1, 2, 3]

@@ -100,11 +100,11 @@ class Group:
         return np.sort(own >> np.uint64(32 - bits))
 
 
-def _groups(batches: Iterator[pa.RecordBatch], text_at: int, salt_at: int) -> Iterator[Group]:
+def _groups(batches: Iterator[pa.RecordBatch], text_at: int, salt_at: int, grams_each: int) -> Iterator[Group]:
     """The rows of a task in groups.
 
     A group ends with the text that brings the n-grams so far to a multiple of
-    ``GROUP_GRAMS``. So groups depend on the texts alone, not on how rows are batched.
+    ``grams_each``. So groups depend on the texts alone, not on how rows are batched.
     """
     held, salts, rows, size, so_far, now = [], [], [], 0, 0, 0
 
@@ -117,7 +117,7 @@ def _groups(batches: Iterator[pa.RecordBatch], text_at: int, salt_at: int) -> It
         for block in blocks(batch.column(text_at)):
             words, pairs, text = _grams(block, own[block.first : block.first + len(block)])
             grams = 2 * np.bincount(text, minlength=len(block))
-            numbers = (so_far + np.cumsum(grams) - grams) // GROUP_GRAMS
+            numbers = (so_far + np.cumsum(grams) - grams) // grams_each
             so_far += int(grams.sum())
             cuts = [0, *(np.flatnonzero(np.diff(numbers)) + 1), len(block)]
             for first, end in zip(cuts, cuts[1:]):
@@ -135,12 +135,12 @@ def _groups(batches: Iterator[pa.RecordBatch], text_at: int, salt_at: int) -> It
     return_memory()
 
 
-def _asker(bits: int):
+def _asker(bits: int, grams_each: int):
     """Counts of n-grams, summed over each group and cut into the parts of the model."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId()
-        for group in _groups(batches, 0, 1):
+        for group in _groups(batches, 0, 1, grams_each):
             grams = group.grams(bits)
             first = np.flatnonzero(np.concatenate([[True], grams[1:] != grams[:-1]])[: len(grams)])
             counts, grams = np.diff(np.append(first, len(grams))), grams[first]
@@ -228,10 +228,11 @@ def _entropies(group: Group, bits: int, answers: np.ndarray) -> np.ndarray:
     return np.bincount(text, -np.log(chance), len(salts)) / np.maximum(sizes, 1)
 
 
-def add_word_entropy(docs: DataFrame, language: Column, column: str = "word_entropy") -> DataFrame:
+def add_word_entropy(docs: DataFrame, language: Column, column: str = "word_entropy", grams_each: int = GROUP_GRAMS) -> DataFrame:
     """Add how badly the other texts of its ``language`` foretell the words of each text, as a mean over its words.
 
-    Null texts and texts without words get 0. The answers of the model are stored in the
+    Null texts and texts without words get 0. Texts are scored in groups of about
+    ``grams_each`` n-grams, which bounds a task's memory. The answers of the model are stored in the
     shared folder. ``docs`` must have the same partitions whenever it is computed, as a
     scan of files has; write or checkpoint anything else first.
     """
@@ -240,7 +241,7 @@ def add_word_entropy(docs: DataFrame, language: Column, column: str = "word_entr
     salted = docs.drop(column).withColumn("_salt", F.xxhash64(language))
     size = salted.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = min(max(size // 3 // PART_GRAMS, 1).bit_length(), 24)
-    asked = salted.select("text", "_salt").mapInArrow(_asker(bits), ASKED)
+    asked = salted.select("text", "_salt").mapInArrow(_asker(bits, grams_each), ASKED)
     answered = asked.groupBy("part").applyInArrow(_answer, ANSWERED)
     answered.repartition("task").write.partitionBy("task").parquet(folder)
     names = docs.drop(column).columns
@@ -248,7 +249,7 @@ def add_word_entropy(docs: DataFrame, language: Column, column: str = "word_entr
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         answers = Answers(folder, TaskContext.get().partitionId())
-        for group in _groups(batches, at, len(names)):
+        for group in _groups(batches, at, len(names), grams_each):
             entropies, first = _entropies(group, bits, answers.of(group.number)), 0
             for rows in group.rows:
                 own = pa.array(entropies[first : first + len(rows)])

@@ -33,14 +33,13 @@ def expected(rows: list[tuple[str | None, str]]) -> list[float]:
 
 
 @pytest.mark.parametrize("size", [word_model.GROUP_GRAMS, 100])
-def test_word_entropy_matches_plain_counts(spark, scratch, monkeypatch, size):
+def test_word_entropy_matches_plain_counts(spark, scratch, size):
     """Few different words; small groups, so that each task has many of them."""
-    monkeypatch.setattr(word_model, "GROUP_GRAMS", size)
     rng = random.Random(6)
     rows = [(" ".join(rng.choices(["a", "bb", "ccc", "dd", "e5", "ö"], k=rng.randint(0, 60))), rng.choice(["x", "y"])) for _ in range(150)]
     rows += [(None, "x"), ("", "y"), ("alone", "z"), (" ".join(rng.choices("abc", k=900)), "x")]
     docs = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id long, text string, lang string")
     docs.repartition(3).write.parquet(f"{scratch}/docs")
     docs = spark.read.parquet(f"{scratch}/docs")
-    found = word_model.add_word_entropy(docs, F.col("lang")).orderBy("doc_id").collect()
+    found = word_model.add_word_entropy(docs, F.col("lang"), grams_each=size).orderBy("doc_id").collect()
     assert [r["word_entropy"] for r in found] == pytest.approx(expected(rows))

@@ -3,11 +3,11 @@
 Each distinct text gets several labels, each made of equally many minimal hashes (MinHash
 banding). Their number is the largest at which a pair at the threshold still shares a label
 with the target probability. Texts that share one are then compared exactly, and those with
-a Jaccard similarity of ``threshold`` or more are linked.
+a Jaccard similarity of ``percent`` per cent or more are linked.
 
-Comparisons happen in blocks of texts within a group of candidates. A block returns only
-counts and a few links that hold its classes together, never all pairs, and equal texts are
-compared once.
+Comparisons happen in blocks of bounded size within a group of candidates. A block returns
+only counts and a few links that hold its classes together, never all pairs, and equal texts
+are compared once.
 
 Words are runs of letters, digits and non-ASCII characters, without case. A text of fewer than
 five words is one run; null texts and texts without words are alike to nothing, each in a
@@ -16,21 +16,18 @@ class of its own, but equal ones share a class. Rows may share a ``doc_id``.
 
 from __future__ import annotations
 
-from itertools import count
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fleetscope.llm.links import compared, connected, distinct_by_text
 from fleetscope.llm.text import LOWER, WORD_BYTES, Block, Runs, blocks, byte_runs, mix
 from fleetscope.session import run_folder
 
 SHINGLE = 5
 TREES, LONGEST = 24, 8
-#: Texts that one task compares with each other.
-BLOCK_TEXTS = 1000
 
 
 def prefix_length(trees: int, longest: int, threshold: float, recall: float) -> int:
@@ -74,142 +71,64 @@ def _labels(length: int):
     return labels
 
 
-def connected(links: DataFrame, name: str) -> DataFrame:
-    """``node`` and ``root``, the smallest node it is connected with, for all linked nodes.
-
-    ``links`` has two columns of longs. In turn, every node tells its larger and its smaller
-    neighbours of the smallest one, until nothing changes. Each turn is written to the
-    shared folder, so a lost executor costs one turn at most.
-    """
-    spark, folder = links.sparkSession, run_folder(links.sparkSession, name)
-    a, b = links.columns
-    edges, before = links.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("root")).where("node <> root").distinct(), None
-    for turn in count():
-        both = edges.unionByName(edges.select(F.col("root").alias("node"), F.col("node").alias("root")))
-        least = both.groupBy("node").agg(F.min("root").alias("m")).select("node", F.least("node", "m").alias("m"))
-        large = both.join(least, "node").where("root > node").select(F.col("root").alias("node"), F.col("m").alias("root")).distinct()
-        small = large.groupBy("node").agg(F.min("root").alias("m"))
-        told = large.join(small, "node").select(F.when(F.col("root") == F.col("m"), F.col("node")).otherwise(F.col("root")).alias("node"), F.col("m").alias("root"))
-        told.where("node <> root").distinct().write.parquet(f"{folder}/{turn}")
-        edges = spark.read.parquet(f"{folder}/{turn}")
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("node", "root").cast("decimal(38,0)"))).first()
-        if now == before:
-            return edges
-        before = now
-
-
-COMPARED = "node long, links long, root long"
-
-
-def _comparer(threshold: float):
-    """Links within a group of texts: for each text their number and the first text that it is joined with."""
-
-    def compare(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([("group", "ascending"), ("node", "ascending")])
-        nodes, groups, sides = (rows[c].to_numpy() for c in ("node", "group", "side"))
-        cross, hashes, sizes = bool(rows["cross"][0].as_py()), [], []
-        for block in blocks(rows["text"]):
-            shingles, ends = _shingles(block)
-            for a, b in zip(ends[:-1], ends[1:]):
-                hashes.append(np.unique(shingles[a:b]))
-                sizes.append(len(hashes[-1]))
-        sizes, links, root = np.array(sizes), np.zeros(len(nodes), dtype=np.int64), nodes.copy()
-        bounds = np.flatnonzero(np.concatenate([[True], groups[1:] != groups[:-1], [True]]))
-        for low, high in zip(bounds[:-1], bounds[1:]):
-            size = sizes[low:high]
-            _, column = np.unique(np.concatenate(hashes[low:high]), return_inverse=True)
-            row = np.repeat(np.arange(high - low), size)
-            shared = np.bincount(column)[column] > 1
-            row, column = row[shared], np.unique(column[shared], return_inverse=True)[1]
-            order = np.argsort(column, kind="stable")
-            row, column = row[order], column[order]
-            common = np.zeros((high - low, high - low), dtype=np.float32)
-            for start in range(0, int(column[-1]) + 1 if len(column) else 0, 2048):
-                part = slice(*np.searchsorted(column, [start, start + 2048]))
-                held = np.zeros((high - low, 2048), dtype=np.float32)
-                held[row[part], column[part] - start] = 1
-                common += held @ held.T
-            alike = common >= threshold * (size[:, None] + size[None, :] - common) - 1e-3
-            np.fill_diagonal(alike, False)
-            if cross:
-                alike &= sides[low:high, None] != sides[None, low:high]
-            links[low:high] = alike.sum(axis=1)
-            own = np.arange(high - low)
-            while True:  # the smallest number reached over links; a few steps for most groups
-                near = np.minimum(own, np.where(alike, own[None, :], high - low).min(axis=1, initial=high - low))
-                near = near[near]
-                if (near == own).all():
-                    break
-                own = near
-            root[low:high] = nodes[low:high][own]
-        return pa.table({"node": nodes, "links": links, "root": root})
-
-    return compare
+@F.arrow_udf(T.ArrayType(T.LongType()))
+def _sets(texts: pa.Array) -> pa.Array:
+    """The word runs of each text as hashes, each once."""
+    found, sizes = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
+    for block in blocks(texts):
+        shingles, ends = distinct_by_text(*_shingles(block))
+        found.append(shingles)
+        sizes.append(np.diff(ends))
+    return pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(sizes)), pa.int32()), pa.array(np.concatenate(found).view(np.int64)))
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
     return docs.withColumn("_copy", F.md5(F.coalesce("text", F.lit(""))))
 
 
-def _classes(docs: DataFrame, threshold: float, recall: float) -> DataFrame:
+def _classes(docs: DataFrame, percent: int, recall: float) -> DataFrame:
     """For every distinct text its hash, smallest ``doc_id``, number of links and class."""
-    spark = docs.sparkSession
-    folder = run_folder(spark, "near-duplicates")
-    length = prefix_length(TREES, LONGEST, threshold, recall)
-    keyed = _keyed(docs).select("doc_id", F.col("_copy").alias("copy"), "text")
-    keyed.select("copy", "doc_id", _labels(length)("text").alias("labels")).groupBy("copy").agg(
-        F.min("doc_id").alias("doc_id"), F.first("labels").alias("labels")
-    ).withColumn("node", F.monotonically_increasing_id()).write.parquet(f"{folder}/texts")
-    texts = spark.read.parquet(f"{folder}/texts")
+    spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "near-duplicates")
+
+    def stored(frame: DataFrame, name: str) -> DataFrame:
+        frame.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    row = F.struct(F.xxhash64("doc_id", "text").alias("a"), F.hash("text", "doc_id").alias("b"))  # one row of each text is compared
+    labels = _labels(prefix_length(TREES, LONGEST, percent / 100, recall))
+    keyed = _keyed(docs).select(F.col("_copy").alias("copy"), "doc_id", row.alias("row"), labels("text").alias("labels"))
+    texts = keyed.groupBy("copy").agg(F.min("doc_id").alias("doc_id"), F.min("row").alias("row"), F.first("labels").alias("labels"))
+    texts = stored(texts.withColumn("node", F.monotonically_increasing_id()), "texts")
 
     met = texts.select("node", F.posexplode("labels").alias("tree", "label"))
-    hubs = met.groupBy("tree", "label").agg(F.min("node").alias("hub"), F.count("*").alias("n")).where("n > 1")
+    hubs = stored(met.groupBy("tree", "label").agg(F.min("node").alias("hub"), F.count("*").alias("n")).where("n > 1"), "hubs")
     candidates = connected(met.join(hubs, ["tree", "label"]).select("node", "hub"), "candidates")
-    grouped = candidates.unionByName(candidates.select(F.col("root").alias("node"), "root").distinct())
-
-    sizes = grouped.groupBy("root").agg(F.ceil(F.count("*") / BLOCK_TEXTS).alias("n_blocks"))
-    parts = F.greatest(F.lit(1), F.ceil(F.lit(grouped.count()) * 2 / BLOCK_TEXTS)).cast("int")
-    side = F.pmod(F.xxhash64("node"), F.col("n_blocks")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("n_blocks").cast("int") - 1))
-    tasks = (
-        grouped.join(sizes, "root")
-        .select("node", F.col("root").alias("group"), "n_blocks", side.alias("side"), other.alias("other"))
-        .withColumn("pack", F.when(F.col("n_blocks") == 1, F.pmod(F.xxhash64("group"), parts)).otherwise(-1 - F.col("group")))
-        .withColumns({"low": F.least("side", "other"), "high": F.greatest("side", "other")})
-        .withColumn("cross", F.col("low") != F.col("high"))
-    )
-    wanted = texts.join(grouped.select("node"), "node").select("copy", "node")
-    bodies = keyed.select("copy", "text").join(wanted, "copy").groupBy("node").agg(F.first("text").alias("text"))
-    bodies.write.parquet(f"{folder}/bodies")
-    compared = (
-        tasks.join(spark.read.parquet(f"{folder}/bodies"), "node")
-        .select("pack", "low", "high", "group", "node", "side", "cross", "text")
-        .groupBy("pack", "low", "high")
-        .applyInArrow(_comparer(threshold), COMPARED)
-    )
-    compared.write.parquet(f"{folder}/compared")
-    compared = spark.read.parquet(f"{folder}/compared")
-
-    classes = connected(compared.select("node", "root"), "classes")
-    links = compared.groupBy("node").agg(F.sum("links").alias("n_links"))
+    grouped = candidates.union(candidates.select("root", "root").distinct()).toDF("node", "group")
+    wanted = grouped.join(texts.select("node", "row"), "node").select("node", "row")
+    sets = stored(docs.select(row.alias("row"), "text").join(wanted, "row").select("node", _sets("text").alias("hashes")).dropDuplicates(["node"]), "sets")
+    found = compared(grouped, sets, percent, "compared")
+
+    classes = connected(found.select("node", "root"), "classes")
+    links = found.groupBy("node").agg(F.sum("links").alias("n_links"))
     named = texts.select("copy", "node", "doc_id").join(classes, "node", "left").join(links, "node", "left")
     return named.select(F.col("copy").alias("_copy"), "doc_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("root", "node").alias("root"))
 
-def find(docs: DataFrame, threshold: float = 0.8, recall: float = 0.999) -> DataFrame:
+
+def find(docs: DataFrame, percent: int = 80, recall: float = 0.999) -> DataFrame:
     """``doc_id``, ``class_id`` and ``n_links`` for every row of ``docs``.
 
     A class holds texts that are connected by links and has the smallest ``doc_id`` among
     them as its name. ``n_links`` counts the different texts that a text is linked with.
     """
-    classes = _classes(docs, threshold, recall)
+    classes = _classes(docs, percent, recall)
     names = classes.groupBy("root").agg(F.min("doc_id").alias("class_id"))
     named = classes.join(names, "root").select("_copy", "class_id", "n_links")
     return _keyed(docs).select("doc_id", "_copy").join(named, "_copy").select("doc_id", "class_id", "n_links")
 
 
-def keep_one(docs: DataFrame, threshold: float = 0.8, recall: float = 0.999) -> DataFrame:
+def keep_one(docs: DataFrame, percent: int = 80, recall: float = 0.999) -> DataFrame:
     """One row of each class: the one with the smallest ``doc_id``, and of its text the smallest hash."""
-    first = _classes(docs, threshold, recall).groupBy("root").agg(F.min(F.struct("doc_id", "_copy")).alias("f")).select("f.*")
+    first = _classes(docs, percent, recall).groupBy("root").agg(F.min(F.struct("doc_id", "_copy")).alias("f")).select("f.*")
     keyed = _keyed(docs)
     same = keyed["_copy"].eqNullSafe(first["_copy"]) & keyed["doc_id"].eqNullSafe(first["doc_id"])
     return keyed.join(first, same, "left_semi").dropDuplicates(["_copy", "doc_id"]).drop("_copy")

@@ -224,8 +224,13 @@ def top_memory_sessions(captures: DataFrame, n: int = 10) -> DataFrame:
     return top_n(rows, P, [F.col("pga_alloc_mem").desc(), F.col("sid")], n)
 
 
-def latch_holder_sql(latch_holders: DataFrame, sessions: DataFrame, cursors: DataFrame) -> DataFrame:
-    """Each latch holder with the statement its session is running."""
-    s = sessions.select(*P, "sid", "username", "sql_id")
-    c = cursors.select(*P, "sql_id", "sql_text").dropDuplicates([*P, "sql_id"])
-    return latch_holders.select(*P, "sid", "name", "gets").join(s, [*P, "sid"], "left").join(c, [*P, "sql_id"], "left")
+def latch_holder_sql(holders: DataFrame, sessions: DataFrame, texts: DataFrame) -> DataFrame:
+    """The statement that each latch holder was running, to see what others wait behind.
+
+    ``holders`` has a ``latch`` per captured ``sid``. Holders without a statement
+    and statements whose text is unknown stay.
+    """
+    running = sessions.select(*P, "sid", "sql_id").distinct()
+    known = texts.groupBy("dbid", "sql_id").agg(F.min("sql_text").alias("sql_text"))
+    found = holders.select(*P, "sid", "latch").distinct().join(running, [*P, "sid"], "left")
+    return found.join(known, ["dbid", "sql_id"], "left").select(*P, "sid", "latch", "sql_id", "sql_text")

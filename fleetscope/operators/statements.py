@@ -407,12 +407,15 @@ def duplicate_sql(sqltext: DataFrame, owner_dbid: int | None = None) -> DataFram
 
 
 def sql_source_objects(cursors: DataFrame, objects: DataFrame, sql_id: str | None = None) -> DataFrame:
-    """The stored program and line that issued a statement (all by default)."""
-    rows = cursors if sql_id is None else cursors.where(F.col("sql_id") == sql_id)
-    obj = objects.select("dbid", F.col("object_id").alias("program_id"), "owner", "object_name", "object_type")
-    return rows.where(F.col("program_id") != 0).select(
-        "dbid", "sql_id", "program_id", "program_line#"
-    ).distinct().join(obj, ["dbid", "program_id"])
+    """The stored program and line that each statement (or one of them) comes from.
+
+    A statement issued from several places has a row for each. Cursors are reduced
+    to distinct places before the join, so busy statements cost no more than others.
+    """
+    rows = cursors.where(F.col("sql_id").isNotNull()) if sql_id is None else cursors.where(F.col("sql_id") == sql_id)
+    places = rows.select("dbid", "sql_id", "program_id", "program_line").distinct()
+    named = objects.select("dbid", F.col("object_id").alias("program_id"), "owner", "object_name", "object_type").distinct()
+    return places.join(named, ["dbid", "program_id"]).select(*places.columns, "owner", "object_name", "object_type")
 
 
 def assemble_sql_text(pieces: DataFrame, key: Sequence[str] = ("dbid", "sql_id")) -> DataFrame:

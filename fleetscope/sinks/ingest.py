@@ -269,3 +269,31 @@ def log_history(spark: SparkSession, path: str) -> DataFrame:
     return current(spark, path, StructType([*schema.fields, StructField("log_block", LongType())]), LOG_PARTS).select(
         *LOG_KEY, *(c for c in schema.names if c not in LOG_KEY)
     )
+
+
+#: Captures of statement texts in pieces; ``length`` is that of the whole text.
+PIECES = "dbid long, sql_id string, piece long, piece_text string, length long"
+
+
+def ingest_statement_texts(spark: SparkSession, source: str | Sequence[str], target: str, rejects: str) -> dict:
+    """Join statement texts that were captured in numbered pieces and load them into a history.
+
+    Pieces come in any order, and some twice. A capture is complete when its
+    numbers run from 0 without a gap, each with one text, and the joined text has
+    the length that was noted. The pieces of other captures go to ``rejects``.
+    """
+    key = ["dbid", "sql_id"]
+    pieces = spark.read.schema(PIECES).parquet(*([source] if isinstance(source, str) else source)).distinct()
+    whole = pieces.groupBy(*key).agg(  # the pieces of one text
+        F.concat_ws("", F.transform(F.array_sort(F.collect_list(F.struct("piece", "piece_text"))), lambda p: p["piece_text"])).alias("sql_text"),
+        F.count(F.lit(1)).alias("n"), F.count_distinct("piece").alias("numbers"), F.min("piece").alias("first"), F.max("piece").alias("last"),
+        F.min("length").alias("shortest"), F.max("length").alias("longest"),
+    )
+    run = (F.col("first") == 0) & (F.col("last") == F.col("n") - 1) & (F.col("numbers") == F.col("n"))
+    length = F.length("sql_text")
+    complete = whole.where(run & (F.col("shortest") == length) & (F.col("longest") == length)).select(*key, "sql_text")
+    other = pieces.join(complete, same_row(pieces, complete, key), "left_anti")
+    return {
+        "loaded": append_new(complete, target, key, partition_by=["dbid"], prune_on=["dbid"], touching=pieces),
+        "rejected_pieces": append_new(other, rejects, other.columns),
+    }

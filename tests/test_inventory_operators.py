@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-
-from fleetscope.operators import catalog, memory, statements
+from fleetscope.operators import catalog, memory, sessions, statements
 
 UTC = dt.timezone.utc
 T = dt.datetime(2026, 3, 1, 12, tzinfo=UTC)
@@ -86,18 +85,29 @@ def test_effective_privileges_one_hop(spark):
 
 
 def test_sql_source_objects(spark):
-    cur = spark.createDataFrame([(1, "q1", 77, 12), (1, "q2", 0, 0)], "dbid long, sql_id string, program_id long, `program_line#` long")
-    objs = spark.createDataFrame([(1, 77, "APP", "PKG", "PACKAGE BODY")], "dbid long, object_id long, owner string, object_name string, object_type string")
-    r = statements.sql_source_objects(cur, objs).collect()
-    assert [(x["sql_id"], x["object_name"], x["program_line#"]) for x in r] == [("q1", "PKG", 12)]
+    cursors = spark.createDataFrame(
+        [(1, "q1", 77, 12), (1, "q1", 77, 12), (1, "q1", 77, None), (1, "q2", -1, 0), (1, None, 77, 1), (2, "q1", 77, 12)],
+        "dbid long, sql_id string, program_id long, program_line long",
+    )
+    objects = spark.createDataFrame([(1, 77, "APP", "PKG", "PACKAGE BODY")] * 2, "dbid long, object_id long, owner string, object_name string, object_type string")
+    got = {tuple(r)[1:5] for r in statements.sql_source_objects(cursors, objects).collect()}
+    assert got == {("q1", 77, 12, "APP"), ("q1", 77, None, "APP")}
+
+
+def test_latch_holder_sql(spark):
+    holders = spark.createDataFrame([(1, 1, T, 5, "cache"), (1, 1, T, 5, "cache"), (1, 1, T, 6, "cache")], f"{P}, sid long, latch string")
+    running = spark.createDataFrame([(1, 1, T, 5, "q"), (1, 1, T, 6, None), (1, 1, T, 7, "q")], f"{P}, sid long, sql_id string")
+    texts = spark.createDataFrame([(1, "q", "select 1")] * 2, "dbid long, sql_id string, sql_text string")
+    got = sorted(tuple(r)[3:] for r in sessions.latch_holder_sql(holders, running, texts).collect())
+    assert got == [(5, "cache", "q", "select 1"), (6, "cache", None, None)]
 
 
 def test_process_memory_and_counter_pass_mix(spark):
-    sessions = spark.createDataFrame(
+    captured = spark.createDataFrame(
         [(1, 1, T, 9, "AA", "late", 5, 30, 40), (1, 1, T, 7, "AA", "ora_p000", 10, 30, 40), (1, 1, T, 8, "BB", None, 1, 2, 3)],
         f"{P}, sid long, paddr string, program string, pga_used_mem long, pga_alloc_mem long, pga_max_mem long",
     )
-    got = {tuple(r)[3:] for r in memory.process_memory(sessions).collect()}
+    got = {tuple(r)[3:] for r in memory.process_memory(captured).collect()}
     assert got == {("AA", "ora_p000", 10, 30, 20, 40, 2), ("BB", None, 1, 2, 1, 3, 1)}
     stats = spark.createDataFrame(
         [(1, 1, T, "workarea executions - optimal", 90.0), (1, 1, T, "workarea executions - onepass", 10.0)],

@@ -441,3 +441,24 @@ def backup_log_errors(lines: DataFrame, run: list[str]) -> DataFrame:
         F.count_if(error).alias("error_lines"),
         F.min_by(F.when(error, F.col("text")), F.when(error, F.col("line_no"))).alias("first_error"),
     ).withColumn("failed", F.col("error_lines") > 0)
+
+
+def deletable_logs(logs: DataFrame) -> DataFrame:
+    """Which archived logs on the primaries' disks are backed up and applied at every standby.
+
+    A standby is any other destination listed for the same incarnation of the
+    database. One that never received a log hasn't applied it. Listings are reduced
+    to a row per log first, so repeated ones change nothing.
+    """
+    incarnation, local = ["dbid", "dbinc_key"], F.col("dest") == "LOCAL"
+    log = [*incarnation, "thread", "sequence"]
+    standbys = logs.where(~local).groupBy(*incarnation).agg(F.count_distinct("dest").alias("standbys"))
+    found = logs.groupBy(*log).agg(
+        F.max(F.when(local, F.col("blocks") * F.col("block_size") / 2.0**20)).alias("mb"),
+        F.coalesce(F.bool_or(F.when(local, F.col("backup_bs_key").isNotNull())), F.lit(False)).alias("backed_up"),
+        F.count_distinct(F.when(~local & (F.col("applied") == "YES"), F.col("dest"))).alias("applied"),
+        F.count_if(local).alias("listed"),
+    )
+    waiting = F.coalesce(F.col("standbys"), F.lit(0)) - F.col("applied")
+    found = found.where("listed > 0").join(standbys, incarnation, "left").withColumn("waiting_standbys", waiting.cast("long"))
+    return found.select(*log, "mb", "backed_up", "waiting_standbys", (F.col("backed_up") & (F.col("waiting_standbys") == 0)).alias("deletable"))

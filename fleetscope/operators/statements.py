@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetscope.functions.exprs import as_timestamp, minus_seconds, round_half_up, top_n
+from fleetscope.functions.exprs import as_timestamp, minus_seconds, round_half_up, share, top_n
 from fleetscope.operators.counters import calendar, stat_deltas
 
 K = ["dbid", "instance_number", "snap_id"]
@@ -450,3 +450,43 @@ def plan_regressions(sqlstat: DataFrame) -> DataFrame:
         .select("dbid", "sql_id", "plan_hash_value", "first_snap", "secs_per_exec", "best_before",
                 F.try_divide("secs_per_exec", "best_before").alias("slowdown"))
     )
+
+
+def application_usage(sqlstats: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Work of each application per database and day, and its share of the CPU time.
+
+    An application is a module name without case and outer white space. Work at
+    snapshots that the calendar lacks has no day, and stays.
+    """
+    application = F.nullif(F.lower(F.regexp_replace("module", r"^[ \t\r\n]+|[ \t\r\n]+$", "")), F.lit(""))
+    days = snapshots.groupBy(*K).agg(F.to_date(F.min("begin_interval_time")).alias("day"))
+    per_snapshot = sqlstats.groupBy(*K, application.alias("application")).agg(
+        F.sum("executions_delta").alias("execs"), F.sum("disk_reads_delta").alias("reads"),
+        F.sum("cpu_time_delta").alias("cpu"), F.sum("elapsed_time_delta").alias("ela"),
+    )
+    usage = per_snapshot.join(days, K, "left").groupBy("dbid", "day", "application").agg(
+        F.sum("execs").alias("execs"), F.sum("reads").alias("reads"), (F.sum("cpu") / 1e6).alias("cpu_secs"), (F.sum("ela") / 1e6).alias("ela_secs")
+    )
+    return usage.withColumn("cpu_share", share("cpu_secs", ["dbid", "day"]))
+
+
+def slower_than_fleet(sqlstats: DataFrame) -> DataFrame:
+    """Statements that take longer per execution in one database than in all others together.
+
+    ``own_plan`` tells whether the database has a plan for the statement that no
+    other one has, which may be why.
+    """
+    plans = sqlstats.groupBy("dbid", "sql_id", "plan_hash_value").agg(
+        F.sum("elapsed_time_delta").alias("micros"), F.sum("executions_delta").alias("execs")
+    )
+    holders = F.count(F.lit(1)).over(Window.partitionBy("sql_id", "plan_hash_value"))
+    own = plans.withColumn("_own", holders == 1).groupBy("dbid", "sql_id").agg(
+        F.sum("micros").alias("micros"), F.sum("execs").alias("execs"), F.bool_or("_own").alias("own_plan")
+    )
+    fleet = Window.partitionBy("sql_id")
+    both = own.withColumns({"_micros": F.sum("micros").over(fleet) - F.col("micros"), "_execs": F.sum("execs").over(fleet) - F.col("execs")})
+    rates = both.where("execs > 0 AND _execs > 0").select(
+        "dbid", "sql_id", (F.col("micros") / 1e6 / F.col("execs")).alias("secs_per_exec"), (F.col("_micros") / 1e6 / F.col("_execs")).alias("fleet_secs_per_exec"), "own_plan"
+    )
+    slowdown = F.try_divide("secs_per_exec", "fleet_secs_per_exec").alias("slowdown")
+    return rates.where("secs_per_exec > fleet_secs_per_exec").select("dbid", "sql_id", "secs_per_exec", "fleet_secs_per_exec", slowdown, "own_plan")

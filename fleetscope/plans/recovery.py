@@ -274,3 +274,19 @@ FROM redo_logs l JOIN start s ON s.dbid = l.dbid AND s.dbinc_key = l.dbinc_key
 WHERE l.dest = 'LOCAL' AND l.next_scn >= s.start_scn
 GROUP BY 1, 2, 3, 4, 5, 6
 """
+
+
+def deletable_logs(spark: SparkSession, root: str) -> DataFrame:
+    """Archived logs on the primaries' disks, and whether each can be deleted."""
+    return ops.deletable_logs(table(spark, root, "redo_logs"))
+
+
+DELETABLE_LOGS_SQL = """
+WITH s AS (SELECT DISTINCT dbid, dbinc_key, dest FROM redo_logs WHERE dest <> 'LOCAL'),
+l AS (SELECT dbid, dbinc_key, thread, sequence, max(blocks * block_size / 1048576.0) AS mb, bool_or(backup_bs_key IS NOT NULL) AS backed_up
+      FROM redo_logs WHERE dest = 'LOCAL' GROUP BY 1, 2, 3, 4),
+w AS (SELECT l.*, (SELECT count(*) FROM s WHERE s.dbid = l.dbid AND s.dbinc_key = l.dbinc_key AND NOT EXISTS (
+                     SELECT 1 FROM redo_logs r WHERE r.dbid = l.dbid AND r.dbinc_key = l.dbinc_key AND r.thread = l.thread
+                       AND r.sequence = l.sequence AND r.dest = s.dest AND r.applied = 'YES')) AS waiting_standbys FROM l)
+SELECT *, backed_up AND waiting_standbys = 0 AS deletable FROM w
+"""

@@ -255,3 +255,38 @@ b AS (
 SELECT *, CASE WHEN best_before > 0 THEN secs_per_exec / best_before END AS slowdown
 FROM b WHERE secs_per_exec > best_before
 """
+
+
+def application_usage(spark: SparkSession, root: str) -> DataFrame:
+    """Executions, reads, CPU and elapsed time of each application per database and day."""
+    return ops.application_usage(table(spark, root, "sql_stats"), table(spark, root, "db_snapshots"))
+
+
+APPLICATION_USAGE_SQL = """
+WITH c AS (SELECT dbid, instance_number, snap_id, CAST(min(begin_interval_time) AT TIME ZONE 'UTC' AS DATE) AS day
+           FROM db_snapshots GROUP BY 1, 2, 3),
+u AS (
+  SELECT s.dbid, c.day, nullif(lower(trim(module, ' ' || chr(9) || chr(10) || chr(13))), '') AS application,
+         CAST(sum(executions_delta) AS BIGINT) AS execs, CAST(sum(disk_reads_delta) AS BIGINT) AS reads,
+         sum(cpu_time_delta) / 1e6 AS cpu_secs, sum(elapsed_time_delta) / 1e6 AS ela_secs
+  FROM sql_stats s LEFT JOIN c USING (dbid, instance_number, snap_id) GROUP BY 1, 2, 3)
+SELECT *, cpu_secs / nullif(sum(cpu_secs) OVER (PARTITION BY dbid, day), 0) AS cpu_share FROM u
+"""
+
+
+def slower_than_fleet(spark: SparkSession, root: str) -> DataFrame:
+    """Statements slower in one database than in the rest of the fleet."""
+    return ops.slower_than_fleet(table(spark, root, "sql_stats"))
+
+
+SLOWER_THAN_FLEET_SQL = """
+WITH p AS (SELECT dbid, sql_id, plan_hash_value FROM sql_stats GROUP BY 1, 2, 3),
+s AS (SELECT dbid, sql_id, sum(elapsed_time_delta) AS t, sum(executions_delta) AS n FROM sql_stats GROUP BY 1, 2),
+r AS (
+  SELECT a.dbid, a.sql_id, a.t / 1e6 / a.n AS secs_per_exec, sum(b.t) / 1e6 / sum(b.n) AS fleet_secs_per_exec
+  FROM s a JOIN s b ON a.sql_id = b.sql_id AND a.dbid <> b.dbid WHERE a.n > 0 GROUP BY a.dbid, a.sql_id, a.t, a.n HAVING sum(b.n) > 0)
+SELECT *, secs_per_exec / nullif(fleet_secs_per_exec, 0) AS slowdown,
+       EXISTS (SELECT 1 FROM p WHERE p.dbid = r.dbid AND p.sql_id = r.sql_id AND NOT EXISTS (
+                 SELECT 1 FROM p q WHERE q.sql_id = p.sql_id AND q.plan_hash_value = p.plan_hash_value AND q.dbid <> p.dbid)) AS own_plan
+FROM r WHERE secs_per_exec > fleet_secs_per_exec
+"""

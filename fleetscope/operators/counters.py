@@ -11,6 +11,8 @@ series rather than held in one.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -428,33 +430,18 @@ def workload_profile(
     join with the calendar pairs, instead of a self-join per statistic.
     """
     wanted = [(src, name, kind) for src, items in WORKLOAD_STATS.items() for name, kind in items]
-    cond = None
-    for src, name, _ in wanted:
-        c = (F.col("stat_source") == src) & (F.col("stat_name") == name)
-        cond = c if cond is None else (cond | c)
-    rows = stats.where(cond)
-    counters = [(s, n) for s, n, k in wanted if k == "delta"]
-    is_counter = None
-    for s, n in counters:
-        c = (F.col("stat_source") == s) & (F.col("stat_name") == n)
-        is_counter = c if is_counter is None else (is_counter | c)
-    deltas = counter_deltas(rows.where(is_counter)).select(
-        *K, F.concat_ws(":", "stat_source", "stat_name").alias("metric"), F.col("delta").alias("v")
-    )
-    gauges_later = [(s, n) for s, n, k in wanted if k == "later"]
-    gauges_earlier = [(s, n) for s, n, k in wanted if k == "earlier"]
-
-    def gauge(items, shift):
-        cond_g = None
-        for s, n in items:
-            c = (F.col("stat_source") == s) & (F.col("stat_name") == n)
-            cond_g = c if cond_g is None else (cond_g | c)
-        return rows.where(cond_g).select(
-            "dbid", "instance_number", (F.col("snap_id") + shift).alias("snap_id"),
-            F.concat_ws(":", "stat_source", "stat_name").alias("metric"), F.col("value").alias("v"),
-        )
+    metric = F.concat_ws(":", "stat_source", "stat_name")
+
+    def of_kind(*kinds: str) -> Column:
+        return metric.isin([f"{src}:{name}" for src, name, kind in wanted if kind in kinds])
 
-    long = deltas.unionByName(gauge(gauges_later, 0)).unionByName(gauge(gauges_earlier, 1))
+    by_source = [(F.col("stat_source") == src) & F.col("stat_name").isin([n for n, _ in items]) for src, items in WORKLOAD_STATS.items()]
+    # one scan and one window serve all: gauges give their value, those taken at the start of a pair to the next snapshot
+    deltas = counter_deltas(stats.where(reduce(or_, by_source)), first="null")
+    long = deltas.select(
+        "dbid", "instance_number", (F.col("snap_id") + F.when(of_kind("earlier"), 1).otherwise(0)).alias("snap_id"),
+        metric.alias("metric"), F.when(of_kind("delta"), F.col("delta")).otherwise(F.col("value")).alias("v"),
+    )
     metrics = [f"{s}:{n}" for s, n, _ in wanted]
     # One conditional aggregate per metric: combined map-side and shuffled
     # once by snapshot, where a pivot would shuffle by (snapshot, metric) first.

@@ -192,9 +192,9 @@ def ingest_counter_snapshots(
 
     Clean rows are appended unchanged to each target; rejected rows go to
     the table's quarantine, each distinct row once with its ``copies``. Returns one row per table and reason with the
-    number of rows rejected in this batch.
+    number of rows rejected in this batch; they are counted while the checked rows are at hand.
     """
-    counts = []
+    counts: list[tuple] = []
     for name, path in sources.items():
         key, _ = COUNTER_TABLES[name]
         tagged = counter_problems(spark.read.schema(SCHEMAS[name]).parquet(path), calendar, name)
@@ -203,12 +203,9 @@ def ingest_counter_snapshots(
         append_new(good, targets[name], key, partition_by=["dbid"], prune_on=["dbid"])
         bad = tagged.where(F.col("reason").isNotNull())
         quarantine(bad, "reason", rejects[name])
-        counts.append(bad.groupBy(F.lit(name).alias("table_name"), "reason").agg(F.sum("copies").alias("rows")))
+        counts += [(name, r["reason"], r["rows"]) for r in bad.groupBy("reason").agg(F.sum("copies").alias("rows")).collect()]
         tagged.unpersist()
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    return spark.createDataFrame(counts, "table_name string, reason string, rows long")
 
 
 LOG_KEY = ["dbid", "dbinc_key", "thread", "sequence", "dest"]

@@ -13,8 +13,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+def file_system(spark: SparkSession, path: str):
+    """The JVM gateway, ``path`` for it, and the file system that holds it."""
+    jvm = spark.sparkContext._jvm
+    where = jvm.org.apache.hadoop.fs.Path(path)
+    return jvm, where, where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def read_if_exists(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
     """The Parquet table at ``path``, or None when nothing was written yet."""
+    _, where, store = file_system(spark, path)
+    if not store.exists(where):
+        return None
     try:
         reader = spark.read
         if schema is not None:

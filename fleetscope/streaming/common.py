@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetscope.sinks.storage import read_if_exists
+from fleetscope.sinks.storage import file_system, read_if_exists
 from fleetscope.sources.schemas import SCHEMAS
 
 
@@ -47,16 +47,10 @@ def run_available(query: StreamingQuery) -> None:
         raise RuntimeError(f"stream {query.name or query.id} failed: {err}")
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return jvm, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
 def committed_attempts(spark: SparkSession, path: str) -> list[tuple[int, str]]:
     """``(batch_id, attempt)`` of every committed write in a changelog, read
     from the ``_SUCCESS`` markers (one listing of the batch folders)."""
-    jvm, fs = _fs(spark, path)
+    jvm, _, fs = file_system(spark, path)
     found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/batch_id=*/attempt=*/_SUCCESS"))
     out = []
     for status in found or []:
@@ -79,7 +73,7 @@ def write_batch_once(batch: DataFrame, path: str, batch_id: int, partition_by: S
     wrote.
     """
     base = f"{path.rstrip('/')}/batch_id={batch_id}"
-    jvm, fs = _fs(batch.sparkSession, base)
+    jvm, _, fs = file_system(batch.sparkSession, base)
     if fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{base}/attempt=*/_SUCCESS")):
         return False
     writer = batch.write.mode("errorifexists")

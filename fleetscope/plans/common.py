@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.session import configure
@@ -25,7 +25,8 @@ def records(spark: SparkSession, root: str, name: str, kind: str) -> DataFrame:
     return table(spark, root, name).where(F.col("record") == kind)
 
 
-def _scalar_time(df: DataFrame, agg) -> dt.datetime | None:
+def newest(df: DataFrame, agg: Column) -> dt.datetime | None:
+    """The time that ``agg`` gives over all rows; none for an empty table."""
     micros = df.agg(F.unix_micros(agg).alias("t")).first()["t"]
     if micros is None:
         return None
@@ -34,5 +35,5 @@ def _scalar_time(df: DataFrame, agg) -> dt.datetime | None:
 
 def observed_end(spark: SparkSession, root: str) -> dt.datetime:
     """The newest snapshot end time: the default ``as_of`` of the jobs."""
-    value = _scalar_time(table(spark, root, "db_snapshots"), F.max("end_interval_time"))
+    value = newest(table(spark, root, "db_snapshots"), F.max("end_interval_time"))
     return value or dt.datetime.now(dt.timezone.utc)

@@ -6,7 +6,7 @@ that occurs in some item. A run of ``window`` words, or of a whole item where th
 shorter, is a hit. Only stretches made of words that items use are streamed, since no
 other can hold a hit.
 
-Items are read in blocks of bounded size, each with an automaton of its own, so a
+Items are taken in blocks of bounded size, and tasks build an automaton for each, so a
 benchmark of any size works. Null and empty texts have no words and no hits; null and
 empty items match nothing; equal items are all reported. Other columns pass through
 untouched; existing columns named like the outputs are replaced.
@@ -14,6 +14,7 @@ untouched; existing columns named like the outputs are replaced.
 
 from __future__ import annotations
 
+import pickle
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -25,11 +26,11 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 from fleetscope.llm.text import LOWER, Block, blocks, byte_runs, byte_set, without_words
-from fleetscope.session import work_root
+from fleetscope.session import run_folder, work_root
 
 #: Words are runs of these bytes after lower-casing A-Z.
 ITEM_WORDS = byte_set([*range(0x30, 0x3A), *range(0x61, 0x7B), *range(0x80, 0x100)])
-BLOCK_WORDS = 200_000
+BLOCK_WORDS, WORD_SIZE = 200_000, 5  # words of items in an automaton, and bytes that one has at least as a rule
 
 SPANS = T.ArrayType(T.StructType([T.StructField("first", T.IntegerType()), T.StructField("end", T.IntegerType())]))
 FOUND = T.StructType([T.StructField("n_words", T.LongType()), T.StructField("spans", SPANS), T.StructField("items", T.ArrayType(T.StringType()))])
@@ -134,31 +135,53 @@ def _hashes(words: set[bytes]) -> np.ndarray:
     return byte_runs(np.frombuffer(b"".join(words), dtype=np.uint8))(stops - [len(w) for w in words], stops) if words else np.zeros(0, np.uint64)
 
 
+def _built(held: list[tuple[str, list[bytes]]], window: int) -> Automaton:
+    automaton = Automaton(window)
+    for _, words in held:
+        automaton.add(words)
+    for item, words in held:
+        automaton.name(item, words)
+    automaton.close()
+    return automaton
+
+
+def _builder(window: int, block_words: int):
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The items of a task as automata of about ``block_words`` words each."""
+        held, size = [], 0
+
+        def stored() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array([pickle.dumps(_built(held, window))], pa.binary())], ["automaton"])
+
+        for batch in batches:
+            for item, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                block = next(blocks(pa.array([text])))
+                block.data = LOWER[block.data]
+                if words := _word_list(block.data.tobytes(), *block.words(ITEM_WORDS)[:2]):
+                    held.append((item, words))
+                    size += len(words)
+                if size >= block_words:
+                    yield stored()
+                    held, size = [], 0
+        if held:
+            yield stored()
+
+    return build
+
+
 def _automata(items: DataFrame, window: int) -> Iterator[Automaton]:
-    """One automaton for each block of items, read one partition at a time; an empty one if no item has a word."""
-    held, size, made = [], 0, False
-
-    def built() -> Automaton:
-        automaton = Automaton(window)
-        for _, words in held:
-            automaton.add(words)
-        for item, words in held:
-            automaton.name(item, words)
-        automaton.close()
-        return automaton
-
-    for row in items.where(F.col("text").isNotNull()).select(F.col("item_id").cast("string"), "text").orderBy("item_id", "text").toLocalIterator():
-        block = next(blocks(pa.array([row["text"]])))
-        block.data = LOWER[block.data]
-        words = _word_list(block.data.tobytes(), *block.words(ITEM_WORDS)[:2])
-        if words:
-            held.append((row["item_id"] or "", words))
-            size += len(words)
-        if size >= BLOCK_WORDS:
-            yield built()
-            held, size, made = [], 0, True
-    if held or not made:
-        yield built()
+    """One automaton for each block of items, built in tasks and read one at a time; an empty one if no item has a word."""
+    spark, folder = items.sparkSession, run_folder(items.sparkSession, "benchmark")
+    named = items.where(F.col("text").isNotNull()).select(F.coalesce(F.col("item_id").cast("string"), F.lit("")), "text")
+    size = named.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    tasks = size // (WORD_SIZE * BLOCK_WORDS) + 1
+    named.repartition(tasks).mapInArrow(_builder(window, BLOCK_WORDS), "automaton binary").write.parquet(folder)
+    none = True
+    for row in spark.read.schema("automaton binary").parquet(folder).toLocalIterator():
+        none = False
+        yield pickle.loads(row["automaton"])
+    if none:
+        yield _built([], window)
 
 
 def _join(spans: list[tuple[int, int]], first: int, end: int) -> None:

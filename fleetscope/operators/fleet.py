@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetscope.functions.exprs import as_timestamp, dedupe, seconds_between, top_n
+from fleetscope.functions.exprs import as_timestamp, dedupe, seconds_between
 from fleetscope.operators import counters, recovery, samples, sessions
 
 INSTANCE = ["dbid", "instance_number"]
@@ -144,35 +144,27 @@ def fleet_daily_health(
 
     Each part is its own aggregate keyed by ``(dbid, day)``; the parts are
     joined at that grain, so the wide join is over a few rows per database
-    and day, not over the facts.
+    and day, not over the facts. Samples are read and freed of copies once.
     """
-    hourly = samples.load_profile(ash, grain="hour")
+    # Both uses of the samples need the same filters and columns to share one scan and exchange.
+    active = ash.where(F.col("dbid").isNotNull()).select(*samples.SAMPLE_KEY, "sample_time", "session_state", "event")
+    active = dedupe(active, samples.SAMPLE_KEY)
+    hourly = samples.load_profile(active, grain="hour", dedupe_copies=False)
     peak = hourly.groupBy("dbid", F.to_date("period").alias("day")).agg(F.max("active").alias("peak_active"))
     cpu = counters.cpu_utilization_daily(stats, snapshots, params).groupBy("dbid", "day").agg(
         F.avg("pct").alias("cpu_pct")
     )
-    waits = (
-        ash.where((F.col("session_state") == "WAITING") & F.col("event").isNotNull())
-        .select(*samples.SAMPLE_KEY, "sample_time", "event")
-        .transform(lambda df: dedupe(df, samples.SAMPLE_KEY))
-        .groupBy("dbid", F.to_date("sample_time").alias("day"), "event")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    top = top_n(waits, ["dbid", "day"], [F.col("n").desc(), F.col("event")], 1).select(
-        "dbid", "day", F.col("event").alias("top_event")
-    )
+    waits = active.groupBy("dbid", F.to_date("sample_time").alias("day"), "event").agg(F.count_if(F.col("session_state") == "WAITING").alias("n"))
+    waited = F.when((F.col("n") > 0) & F.col("event").isNotNull(), F.struct((-F.col("n")).alias("less"), "event"))
+    days = waits.groupBy("dbid", "day").agg(F.min(waited)["event"].alias("top_event"))
     standby = standby_alerts_daily(redo_logs).groupBy("dbid", "day").agg(
         F.max(F.col("alert").cast("int")).cast("boolean").alias("standby_alert")
     )
     pitr = as_timestamp(as_of) - F.make_dt_interval(hours=F.lit(1))
     status = recovery.recoverability(datafiles, backup_files, redo_logs, pitr).select("dbid", "status")
-    days = (
-        ash.select("dbid", F.to_date("sample_time").alias("day")).distinct()
-    )
     return (
         days.join(peak, ["dbid", "day"], "left")
         .join(cpu, ["dbid", "day"], "left")
-        .join(top, ["dbid", "day"], "left")
         .join(standby, ["dbid", "day"], "left")
         .join(status, "dbid", "left")
         .select(

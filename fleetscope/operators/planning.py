@@ -66,20 +66,21 @@ def load_forecast(ash: DataFrame, last_sample: dt.datetime, days: int = 28) -> D
         for name, cut in cuts.items()
     ]
     actual = F.sum(F.when(F.col("hour") >= cuts["test"], F.col("load"))).alias("actual")
-    by_clock = load.groupBy(*INSTANCE, F.hour("hour").alias("clock")).agg(*sums, actual)
-    whole = load.groupBy(*INSTANCE).agg(F.min("hour").alias("first"), *(s.alias(f"all_{name}") for s, name in zip(sums, cuts)))
-
+    clocks = load.groupBy(*INSTANCE, F.hour("hour").alias("clock")).agg(F.min("hour").alias("first"), *sums, actual)
+    by_clock = F.map_from_entries(F.collect_list(F.struct("clock", F.struct("test", "next", "actual"))))  # 24 at most
+    whole = clocks.groupBy(*INSTANCE).agg(
+        F.min("first").alias("first"), F.sum("test").alias("all_test"), F.sum("next").alias("all_next"), by_clock.alias("clocks")
+    )
     hours = F.sequence(cuts["test"], end + F.make_dt_interval(hours=F.lit(23)), F.expr("INTERVAL 1 HOUR"))
-    grid = whole.select("*", F.explode(hours).alias("hour")).withColumn("clock", F.hour("hour"))
-    rows = grid.join(by_clock, [*INSTANCE, "clock"], "left")
+    rows = whole.select("*", F.explode(hours).alias("hour")).withColumn("same", F.col("clocks")[F.hour("hour")]).select("*", "same.*")
 
     tested = F.col("hour") < end
     cut = F.when(tested, cuts["test"]).otherwise(cuts["next"])
     since = F.greatest("first", minus_seconds(cut, days * DAY))
-    same = F.floor(seconds_between(since, "hour") / DAY)
+    days_known = F.floor(seconds_between(since, "hour") / DAY)
     known = F.coalesce(F.when(tested, F.col("test")).otherwise(F.col("next")), F.lit(0.0))
     mean = F.when(tested, F.col("all_test")).otherwise(F.col("all_next")) / (seconds_between(since, cut) / HOUR)
-    forecast = F.when(same > 0, known / same).otherwise(mean)
+    forecast = F.when(days_known > 0, known / days_known).otherwise(mean)
     return rows.select(
         *INSTANCE,
         "hour",

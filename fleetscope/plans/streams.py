@@ -1,6 +1,6 @@
 """Streaming jobs run to the end of the available files.
 
-Each job reads its table folder as a file stream (``availableNow``),
+Each job reads its table as a file stream (``availableNow``),
 checkpoints under a fresh work folder and returns the final result.
 """
 
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetscope.session import run_folder
 from fleetscope.streaming import counters, load_profile, redo
-from fleetscope.streaming.common import read_changelog, read_stream, run_available
+from fleetscope.streaming.common import read_changelog, read_stream, read_table_stream, run_available
 
 
 def stream_load_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -21,7 +21,7 @@ def stream_load_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_counter_deltas(spark: SparkSession, root: str) -> DataFrame:
     out = run_folder(spark, "stream_counter_deltas")
-    stream = read_stream(spark, "stat_values", root, "stat_values.parquet", arrival=True)
+    stream = read_table_stream(spark, root, "stat_values", arrival=True)
     run_available(counters.start_counter_deltas(stream, f"{out}/deltas", f"{out}/last", f"{out}/checkpoint"))
     return counters.read_deltas(spark, f"{out}/deltas")
 

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetscope.sinks.storage import file_system, read_if_exists
 from fleetscope.sources.schemas import SCHEMAS
+from fleetscope.sources.tables import table_path
 
 
 #: Columns that put the rows of a file stream in order of arrival.
@@ -39,6 +40,15 @@ def read_stream(
     return rows.select("*", *(column.alias(name) for column, name in zip(place, ARRIVAL)))
 
 
+def read_table_stream(spark: SparkSession, root: str, name: str, arrival: bool = False) -> DataFrame:
+    """A file stream of the table ``<root>/<name>.parquet``, be it a folder of files or a single file."""
+    path = table_path(root, name)
+    _, where, store = file_system(spark, path)
+    if store.exists(where) and store.getFileStatus(where).isDirectory():
+        return read_stream(spark, name, path, arrival=arrival)
+    return read_stream(spark, name, root, f"{name}.parquet", arrival=arrival)
+
+
 def run_available(query: StreamingQuery) -> None:
     """Wait for a query started with ``availableNow`` and surface failures."""
     query.awaitTermination()

@@ -7,6 +7,7 @@ import time
 
 from pyspark.sql import functions as F
 
+from fleetscope.plans import streams
 from fleetscope.sources.schemas import SCHEMAS
 from fleetscope.streaming import counters, load_profile, redo
 from fleetscope.streaming.common import read_changelog, read_stream, run_available
@@ -108,3 +109,10 @@ def test_ranges_join(spark):
     rows = [(1, 1, 1, a, b) for a, b in ((1, 1), (2, 4), (3, 3), (6, 9), (7, 7), (10, 10), (12, 12))]
     joined = redo.joined_ranges(spark.createDataFrame(rows, redo.RANGES))
     assert sorted((r["first"], r["last"]) for r in joined.select(F.col("first"), F.col("last")).collect()) == [(1, 4), (6, 10), (12, 12)]
+
+
+def test_counters_are_read_from_a_table_of_several_files(spark, scratch):
+    for row in (counter(1, 10.0), counter(2, 25.0)):
+        arrive(spark, f"{scratch}/stat_values.parquet", "stat_values", [row])
+    rows = streams.stream_counter_deltas(spark, scratch).collect()
+    assert sorted((r["snap_id"], r["delta"]) for r in rows if r["snap_id"] > 1) == [(2, 15.0)] and len(rows) == 2

@@ -15,7 +15,7 @@ from fleetscope.streaming.common import read_changelog, read_stream, read_table_
 
 def stream_load_profile(spark: SparkSession, root: str) -> DataFrame:
     out = run_folder(spark, "stream_load_profile")
-    stream = read_stream(spark, "ash_samples", root, "ash_samples.parquet")
+    stream = read_table_stream(spark, root, "ash_samples")
     return load_profile.run_to_end(stream, f"{out}/profile", f"{out}/checkpoint")
 
 

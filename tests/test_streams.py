@@ -116,3 +116,10 @@ def test_counters_are_read_from_a_table_of_several_files(spark, scratch):
         arrive(spark, f"{scratch}/stat_values.parquet", "stat_values", [row])
     rows = streams.stream_counter_deltas(spark, scratch).collect()
     assert sorted((r["snap_id"], r["delta"]) for r in rows if r["snap_id"] > 1) == [(2, 15.0)] and len(rows) == 2
+
+
+def test_samples_are_read_from_a_table_of_several_files(spark, scratch):
+    for session in (1, 2):
+        sample = dict(dbid=1, instance_number=1, sample_id=1, sample_time=NOON, session_id=session, session_state="ON CPU")
+        arrive(spark, f"{scratch}/ash_samples.parquet", "ash_samples", [sample])
+    assert [(r["cpu"], r["active"]) for r in streams.stream_load_profile(spark, scratch).collect()] == [(2.0, 2.0)]

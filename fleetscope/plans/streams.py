@@ -35,7 +35,7 @@ def stream_standby_alerts(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_log_feed(spark: SparkSession, root: str) -> DataFrame:
     out = run_folder(spark, "stream_log_feed")
-    stream = read_stream(spark, "redo_logs", root, "redo_logs.parquet", arrival=True)
+    stream = read_table_stream(spark, root, "redo_logs", arrival=True)
     run_available(redo.start_log_feed(stream, f"{out}/feed", f"{out}/marks", f"{out}/checkpoint"))
     return read_changelog(spark, f"{out}/feed").drop("batch_id")
 

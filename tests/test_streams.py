@@ -123,3 +123,9 @@ def test_samples_are_read_from_a_table_of_several_files(spark, scratch):
         sample = dict(dbid=1, instance_number=1, sample_id=1, sample_time=NOON, session_id=session, session_state="ON CPU")
         arrive(spark, f"{scratch}/ash_samples.parquet", "ash_samples", [sample])
     assert [(r["cpu"], r["active"]) for r in streams.stream_load_profile(spark, scratch).collect()] == [(2.0, 2.0)]
+
+
+def test_logs_are_shipped_from_a_table_of_several_files(spark, scratch):
+    for sequence in (1, 2):
+        arrive(spark, f"{scratch}/redo_logs.parquet", "redo_logs", [log(sequence)])
+    assert sorted(r["name"] for r in streams.stream_log_feed(spark, scratch).collect()) == ["log1", "log2"]

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetscope.session import run_folder
 from fleetscope.streaming import counters, load_profile, redo
-from fleetscope.streaming.common import read_changelog, read_stream, read_table_stream, run_available
+from fleetscope.streaming.common import read_changelog, read_table_stream, run_available
 
 
 def stream_load_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -28,7 +28,7 @@ def stream_counter_deltas(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_standby_alerts(spark: SparkSession, root: str) -> DataFrame:
     out = run_folder(spark, "stream_standby_alerts")
-    stream = read_stream(spark, "redo_logs", root, "redo_logs.parquet")
+    stream = read_table_stream(spark, root, "redo_logs")
     run_available(redo.start_log_store(stream, f"{out}/logs", f"{out}/checkpoint"))
     return redo.standby_alerts(spark, f"{out}/logs").select("dbid", "dest", "logs", "applied_logs", "alert")
 

@@ -129,3 +129,10 @@ def test_logs_are_shipped_from_a_table_of_several_files(spark, scratch):
     for sequence in (1, 2):
         arrive(spark, f"{scratch}/redo_logs.parquet", "redo_logs", [log(sequence)])
     assert sorted(r["name"] for r in streams.stream_log_feed(spark, scratch).collect()) == ["log1", "log2"]
+
+
+def test_alerts_come_from_a_table_of_several_files(spark, scratch):
+    for sequence in (1, 2):
+        times = dict(first_time=NOON, next_time=NOON, completion_time=NOON)
+        arrive(spark, f"{scratch}/redo_logs.parquet", "redo_logs", [log(sequence, dest="S1", applied="NO", **times)])
+    assert [(r["dest"], r["logs"], r["alert"]) for r in streams.stream_standby_alerts(spark, scratch).collect()] == [("S1", 2, True)]

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from fleetscope.sinks.storage import in_partitions_of, read_if_exists, same_row
+from fleetscope.sinks.storage import gathered, in_partitions_of, read_if_exists, same_row
 from fleetscope.sinks.versions import current, next_version, replace_partitions
 from fleetscope.sources.schemas import KEYS, SCHEMAS
 
@@ -45,7 +45,7 @@ def append_new(
         existing = in_partitions_of(existing, touching if touching is not None else rows, prune_on)
         new = rows.join(existing.select(*on), same_row(rows, existing, on), "left_anti")
     obs = Observation("append_new")
-    writer = new.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("append")
+    writer = gathered(new, partition_by).observe(obs, F.count(F.lit(1)).alias("n")).write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetscope.functions.exprs import seconds_between
 from fleetscope.operators.counters import K, calendar, stat_deltas, with_previous_snapshot
-from fleetscope.sinks.storage import read_if_exists, same_row
+from fleetscope.sinks.storage import gathered, read_if_exists, same_row
 
 
 def snapshot_profiles(snapshots: DataFrame, stats: DataFrame) -> DataFrame:
@@ -70,5 +70,5 @@ def load_workload_repository(snapshots: DataFrame, stats: DataFrame, history: st
     if counters is None:
         stored = read_if_exists(spark, history, profiles.schema)
         return profiles if stored is None else stored.select(*profiles.columns)
-    profiles.write.mode("append").partitionBy("dbid").parquet(history)
+    gathered(profiles, ["dbid"]).write.mode("append").partitionBy("dbid").parquet(history)
     return spark.read.schema(profiles.schema).parquet(history).select(*profiles.columns)

@@ -54,6 +54,16 @@ def in_partitions_of(stored: DataFrame, rows: DataFrame, columns: Sequence[str])
     return stored
 
 
+def gathered(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``rows`` with those of each partition folder brought together, to be written by ``columns``.
+
+    Otherwise every task would write a file of its own into every folder, and the
+    number of files would grow with the product of both. Spark splits what is too
+    much for one task.
+    """
+    return rows.hint("rebalance", *(F.col(c) for c in columns)) if columns else rows
+
+
 def same_row(one: DataFrame, other: DataFrame, columns: Sequence[str]):
     """A join condition on equal columns; nulls are equal to nulls."""
     return reduce(and_, [one[c].eqNullSafe(other[c]) for c in columns])

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fleetscope.sinks.storage import read_if_exists, same_row
+from fleetscope.sinks.storage import gathered, read_if_exists, same_row
 
 
 def _commits(spark: SparkSession, path: str) -> DataFrame | None:
@@ -40,7 +40,7 @@ def replace_partitions(rows: DataFrame, touched: DataFrame, path: str, parts: Se
     spark, path, attempt = rows.sparkSession, path.rstrip("/"), uuid.uuid4().hex
     tags = {"version": F.lit(version).cast("long"), "attempt": F.lit(attempt)}
     folder = f"{path}/data/attempt={attempt}"
-    rows.write.partitionBy(*parts).parquet(folder)
+    gathered(rows, parts).write.partitionBy(*parts).parquet(folder)
     commit = touched.select(*parts).withColumns(tags | {"at": F.current_timestamp()})
     commit.coalesce(1).write.mode("append").parquet(f"{path}/commits")
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetscope.sinks.storage import file_system, read_if_exists
+from fleetscope.sinks.storage import file_system, gathered, read_if_exists
 from fleetscope.sources.schemas import SCHEMAS
 from fleetscope.sources.tables import table_path
 
@@ -86,7 +86,7 @@ def write_batch_once(batch: DataFrame, path: str, batch_id: int, partition_by: S
     jvm, _, fs = file_system(batch.sparkSession, base)
     if fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{base}/attempt=*/_SUCCESS")):
         return False
-    writer = batch.write.mode("errorifexists")
+    writer = gathered(batch, partition_by).write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(f"{base}/attempt={uuid.uuid4().hex}")

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from fleetscope.plans import tables
-from fleetscope.sinks import partitions, profiles
+from fleetscope.sinks import ingest, partitions, profiles, versions
 from fleetscope.sources.schemas import KEYS
 from fleetscope.sources.tables import read_table
 
@@ -64,3 +65,12 @@ def test_published_days_keep_their_buckets(spark, small, scratch):
         assert joined.count() == published.count()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_each_partition_is_written_by_one_task(spark, scratch):
+    rows = spark.range(600).select(F.col("id"), (F.col("id") % 5).alias("dbid")).repartition(6)
+    assert ingest.append_new(rows, f"{scratch}/new", ["id"], partition_by=["dbid"]) == 600
+    versions.replace_partitions(rows, rows.select("dbid").distinct(), f"{scratch}/versions", ["dbid"], 1)
+    for folder in ("new", "versions/data"):
+        assert len(list(Path(scratch, folder).rglob("dbid=*/*.parquet"))) == 5
+    assert spark.read.parquet(f"{scratch}/new").distinct().count() == 600

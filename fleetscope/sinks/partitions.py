@@ -15,17 +15,22 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.operators.tables import expire_partitions, profile_table
+from fleetscope.sinks.storage import gathered
 
 
 def _quote(name: str) -> str:
     return ".".join(f"`{p}`" for p in name.split("."))
 
 
-def _in_buckets(rows: DataFrame, key: Sequence[str], buckets: int | None) -> DataFrameWriter:
-    """A writer that deals rows to buckets by their key, one file a bucket and partition."""
+def _in_buckets(rows: DataFrame, key: Sequence[str], buckets: int | None, parts: Sequence[str] = ()) -> DataFrameWriter:
+    """A writer that deals rows to buckets by their key, one file a bucket and partition.
+
+    Tasks get whole buckets of a partition, so their number grows with the partitions.
+    """
     if not buckets:
-        return rows.write.format("parquet")
-    return rows.repartition(buckets, *key).write.format("parquet").bucketBy(buckets, *key).sortBy(*key)
+        return gathered(rows, parts).write.format("parquet")
+    bucket = F.pmod(F.hash(*key), F.lit(buckets))  # as Spark numbers them
+    return rows.repartition(*parts, bucket).write.format("parquet").bucketBy(buckets, *key).sortBy(*key)
 
 
 def create_day_table(rows: DataFrame, table: str, key: Sequence[str], buckets: int | None = None) -> None:
@@ -35,7 +40,7 @@ def create_day_table(rows: DataFrame, table: str, key: Sequence[str], buckets: i
     groupings on the key then need no shuffle, also with other tables that have
     the same buckets.
     """
-    _in_buckets(rows, key, buckets).mode("errorifexists").partitionBy("day").saveAsTable(table)
+    _in_buckets(rows, key, buckets, ["day"]).mode("errorifexists").partitionBy("day").saveAsTable(table)
 
 
 def stage_day(

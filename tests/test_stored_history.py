@@ -74,3 +74,14 @@ def test_each_partition_is_written_by_one_task(spark, scratch):
     for folder in ("new", "versions/data"):
         assert len(list(Path(scratch, folder).rglob("dbid=*/*.parquet"))) == 5
     assert spark.read.parquet(f"{scratch}/new").distinct().count() == 600
+
+
+def test_days_are_dealt_to_tasks_by_day_and_bucket(spark, scratch):
+    name = f"t_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE DATABASE {name} LOCATION '{scratch}/db'")
+    rows = spark.range(900).select("id", F.date_add(F.lit(dt.date(2026, 3, 1)), (F.col("id") % 3).cast("int")).alias("day")).repartition(6)
+    partitions.create_day_table(rows, f"{name}.plain", ["id"])
+    partitions.create_day_table(rows, f"{name}.dealt", ["id"], buckets=2)
+    assert [len(list(Path(scratch, "db", t).rglob("day=*/*.parquet"))) for t in ("plain", "dealt")] == [3, 6]
+    dealt = partitions._in_buckets(rows, ["id"], 2, ["day"])._df
+    assert "hashpartitioning(day" in executed(dealt)

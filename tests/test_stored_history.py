@@ -85,3 +85,30 @@ def test_days_are_dealt_to_tasks_by_day_and_bucket(spark, scratch):
     assert [len(list(Path(scratch, "db", t).rglob("day=*/*.parquet"))) for t in ("plain", "dealt")] == [3, 6]
     dealt = partitions._in_buckets(rows, ["id"], 2, ["day"])._df
     assert "hashpartitioning(day" in executed(dealt)
+
+
+@pytest.fixture()
+def many_tasks(spark):
+    """Keeps Spark from joining small tasks, so that few rows are spread as many would be."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+
+def store(spark, folder: str, name: str, rows: list[dict]) -> str:
+    """A table of made-up rows, with nulls in the columns that aren't given."""
+    blank, path = dict.fromkeys(SCHEMAS[name].names), f"{folder}/{name}.parquet"
+    spark.createDataFrame([blank | row for row in rows], SCHEMAS[name]).write.parquet(path)
+    return path
+
+
+NOON = dt.datetime(2026, 3, 1, 12, tzinfo=dt.timezone.utc)
+
+
+def test_a_chosen_database_is_one_file_a_day(spark, scratch, many_tasks):
+    store(spark, scratch, "db_snapshots", [dict(dbid=d, instance_number=1, snap_id=1, db_name=n) for d, n in ((1, "ATST"), (2, "PROD"))])
+    sample = dict(instance_number=1, sample_id=1, sample_time=NOON, session_state="ON CPU")
+    store(spark, scratch, "ash_samples", [sample | dict(dbid=d, session_id=s) for d in (1, 2) for s in range(40)])
+    chosen = tables.for_target(spark, scratch)
+    assert chosen.count() == 40
+    assert len([f for f in chosen.inputFiles() if "/dbid=1/" in f]) == 1

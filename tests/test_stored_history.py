@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fleetscope.plans import tables
 from fleetscope.sinks import ingest, partitions, profiles, versions
-from fleetscope.sources.schemas import KEYS
+from fleetscope.sources.schemas import KEYS, SCHEMAS
 from fleetscope.sources.tables import read_table
 
 ASH_KEY = KEYS["ash_samples"]
@@ -112,3 +112,12 @@ def test_a_chosen_database_is_one_file_a_day(spark, scratch, many_tasks):
     chosen = tables.for_target(spark, scratch)
     assert chosen.count() == 40
     assert len([f for f in chosen.inputFiles() if "/dbid=1/" in f]) == 1
+
+
+def test_captures_are_one_file_a_database_and_day(spark, scratch, many_tasks):
+    lock = dict(type="TX", id1=1, id2=1, lmode=6, request=0)
+    rows = [dict(dbid=d, instance_number=1, captured_at=NOON, sid=s, locks=[lock]) for d in (1, 2) for s in range(40)]
+    source = store(spark, scratch, "session_captures", rows)
+    assert ingest.ingest_session_captures(spark, source, f"{scratch}/s", f"{scratch}/l") == {"sessions": 80, "locks": 80}
+    for folder in ("s", "l"):
+        assert len(list(Path(scratch, folder).rglob("day=*/*.parquet"))) == 2

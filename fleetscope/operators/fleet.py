@@ -4,6 +4,7 @@ aggregates for very large histories, and load baselines."""
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,16 +18,18 @@ INSTANCE = ["dbid", "instance_number"]
 def approx_sql_sessions(ash: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Approximate distinct sessions per statement and UTC day, fleet-wide.
 
-    A session is ``(instance, session_id, session_serial)``. HyperLogLog++
+    A session is ``(instance, session_id, session_serial)``. HyperLogLog
     sketches merge map-side, so a statement holding a large share of rows
-    costs one sketch per task, never a set of its sessions. ``rsd`` is the
-    relative standard error (2% by default).
+    costs one sketch per task, never a set of its sessions. A sketch takes a few
+    bytes a session until it is full, so the many statements with few sessions
+    need little memory. ``rsd`` is the relative standard error (2% by default).
     """
     session = F.xxhash64("instance_number", "session_id", "session_serial")
+    size = min(max(math.ceil(2 * math.log2(1.04 / rsd)), 4), 21)  # the error is 1.04 / sqrt(2^size)
     return (
         ash.where(F.col("sql_id").isNotNull())
         .groupBy("dbid", "sql_id", F.to_date("sample_time").alias("day"))
-        .agg(F.approx_count_distinct(session, rsd).alias("sessions"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg(session, size)).alias("sessions"))
     )
 
 

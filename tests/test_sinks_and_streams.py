@@ -207,6 +207,19 @@ def test_approximate_aggregates_within_bounds(spark, small):
         assert rank >= 0.95 - 0.01
 
 
+def test_statements_with_few_sessions_have_small_sketches(spark):
+    """Made-up samples of 5,000 statements, each with one session."""
+    ash = spark.range(5000, numPartitions=2).select(
+        F.lit(1).alias("dbid"), F.col("id").cast("string").alias("sql_id"), F.timestamp_seconds(F.lit(0)).alias("sample_time"),
+        F.lit(1).alias("instance_number"), F.col("id").alias("session_id"), F.lit(1).alias("session_serial"))
+    counted = fleet.approx_sql_sessions(ash)
+    assert {r["sessions"] for r in counted.collect()} == {1}
+    node = counted._jdf.queryExecution().executedPlan().executedPlan().plan()
+    while not node.nodeName().startswith("ShuffleQueryStage"):
+        node = node.children().apply(0)
+    assert node.plan().metrics().apply("dataSize").value() < 5000 * 300
+
+
 def test_approximate_profile_close_to_exact(spark, small):
     ash = read_table(spark, small, "ash_samples").select("dbid", "sql_id", "session_id", "event")
     exact = {(r["partition"], r["column_name"]): r for r in tables.profile_table(ash, ["dbid"]).collect()}

profile_table: count the values of one column at a time

Symptom: profile_table spilled to disk on large tables: each task held the different values of all columns at once, then again for the whole-table figures.
Evidence: over 8.5 million samples in files of 88 MB (4 cores, 3.3 GB heap) it spilled 804 MB, in the first count and in both counts after it; over the 0.08 GB table it did not spill, but a task held up to 201 MB.
Fix: every column is read and counted on its own, whole numbers as numbers; the whole-table profile is summed from those of the partitions, counting each value in its first partition only.
Effect: at 1 GB of input CPU 1603 -> 1537 s, shuffle 2.27 -> 2.49 GB, spill 0.77 -> 0.00 GB, read 0.78 -> 1.01 GB, longest task 97 -> 32 s, peak JVM execution memory of a task 973 -> 772 MB; at 6 GB of input CPU 8464 -> 5243 s, shuffle 14.61 -> 16.02 GB, spill 4.89 -> 0.00 GB, read 4.68 -> 6.04 GB, longest task 122 -> 14 s, peak JVM execution memory of a task 1040 -> 738 MB; with hot keys, at 1 GB of input CPU 1585 -> 1265 s, shuffle 2.38 -> 2.49 GB, spill 0.70 -> 0.00 GB, read 0.77 -> 1.00 GB, longest task 100 -> 21 s, peak JVM execution memory of a task 1187 -> 772 MB.

@@ -8,8 +8,9 @@ job serves every table.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ByteType,
@@ -84,6 +85,9 @@ def expire_partitions(partitions: DataFrame, as_of, days: int) -> DataFrame:
     return partitions.select("table_name", "day").distinct().where(upper < limit)
 
 
+_WHOLE = (ByteType, ShortType, IntegerType, LongType)
+
+
 def profile_table(
     df: DataFrame,
     partition_cols: Sequence[str] = (),
@@ -96,10 +100,12 @@ def profile_table(
     Plus one row per column over the whole table with ``partition`` NULL.
     Lengths are bytes of the value's text form over non-NULL values.
 
-    The table is unpivoted to ``(partition, column, value)`` and counted per
-    value first; that aggregate combines map-side, so a hot value costs one
-    row per task, and both the per-partition and whole-table profiles are
-    rolled up from it without rescanning the input.
+    Each column is read and counted per value on its own, so a task holds the
+    different values of one column at a time, and a hot value costs one row per
+    task. From a table stored by column this reads no column twice but those of
+    the partition; store a computed frame before profiling it. A value found in
+    several partitions is new in the first of them only, so the profile of the
+    whole table is a sum over those of the partitions.
 
     With ``approx`` the distinct counts are HyperLogLog estimates (relative
     error ``rsd``) taken in one pass with no unpivot shuffle: one row of
@@ -113,32 +119,33 @@ def profile_table(
         part = F.lit(None).cast("string")
     if approx:
         return _approx_profile(df, part, cols, parts, rsd)
-    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in cols])
-    long = df.select(part.alias("partition"), F.explode(pairs).alias("p")).select(
-        "partition", "p.column_name", "p.value"
-    )
-    per_value = long.groupBy("partition", "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-
-    def summary(frame: DataFrame, keys: list) -> DataFrame:
-        return frame.groupBy(*keys).agg(
-            F.sum("n").alias("rows"),
-            F.count("value").alias("distinct_values"),
-            F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("nulls"),
-            F.try_divide(
-                F.sum(F.when(F.col("value").isNotNull(), F.octet_length("value") * F.col("n"))),
-                F.sum(F.when(F.col("value").isNotNull(), F.col("n"))),
-            ).cast("double").alias("avg_len"),
-        )
 
-    by_part = summary(per_value, ["partition", "column_name"])
-    if not parts:
-        return by_part
-    whole_values = per_value.groupBy("column_name", "value").agg(F.sum("n").alias("n"))
-    whole = summary(whole_values, ["column_name"]).withColumn("partition", F.lit(None).cast("string"))
-    return by_part.unionByName(whole).select(
-        "partition", "column_name", F.col("rows").cast("long"), F.col("distinct_values").cast("long"),
-        F.col("nulls").cast("long"), "avg_len",
+    def counted(name: str) -> DataFrame:
+        value = F.col(name)
+        if not isinstance(df.select(value).schema[0].dataType, _WHOLE):  # whole numbers are smaller than their text
+            value = value.cast("string")
+        counts = df.groupBy(part.alias("partition"), value.alias("value")).agg(F.count(F.lit(1)).alias("n"))
+        return counts.select("partition", F.lit(name).alias("column_name"), F.col("value").cast("string").alias("value"), "n")
+
+    per_value = reduce(DataFrame.unionByName, map(counted, cols))
+    known = F.col("value").isNotNull()
+    same_value = Window.partitionBy("column_name", "value").orderBy("partition")
+    first = F.row_number().over(same_value) == 1 if parts else F.lit(True)
+    by_part = per_value.withColumn("first", first).groupBy("column_name", "partition").agg(
+        F.sum("n").alias("rows"),
+        F.count("value").alias("distinct"),
+        F.count_if(known & F.col("first")).alias("new"),
+        F.coalesce(F.sum(F.when(~known, F.col("n"))), F.lit(0)).alias("nulls"),
+        F.sum(F.octet_length("value") * F.col("n")).alias("bytes"),
     )
+    keys = ["column_name", "partition"]
+    levels = [keys, ["column_name"]] if parts else [keys]
+    return by_part.groupingSets(levels, *keys).agg(
+        F.sum("rows").alias("rows"),
+        F.when(F.grouping("partition") == 1, F.sum("new")).otherwise(F.sum("distinct")).alias("distinct_values"),
+        F.sum("nulls").alias("nulls"),
+        F.try_divide(F.sum("bytes"), F.sum("rows") - F.sum("nulls")).cast("double").alias("avg_len"),
+    ).select("partition", "column_name", "rows", "distinct_values", "nulls", "avg_len")
 
 
 def _approx_profile(df: DataFrame, part: Column, cols: list[str], parts: list[str], rsd: float) -> DataFrame:
@@ -202,7 +209,7 @@ def with_subtotals(df: DataFrame, breaks: Sequence[str], measures: Sequence[str]
     return detail.select(*order).unionByName(groups.select(*order))
 
 
-_NUMERIC = (ByteType, ShortType, IntegerType, LongType, FloatType, DoubleType, DecimalType)
+_NUMERIC = (*_WHOLE, FloatType, DoubleType, DecimalType)
 
 
 def _csv_field(name: str, dtype: DataType) -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 import uuid
 
 import pandas as pd
@@ -189,6 +190,27 @@ def test_profile_table_matches_brute_force(spark, small):
             assert row["distinct_values"] == part[col].dropna().nunique()
 
 
+def test_profile_table_keeps_nulls_repeats_and_partition_texts(spark):
+    """A null partition has the text NULL, like one that is named so; values count as their text."""
+    rows = [(None, 1, 0.0), ("NULL", 1, -0.0), ("NULL", 22, None), ("a", 1, 1.5), ("a", 1, 1.5), ("a", None, None)]
+    df = spark.createDataFrame(rows, "p string, n long, x double")
+    got = {(r[0], r[1]): tuple(r[2:]) for r in tables.profile_table(df, ["p"], ["n", "x"]).collect()}
+    assert got == {
+        ("NULL", "n"): (3, 2, 0, 4 / 3), ("a", "n"): (3, 1, 1, 1.0), (None, "n"): (6, 2, 1, 6 / 5),
+        ("NULL", "x"): (3, 2, 1, 3.5), ("a", "x"): (3, 1, 1, 3.0), (None, "x"): (6, 3, 2, 13 / 4),
+    }
+    assert [tuple(r) for r in tables.profile_table(df, columns=["n"]).collect()] == [(None, "n", 6, 2, 1, 6 / 5)]
+    assert tables.profile_table(df.limit(0), ["p"]).count() == 0
+
+
+def test_profile_table_holds_one_column_at_a_time(spark, small):
+    profile = tables.profile_table(read_table(spark, small, "ash_samples"), ["dbid"])
+    plan = profile._jdf.queryExecution().executedPlan().toString()
+    scans = re.findall(r"ReadSchema: struct<(.*?)>", plan)
+    assert len(scans) == plan.count("ReadSchema") > 0
+    assert all(len(columns.split(",")) <= 2 for columns in scans)
+
+
 def test_approximate_aggregates_within_bounds(spark, small):
     ash = read_table(spark, small, "ash_samples")
     approx = fleet.approx_sql_sessions(ash)

@@ -95,7 +95,10 @@ def write_batch_once(batch: DataFrame, path: str, batch_id: int, partition_by: S
 
 def read_changelog(spark: SparkSession, path: str) -> DataFrame | None:
     """The rows of a batch-tagged changelog with their ``batch_id``: one
-    committed attempt per batch (the least by id if a batch committed twice)."""
+    committed attempt per batch (the least by id if a batch committed twice).
+
+    Attempts are folders, so those of other writes are left out before any row
+    is read, and no row is moved to compare it."""
     log = read_if_exists(spark, path)
     if log is None:
         return None
@@ -104,9 +107,7 @@ def read_changelog(spark: SparkSession, path: str) -> DataFrame | None:
     chosen: dict[int, str] = {}
     for batch_id, attempt in committed_attempts(spark, path):
         chosen[batch_id] = min(attempt, chosen.get(batch_id, attempt))
-    done = spark.createDataFrame(sorted(chosen.items()), "_batch long, _attempt string")
-    on = (F.col("batch_id").cast("long") == F.col("_batch")) & (F.col("attempt").cast("string") == F.col("_attempt"))
-    return log.join(done, on, "left_semi").drop("attempt")
+    return log.where(F.col("attempt").isin(list(chosen.values()))).drop("attempt")
 
 
 def batch_appender(path: str, partition_by: Sequence[str] = ()) -> Callable[[DataFrame, int], None]:

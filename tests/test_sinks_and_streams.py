@@ -4,6 +4,7 @@ batch twins across several micro-batches and a restart."""
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 import re
 import uuid
@@ -329,6 +330,19 @@ def test_changelog_reads_one_committed_attempt_per_batch(spark, scratch):
     assert "attempt" not in read_changelog(spark, f"{scratch}/log").columns
 
 
+def test_reading_a_changelog_moves_no_rows(spark, scratch):
+    from fleetscope.streaming.common import read_changelog, write_batch_once
+
+    for batch_id in (1, 2):
+        write_batch_once(spark.createDataFrame([(batch_id,)], "k long"), f"{scratch}/log", batch_id)
+    plan = read_changelog(spark, f"{scratch}/log")._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Join" not in plan
+    # A write that died before its commit marker leaves nothing to read.
+    for folder in glob.glob(f"{scratch}/log/*/*"):
+        os.remove(f"{folder}/_SUCCESS")
+    assert read_changelog(spark, f"{scratch}/log").count() == 0
+
+
 def test_captures_load_once_with_their_locks(spark, small, scratch):
     src = table_path(small, "session_captures")
     first = ingest.ingest_session_captures(spark, src, f"{scratch}/s", f"{scratch}/l")

plan_line_profile: keep only samples of the latest executions before counting

Symptom: plan_line_profile moved far more than it read: the samples of every execution were shuffled to drop copies, again to count lines and a third time for a join, though only each cursor's latest execution is reported.
Evidence: over 0.08 GB it wrote 287 MB of shuffle for 2.5 million samples, of which 29 thousand belong to latest executions; the samples were read three times.
Fix: samples are joined with the latest executions first, and only what is left is cleared of copies and counted. The latest executions are found once for both joins, and hashed, so that the samples need no sorting.
Effect: at 1 GB of input CPU 589 -> 295 s, shuffle 3.01 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.54 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 470 -> 235 MB; at 6 GB of input CPU 2415 -> 1060 s, shuffle 18.40 -> 7.53 GB, spill 0.00 -> 0.00 GB, read 4.52 -> 3.26 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 554 -> 268 MB; with hot keys, at 1 GB of input CPU 644 -> 346 s, shuffle 3.02 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.54 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 470 -> 235 MB.

@@ -14,23 +14,30 @@ EXECUTION = ["sql_exec_start", "sql_exec_id"]
 MEASURES = ["output_rows", "physical_read_bytes", "physical_write_bytes", "workarea_mem", "workarea_tempseg"]
 
 
+def _same(one: str, other: str, columns: list[str]) -> list[Column]:
+    return [F.col(f"{one}.{c}").eqNullSafe(F.col(f"{other}.{c}")) for c in columns]
+
+
 def plan_line_profile(ash: DataFrame, monitor: DataFrame) -> DataFrame:
     """Per plan line of each cursor's latest execution: samples and measured work.
 
     A NULL child number is a cursor of its own. Lines are those found in the
     samples or in ``monitor``; only monitored lines have 0 samples, only sampled
-    ones no measures. Samples are counted per line first, so that the joins see
-    one row per line however often a statement was sampled.
+    ones no measures. Samples of earlier executions, usually most, are left out before
+    re-sent copies are dropped and lines are counted.
     """
     rows = ash.where(
         F.col("sql_id").isNotNull() & F.col("sql_exec_start").isNotNull() & F.col("sql_exec_id").isNotNull()
     ).select(*SAMPLE_KEY, *CURSOR[1:], *EXECUTION, F.col("sql_plan_line_id").alias("plan_line_id"))
-    sampled = dedupe(rows, SAMPLE_KEY).groupBy(*CURSOR, *EXECUTION, "plan_line_id").agg(F.count(F.lit(1)).alias("samples"))
-    latest = sampled.groupBy(*CURSOR).agg(F.max(F.struct(*EXECUTION)).alias("x")).select(*CURSOR, "x.*")
-    same = [F.col(f"s.{c}").eqNullSafe(F.col(f"l.{c}")) for c in CURSOR + EXECUTION]
-    mine = sampled.alias("s").join(latest.alias("l"), same, "left_semi")
-    measured = monitor.select("dbid", "sql_id", *EXECUTION, "plan_line_id", "last_change_time", *MEASURES)
-    monitored = latest.join(measured, ["dbid", "sql_id", *EXECUTION]).withColumn("samples", F.lit(0).cast("long"))
+    latest = rows.groupBy(*CURSOR).agg(F.max(F.struct(*EXECUTION)).alias("x")).select(*CURSOR, "x.*")
+    # A hash join holds one row a cursor and lets the samples pass; sorting them would hold all those of a busy execution.
+    newest = rows.alias("r").join(latest.hint("shuffle_hash").alias("l"), _same("r", "l", CURSOR + EXECUTION), "left_semi")
+    mine = dedupe(newest, SAMPLE_KEY).groupBy(*CURSOR, *EXECUTION, "plan_line_id").agg(F.count(F.lit(1)).alias("samples"))
+    # A plain comparison would filter the samples once more for this join, and ``latest`` be computed twice.
+    measured = monitor.where(F.col("dbid").isNotNull()).alias("m")
+    monitored = latest.alias("l").join(measured, _same("m", "l", ["dbid", "sql_id", *EXECUTION])).select(
+        "l.*", *[f"m.{c}" for c in ["plan_line_id", "last_change_time", *MEASURES]], F.lit(0).cast("long").alias("samples")
+    )
     both = mine.unionByName(monitored, allowMissingColumns=True)
     return both.groupBy(*CURSOR, *EXECUTION, "plan_line_id").agg(
         F.sum("samples").alias("samples"), *[F.max(c).alias(c) for c in ["last_change_time", *MEASURES]]

@@ -182,14 +182,14 @@ def _plan_lines(spark):
     late = T + dt.timedelta(hours=1)
     rows = [
         (1, 1, 1, 1, "q", 0, T, 1, 9), (1, 1, 2, 1, "q", 0, late, 2, 1), (1, 1, 2, 1, "q", 0, late, 2, 1), (1, 2, 3, 1, "q", 0, late, 2, 1),
-        (1, 1, 4, 1, "q", 0, late, 2, None), (1, 1, 5, 1, "q", None, T, 1, 3),
+        (1, 1, 4, 1, "q", 0, late, 2, None), (1, 1, 5, 1, "q", None, T, 1, 3), (None, 1, 6, 1, "q", 0, late, 2, 1), (None, 1, 7, 1, "q", 0, T, 9, 1),
     ]
     ash = spark.createDataFrame(
         rows, "dbid long, instance_number long, sample_id long, session_id long, sql_id string, sql_child_number long, "
         "sql_exec_start timestamp, sql_exec_id long, sql_plan_line_id long",
     )
     monitor = spark.createDataFrame(
-        [(1, "q", late, 2, 1, late, 1500, 2048, 0, None, None), (1, "q", late, 2, 2, late, 7, 0, 0, None, None)],
+        [(1, "q", late, 2, 1, late, 1500, 2048, 0, None, None), (1, "q", late, 2, 2, late, 7, 0, 0, None, None), (None, "q", late, 2, 1, late, 9, 0, 0, None, None)],
         "dbid long, sql_id string, sql_exec_start timestamp, sql_exec_id long, plan_line_id long, last_change_time timestamp, output_rows long, "
         "physical_read_bytes long, physical_write_bytes long, workarea_mem long, workarea_tempseg long",
     )
@@ -197,8 +197,18 @@ def _plan_lines(spark):
 
 
 def test_plan_line_profile_joins_samples_and_monitoring(spark):
-    got = {(r.sql_child_number, r.plan_line_id): (r.samples, r.output_rows) for r in _plan_lines(spark).collect()}
-    assert got == {(0, 1): (2, 1500), (0, 2): (0, 7), (0, None): (1, None), (None, 3): (1, None)}
+    got = {(r.dbid, r.sql_child_number, r.plan_line_id): (r.samples, r.output_rows) for r in _plan_lines(spark).collect()}
+    assert got == {(1, 0, 1): (2, 1500), (1, 0, 2): (0, 7), (1, 0, None): (1, None), (1, None, 3): (1, None), (None, 0, 1): (1, None)}
+
+
+def test_plan_line_profile_counts_only_samples_of_latest_executions(spark):
+    plan = _plan_lines(spark)._jdf.queryExecution().optimizedPlan().toString()
+    assert "count(" not in plan[plan.index("Join LeftSemi"):plan.index("Join Inner")]
+
+
+def test_samples_are_not_sorted_to_find_the_latest_executions(spark):
+    plan = _plan_lines(spark)._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "LeftSemi, BuildRight" in plan
 
 
 def test_annotate_plans(spark):
